@@ -12,6 +12,7 @@ from riskloom.operators.kpis import additive_totals, average_risk, summed_totals
 from riskloom.sources.outputs import KeyedTable
 from riskloom.workspace import checkpointed
 
+_LOAD_TAG = "load-"
 _KEY = ("event_hour", "merchant_id")
 _SCHEMA = (
     "event_hour timestamp_ntz, merchant_id string, transaction_count bigint, "
@@ -25,14 +26,17 @@ class HourlyRollup:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, _SCHEMA, _KEY)
 
+    def applied_loads(self) -> set[str]:
+        tags = self._table.changes.tags()
+        return {tag.removeprefix(_LOAD_TAG) for tag in tags if tag.startswith(_LOAD_TAG)}
+
     def apply(self, load_id: str, transactions: DataFrame) -> bool:
         """Add a load, unless one with this id has been applied; say whether it was added.
 
         Only the hours and merchants that the load touches are rewritten, late ones included. The
         id is recorded in the same atomic write. Rows without a readable event time are left out.
         """
-        tag = f"load-{load_id}"
-        if self._table.has_upsert(tag):
+        if load_id in self.applied_loads():
             return False
         added = checkpointed(
             transactions.select("*", evaluated_once(parse_event_time()).alias("event_at"))
@@ -41,7 +45,8 @@ class HourlyRollup:
             .agg(*additive_totals())
         )
         before = self._table.read(keys=added.select(*_KEY))
-        self._table.upsert(union_all(before, added).groupBy(*_KEY).agg(*summed_totals()), tag=tag)
+        totals = union_all(before, added).groupBy(*_KEY).agg(*summed_totals())
+        self._table.upsert(totals, tag=_LOAD_TAG + load_id)
         return True
 
     def read(self) -> DataFrame:

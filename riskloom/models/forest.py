@@ -54,7 +54,7 @@ class _Block:
 
     def leaf_sum(self, still_open: np.ndarray) -> np.ndarray:
         leaf_from_one = np.bitwise_count(still_open ^ (still_open - 1))
-        return self.leaves.take(self.before_first_leaf + leaf_from_one).sum(axis=1)
+        return self.leaves[self.before_first_leaf + leaf_from_one].sum(axis=1)
 
 
 class Forest:
@@ -82,14 +82,14 @@ class Forest:
         """
         margins = np.zeros((len(rows), rows.shape[1] + 1))
         for block in self.blocks:
-            own = list(block.open_leaves(rows))
-            after = [block.all_open(rows)]
-            for mask in reversed(own):
-                after.append(after[-1] & mask)
-            sums = np.repeat(block.leaf_sum(after.pop())[:, None], margins.shape[1], axis=1)
-            before = block.all_open(rows)
-            for feature, mask, other in zip(block.tables, own, block.open_leaves(others)):
-                sums[:, feature] = block.leaf_sum(before & other & after.pop())
-                before &= mask
+            open_to_all, open_to_all_but_one = block.all_open(rows), block.all_open(rows)
+            for mask in block.open_leaves(rows):
+                open_to_all_but_one &= mask | open_to_all
+                open_to_all &= mask
+            sums = np.repeat(block.leaf_sum(open_to_all)[:, None], margins.shape[1], axis=1)
+            masks = zip(block.tables, block.open_leaves(rows), block.open_leaves(others))
+            for feature, own, other in masks:
+                open_to_the_rest = open_to_all | (open_to_all_but_one & ~own)
+                sums[:, feature] = block.leaf_sum(open_to_the_rest & other)
             margins += sums
         return margins

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Few enough rows for a model's working arrays to stay in the processor's cache.
-_CHUNK_ROWS = 512
+_CHUNK_ROWS = 256
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import evaluated_once
@@ -11,7 +11,7 @@ from riskloom.functions.numbers import exact_product, finite, finite_sum
 from riskloom.functions.times import epoch_micros, parse_event_time
 from riskloom.operators.kpis import rejected_count
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.quantiles import median, ranked_values
+from riskloom.operators.quantiles import Distribution
 from riskloom.operators.trailing import BUSY_ROWS_PER_SPAN, Trailing, with_trailing_totals
 from riskloom.workspace import checkpointed
 
@@ -53,17 +53,20 @@ def customer_profiles(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
 def merchant_ranking(transactions: DataFrame) -> DataFrame:
     """Merchants ranked by their rejections beyond what the overall rejection rate predicts."""
     payments = transactions.where(F.col("merchant_id").isNotNull())
-    all_rows, all_rejected = payments.agg(F.count("*"), rejected_count()).first()
-    amounts = payments.withColumn("value", finite("amount"))
+    amounts = Distribution(
+        payments.withColumn("value", finite("amount")), ["merchant_id"], rejected_count()
+    )
+    counts = [
+        sum_or_zero("rows").alias("transaction_count"),
+        sum_or_zero("rejected_count").alias("rejected_count"),
+    ]
+    all_rows, all_rejected = amounts.cells.agg(*counts).first()
+    customers = _distinct_per(payments, "merchant_id", "customer_id", "customer_count")
     merchants = checkpointed(
-        ranked_values(amounts, ["merchant_id"], rejected_count())
-        .groupBy("merchant_id")
-        .agg(
-            F.sum("copies").alias("transaction_count"),
-            F.sum("rejected_count").alias("rejected_count"),
-            median().alias("median_amount"),
-        )
-        .join(_distinct_per(payments, "merchant_id", "customer_id", "customer_count"), "merchant_id")
+        amounts.cells.groupBy("merchant_id")
+        .agg(*counts)
+        .join(customers, "merchant_id")
+        .join(amounts.median("median_amount"), "merchant_id", "left")
     )
 
     # Both are multiplied by the number of rows, so that the ranking compares whole numbers.
@@ -134,7 +137,7 @@ def payment_velocity(
     ).where(F.col("micros").isNotNull())
 
     hour, day = timedelta(hours=1), timedelta(hours=24)
-    each: Column = F.lit(1)
+    each = F.lit(1)
     totals = {
         "customer_id": {
             "customer_count_1h": Trailing("sum", each, hour),

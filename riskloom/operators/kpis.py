@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import one_row_each, record
+from riskloom.functions.columns import evaluated_once, one_row_each, record
 from riskloom.functions.decisions import APPROVED, REJECTED, RISK_BANDS, has_status, risk_band_no
 from riskloom.functions.formats import format_count, format_percent
 from riskloom.functions.numbers import finite_sum, ratio_or_zero, sum_or_zero
 from riskloom.functions.times import day_of, floor_time, parse_event_time, seconds_between
 from riskloom.operators.groups import union_all
-from riskloom.operators.quantiles import percentile, ranked_values
+from riskloom.operators.quantiles import Distribution
 
 ADDITIVE_TOTALS = ("transaction_count", "rejected_count", "total_amount", "risk_sum", "risk_count")
 
@@ -142,23 +142,26 @@ def daily_peaks(transactions: DataFrame, bucket: timedelta = timedelta(seconds=3
 
 def daily_latency(transactions: DataFrame) -> DataFrame:
     """Each day's exact percentiles of the wait between sending and a stored decision."""
-    waits = with_detected_day(transactions).select(
-        "detected_day", seconds_between(parse_event_time(), "detected_at").alias("value")
+    wait = evaluated_once(seconds_between(parse_event_time(), "detected_at"))
+    waits = Distribution(
+        with_detected_day(transactions).select("detected_day", wait.alias("value")),
+        ["detected_day"],
+        F.max("value").alias("longest"),
     )
 
     def rows_where(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("copies")))
+        return sum_or_zero(F.when(condition, F.col("rows")))
 
+    days = waits.cells.groupBy("detected_day").agg(
+        rows_where(F.col("cell").isNotNull()).alias("measured_count"),
+        rows_where(F.col("cell").isNull()).alias("unreadable_count"),
+        rows_where(F.col("cell") < 0).alias("negative_count"),
+        F.max("longest").alias("longest"),
+    )
     return (
-        ranked_values(waits, ["detected_day"])
-        .groupBy("detected_day")
-        .agg(
-            rows_where(F.col("value").isNotNull()).alias("measured_count"),
-            rows_where(F.col("value").isNull()).alias("unreadable_count"),
-            rows_where(F.col("value") < 0).alias("negative_count"),
-            *[percentile(percent).alias(f"p{percent}_s") for percent in (50, 95, 99)],
-            F.max("value").alias("max_s"),
-        )
+        days.join(waits.percentiles(p50_s=50, p95_s=95, p99_s=99), "detected_day", "left")
+        .withColumn("max_s", F.col("longest"))
+        .drop("longest")
     )
 
 

@@ -14,6 +14,8 @@ from riskloom.schemas import EVENT_FIELDS, EVENT_TEXTS, FEATURES, LABEL, WIRE_NA
 _TYPES = {**dict.fromkeys(EVENT_TEXTS, "string"), **dict.fromkeys(FEATURES, "double"), LABEL: "int"}
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spellings that Spark reads but that no sender's JSON has: INF, +INF, -INF and +Infinity.
+_FOREIGN_INFINITY = r"INF|\+I"
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -38,67 +40,71 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
     "Infinity" for a number, and keeps what it had read before an error. The few messages in
     which any of this can have happened are read a second time, strictly.
     """
-    numbers = [name for name in fields if _TYPES[name] != "string"]
-    schema = ", ".join(f"{WIRE_NAMES[name]} {_TYPES[name]}" for name in fields)
+    schema = "".join(f"{WIRE_NAMES[name]} {_TYPES[name]}, " for name in fields)
     text = F.col("msg_value").cast("string")
-
-    lenient = F.from_json(text, f"{schema}, _corrupt string", _JSON_OPTIONS)
-    as_read = ", ".join(f"_lenient.{WIRE_NAMES[name]} AS {name}" for name in fields)
-    as_confirmed = ", ".join(f"{_confirmed(name)} AS {name}" for name in fields)
-    event = F.when(F.col("_plain"), F.expr(f"struct({as_read})")).when(
-        _is_one_object(text), F.expr(f"struct({as_confirmed})")
-    )
+    lenient = F.from_json(text, f"{schema}_corrupt string", _JSON_OPTIONS)
+    event = F.when(_is_plain(text, fields), F.col("_lenient")).otherwise(_confirmed(fields))
     return (
         messages.withColumn("_lenient", lenient)
-        .withColumn("_plain", _is_plain(text, numbers))
-        .withColumn("_strict", F.when(~F.col("_plain"), _strict_reading(text, numbers)))
         .select(*messages.columns, event.alias("_event"))
-        .select(*messages.columns, evaluated_once(F.col("_event")).alias("_event"))
-        .select(*messages.columns, "_event.*", F.col("_event").isNotNull().alias("well_formed"))
+        # As a generator, so that Catalyst does not parse again for each filter on a field.
+        .select(*messages.columns, F.inline(F.array("_event")).alias(*fields, "_corrupt"))
+        .withColumn("well_formed", F.col("_corrupt").isNull())
+        .drop("_corrupt")
     )
 
 
-def _is_plain(text: Column, numbers: Sequence[str]) -> Column:
+def _is_plain(text: Column, fields: Sequence[str]) -> Column:
     """Whether the lenient reading is beyond doubt: a flat object, no error, finite numbers."""
     before_last_byte = F.expr("string(substring(msg_value, 1, length(msg_value) - 1))")
-    magnitudes = "".join(f", abs(double(_lenient.{WIRE_NAMES[name]}))" for name in numbers)
-    plain = (
+    doubles = [WIRE_NAMES[name] for name in fields if _TYPES[name] == "double"]
+    magnitudes = "".join(f", abs(_lenient.{name})" for name in doubles)
+    return (
         F.col("_lenient._corrupt").isNull()
         & text.endswith("}")
         & ~before_last_byte.contains("}")
         & F.is_valid_utf8(text)
         & (F.expr(f"greatest(0d, 0d{magnitudes})") < math.inf)
     )
-    return F.coalesce(plain, F.lit(False))
 
 
-def _strict_reading(text: Column, numbers: Sequence[str]) -> Column:
-    """The message and an end mark as a list of two, with the numeric fields left as text.
+def _confirmed(fields: Sequence[str]) -> Column:
+    """The lenient reading, less whatever a strict second reading does not bear out.
 
-    Any JSON value can be read as text, so only bad syntax fails here. A space is put at the
-    start of every string value, which tells ``"1.5"`` from ``1.5``. The end mark holds the
-    message's own digest, so no text trailing the object can imitate it.
+    That reading takes the message and an end mark as a list of two. The mark holds the message's
+    own digest, so no text trailing the object can imitate it. Numeric fields are read as text,
+    which any JSON value can be, so only bad syntax fails; a space put at the start of every
+    string value then tells ``"1.5"`` from ``1.5``.
     """
-    marked = F.regexp_replace(text, r':\s*+"', "$0 ")
-    pair = F.concat(F.lit("["), marked, F.lit(',{"_end":"'), F.md5(text), F.lit('"}]'))
-    members = "".join(f"{WIRE_NAMES[name]} string, " for name in numbers)
-    return F.from_json(pair, f"array<struct<{members}_end string>>", _JSON_OPTIONS)
-
-
-def _is_one_object(text: Column) -> Column:
-    outside_strings = F.regexp_replace(text, _JSON_STRING, "")
-    return (
-        F.get("_strict", 0).isNotNull()
-        & (F.get("_strict", 1)["_end"] == F.md5(text))
-        & F.is_valid_utf8(text)
-        # Spark also reads INF and +Infinity, which no sender's JSON dialect has.
-        & ~outside_strings.rlike(r"INF|\+I")
-    )
-
-
-def _confirmed(name: str) -> str:
+    members = "".join(f"{WIRE_NAMES[n]} string, " for n in fields if _TYPES[n] != "string")
+    values = "".join(f"{_confirmed_value(name)} AS {WIRE_NAMES[name]}, " for name in fields)
+    nulls = "".join(f"NULL AS {WIRE_NAMES[name]}, " for name in fields)
+    return F.expr(rf"""
+        transform(
+            array(from_json(
+                concat(
+                    '[', regexp_replace(string(msg_value), r':\s*+"', '$0 '),
+                    ',{{"_end":"', md5(msg_value), '"}}]'
+                ),
+                'array<struct<{members}_end string>>',
+                map('allowSingleQuotes', 'false')
+            )),
+            pair -> if(
+                get(pair, 0) IS NOT NULL
+                    AND get(pair, 1)._end = md5(msg_value)
+                    AND is_valid_utf8(string(msg_value))
+                    AND regexp_replace(string(msg_value), r'{_JSON_STRING}', '')
+                        NOT RLIKE r'{_FOREIGN_INFINITY}',
+                struct({values}NULL AS _corrupt),
+                struct({nulls}'malformed' AS _corrupt)
+            )
+        )[0]
+    """)
+
+
+def _confirmed_value(name: str) -> str:
     """SQL for a field's value, null unless the strict reading shows the right kind of token."""
-    value, token = f"_lenient.{WIRE_NAMES[name]}", f"get(_strict, 0).{WIRE_NAMES[name]}"
+    value, token = f"_lenient.{WIRE_NAMES[name]}", f"pair[0].{WIRE_NAMES[name]}"
     if _TYPES[name] == "double":
         # Read as text, a bare NaN or Infinity comes back in quotes.
         return f"""if({token} RLIKE '^"?[-0-9NI]', {value}, NULL)"""

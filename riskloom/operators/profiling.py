@@ -6,12 +6,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import all_finite, finite, sum_or_zero
+from riskloom.functions.numbers import all_finite, finite
 from riskloom.models.moments import Moments
 from riskloom.operators.evaluation import is_fraud
-from riskloom.operators.features import feature_name, feature_values
+from riskloom.operators.features import feature_name, feature_values, is_labelled
 from riskloom.operators.groups import with_every_number
-from riskloom.operators.quantiles import median, ranked_values
+from riskloom.operators.quantiles import Distribution
 from riskloom.schemas import FEATURES, LABEL
 from riskloom.sources.tables import small_table
 
@@ -42,23 +42,42 @@ def class_sizes(history: DataFrame) -> DataFrame:
 
 def profile_by_class(history: DataFrame) -> DataFrame:
     """Gaps, range, mean, deviation and exact median of each feature in each of the two classes."""
-    values = feature_values(history.where(F.col(LABEL).isin(0, 1)), LABEL).select(
-        (F.col("feature_no") * 2 + F.col(LABEL)).alias("cell"), finite("value").alias("value")
+    values = feature_values(history.where(is_labelled()), LABEL).select(
+        (F.col("feature_no") * 2 + F.col(LABEL)).alias("line_no"), finite("value").alias("value")
     )
-    summaries = values.groupBy("cell").agg(
-        F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("bad_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("std_value"),
+    distribution = Distribution(
+        values,
+        ["line_no"],
+        F.count("value").alias("n"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
     )
-    medians = ranked_values(values, ["cell"]).groupBy("cell").agg(median().alias("median_value"))
-    cells = with_every_number(summaries.join(medians, "cell"), "cell", range(2 * len(FEATURES)))
-    return cells.fillna(0, ["value_count", "bad_count"]).select(
-        feature_name(F.shiftright("cell", 1)).alias("feature_name"),
-        F.col("cell").bitwiseAND(1).alias(LABEL),
-        *cells.columns[1:],
+
+    # The variance is that within the histogram's cells plus that between them.
+    n, line = F.col("n"), Window.partitionBy("line_no")
+    overall_mean = F.try_divide(F.sum(n * F.col("mean")).over(line), F.sum(n).over(line))
+    squares = n * (F.col("variance") + F.pow(F.col("mean") - F.col("overall_mean"), 2))
+    deviation = F.sqrt(F.try_divide(F.sum(squares), F.sum(n)))
+    summaries = (
+        distribution.cells.withColumn("overall_mean", overall_mean)
+        .groupBy("line_no")
+        .agg(
+            F.sum(n).alias("value_count"),
+            F.sum(F.col("rows") - n).alias("bad_count"),
+            F.min("lowest").alias("min_value"),
+            F.max("highest").alias("max_value"),
+            F.max("overall_mean").alias("mean_value"),
+            F.when(F.min("lowest") == F.max("highest"), 0.0).otherwise(deviation).alias("std_value"),
+        )
+        .join(distribution.median("median_value"), "line_no", "left")
+    )
+    lines = with_every_number(summaries, "line_no", range(2 * len(FEATURES)))
+    return lines.fillna(0, ["value_count", "bad_count"]).select(
+        feature_name(F.shiftright("line_no", 1)).alias("feature_name"),
+        F.col("line_no").bitwiseAND(1).alias(LABEL),
+        *lines.columns[1:],
     )
 
 

@@ -1,46 +1,78 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the values
-are ranked across tasks, after which a quantile is an ordinary aggregate::
-
-    ranked_values(rows, ["shop"]).groupBy("shop").agg(median(), percentile(95))
+Spark's ``percentile`` holds all distinct values of a group in one task's memory, and sorting all
+values shuffles the whole table. Here a first pass builds a coarse histogram, which shows the cell
+that each wanted quantile lies in. A second pass ranks only the values in those cells, across as
+many tasks as they need.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import sum_before, sum_of_group, with_running_totals
-
+from riskloom.operators.groups import null_safe_join
+from riskloom.operators.ordering import sum_before, with_running_totals
+from riskloom.workspace import scratch_table
 
-def ranked_values(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per group and distinct ``value``, with its ``copies`` and further ``aggregates``.
-
-    ``below`` counts the group's lower values and ``value_count`` all its values. Null gets a row
-    but is in neither count.
-    """
-    distinct = rows.groupBy(*by, "value").agg(F.count("*").alias("copies"), *aggregates)
-    counted = F.when(F.col("value").isNotNull(), F.col("copies"))
-    return with_running_totals(
-        distinct, by, ["value"], below=sum_before(counted), value_count=sum_of_group(counted)
-    )
+# A cell is under 2% of its values wide. All doubles together make fewer than 300,000 cells.
+_CELL_BITS = 7
+_LARGEST_CELL = 1e290
 
 
-def _least_value_where(condition: Column) -> Column:
-    return F.min(F.when(condition, F.col("value")))
+def _cell(value: Column) -> Column:
+    """``value`` cut to its leading bits by Veltkamp's splitting, which keeps order and sign."""
+    bounded = F.when(F.abs(value) > _LARGEST_CELL, F.signum(value) * _LARGEST_CELL).otherwise(value)
+    shifted = bounded * (2.0 ** (53 - _CELL_BITS) + 1)
+    return shifted - (shifted - bounded)
 
 
-def _at_or_below() -> Column:
-    return F.col("below") + F.col("copies")
-
-
-def percentile(percent: int) -> Column:
-    """The least value with at least ``percent`` percent of the values at or below it."""
-    return _least_value_where(_at_or_below() * 100 >= F.col("value_count") * percent)
+class Distribution:
+    """The distribution of the finite or null column ``value`` within each group of ``by``.
 
+    ``cells`` is the histogram: per group and ``cell``, its number of ``rows`` and any further
+    ``aggregates``. Null values have a null cell and count towards no quantile.
+    """
 
-def median() -> Column:
-    """The middle value, or the mean of the two middle ones."""
-    upper = _least_value_where(_at_or_below() * 2 > F.col("value_count"))
-    return percentile(50) / 2 + upper / 2
+    def __init__(self, rows: DataFrame, by: Sequence[str], *aggregates: Column):
+        self._by = list(by)
+        self._rows = rows.withColumn("cell", _cell(F.col("value")))
+        cells = self._rows.groupBy(*by, "cell").agg(F.count("*").alias("rows"), *aggregates)
+        counted = F.sum(F.when(F.col("cell").isNotNull(), F.col("rows")))
+        group = Window.partitionBy(*by)
+        positions = {
+            "_below_cell": counted.over(group.orderBy("cell")) - F.col("rows"),
+            "_total": counted.over(group),
+        }
+        self.cells, _ = scratch_table(cells.withColumns(positions), "histogram")
+
+    def percentiles(self, **percents: int) -> DataFrame:
+        """Per group, the least values that have at least these percentages at or below them."""
+        columns = [_percentile(percent).alias(name) for name, percent in percents.items()]
+        return self._ranked_near(list(percents.values())).groupBy(*self._by).agg(*columns)
+
+    def median(self, name: str) -> DataFrame:
+        """Per group, the middle value or the mean of the two middle ones."""
+        upper = F.min(F.when(F.col("_rank") * 2 > F.col("_total"), F.col("value")))
+        middle = (_percentile(50) / 2 + upper / 2).alias(name)
+        return self._ranked_near([50]).groupBy(*self._by).agg(middle)
+
+    def _ranked_near(self, percents: Sequence[int]) -> DataFrame:
+        """The distinct values of the cells that touch ``percents``, each with its highest rank."""
+        start, end = F.col("_below_cell"), F.col("_below_cell") + F.col("rows")
+        touches = [(F.col("_total") * share).between(start * 100, end * 100) for share in percents]
+        cell = [*self._by, "cell"]
+        wanted = self.cells.where(reduce(or_, touches)).select(*cell, "_below_cell", "_total")
+        values = (
+            null_safe_join(self._rows, wanted, cell, "inner")
+            .groupBy(*wanted.columns, "value")
+            .agg(F.count("*").alias("_copies"))
+        )
+        ranked = with_running_totals(values, cell, ["value"], _below=sum_before("_copies"))
+        return ranked.withColumn("_rank", start + F.col("_below") + F.col("_copies"))
+
+
+def _percentile(percent: int) -> Column:
+    return F.min(F.when(F.col("_rank") * 100 >= F.col("_total") * percent, F.col("value")))

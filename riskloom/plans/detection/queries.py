@@ -78,7 +78,7 @@ def stream_model_rollover(
     """Decide the topic with the previous model up to a moment, and restart with the live one."""
     store = _new_store(spark)
     is_later = F.col("msg_time") >= time_literal(switch_at)
-    messages = Replay(Tables(spark, data_dir).messages(spread=True), is_later.cast("int"))
+    messages = Replay.in_two(Tables(spark, data_dir).messages(), is_later)
     newest = ModelRegistry(spark, data_dir).newest(2)
     for delivery_no, bundle in enumerate((newest[-1], newest[0])):
         if delivery_no in messages.waiting():

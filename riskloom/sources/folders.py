@@ -33,10 +33,14 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getLength(), summary.getFileCount()
 
+    def names(self, pattern: str) -> list[str]:
+        """The last path parts of what matches a glob pattern below this folder."""
+        entries = self._system.globStatus((self / pattern)._path) or []
+        return [entry.getPath().getName() for entry in entries]
+
     def numbered(self, name: str) -> list[int]:
         """The numbers N of the entries called ``name=N``, ascending."""
-        entries = self._system.globStatus((self / f"{name}=*")._path) or []
-        return sorted(int(entry.getPath().getName().partition("=")[2]) for entry in entries)
+        return sorted(int(entry.partition("=")[2]) for entry in self.names(f"{name}=*"))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

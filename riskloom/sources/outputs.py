@@ -8,7 +8,7 @@ write to a folder.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from riskloom.sources.tables import as_schema, small_table
 from riskloom.workspace import concurrently
 
 BATCH_NO = "batch_no"
+_TAG_PREFIX = "_tag-"
 
 
 class BatchTable:
@@ -42,6 +43,11 @@ class BatchTable:
     def has_tag(self, batch_no: int, tag: str) -> bool:
         return (self.folder / f"{BATCH_NO}={batch_no}/{_tag_file(tag)}").exists()
 
+    def tags(self) -> set[str]:
+        """The tags of all batches."""
+        files = self.folder.names(f"{BATCH_NO}=*/{_TAG_PREFIX}*")
+        return {unquote(name.removeprefix(_TAG_PREFIX)) for name in files}
+
     def write_once(
         self, batch_no: int, rows: DataFrame, tags: Sequence[str] = (), **writer_options: int | str
     ) -> None:
@@ -70,6 +76,12 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*[f"{self.folder.path}/{BATCH_NO}={no}" for no in batches])
 
+    def stream(self, **reader_options: int | str) -> DataFrame:
+        """The rows of all batches, present and future, as a stream."""
+        self.folder.make_folder()
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.options(recursiveFileLookup=True, **reader_options).parquet(self.folder.path)
+
     def read_previous(self, batch_no: int) -> DataFrame:
         """The newest batch before ``batch_no``: the state that a micro-batch starts from."""
         if self.has_batch(batch_no - 1):
@@ -78,7 +90,7 @@ class BatchTable:
 
 
 def _tag_file(tag: str) -> str:
-    return f"_tag-{quote(tag, safe='')}"
+    return _TAG_PREFIX + quote(tag, safe="")
 
 
 class KeyedTable:
@@ -114,10 +126,6 @@ class KeyedTable:
             tags.append(self._MERGED)
         self.changes.write_once(batch_no, rows, tags)
 
-    def has_upsert(self, tag: str) -> bool:
-        """Whether an upsert with this tag has been applied."""
-        return any(self.changes.has_tag(no, tag) for no in reversed(self.changes.batches()))
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``keys``."""
         batches = self._live_batches()

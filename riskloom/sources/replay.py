@@ -20,17 +20,20 @@ class Replay:
     A delivery is many files, so that all of the cluster can write it and read it.
     """
 
-    def __init__(self, rows: DataFrame, delivery_no: Column, tasks: int | None = None):
-        """``delivery_no`` numbers each row's delivery; ``tasks`` is what one of them keeps busy."""
+    def __init__(self, rows: DataFrame, delivery_no: Column, delivery_rows: int):
+        """``delivery_no`` gives each row's delivery, which holds about ``delivery_rows`` rows."""
         self.spark = rows.sparkSession
-        self.tasks = tasks
+        self.tasks = task_count(self.spark, delivery_rows, _ROWS_PER_TASK)
         folder = Location(self.spark, scratch_path(self.spark, "replay"))
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         self._delivered.make_folder()
 
         staged = rows.withColumn("delivery", delivery_no).drop("_position")
         self._schema = staged.drop("delivery").schema
-        staged.write.partitionBy("delivery").parquet(self._waiting.path)
+        # Generous enough not to split a file whose share was only estimated.
+        file_rows = math.ceil(1.25 * delivery_rows / self.tasks)
+        writer = staged.write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("delivery").parquet(self._waiting.path)
         if not self.waiting():
             # An empty table still makes one batch, so that a job publishes its empty totals.
             staged.drop("delivery").write.parquet(f"{self._waiting.path}/delivery=0")
@@ -41,23 +44,28 @@ class Replay:
     ) -> "Replay":
         """Deal the rows out by a hash of their key, which needs no shuffle."""
         delivery_no = F.pmod(F.xxhash64(*key), F.lit(deliveries))
-        return cls(rows, delivery_no, _tasks_per_delivery(rows, deliveries))
+        return cls(rows, delivery_no, math.ceil(rows.count() / deliveries))
 
     @classmethod
     def in_order(
         cls, rows: DataFrame, order: Sequence[str], deliveries: int = DEFAULT_DELIVERIES
     ) -> "Replay":
         """Deliveries of about equal size that follow ``order``, which identifies a row."""
-        tasks = _tasks_per_delivery(rows, deliveries)
+        delivery_rows = math.ceil(rows.count() / deliveries)
+        tasks = task_count(rows.sparkSession, delivery_rows, _ROWS_PER_TASK)
         ranges = rows.repartitionByRange(deliveries * tasks, *order)
-        return cls(ranges, F.floor(F.spark_partition_id() / tasks), tasks)
+        return cls(ranges, F.floor(F.spark_partition_id() / tasks), delivery_rows)
 
     @classmethod
     def capped(cls, rows: DataFrame, order: Sequence[str], cap: int) -> "Replay":
         """Deliveries that follow ``order`` and hold exactly ``cap`` rows, but for the last."""
         numbered, _ = number_rows(rows, order, "_position", start=0)
-        tasks = task_count(rows.sparkSession, cap, _ROWS_PER_TASK)
-        return cls(numbered, F.expr(f"_position div {cap}"), tasks)
+        return cls(numbered, F.expr(f"_position div {cap}"), cap)
+
+    @classmethod
+    def in_two(cls, rows: DataFrame, is_later: Column) -> "Replay":
+        """Delivery 1 holds the rows that meet ``is_later``, and delivery 0 the others."""
+        return cls(rows, F.when(is_later, 1).otherwise(0), rows.count())
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
@@ -72,7 +80,3 @@ class Replay:
         for number in self.waiting()[:1]:
             name = f"delivery={number}"
             (self._waiting / name).rename_to(self._delivered / name)
-
-
-def _tasks_per_delivery(rows: DataFrame, deliveries: int) -> int:
-    return task_count(rows.sparkSession, math.ceil(rows.count() / deliveries), _ROWS_PER_TASK)

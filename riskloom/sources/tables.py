@@ -21,8 +21,8 @@ from riskloom.sources.folders import Location
 
 # Parsing or scoring this many Parquet bytes outweighs the cost of one more task.
 _BYTES_WORTH_A_TASK = 512 * 1024
-# The usual size of a Parquet row group, the smallest unit that a scan can split off.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# A typical Parquet row group, the smallest unit that a scan can split off.
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 def as_schema(schema: StructType | str) -> StructType:

@@ -106,13 +106,11 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, batch_cap: int | None = DEFAULT_BATCH_CAP) -> DataFrame:
         """All messages, present and future, at most ``batch_cap`` per batch."""
-        self._table(spark).folder.make_folder()
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if batch_cap:
-            if not self.file_messages or self.file_messages > batch_cap:
-                raise ValueError(f"a cap of {batch_cap} needs files of at most as many messages")
-            reader = reader.option("maxFilesPerTrigger", batch_cap // self.file_messages)
-        return reader.parquet(self.path)
+        if not batch_cap:
+            return self._table(spark).stream()
+        if not self.file_messages or self.file_messages > batch_cap:
+            raise ValueError(f"a cap of {batch_cap} needs files of at most as many messages")
+        return self._table(spark).stream(maxFilesPerTrigger=batch_cap // self.file_messages)
 
     def _table(self, spark: SparkSession) -> BatchTable:
         return BatchTable(spark, self.path, MESSAGE_SCHEMA)

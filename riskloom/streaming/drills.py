@@ -1,34 +1,41 @@
 """A rehearsal of the detector's worst moment to fail, for use before trusting a new store."""
 
+from dataclasses import dataclass
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from riskloom.models.bundles import ModelBundle
+from riskloom.operators.reconciliation import alerts_for
 from riskloom.sources.replay import Replay
 from riskloom.sources.store import DecisionStore
 from riskloom.streaming.detector import Detector
 
 
-class _StopsBeforeAlerts(Detector):
-    has_stopped = False
+@dataclass(kw_only=True)
+class _StoppingDetector(Detector):
+    messages: Replay
+    has_stopped: bool = False
 
-    def store_alerts(self, alerts: DataFrame, batch_no: int) -> None:
-        self.has_stopped = True
-        raise InterruptedError(f"recovery drill: stopping before the alerts of batch {batch_no}")
+    def store_transactions(self, transactions: DataFrame, batch_no: int) -> None:
+        super().store_transactions(transactions, batch_no)
+        last_chance = len(self.messages.waiting()) <= 1
+        if last_chance or not alerts_for(self.store.transactions.read([batch_no])).isEmpty():
+            self.has_stopped = True
+            raise InterruptedError(f"recovery drill: stopping before batch {batch_no}'s alerts")
 
 
 def recovery_drill(messages: Replay, bundle: ModelBundle, store: DecisionStore) -> None:
     """Stop the detector between its two writes, restart it to the end, and start it once more.
 
-    The stop comes in the first batch that has an alert. Afterwards the store should hold every
-    decision and every alert exactly once.
+    The stop comes in the first batch that has an alert to lose, and at the latest in the last but
+    one. Afterwards the store should hold every decision and every alert exactly once.
     """
-    failing = _StopsBeforeAlerts(store, bundle)
-    first_run = failing.on_messages(messages.stream())
+    stopping = _StoppingDetector(store, bundle, messages=messages)
     try:
-        first_run.replay(messages)
+        stopping.on_messages(messages.stream()).replay(messages)
     except StreamingQueryException:
-        if not failing.has_stopped:
+        if not stopping.has_stopped:
             raise
 
     restarted = Detector(store, bundle).on_messages(messages.stream())

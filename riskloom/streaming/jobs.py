@@ -49,7 +49,7 @@ class StreamJob:
 
         The job stops after each delivery and resumes from its checkpoint for the next.
         """
-        tasks = max(replay.tasks or 0 for replay in replays)
+        tasks = max(replay.tasks for replay in replays)
         with _shuffle_partitions(replays[0].spark, tasks):
             while any(replay.waiting() for replay in replays):
                 for replay in replays:
@@ -63,7 +63,7 @@ def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Spark cannot merge a stream's state partitions later, so they are sized at the start."""
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, count or before)
+    spark.conf.set(setting, count)
     try:
         yield
     finally:
