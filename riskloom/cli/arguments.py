@@ -117,6 +117,6 @@ def build_parser() -> ArgumentParser:
     query = command(commands.query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="the folder of tables")
-    query.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    query.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
     query.epilog = "\n".join(f"{name:31}{_summary(run)}" for name, run in QUERIES.items())
     return parser

@@ -13,6 +13,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of doubles, built in one call where ``lit`` makes several per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.struct(*[column(value).alias(name) for name, value in fields.items()])

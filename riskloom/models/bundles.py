@@ -1,5 +1,6 @@
 """Model bundles, and the pair of tables that keeps every version of them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -23,7 +24,7 @@ _BUNDLES = "model_bundles"
 _TREES = "model_trees"
 _SCHEMAS = {
     _BUNDLES: "model_version bigint, feature_mean array<double>, feature_std array<double>, "
-    "threshold_json string, feature_names array<string>",
+    "threshold_json string, feature_names array<string>, is_withheld boolean",
     _TREES: "tree_id bigint, model_version bigint, split_feature array<int>, "
     "split_value array<double>, leaf_value array<double>",
 }
@@ -44,6 +45,7 @@ class Tree(NamedTuple):
         return (
             all(part is not None and None not in part for part in self)
             and tuple(map(len, self)) == (INNER_NODES, INNER_NODES, LEAVES)
+            and not any(map(math.isnan, [*self.split_value, *self.leaf_value]))
             and all(0 <= feature < len(FEATURES) for feature in self.split_feature)
         )
 
@@ -78,7 +80,10 @@ class ModelBundle:
 
 
 class ModelRegistry:
-    """The ``model_bundles`` and ``model_trees`` tables of a folder. The highest version is live."""
+    """The ``model_bundles`` and ``model_trees`` tables of a folder.
+
+    The live version is the highest that was not withheld from service.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -88,8 +93,9 @@ class ModelRegistry:
         return self.newest(1)[0]
 
     def newest(self, count: int) -> list[ModelBundle]:
-        """Up to ``count`` bundles, the highest version first. Having none is an error."""
-        rows = self._read(_BUNDLES).orderBy(F.desc("model_version")).take(count)
+        """Up to ``count`` bundles that went live, the latest first. Having none is an error."""
+        served = self._read(_BUNDLES).where("is_withheld IS NOT TRUE")
+        rows = served.orderBy(F.desc("model_version")).take(count)
         if not rows:
             raise FileNotFoundError(f"no saved scaler in {self._tables.path(_BUNDLES)}")
         return [self._bundle(row, self._trees_of(row)) for row in rows]
@@ -99,10 +105,10 @@ class ModelRegistry:
         versions = sorted(self._read(_BUNDLES).collect(), key=lambda row: row.model_version)
         return [self._bundle(row, trees) for row in versions if (trees := self._trees_of(row))]
 
-    def publish(self, bundle: ModelBundle) -> int:
-        """Save ``bundle`` as the new live version and return its number. Older versions stay.
+    def publish(self, bundle: ModelBundle, serve: bool = True) -> int:
+        """Save ``bundle`` as a new version, live if it is to ``serve``, and return its number.
 
-        The trees are written first, so a version is never visible without them.
+        Older versions stay. The trees are written first, so no version appears without them.
         """
         last = (
             union_all(self._read(_BUNDLES), self._read(_TREES))
@@ -121,6 +127,7 @@ class ModelRegistry:
             "feature_std": bundle.scaler.deviations,
             "threshold_json": bundle.threshold_json,
             "feature_names": FEATURES,
+            "is_withheld": not serve,
         }
         for name, rows in ((_TREES, trees), (_BUNDLES, [header])):
             self._append(name, small_table(self.spark, _SCHEMAS[name], rows).coalesce(1))

@@ -67,32 +67,34 @@ def with_anomaly_score(events: DataFrame, history: DataFrame) -> DataFrame:
     return scorable.withColumn("anomaly_score", legitimate.squared_distance())
 
 
-def fraud_clusters(
-    history: DataFrame, clusters: int = 4, restarts: int = 8, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Confirmed frauds grouped by k-means on their components, the largest cluster first.
+def _best_kmeans(points: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
+    """The points with the ``prediction`` of the tightest of several k-means runs.
 
-    k-means can settle in a poor split, above all with outliers, so the best of several starts is
-    kept.
+    One run can settle in a poor split, above all with outliers.
     """
-    spark = history.sparkSession
-    frauds = history.where(is_fraud() & all_finite(COMPONENTS))
-    fraud_count = frauds.count()
-    if not fraud_count:
-        schema = "row_id bigint, cluster_no int, cluster_size bigint, squared_distance double"
-        return small_table(spark, schema)
-    points = laid_out(frauds.select("row_id", feature_array(COMPONENTS).alias("point")), fraud_count)
-    points = points.withColumn("features", array_to_vector(F.col("point")))
+    # MLlib fails when asked for one cluster, or for more than there are distinct points.
+    clusters = len(points.select("point").distinct().take(clusters))
+    if clusters < 2:
+        return points.withColumn("prediction", F.lit(0))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + start, initSteps=3, maxIter=100).fit(points)
+        return KMeans(k=clusters, seed=seed + start, initSteps=clusters, maxIter=100).fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
-        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        return unused, model.summary.trainingCost
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    models = concurrently(points.sparkSession, [partial(fit, no) for no in range(restarts)])
+    return min(models, key=shortfall).transform(points)
 
-    best = min(concurrently(spark, [partial(fit, no) for no in range(restarts)]), key=shortfall)
-    assigned = best.transform(points)
+
+def fraud_clusters(
+    history: DataFrame, clusters: int = 4, restarts: int = 8, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Confirmed frauds grouped by k-means on their components, the largest cluster first."""
+    frauds = history.where(is_fraud() & all_finite(COMPONENTS))
+    points = frauds.select("row_id", feature_array(COMPONENTS).alias("point"))
+    points = laid_out(points, frauds.count()).withColumn("features", array_to_vector("point"))
+    assigned = _best_kmeans(points, clusters, restarts, seed)
     largest_first = Window.orderBy(F.desc("cluster_size"), "first_row")
     summaries = (
         assigned.groupBy("prediction")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import evaluated_once, record
+from riskloom.functions.columns import double_array, evaluated_once, record
 from riskloom.functions.decisions import REJECTED
 from riskloom.models.bundles import ModelBundle
 from riskloom.models.scoring import logistic, margins_with_each_replaced, with_decisions
@@ -28,8 +28,7 @@ def rejection_reasons(events: DataFrame, bundle: ModelBundle, top: int = 3) -> D
 
     A feature's ``effect`` is how much the sum would fall if that feature alone had its mean.
     """
-    means = F.expr(f"array({', '.join(f'double({str(mean)!r})' for mean in bundle.scaler.means)})")
-    margins = margins_with_each_replaced(bundle, F.col("values"), means)
+    margins = margins_with_each_replaced(bundle, F.col("values"), double_array(bundle.scaler.means))
     rejected = (
         with_decisions(events, bundle)
         .where(F.col("status") == REJECTED)
@@ -79,8 +78,9 @@ def permutation_importance(
 
     margins = margins_with_each_replaced(bundle, F.col("values"), F.col("donor"))
     predictions = pairs.select(LABEL, F.posexplode(margins).alias("feature_no", "margin"))
+    predictions = predictions.withColumn("fraud_probability", logistic("margin"))
     areas = (
-        score_ladder(predictions.withColumn("fraud_probability", logistic("margin")), ["feature_no"])
+        score_ladder(predictions, ["feature_no"])
         .groupBy("feature_no")
         .agg(area_under_roc().alias("shuffled_auc"))
     )
@@ -88,6 +88,7 @@ def permutation_importance(
     # These windows see one row per feature.
     is_base = F.col("feature_no") == _UNCHANGED
     base_auc = F.max(F.when(is_base, F.col("shuffled_auc"))).over(Window.partitionBy())
+    most_important_first = Window.orderBy(F.desc("importance"), "feature_no")
     return (
         with_every_number(areas, "feature_no", range(_UNCHANGED + 1))
         .withColumn("base_auc", base_auc)
@@ -98,6 +99,6 @@ def permutation_importance(
             "base_auc",
             "shuffled_auc",
             "importance",
-            F.row_number().over(Window.orderBy(F.desc("importance"), "feature_no")).alias("rank_no"),
+            F.row_number().over(most_important_first).alias("rank_no"),
         )
     )

@@ -45,12 +45,12 @@ def review_queue(alerts: DataFrame, per_day: int = 10) -> DataFrame:
         "alert_level",
         (F.col("amount") * F.col("fraud_probability")).alias("expected_loss"),
     )
-    costliest_first = Window.partitionBy("detected_day").orderBy(F.desc("expected_loss"), "alert_id")
+    by_loss = Window.partitionBy("detected_day").orderBy(F.desc("expected_loss"), "alert_id")
     return (
         first_per_key(candidates, PAYMENT_KEY, F.col("alert_id"))
         .select(
             "detected_day",
-            F.row_number().over(costliest_first).alias("rank_no"),
+            F.row_number().over(by_loss).alias("rank_no"),
             "alert_id",
             "transaction_id",
             "alert_level",

@@ -4,37 +4,48 @@ Customers are never paired with each other: values travel along links, so a devi
 customers costs a million rows. Every step of a loop is written to the shared folder.
 """
 
-from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import one_row_each, record
+from riskloom.functions.columns import ColumnOrName
 from riskloom.functions.numbers import ceil_div
 from riskloom.operators.entities import with_customer_flag
 from riskloom.operators.evaluation import is_fraud
-from riskloom.operators.groups import union_all, with_key_totals
-from riskloom.workspace import scratch_table
+from riskloom.operators.groups import Merge, union_all, with_key_totals
+from riskloom.sources.outputs import BATCH_NO, BatchTable
+from riskloom.workspace import scratch_path, scratch_table
 
-# A node's links are joined in shards of about this size, so that no task gets all of a hub's.
+# No task is given much more than this many links of one node.
 LINKS_PER_SHARD = 100_000
 
-_NODE = ("node_type", "node_id")
-_CUSTOMER, _DEVICE = "customer", "device"
+_OTHER_END = {"customer": "device", "device": "customer"}
 
 
 def _links(transactions: DataFrame) -> DataFrame:
     links = transactions.select("customer_id", "device_id").dropna().distinct()
-    return scratch_table(links, "links")[0]
+    return scratch_table(links, "links")
 
 
 def _fraud_customers(transactions: DataFrame) -> DataFrame:
-    return transactions.where(is_fraud()).select("customer_id").dropna()
+    return transactions.where(is_fraud()).select("customer_id").dropna().distinct()
 
 
-def _ring_labels(links: DataFrame) -> DataFrame:
-    """``member`` and ``label`` for customers who share a device; a ring has one label.
+def _with_totals(
+    rows: DataFrame, is_large: bool, key: str, salt_by: str, **totals: tuple[Merge, ColumnOrName]
+) -> DataFrame:
+    """Totals by key: salted, unless the rows have been counted and are too few to hold a hub."""
+    if is_large:
+        return with_key_totals(rows, key, salt_by, **totals)
+    whole_key = Window.partitionBy(key)
+    return rows.withColumns(
+        {name: merge(value).over(whole_key) for name, (merge, value) in totals.items()}
+    )
+
+
+def _ring_labels(links: DataFrame, link_count: int, links_per_shard: int) -> DataFrame:
+    """``customer_id`` and ``label`` for customers who share a device; a ring has one label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every
     member takes the name of its first neighbour in a fresh random order, and members with the same
@@ -44,33 +55,34 @@ def _ring_labels(links: DataFrame) -> DataFrame:
     links = links.withColumnRenamed("customer_id", "member")
     renamings = []
     for step in count():
+        is_large = link_count > links_per_shard
         draw = F.struct(F.xxhash64(F.lit(step), "member").alias("draw"), "member")
-        shared = with_key_totals(
-            links, "device_id", "member", first=(F.min, draw), members=(F.sum, F.lit(1))
+        shared = _with_totals(
+            links, is_large, "device_id", "member", first=(F.min, draw), members=(F.sum, F.lit(1))
         ).where("members > 1")
-        renamed = with_key_totals(shared, "member", "device_id", winner=(F.min, "first"))
-        renamed, link_count = scratch_table(
-            renamed.select("member", "device_id", F.col("winner.member").alias("label")), "rings"
+        won = _with_totals(shared, is_large, "member", "device_id", winner=(F.min, "first"))
+        renamed = scratch_table(
+            won.select("member", "device_id", F.col("winner.member").alias("label")), "rings"
         )
-        if link_count or not renamings:
-            renamings.append(renamed.select("member", "label").distinct())
+        renamings.append(renamed.select("member", "label").distinct())
+        link_count = renamed.count()
         if not link_count:
             break
         links = renamed.select(F.col("label").alias("member"), "device_id").distinct()
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        later, _ = scratch_table(labels.toDF("label", "final"), "ring-labels")
-        labels = earlier.join(later, "label", "left").select(
+        labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
             "member", F.coalesce("final", "label").alias("label")
         )
-    return scratch_table(labels, "ring-labels")[0]
+    return scratch_table(labels.withColumnRenamed("member", "customer_id"), "ring-labels")
 
 
-def rings(transactions: DataFrame) -> DataFrame:
+def rings(transactions: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """Each linked customer's ring: all customers that chains of shared devices join them to."""
     links = _links(transactions)
-    labels = _ring_labels(links).withColumnRenamed("member", "customer_id")
+    link_count = links.count()
+    labels = _ring_labels(links, link_count, links_per_shard)
     labelled = links.join(labels, "customer_id", "left").withColumn(
         "label", F.coalesce("label", "customer_id")
     )
@@ -78,57 +90,65 @@ def rings(transactions: DataFrame) -> DataFrame:
     nodes = union_all(
         with_customer_flag(customers, _fraud_customers(transactions), "has_fraud"),
         labelled.select("label", "device_id").distinct(),
-    ).withColumn("node_id", F.coalesce("customer_id", "device_id"))
+    )
+    nodes = scratch_table(nodes.withColumn("id", F.coalesce("customer_id", "device_id")), "nodes")
     totals = {
         "ring_id": (F.min, "customer_id"),
         "ring_customers": (F.sum, F.col("customer_id").isNotNull().cast("long")),
         "ring_devices": (F.sum, F.col("device_id").isNotNull().cast("long")),
         "ring_fraud_customers": (F.sum, F.col("has_fraud").cast("long")),
     }
-    sized = with_key_totals(scratch_table(nodes, "ring-nodes")[0], "label", "node_id", **totals)
+    sized = _with_totals(nodes, link_count > links_per_shard, "label", "id", **totals)
     return sized.where(F.col("customer_id").isNotNull()).select("customer_id", *totals)
 
 
 class _Network:
-    """The links in both directions, each with its shard and the link counts of its two ends."""
+    """Sends values along the links. A node is a ``node_id`` with its ``link_count``."""
 
     def __init__(self, transactions: DataFrame, links_per_shard: int):
         self._links_per_shard = links_per_shard
-        one_each = (F.sum, F.lit(1))
         links = _links(transactions)
-        links = with_key_totals(links, "customer_id", "device_id", customer_links=one_each)
-        links = with_key_totals(links, "device_id", "customer_id", device_links=one_each)
-        edges = links.select(
-            one_row_each(
-                record(
-                    node_type=F.lit(near),
-                    node_id=f"{near}_id",
-                    link_count=f"{near}_links",
-                    shard=F.pmod(F.xxhash64(f"{far}_id"), self._shards(f"{near}_links")),
-                    far=record(node_type=F.lit(far), node_id=f"{far}_id", link_count=f"{far}_links"),
-                )
-                for near, far in ((_CUSTOMER, _DEVICE), (_DEVICE, _CUSTOMER))
-            )
+        is_large = links.count() > links_per_shard
+        for near, far in _OTHER_END.items():
+            link_count = {f"{near}_links": (F.sum, F.lit(1))}
+            links = _with_totals(links, is_large, f"{near}_id", f"{far}_id", **link_count)
+        self._links = scratch_table(links, "counted-links")
+
+    def nodes(self, node_type: str, among: DataFrame | None = None) -> DataFrame:
+        """The customers or the devices: all that have a link, or those that ``among`` names."""
+        links = self._links
+        if among is not None:
+            links = links.join(among, f"{node_type}_id", "left_semi")
+        return links.select(self._end(node_type)).distinct()
+
+    def send(self, senders: DataFrame, node_type: str, value: str, merge: Merge) -> DataFrame:
+        """The senders' neighbours, each with the merged ``value`` of those who sent to it.
+
+        A hub is repeated once for each shard of its links, and the shard is part of the join key.
+        """
+        far = _OTHER_END[node_type]
+        shard = F.pmod(F.xxhash64(f"{far}_id"), self._shards(f"{node_type}_links"))
+        sharded_senders = senders.select(
+            F.col("node_id").alias(f"{node_type}_id"),
+            F.explode(F.sequence(F.lit(0), self._shards("link_count") - 1)).alias("shard"),
+            value,
+        )
+        return (
+            self._links.withColumn("shard", shard)
+            .join(sharded_senders, [f"{node_type}_id", "shard"])
+            .groupBy(self._end(far))
+            .agg(merge(value).alias(value))
         )
-        self._edges, _ = scratch_table(edges, "edges")
 
     def _shards(self, link_count: str) -> Column:
         return ceil_div(link_count, self._links_per_shard)
 
-    def nodes(self) -> DataFrame:
-        return self._edges.select(*_NODE, "link_count").distinct()
-
-    def customer_nodes(self, customers: DataFrame) -> DataFrame:
-        """The nodes of those ``customer_id`` that have a link."""
-        wanted = customers.select(F.col("customer_id").alias("node_id"))
-        nodes = self.nodes().where(F.col("node_type") == _CUSTOMER)
-        return nodes.join(wanted.distinct(), "node_id", "left_semi")
-
-    def send(self, nodes: DataFrame, values: Sequence[str]) -> DataFrame:
-        """One row per link of the given nodes: the node at its far end and the sender's values."""
-        shards = F.explode(F.sequence(F.lit(0), self._shards("link_count") - 1)).alias("shard")
-        senders = nodes.select(*_NODE, shards, *values)
-        return self._edges.join(senders, [*_NODE, "shard"]).select("far.*", *values)
+    @staticmethod
+    def _end(node_type: str) -> list[Column]:
+        return [
+            F.col(f"{node_type}_id").alias("node_id"),
+            F.col(f"{node_type}_links").alias("link_count"),
+        ]
 
 
 def distances_from_fraud(
@@ -136,31 +156,32 @@ def distances_from_fraud(
 ) -> DataFrame:
     """The fewest shared devices between each customer and one with confirmed fraud.
 
-    A breadth-first search from all sources at once. Links go both ways, so a step can only lead
-    back to the last two layers, and only those are checked.
+    A breadth-first search from all sources at once, which takes one step per hop. Links go both
+    ways, so a step can only lead back to the last two layers, and only those are checked.
     """
+    spark = transactions.sparkSession
     network = _Network(transactions, links_per_shard)
-    sources = _fraud_customers(transactions).distinct()
-
-    def neighbours(nodes: DataFrame) -> DataFrame:
-        reached = network.send(nodes, ["nearest_source"]).groupBy(*_NODE, "link_count")
-        return reached.agg(F.min("nearest_source").alias("nearest_source"))
+    sources = scratch_table(_fraud_customers(transactions), "sources")
+    layers = BatchTable(
+        spark, scratch_path(spark, "hops"), "node_id string, link_count bigint, source string"
+    )
 
-    start = network.customer_nodes(sources).withColumn("nearest_source", F.col("node_id"))
-    frontier, size = scratch_table(start, "frontier")
-    layers = []
-    while size:
-        layers.append(frontier)
-        seen = union_all(*layers[-2:]).select("node_id")
-        unseen = neighbours(neighbours(frontier)).join(seen, "node_id", "left_anti")
-        frontier, size = scratch_table(unseen, "frontier")
+    layer = network.nodes("customer", among=sources).withColumn("source", F.col("node_id"))
+    for hops in count():
+        layers.write_once(hops, layer)
+        frontier = layers.read([hops])
+        if frontier.isEmpty():
+            break
+        devices = network.send(frontier, "customer", "source", F.min)
+        customers = network.send(devices, "device", "source", F.min)
+        seen = layers.read(range(max(hops - 1, 0), hops + 1))
+        layer = customers.join(seen, "node_id", "left_anti")
 
-    found = [
-        layer.select(F.col("node_id").alias("customer_id"), F.lit(hops).alias("hops"), "nearest_source")
-        for hops, layer in enumerate(layers[1:], start=1)
-    ]
-    own = sources.withColumns({"hops": F.lit(0), "nearest_source": F.col("customer_id")})
-    return union_all(own, *found)
+    reached = layers.read_numbered(range(1, hops)).selectExpr(
+        "node_id AS customer_id", f"int({BATCH_NO}) AS hops", "source AS nearest_source"
+    )
+    own = sources.selectExpr("customer_id", "0 AS hops", "customer_id AS nearest_source")
+    return union_all(own, reached)
 
 
 def propagated_risk(
@@ -173,16 +194,22 @@ def propagated_risk(
     """Personalised PageRank from the customers who have an alert, after a fixed number of steps.
 
     The result is a weighted sum of where a random walk from those customers stands after each
-    step. The walk is at customers and at devices in turn, so a step uses only half the edges.
+    step. The walk is at customers and at devices in turn, so a step crosses each link once.
     """
     network = _Network(transactions, links_per_shard)
-    seeds, seed_count = scratch_table(network.customer_nodes(alerts), "seeds")
-    walk = seeds.withColumn("mass", F.lit(1 / max(seed_count, 1)))
-    parts = [network.nodes().withColumn("risk", F.lit(0.0))]
+
+    def part(nodes: DataFrame, node_type: str, risk: Column) -> DataFrame:
+        return nodes.withColumns({"node_type": F.lit(node_type), "risk": risk})
+
+    parts = [part(network.nodes(node_type), node_type, F.lit(0.0)) for node_type in _OTHER_END]
+    alerted = scratch_table(alerts.select("customer_id").distinct(), "alerted")
+    seeds = scratch_table(network.nodes("customer", among=alerted), "seeds")
+    walk, node_type = seeds.withColumn("mass", F.lit(1 / max(seeds.count(), 1))), "customer"
     for step in range(steps):
-        parts.append(walk.withColumn("risk", F.col("mass") * ((1 - damping) * damping**step)))
+        parts.append(part(walk, node_type, F.col("mass") * ((1 - damping) * damping**step)))
         shares = walk.withColumn("mass", F.col("mass") / F.col("link_count"))
-        arrived = network.send(shares, ["mass"]).groupBy(*_NODE, "link_count")
-        walk, _ = scratch_table(arrived.agg(F.sum("mass").alias("mass")), "walk")
-    parts.append(walk.withColumn("risk", F.col("mass") * damping**steps))
-    return union_all(*parts).groupBy(*_NODE, "link_count").agg(F.sum("risk").alias("risk"))
+        walk = scratch_table(network.send(shares, node_type, "mass", F.sum), "walk")
+        node_type = _OTHER_END[node_type]
+    parts.append(part(walk, node_type, F.col("mass") * damping**steps))
+    nodes = union_all(*parts).groupBy("node_type", "node_id", "link_count")
+    return nodes.agg(F.sum("risk").alias("risk"))

@@ -88,6 +88,6 @@ def with_key_totals(
 
 
 def with_every_number(rows: DataFrame, name: str, numbers: range) -> DataFrame:
-    """``rows``, which are keyed by an integer, with a row of nulls for each absent number."""
+    """A report with at most one row for each of ``numbers``, and nulls for those it lacks."""
     domain = rows.sparkSession.range(numbers.start, numbers.stop, numPartitions=1)
-    return domain.select(F.col("id").cast("int").alias(name)).join(rows, name, "left")
+    return domain.select(F.col("id").cast("int").alias(name)).join(F.broadcast(rows), name, "left")

@@ -57,6 +57,9 @@ class Total:
         return F.sum(value) if self.kind == "sum" else F.max(value)
 
     def combine(self, within: Column, carried: Column) -> Column:
+        """A slice's own total and its carry. For a whole group, the carry includes the slice."""
+        if self.scope == "group":
+            return F.coalesce(carried, within)
         if self.kind == "sum":
             return F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0))
         return F.greatest(within, carried)
@@ -75,11 +78,6 @@ def sum_before(value: ColumnOrName) -> Total:
     return Total("sum", "before", value)
 
 
-def sum_after(value: ColumnOrName) -> Total:
-    """The sum over the group's later rows; 0 if there are none."""
-    return Total("sum", "after", value)
-
-
 def sum_of_group(value: ColumnOrName) -> Total:
     """The sum over all rows of the group."""
     return Total("sum", "group", value)
@@ -90,11 +88,6 @@ def max_before(value: ColumnOrName) -> Total:
     return Total("max", "before", value)
 
 
-def max_after(value: ColumnOrName) -> Total:
-    """The maximum over the group's later rows; null if there are none."""
-    return Total("max", "after", value)
-
-
 def with_running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **totals: Total
 ) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from itertools import combinations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import double_array
 from riskloom.functions.numbers import all_finite, finite
 from riskloom.models.moments import Moments
 from riskloom.operators.evaluation import is_fraud
@@ -59,7 +59,8 @@ def profile_by_class(history: DataFrame) -> DataFrame:
     n, line = F.col("n"), Window.partitionBy("line_no")
     overall_mean = F.try_divide(F.sum(n * F.col("mean")).over(line), F.sum(n).over(line))
     squares = n * (F.col("variance") + F.pow(F.col("mean") - F.col("overall_mean"), 2))
-    deviation = F.sqrt(F.try_divide(F.sum(squares), F.sum(n)))
+    is_constant = F.min("lowest") == F.max("highest")
+    deviation = F.when(is_constant, 0.0).otherwise(F.sqrt(F.try_divide(F.sum(squares), F.sum(n))))
     summaries = (
         distribution.cells.withColumn("overall_mean", overall_mean)
         .groupBy("line_no")
@@ -69,7 +70,7 @@ def profile_by_class(history: DataFrame) -> DataFrame:
             F.min("lowest").alias("min_value"),
             F.max("highest").alias("max_value"),
             F.max("overall_mean").alias("mean_value"),
-            F.when(F.min("lowest") == F.max("highest"), 0.0).otherwise(deviation).alias("std_value"),
+            deviation.alias("std_value"),
         )
         .join(distribution.median("median_value"), "line_no", "left")
     )
@@ -98,37 +99,32 @@ def correlations(rows: DataFrame) -> DataFrame:
     return small_table(rows.sparkSession, schema, pairs)
 
 
-def equal_frequency_bins(rows: DataFrame, bins: int = 256, error: float = 0.0004) -> DataFrame:
+def equal_frequency_bins(rows: DataFrame, bins: int = 256, accuracy: int = 2500) -> DataFrame:
     """Cut each feature of the training rows into up to ``bins`` bins of about equal size.
 
-    One pass finds edges within ``error`` of the ideal ranks, and a second counts exactly the rows
-    and frauds above the previous edge and up to each.
+    One pass finds edges within ``1 / accuracy`` of the ideal ranks, and a second counts exactly
+    the rows and frauds above the previous edge and up to each.
     """
-    shares = [number / bins for number in range(1, bins + 1)]
-    quantiles = rows.approxQuantile(list(FEATURES), shares, error)
-    edges = [sorted(set(values)) or [0.0] for values in quantiles]
-
-    # Bucketizer closes bins at the lower end, so bin the negated values and count from the top.
-    infinity = float("inf")
-    from_top = Bucketizer(
-        splitsArray=[[-infinity, *[0.0 - edge for edge in own[::-1]], infinity] for own in edges],
-        inputCols=[f"minus_{name}" for name in FEATURES],
-        outputCols=list(FEATURES),
-    ).transform(rows.selectExpr(LABEL, *[f"0d - {name} AS minus_{name}" for name in FEATURES]))
-    counts = (
-        feature_values(from_top, LABEL)
-        .groupBy("feature_no", F.col("value").cast("int").alias("from_top"))
+    values = feature_values(rows, LABEL)
+    shares = double_array(number / bins for number in range(1, bins + 1))
+    # Adding 0 turns -0.0 into 0.0, so that the two make one edge.
+    quantiles = F.percentile_approx(F.col("value") + 0.0, shares, accuracy)
+    edges = values.groupBy("feature_no").agg(F.array_distinct(quantiles).alias("edges"))
+
+    # A binary search among a feature's edges, of which there are at most 30 times ``bins`` in all.
+    placed = values.join(F.broadcast(edges), "feature_no").withColumn("below", F.lit(0))
+    for bit in reversed(range((bins - 1).bit_length())):
+        further = F.col("below") + 2**bit
+        is_above = F.col("value") > F.get("edges", further - 1)
+        placed = placed.withColumn("below", F.when(is_above, further).otherwise(F.col("below")))
+    return (
+        placed.groupBy("feature_no", "below", F.get("edges", "below").alias("upper_edge"))
         .agg(F.count("*").alias("row_count"), F.count_if(is_fraud()).alias("fraud_count"))
-    )
-    labels = small_table(
-        rows.sparkSession,
-        "feature_no int, from_top int, bin_no int, upper_edge double",
-        [
-            {"feature_no": feature, "from_top": len(own) - no, "bin_no": no + 1, "upper_edge": edge}
-            for feature, own in enumerate(edges)
-            for no, edge in enumerate(own)
-        ],
-    )
-    return counts.join(labels, ["feature_no", "from_top"]).select(
-        feature_name().alias("feature_name"), "bin_no", "upper_edge", "row_count", "fraud_count"
+        .select(
+            feature_name().alias("feature_name"),
+            (F.col("below") + 1).alias("bin_no"),
+            "upper_edge",
+            "row_count",
+            "fraud_count",
+        )
     )

@@ -46,7 +46,7 @@ class Distribution:
             "_below_cell": counted.over(group.orderBy("cell")) - F.col("rows"),
             "_total": counted.over(group),
         }
-        self.cells, _ = scratch_table(cells.withColumns(positions), "histogram")
+        self.cells = scratch_table(cells.withColumns(positions), "histogram")
 
     def percentiles(self, **percents: int) -> DataFrame:
         """Per group, the least values that have at least these percentages at or below them."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import one_row_each, record
+from riskloom.functions.columns import double_array, one_row_each, record
 from riskloom.functions.numbers import is_finite
 from riskloom.operators.evaluation import is_fraud
 from riskloom.operators.kpis import with_detected_day
@@ -67,7 +67,7 @@ def estimated_auc(predictions: DataFrame, by: Sequence[str], points: int = 1000)
     distribution by at most half a step plus the sketch's error of a fifth of a step, and the area
     by no more than the two classes' shifts together.
     """
-    shares = F.expr(f"array({', '.join(f'{(no + 0.5) / points}d' for no in range(points))})")
+    shares = double_array((no + 0.5) / points for no in range(points))
 
     def stand_ins(of_class: Column) -> Column:
         return F.percentile_approx(F.when(of_class, F.col("fraud_probability")), shares, 5 * points)

@@ -56,10 +56,12 @@ def with_trailing_totals(
     result = rows
     for key, totals in totals_by_key.items():
         longest = max(micros_in(total.span) for total in totals.values())
-        busy_keys, busy_count = _busy_keys(rows, key, floor_to(time, longest), busy_rows_per_span)
+        busy_keys = _busy_keys(rows, key, floor_to(time, longest), busy_rows_per_span)
+        any_busy = not busy_keys.isEmpty()
         is_busy = F.lit(False)
-        if busy_count:
-            busy_totals = _totals_by_blocks(rows.join(busy_keys, key, "left_semi"), key, time, totals)
+        if any_busy:
+            busy_rows = rows.join(busy_keys, key, "left_semi")
+            busy_totals = _totals_by_blocks(busy_rows, key, time, totals)
             result = result.join(busy_totals, [key, time], "left")
             is_busy = F.col("_busy").isNotNull()
 
@@ -68,7 +70,7 @@ def with_trailing_totals(
         columns = {}
         for name, total in totals.items():
             value = total.aggregate().over(timeline.rangeBetween(-micros_in(total.span), -1))
-            if busy_count:
+            if any_busy:
                 value = F.when(is_busy, F.col("_busy")[name]).otherwise(value)
             if total.kind == "sum":
                 value = F.coalesce(value, F.lit(0))
@@ -77,7 +79,7 @@ def with_trailing_totals(
     return result
 
 
-def _busy_keys(rows: DataFrame, key: str, block: Column, limit: int) -> tuple[DataFrame, int]:
+def _busy_keys(rows: DataFrame, key: str, block: Column, limit: int) -> DataFrame:
     sizes = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key, block)
@@ -126,4 +128,4 @@ def _totals_by_blocks(
         .agg(record(**{name: whole(name) for name in totals}).alias("_busy"))
     )
     # As a table it is shuffled for the join, which lets Spark split an instant with many rows.
-    return scratch_table(per_instant, "busy-totals")[0]
+    return scratch_table(per_instant, "busy-totals")

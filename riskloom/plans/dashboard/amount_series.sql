@@ -21,5 +21,8 @@ shown AS (
     ORDER BY bucket DESC
     LIMIT 30
 )
-SELECT row_number() OVER (ORDER BY bucket)::INT AS point_no, bucket AS time_bucket, transaction_volume
+SELECT
+    row_number() OVER (ORDER BY bucket)::INT AS point_no,
+    bucket AS time_bucket,
+    transaction_volume
 FROM shown

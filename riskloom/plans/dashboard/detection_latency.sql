@@ -5,7 +5,7 @@ WITH days AS (
         count(event_at) AS measured_count,
         count(*) - count(event_at) AS unreadable_count,
         count(*) FILTER (detected_at < event_at) AS negative_count,
-        list_sort(list((epoch_us(detected_at) - epoch_us(event_at)) / 1e6), 'ASC', 'NULLS LAST') AS waits
+        list_sort(list((epoch_us(detected_at) - epoch_us(event_at)) / 1e6)) AS waits
     FROM timed_transactions
     WHERE detected_at IS NOT NULL
     GROUP BY 1

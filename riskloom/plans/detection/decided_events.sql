@@ -17,7 +17,9 @@ leaves AS (
         leaf_value[n5 - 31] AS leaf
     FROM scaled JOIN model_trees USING (model_version)
 ),
-margins AS (SELECT msg_partition, msg_offset, model_version, sum(leaf) AS margin FROM leaves GROUP BY ALL)
+margins AS (
+    SELECT msg_partition, msg_offset, model_version, sum(leaf) AS margin FROM leaves GROUP BY ALL
+)
 SELECT
     *,
     1 / (1 + exp(-margin)) AS fraud_probability,

@@ -7,7 +7,9 @@ WITH marked AS (
     WINDOW customer AS (PARTITION BY customer_id ORDER BY detected_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY detected_at) AS case_no
+    SELECT
+        *,
+        count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY detected_at) AS case_no
     FROM marked
 )
 SELECT

@@ -1,6 +1,7 @@
 -- uses: predictions, roc_pr_curve
 WITH chosen AS (
-    SELECT coalesce(first(threshold ORDER BY 2 * tp / (tp + fp + n) DESC, threshold DESC), 0.70) AS t
+    SELECT coalesce(first(threshold ORDER BY 2 * tp / (tp + fp + n) DESC, threshold DESC), 0.70)
+        AS t
     FROM roc_pr_curve, (SELECT count(*) AS n FROM predictions WHERE is_fraud)
     WHERE n > 0
 )

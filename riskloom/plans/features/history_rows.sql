@@ -1,4 +1,4 @@
--- The labelled history with its features as a list, and whether a row can be scored or learned from.
+-- Each history row with its features as a list, and whether it can be scored or learned from.
 SELECT
     *,
     [

@@ -1,6 +1,8 @@
 -- uses: csv_records, scaler_fit
 WITH scaler AS (
-    SELECT list(feature_mean ORDER BY feature_no) AS means, list(divisor ORDER BY feature_no) AS divisors
+    SELECT
+        list(feature_mean ORDER BY feature_no) AS means,
+        list(divisor ORDER BY feature_no) AS divisors
     FROM scaler_fit
 )
 SELECT

@@ -1,9 +1,12 @@
 WITH marked AS (
     SELECT
         *,
-        msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - 1 AS gap,
-        row_number() OVER (PARTITION BY msg_partition, msg_key, msg_value ORDER BY msg_offset) AS nth
+        msg_offset - lag(msg_offset) OVER offsets - 1 AS gap,
+        row_number() OVER copies AS nth
     FROM txn_messages
+    WINDOW
+        offsets AS (PARTITION BY msg_partition ORDER BY msg_offset),
+        copies AS (PARTITION BY msg_partition, msg_key, msg_value ORDER BY msg_offset)
 )
 SELECT
     msg_partition,

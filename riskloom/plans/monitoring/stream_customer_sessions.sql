@@ -6,7 +6,9 @@ WITH marked AS (
     WINDOW customer AS (PARTITION BY customer_id ORDER BY event_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_at) AS session_no
+    SELECT
+        *,
+        count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_at) AS session_no
     FROM marked
 )
 SELECT

@@ -118,4 +118,5 @@ def compact_replayed_transactions(spark: SparkSession, data_dir: str) -> DataFra
 def audit_stored_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores, statuses, reasons and levels that don't follow from their probability."""
     results = Tables(spark, data_dir).results()
-    return union_named({name: rule_violations(rows) for name, rows in results.items()}, "table_name")
+    violations = {name: rule_violations(rows) for name, rows in results.items()}
+    return union_named(violations, "table_name")

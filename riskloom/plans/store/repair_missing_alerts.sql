@@ -8,7 +8,8 @@ WITH lost AS (
     ORDER BY id
 )
 SELECT
-    (SELECT coalesce(max(a.id), 0) FROM fraud_alerts a) + row_number() OVER (ORDER BY lost.id) AS id,
+    (SELECT coalesce(max(a.id), 0) FROM fraud_alerts a)
+        + row_number() OVER (ORDER BY lost.id) AS id,
     transaction_id, customer_id, account_id, device_id, elapsed_s, amount, class_label,
     fraud_probability, risk_score,
     CASE

@@ -23,9 +23,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    blocks = checkpointed(
-        lines.groupBy("file", "block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
-    )
+    extent = F.min("position").alias("first"), F.count("*").alias("n")
+    blocks = checkpointed(lines.groupBy("file", "block").agg(*extent))
     files, _ = number_rows(blocks.select("file").distinct(), ["file"], "file_id")
     lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
     shifts = blocks.withColumn("shift", lines_before - F.col("first") + 1).join(files, "file")

@@ -35,8 +35,14 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The last path parts of what matches a glob pattern below this folder."""
-        entries = self._system.globStatus((self / pattern)._path) or []
-        return [entry.getPath().getName() for entry in entries]
+        entries = self._system.globStatus((self / pattern)._path)
+        if not entries:
+            return []
+        # Joined in the JVM, because a call for each entry is slow in a folder of many batches.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = apache.commons.lang3.StringUtils.join(paths, "\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n")]
 
     def numbered(self, name: str) -> list[int]:
         """The numbers N of the entries called ``name=N``, ascending."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskloom.operators.groups import last_per_key, null_safe_join
+from riskloom.operators.groups import last_per_key, null_safe_join, union_all
 from riskloom.sources.folders import Location
 from riskloom.sources.tables import as_schema, small_table
 from riskloom.workspace import concurrently

@@ -21,7 +21,8 @@ _ENTITY = ["entity_type", "entity_id"]
 
 
 def _watched_ids() -> Column:
-    return one_row_each(record(entity_type=F.lit(kind), entity_id=f"{kind}_id") for kind in _WATCHED)
+    ids = [record(entity_type=F.lit(kind), entity_id=f"{kind}_id") for kind in _WATCHED]
+    return one_row_each(ids)
 
 
 def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> StreamJob:

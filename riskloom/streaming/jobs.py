@@ -1,6 +1,6 @@
 """A streaming job as something to start, catch up or replay, and to read the result of."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -49,8 +49,13 @@ class StreamJob:
 
         The job stops after each delivery and resumes from its checkpoint for the next.
         """
-        tasks = max(replay.tasks for replay in replays)
-        with _shuffle_partitions(replays[0].spark, tasks):
+        settings = {
+            # State partitions cannot be merged later as shuffle partitions are, so size them now.
+            "spark.sql.shuffle.partitions": max(replay.tasks for replay in replays),
+            # The next delivery frees old state just as well as an extra, empty batch.
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
+        with _session_settings(replays[0].spark, settings):
             while any(replay.waiting() for replay in replays):
                 for replay in replays:
                     replay.deliver()
@@ -59,15 +64,15 @@ class StreamJob:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Spark cannot merge a stream's state partitions later, so they are sized at the start."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
+def _session_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _keeping_state(table: BatchTable, write: BatchHandler) -> BatchHandler:

@@ -33,7 +33,9 @@ DEFAULT_LATENESS = timedelta(hours=1)
 DEFAULT_CLOCK_TOLERANCE = timedelta(hours=1)
 
 
-def watermarked(rows: DataFrame, time: str, lateness: timedelta, name: str = "instant") -> DataFrame:
+def watermarked(
+    rows: DataFrame, time: str, lateness: timedelta, name: str = "instant"
+) -> DataFrame:
     """The rows that have a ``time``, with it as the stream's event time in the column ``name``."""
     timed = rows.where(F.col(time).isNotNull()).withColumn(name, to_instant(time))
     return timed.withWatermark(name, duration_text(lateness))

@@ -11,8 +11,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -41,17 +40,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Write ``rows`` to the shared folder; return the table and its row count.
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the shared folder.
 
-    Loops use this instead of a checkpoint: a table has a true size, whereas a checkpoint
-    inherits an estimate that is multiplied by every join before it.
+    Unlike a checkpoint, a table has a true size, from which Spark decides whether to broadcast
+    it. A checkpoint inherits an estimate that every earlier join has multiplied.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
