@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.records import parse_records, refused_lines
+from riskloom.operators.records import Delivery
 from riskloom.operators.topic_health import bad_messages
+from riskloom.sources.folders import Location
 from riskloom.sources.outputs import Snapshot
+from riskloom.sources.tables import small_table
 
 _HEADER, _BODY = "0-header", "1-body"
+_LANDED_SCHEMA = "value string, file_id bigint, section string"
 
 
 def land_files(lines: DataFrame, raw_folder: str) -> None:
@@ -31,18 +34,19 @@ def land_files(lines: DataFrame, raw_folder: str) -> None:
 
 def load_landed(spark: SparkSession, raw_folder: str, loaded_folder: str) -> DataFrame:
     """Publish the landed files as the tables ``records`` and ``quarantine``; return the first."""
-    landed = (
-        spark.read.schema("value string, file_id bigint, section string")
-        .text(Snapshot(spark, raw_folder).path("files"), lineSep="\n")
-        .withColumnRenamed("value", "line_text")
-    )
+    files = Location(spark, Snapshot(spark, raw_folder).path("files"))
+    if files.names("file_id=*"):
+        landed = spark.read.schema(_LANDED_SCHEMA).text(files.path, lineSep="\n")
+    else:
+        landed = small_table(spark, _LANDED_SCHEMA)
     headers, bodies = (
-        landed.where(F.col("section") == section).select("file_id", "line_text")
+        landed.where(F.col("section") == section).selectExpr("file_id", "value AS line_text")
         for section in (_HEADER, _BODY)
     )
-    records = parse_records(headers, bodies)
+    delivery = Delivery(headers, bodies)
+    records = delivery.records()
     loaded = Snapshot(spark, loaded_folder)
-    loaded.publish({"records": records, "quarantine": refused_lines(headers, bodies)})
+    loaded.publish({"records": records, "quarantine": delivery.refused_lines()})
     return loaded.read("records", records.schema)
 
 

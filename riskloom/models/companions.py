@@ -14,8 +14,7 @@ from riskloom.functions.numbers import all_finite
 from riskloom.models.boosting import TrainingSet, laid_out
 from riskloom.models.moments import Moments
 from riskloom.models.splits import DEFAULT_SEED
-from riskloom.operators.evaluation import is_fraud
-from riskloom.operators.features import feature_array, is_labelled, training_rows
+from riskloom.operators.features import feature_array, is_fraud, is_labelled, training_rows
 from riskloom.schemas import COMPONENTS, FEATURES, LABEL
 from riskloom.sources.tables import small_table
 from riskloom.workspace import checkpointed, concurrently

@@ -10,8 +10,7 @@ from riskloom.functions.decisions import REJECTED
 from riskloom.models.bundles import ModelBundle
 from riskloom.models.scoring import logistic, margins_with_each_replaced, with_decisions
 from riskloom.models.splits import DEFAULT_SEED, ClassCounts
-from riskloom.operators.evaluation import is_fraud
-from riskloom.operators.features import feature_array, feature_name
+from riskloom.operators.features import feature_array, feature_name, is_fraud
 from riskloom.operators.groups import with_every_number
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.ranking import area_under_roc, score_ladder

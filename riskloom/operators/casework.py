@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import APPROVED, has_probability
 from riskloom.functions.numbers import finite_sum, floor_to, is_finite
 from riskloom.functions.times import epoch_micros, micros_in, seconds_between
-from riskloom.operators.groups import first_per_key
+from riskloom.operators.features import is_fraud, is_labelled
+from riskloom.operators.groups import first_per_key, key_table
 from riskloom.operators.kpis import with_detected_day
 from riskloom.operators.ordering import max_before, with_totals_as_of
 from riskloom.operators.sessions import with_sessions
@@ -32,6 +33,21 @@ def cases(alerts: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFram
     )
 
 
+def daily_severity(alerts: DataFrame) -> DataFrame:
+    """Each day's alerts by stored level, with the share of the labelled ones that were fraud."""
+    frauds, labelled = F.count_if(is_fraud()), F.count_if(is_labelled())
+    return (
+        with_detected_day(alerts)
+        .groupBy("detected_day", "alert_level")
+        .agg(
+            F.count("*").alias("alert_count"),
+            finite_sum("amount").alias("total_amount"),
+            frauds.alias("fraud_count"),
+            F.try_divide(frauds, labelled).alias("precision_score"),
+        )
+    )
+
+
 def review_queue(alerts: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's alerts with the greatest expected loss. A replayed alert is queued once.
 
@@ -73,9 +89,8 @@ def approvals_after_alerts(
 
     # Only a payment in an alert's period or the next can follow it closely, and few payments are.
     period = floor_to(epoch_micros("detected_at"), micros_in(within))
-    alerted_periods = warnings.select(
-        "customer_id", F.explode(F.array(period, period + micros_in(within))).alias("_period")
-    )
+    this_and_next = F.explode(F.array(period, period + micros_in(within))).alias("_period")
+    alerted_periods = key_table(alerts, "customer_id", this_and_next)
     approvals = (
         transactions.where(F.col("status") == APPROVED)
         .select("id", *moment, "amount", "class_label", period.alias("_period"))

@@ -9,11 +9,12 @@ from riskloom.functions.columns import evaluated_once
 from riskloom.functions.decisions import REJECTED, has_status
 from riskloom.functions.numbers import exact_product, finite, finite_sum, sum_or_zero
 from riskloom.functions.times import epoch_micros, parse_event_time
+from riskloom.operators.groups import key_table
 from riskloom.operators.kpis import rejected_count
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.quantiles import Distribution
 from riskloom.operators.trailing import BUSY_ROWS_PER_SPAN, Trailing, with_trailing_totals
-from riskloom.workspace import checkpointed, scratch_table
+from riskloom.workspace import checkpointed
 
 
 def _distinct_per(rows: DataFrame, key: str, counted: str, name: str) -> DataFrame:
@@ -114,10 +115,8 @@ def shared_device_summary(transactions: DataFrame, alerts: DataFrame) -> DataFra
 
 def with_customer_flag(rows: DataFrame, flagged: DataFrame, name: str) -> DataFrame:
     """Add whether the row's ``customer_id`` occurs in ``flagged``."""
-    # Spark splits a hot key of a join only if both sides come straight from a shuffle.
-    customers = scratch_table(flagged.select("customer_id").distinct(), "customers")
-    joined = rows.join(customers.withColumn(name, F.lit(True)), "customer_id", "left")
-    return joined.fillna(False, name)
+    customers = key_table(flagged, "customer_id").withColumn(name, F.lit(True))
+    return rows.join(customers, "customer_id", "left").fillna(False, name)
 
 
 def payment_velocity(

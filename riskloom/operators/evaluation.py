@@ -18,7 +18,7 @@ from riskloom.functions.decisions import (
     predicted_label,
 )
 from riskloom.functions.numbers import finite, ratio_or_zero
-from riskloom.operators.features import is_labelled
+from riskloom.operators.features import is_fraud, is_labelled
 from riskloom.operators.groups import with_every_number
 from riskloom.schemas import LABEL
 
@@ -28,10 +28,6 @@ def labelled_predictions(rows: DataFrame) -> DataFrame:
     return rows.where(is_labelled() & has_probability())
 
 
-def is_fraud() -> Column:
-    return F.col(LABEL) == 1
-
-
 def _outcomes(flagged: Column) -> dict[str, Column]:
     return {
         "tp": F.count_if(is_fraud() & flagged),

@@ -32,6 +32,11 @@ def is_labelled() -> Column:
     return F.col(LABEL).isin(0, 1)
 
 
+def is_fraud() -> Column:
+    """Whether the row's label is 1; null if it has none."""
+    return F.col(LABEL) == 1
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     """The rows that can be learned from: 30 finite features and a label of 0 or 1."""
     require_columns(rows, [*FEATURES, LABEL])

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import ColumnOrName
 from riskloom.functions.numbers import ceil_div
 from riskloom.operators.entities import with_customer_flag
-from riskloom.operators.evaluation import is_fraud
-from riskloom.operators.groups import Merge, union_all, with_key_totals
+from riskloom.operators.features import is_fraud
+from riskloom.operators.groups import Merge, key_table, union_all, with_key_totals
 from riskloom.sources.outputs import BATCH_NO, BatchTable
 from riskloom.workspace import scratch_path, scratch_table
 
@@ -29,7 +29,7 @@ def _links(transactions: DataFrame) -> DataFrame:
 
 
 def _fraud_customers(transactions: DataFrame) -> DataFrame:
-    return transactions.where(is_fraud()).select("customer_id").dropna().distinct()
+    return transactions.where(is_fraud()).select("customer_id").dropna()
 
 
 def _with_totals(
@@ -44,7 +44,7 @@ def _with_totals(
     )
 
 
-def _ring_labels(links: DataFrame, link_count: int, links_per_shard: int) -> DataFrame:
+def _ring_labels(links: DataFrame, links_per_shard: int) -> DataFrame:
     """``customer_id`` and ``label`` for customers who share a device; a ring has one label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every
@@ -53,7 +53,7 @@ def _ring_labels(links: DataFrame, link_count: int, links_per_shard: int) -> Dat
     steps that is logarithmic in its length. A device with one member left has done its work.
     """
     links = links.withColumnRenamed("customer_id", "member")
-    renamings = []
+    link_count, renamings = links.count(), []
     for step in count():
         is_large = link_count > links_per_shard
         draw = F.struct(F.xxhash64(F.lit(step), "member").alias("draw"), "member")
@@ -75,31 +75,31 @@ def _ring_labels(links: DataFrame, link_count: int, links_per_shard: int) -> Dat
         labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
             "member", F.coalesce("final", "label").alias("label")
         )
-    return scratch_table(labels.withColumnRenamed("member", "customer_id"), "ring-labels")
+    return labels.withColumnRenamed("member", "customer_id")
 
 
 def rings(transactions: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """Each linked customer's ring: all customers that chains of shared devices join them to."""
     links = _links(transactions)
-    link_count = links.count()
-    labels = _ring_labels(links, link_count, links_per_shard)
-    labelled = links.join(labels, "customer_id", "left").withColumn(
-        "label", F.coalesce("label", "customer_id")
+    # A device is counted with the first of its customers, all of whom are in one ring.
+    first_users = links.groupBy("device_id").agg(F.min("customer_id").alias("customer_id"))
+    customers = (
+        union_all(links.select("customer_id"), first_users)
+        .groupBy("customer_id")
+        .agg(F.count("device_id").alias("devices"))
+        .join(_ring_labels(links, links_per_shard), "customer_id", "left")
+        .withColumn("label", F.coalesce("label", "customer_id"))
     )
-    customers = labelled.select("label", "customer_id").distinct()
-    nodes = union_all(
-        with_customer_flag(customers, _fraud_customers(transactions), "has_fraud"),
-        labelled.select("label", "device_id").distinct(),
+    customers = with_customer_flag(customers, _fraud_customers(transactions), "has_fraud")
+    customers = scratch_table(customers, "ring-members")
+    sizes = customers.groupBy("label").agg(
+        F.min("customer_id").alias("ring_id"),
+        F.count("*").alias("ring_customers"),
+        F.sum("devices").alias("ring_devices"),
+        F.count_if("has_fraud").alias("ring_fraud_customers"),
     )
-    nodes = scratch_table(nodes.withColumn("id", F.coalesce("customer_id", "device_id")), "nodes")
-    totals = {
-        "ring_id": (F.min, "customer_id"),
-        "ring_customers": (F.sum, F.col("customer_id").isNotNull().cast("long")),
-        "ring_devices": (F.sum, F.col("device_id").isNotNull().cast("long")),
-        "ring_fraud_customers": (F.sum, F.col("has_fraud").cast("long")),
-    }
-    sized = _with_totals(nodes, link_count > links_per_shard, "label", "id", **totals)
-    return sized.where(F.col("customer_id").isNotNull()).select("customer_id", *totals)
+    members = customers.select("customer_id", "label")
+    return members.join(scratch_table(sizes, "ring-sizes"), "label").drop("label")
 
 
 class _Network:
@@ -116,10 +116,11 @@ class _Network:
 
     def nodes(self, node_type: str, among: DataFrame | None = None) -> DataFrame:
         """The customers or the devices: all that have a link, or those that ``among`` names."""
-        links = self._links
-        if among is not None:
-            links = links.join(among, f"{node_type}_id", "left_semi")
-        return links.select(self._end(node_type)).distinct()
+        nodes = self._links.select(self._end(node_type)).distinct()
+        if among is None:
+            return nodes
+        named = among.select(F.col(f"{node_type}_id").alias("node_id")).distinct()
+        return nodes.join(named, "node_id", "left_semi")
 
     def send(self, senders: DataFrame, node_type: str, value: str, merge: Merge) -> DataFrame:
         """The senders' neighbours, each with the merged ``value`` of those who sent to it.
@@ -161,7 +162,7 @@ def distances_from_fraud(
     """
     spark = transactions.sparkSession
     network = _Network(transactions, links_per_shard)
-    sources = scratch_table(_fraud_customers(transactions), "sources")
+    sources = key_table(_fraud_customers(transactions), "customer_id")
     layers = BatchTable(
         spark, scratch_path(spark, "hops"), "node_id string, link_count bigint, source string"
     )
@@ -202,8 +203,7 @@ def propagated_risk(
         return nodes.withColumns({"node_type": F.lit(node_type), "risk": risk})
 
     parts = [part(network.nodes(node_type), node_type, F.lit(0.0)) for node_type in _OTHER_END]
-    alerted = scratch_table(alerts.select("customer_id").distinct(), "alerted")
-    seeds = scratch_table(network.nodes("customer", among=alerted), "seeds")
+    seeds = scratch_table(network.nodes("customer", among=alerts), "seeds")
     walk, node_type = seeds.withColumn("mass", F.lit(1 / max(seeds.count(), 1))), "customer"
     for step in range(steps):
         parts.append(part(walk, node_type, F.col("mass") * ((1 - damping) * damping**step)))

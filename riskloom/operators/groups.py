@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName
+from riskloom.workspace import scratch_table
 
 # The number of pieces into which salting splits every key.
 SALTS = 4096
@@ -33,6 +34,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def key_table(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
+    """The distinct keys of ``rows``, written out to serve as one side of a join.
+
+    Spark then knows their size. It broadcasts them if they are few; otherwise it shuffles both
+    sides and can split a hot key, which it cannot do when a side comes straight from an aggregate.
+    """
+    return scratch_table(rows.select(*key).distinct(), "keys")
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Column, **aggregates: Column
 ) -> DataFrame:

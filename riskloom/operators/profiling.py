@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import double_array
 from riskloom.functions.numbers import all_finite, finite
 from riskloom.models.moments import Moments
-from riskloom.operators.evaluation import is_fraud
-from riskloom.operators.features import feature_name, feature_values, is_labelled
+from riskloom.operators.features import feature_name, feature_values, is_fraud, is_labelled
 from riskloom.operators.groups import with_every_number
 from riskloom.operators.quantiles import Distribution
 from riskloom.schemas import FEATURES, LABEL

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import evaluated_once
-from riskloom.operators.groups import union_all
+from riskloom.operators.groups import key_table, union_all
 from riskloom.schemas import FEATURES, LABEL, WIRE_NAMES
 
 CSV_HEADER = tuple(WIRE_NAMES[name] for name in (*FEATURES, LABEL))
@@ -39,49 +39,79 @@ def _is_record(numbers: str) -> Column:
     return F.coalesce(in_range, F.lit(False))
 
 
-def _good_files(headers: DataFrame) -> DataFrame:
-    return headers.where(F.col("line_text").rlike(_HEADER_LINE)).select("file_id")
+class Delivery:
+    """Delivered files, given as each one's first line and its later lines, by ``file_id``.
 
+    A file whose header is absent, or names other columns or another order, gives no records.
+    """
 
-def parse_records(headers: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The records among ``bodies``: ``line_text`` is replaced by 30 features and the label.
+    def __init__(self, headers: DataFrame, bodies: DataFrame):
+        is_right = F.col("line_text").rlike(_HEADER_LINE)
+        self._bodies = bodies
+        self._wrong_headers = headers.where(~is_right)
+        self._good_files = key_table(headers.where(is_right), "file_id")
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "Delivery":
+        """From a table of ``file_id``, ``line_no`` (from 1) and ``line_text``."""
+        return cls(lines.where("line_no = 1"), lines.where("line_no > 1"))
+
+    def records(self) -> DataFrame:
+        """The later lines that are records, with 30 features and the label for ``line_text``."""
+        kept = [name for name in self._bodies.columns if name != "line_text"]
+        return (
+            self._bodies.join(self._good_files, "file_id", "left_semi")
+            .select(*kept, evaluated_once(_numbers()).alias("_numbers"))
+            .where(_is_record("_numbers"))
+            .selectExpr(
+                *kept,
+                *[f"_numbers[{no}] AS {name}" for no, name in enumerate(FEATURES)],
+                f"int(_numbers[{len(FEATURES)}]) AS {LABEL}",
+            )
+        )
 
-    ``headers`` holds each file's first line and ``bodies`` the later ones. A file whose header
-    is absent, or names other columns or another order, gives no records.
-    """
-    lines = bodies.join(_good_files(headers), "file_id", "left_semi")
-    kept = [name for name in bodies.columns if name != "line_text"]
-    return (
-        lines.select(*kept, evaluated_once(_numbers()).alias("_numbers"))
-        .where(_is_record("_numbers"))
-        .selectExpr(
-            *kept,
-            *[f"_numbers[{no}] AS {name}" for no, name in enumerate(FEATURES)],
-            f"int(_numbers[{len(FEATURES)}]) AS {LABEL}",
+    def refused_lines(self) -> DataFrame:
+        """The non-blank lines that give no record, with a ``cause``.
+
+        ``BAD_FILE`` covers every line of a file without the right header, its first included.
+        ``BAD_LINE`` is a later line of a good file.
+        """
+        lines = self._with_outcome(union_all(self._bodies, self._wrong_headers))
+        refused = lines.where(F.col("outcome").isin("BAD_FILE", "BAD_LINE"))
+        return refused.withColumnRenamed("outcome", "cause")
+
+    def report(self) -> DataFrame:
+        """For each file, whether its header is right and what became of its later lines."""
+        lines = union_all(
+            self._with_outcome(self._bodies),
+            self._wrong_headers,
+            self._good_files.withColumn("outcome", F.lit("HEADER")),
         )
-    )
 
+        def count(*outcomes: str) -> Column:
+            return F.count_if(F.col("outcome").isin(*outcomes))
 
-def refused_lines(headers: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The non-blank lines that :func:`parse_records` does not load, with a ``cause``.
+        return lines.groupBy("file_id").agg(
+            (count("HEADER") > 0).alias("has_right_header"),
+            count("RECORD").alias("record_count"),
+            count("BAD_FILE", "BAD_LINE").alias("refused_count"),
+            count("BLANK").alias("blank_count"),
+        )
 
-    ``BAD_FILE`` covers every line of a file without the right header, its first line included.
-    ``BAD_LINE`` is a line of a good file that is no record.
-    """
-    lines = union_all(bodies, headers.where(~F.col("line_text").rlike(_HEADER_LINE)))
-    good_files = _good_files(headers).withColumn("_good_file", F.lit(True))
-    cause = F.when(F.col("_good_file").isNull(), "BAD_FILE").when(
-        ~_is_record("_numbers"), "BAD_LINE"
-    )
-    return (
-        lines.where(F.col("line_text").rlike(r"\S"))
-        .join(good_files, "file_id", "left")
-        .select("*", evaluated_once(_numbers()).alias("_numbers"))
-        .select(*bodies.columns, cause.alias("cause"))
-        .where(F.col("cause").isNotNull())
-    )
+    def _with_outcome(self, lines: DataFrame) -> DataFrame:
+        outcome = (
+            F.when(~F.col("line_text").rlike(r"\S"), "BLANK")
+            .when(F.col("_good").isNull(), "BAD_FILE")
+            .when(_is_record("_numbers"), "RECORD")
+            .otherwise("BAD_LINE")
+        )
+        return (
+            lines.join(self._good_files.withColumn("_good", F.lit(True)), "file_id", "left")
+            .select("*", evaluated_once(_numbers()).alias("_numbers"))
+            .select(*lines.columns, outcome.alias("outcome"))
+        )
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
-    """The records of a table of ``file_id``, ``line_no`` (from 1) and ``line_text``."""
-    return parse_records(lines.where("line_no = 1"), lines.where("line_no > 1"))
+    """The records of a table of ``file_id``, ``line_no`` and ``line_text``."""
+    return Delivery.of_lines(lines).records()

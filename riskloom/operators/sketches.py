@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import double_array, one_row_each, record
 from riskloom.functions.numbers import is_finite
-from riskloom.operators.evaluation import is_fraud
+from riskloom.operators.features import is_fraud
 from riskloom.operators.kpis import with_detected_day
 from riskloom.operators.trailing import repeat_on_following_days
 

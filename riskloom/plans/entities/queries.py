@@ -43,6 +43,11 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.cases(Tables(spark, data_dir).alerts())
 
 
+def alert_severity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's alerts by level, and how often each level was right."""
+    return casework.daily_severity(Tables(spark, data_dir).alerts())
+
+
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten alerts with the greatest expected loss."""
     return casework.review_queue(Tables(spark, data_dir).alerts())

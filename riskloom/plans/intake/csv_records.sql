@@ -1,25 +1,13 @@
 -- The records of the delivered files that have the right header.
--- uses: feature_names
-WITH lines AS (
-    SELECT
-        file_id,
-        line_no,
-        [trim(regexp_replace(trim(f), '^"(.*)"$', '\1')) FOR f IN split(line_text, ',')] AS fields
-    FROM card_csv_lines
-),
-good_files AS (
-    SELECT file_id
-    FROM lines
-    WHERE line_no = 1
-      AND fields = (SELECT list(wire_name ORDER BY feature_no) || ['Class'] FROM feature_names)
-)
+-- uses: csv_fields
 SELECT
     file_id,
     line_no,
     [try_cast(f AS DOUBLE) FOR f IN fields[1:30]] AS features,
     try_cast(fields[31] AS INT) AS class_label
-FROM lines SEMI JOIN good_files USING (file_id)
-WHERE line_no > 1
+FROM csv_fields
+WHERE in_good_file
+  AND line_no > 1
   AND len(fields) = 31
   AND fields[31] IN ('0', '1')
   AND len([

@@ -9,6 +9,7 @@ from riskloom.jobs.landing import land_and_load, quarantine_messages
 from riskloom.jobs.publisher import numbered_records, publish
 from riskloom.operators.features import feature_array
 from riskloom.operators.messages import decode_messages
+from riskloom.operators.records import Delivery
 from riskloom.operators.topic_health import field_completeness, partition_audit
 from riskloom.plans import DEFAULT_CLOCK
 from riskloom.schemas import EVENT_FIELDS, EVENT_TEXTS, LABEL, MESSAGE_ID
@@ -22,6 +23,11 @@ def land_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_and_load(Tables(spark, data_dir).csv_lines(), scratch_path(spark, "landing"))
 
 
+def csv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered files have the right header, and how many of their lines would load."""
+    return Delivery.of_lines(Tables(spark, data_dir).csv_lines(spread=True)).report()
+
+
 def publish_event_messages(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 -- The ROC area follows from the frauds' mid-ranks (Mann and Whitney).
--- uses: decided_history
+-- uses: decided_history, bundles
 WITH ranked AS (
     SELECT
-        model_version, threshold, class_label, status,
+        model_version, class_label, status,
         rank() OVER (PARTITION BY model_version ORDER BY fraud_probability)
             + (count(*) OVER (PARTITION BY model_version, fraud_probability) - 1) / 2 AS mid_rank
     FROM decided_history
@@ -18,5 +18,5 @@ SELECT
     count(*) FILTER (class_label = 1 AND status = 'APPROVED') AS fn,
     count(*) FILTER (class_label = 0 AND status = 'APPROVED') AS tn,
     (avg(mid_rank) FILTER (class_label = 1) - (tp + fn + 1) / 2) / nullif(fp + tn, 0) AS auc
-FROM ranked JOIN sizes USING (model_version)
+FROM bundles JOIN sizes USING (model_version) LEFT JOIN ranked USING (model_version)
 GROUP BY 1, 2, 3

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import number_rows
 from riskloom.sources.folders import Location
-from riskloom.workspace import checkpointed
+from riskloom.workspace import checkpointed, scratch_table
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +28,6 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     files, _ = number_rows(blocks.select("file").distinct(), ["file"], "file_id")
     lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
     shifts = blocks.withColumn("shift", lines_before - F.col("first") + 1).join(files, "file")
-    return lines.join(shifts, ["file", "block"]).select(
+    return lines.join(scratch_table(shifts, "blocks"), ["file", "block"]).select(
         "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -118,10 +118,9 @@ class KeyedTable:
         """Insert or replace ``rows``, which are unique by key. Fits ``foreachBatch``."""
         batch_no = self.changes.next_batch_no() if batch_no is None else batch_no
         tags = [tag] if tag else []
-        live = self._live_batches()
-        if len(live) >= self.merge_every:
+        if batch_no and batch_no % self.merge_every == 0:
             newest = rows.withColumn(BATCH_NO, F.lit(batch_no))
-            versions = union_all(self.changes.read_numbered(live), newest)
+            versions = union_all(self.changes.read_numbered(self._live_batches()), newest)
             rows = last_per_key(versions, self.key, F.col(BATCH_NO))
             tags.append(self._MERGED)
         self.changes.write_once(batch_no, rows, tags)

@@ -105,4 +105,4 @@ class Tables:
         size, files = Location(self.spark, path).size_and_file_count()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
         splits = max(files, size // _ROW_GROUP_BYTES)
-        return rows.repartition(tasks, *key) if tasks >= 2 * splits else rows
+        return rows.repartition(tasks, *key) if tasks > 2 * splits else rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import one_row_each, record
 from riskloom.functions.numbers import floor_to, sum_or_zero
 from riskloom.functions.times import epoch_micros, micros_in, seconds_between
+from riskloom.operators.groups import key_table
 from riskloom.operators.messages import decode_messages
 from riskloom.operators.ordering import max_before, sum_before, with_totals_as_of
 from riskloom.schemas import MESSAGE_ID
@@ -39,12 +40,13 @@ def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> St
     )
     watchlist = alerts.select(_watched_ids(), F.col("detected_at").alias("at")).dropna()
     watchlist = checkpointed(watchlist.groupBy(*_ENTITY, "at").agg(F.count("*").alias("alerts")))
+    watched = key_table(watchlist, *_ENTITY)
 
     def handle_batch(events: DataFrame, batch_no: int) -> None:
-        probes = checkpointed(events.join(watchlist.select(_ENTITY), _ENTITY, "left_semi"))
+        probes = checkpointed(events.join(watched, _ENTITY, "left_semi"))
         counted = with_totals_as_of(
             probes,
-            watchlist.join(probes.select(_ENTITY), _ENTITY, "left_semi"),
+            watchlist.join(key_table(probes, *_ENTITY), _ENTITY, "left_semi"),
             _ENTITY,
             "at",
             MESSAGE_ID,

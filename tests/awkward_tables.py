@@ -34,7 +34,8 @@ _BAD_TIMES = (
 _PROBABILITIES = (0.0, 0.1, 0.29, 0.5, 0.57, 0.58, 0.6999, 0.7, 0.9, 1.0, -0.1, 1.5, None, math.nan)
 _AMOUNTS = (0.0, 0.125, 2.675, -3.2, 10.0, 1234.5, 1e6, None, math.nan, math.inf)
 _STATUSES = (*["APPROVED", "REJECTED"] * 3, "approved", " REJECTED", "é", None)
-_CSV_FIELDS = (' "1.5" ', '" -2e3"', "+.5", "7.", "", "NaN", "1e999", "1d", '"1,204.50"', '"1', "0x1")
+_ODD_FIELDS = (' "1.5" ', '" -2e3"', "+.5", "7.")
+_BAD_FIELDS = ("", "NaN", "1e999", "1d", '"1,204.50"', '"1', "0x1")
 
 
 class _Maker(Random):
@@ -42,7 +43,7 @@ class _Maker(Random):
         if self.random() < 1 / 3:
             return f"{prefix}_hot"
         if self.random() < 0.15:
-            return self.choice((None, "", f"{prefix}_1 ", "￿", "\U0001f600"))
+            return self.choice((None, "", f"{prefix}_1 ", "\uffff", "\U0001f600"))
         return f"{prefix}_{self.randrange(count)}"
 
     def moment(self) -> datetime:
@@ -71,7 +72,7 @@ class _Maker(Random):
             "elapsed_s": 1.0,
             "amount": self.choice(_AMOUNTS),
             "class_label": self.choice((*[0] * 12, 1, 1, -1, None)),
-            "location_name": self.choice((None, "", " Huế ", "Huế")),
+            "location_name": self.choice((None, "", " Hu\u1ebf ", "Hue\u0302\u0301")),
             "fraud_probability": self.choice((self.random(), self.choice(_PROBABILITIES))),
             "risk_score": self.choice((None, -5, 0, 19, 20, 28, 40, 60, 70, 80, 89, 90, 100, 150)),
             "status": self.choice(_STATUSES),
@@ -94,8 +95,8 @@ class _Maker(Random):
             oddities = ({"V3": "1.5"}, {"V4": "Infinity"}, {"V9": [1]}, {"account_id": 7})
             event |= self.choice((*oddities, {"extra": {"Amount": "}"}}, {"location": 'a":"b'}))
         text = json.dumps(event, indent=self.choice((None, None, 1))).encode()
-        damaged = (None, b"", b"hello", text[:-1], text[:90], b"[%s]" % text, text + b" x", text * 2)
-        return text if self.random() < 0.9 else self.choice(damaged)
+        damaged = (text[:-1], text[:90], b"[%s]" % text, text + b" x", text * 2)
+        return text if self.random() < 0.9 else self.choice((None, b"", b"hello", *damaged))
 
     def messages(self, count: int) -> list[dict]:
         rows = []
@@ -113,7 +114,7 @@ class _Maker(Random):
     def csv_line(self) -> str:
         fields = [str(self.randrange(-3, 4) / 2) for _ in FEATURES]
         if self.random() < 0.5:
-            fields[self.randrange(30)] = self.choice(_CSV_FIELDS)
+            fields[self.randrange(30)] = self.choice(_ODD_FIELDS + _BAD_FIELDS)
         line = ",".join([*fields, self.choice(("0", "1", '"0"', " 1 ", "0", "1.0", "2"))])
         return self.choice((*[line] * 12, "", "  ", f"{line},", line[5:], ",".join(CSV_HEADER)))
 
@@ -153,11 +154,11 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
 
     labels = (*[0] * 8, 1, 1, -1, None)
     history = [
-        {"row_id": row_id, **dict(zip(FEATURES, make.features())), "class_label": make.choice(labels)}
+        dict(zip(FEATURES, make.features()), row_id=row_id, class_label=make.choice(labels))
         for row_id in make.sample(range(10**6), 300)
     ]
-    doubles = dict.fromkeys(FEATURES, pa.float64())
-    write("card_history", history, pa.schema({"row_id": "int64", **doubles, "class_label": "int32"}))
+    types = {"row_id": "int64", **dict.fromkeys(FEATURES, "float64"), "class_label": "int32"}
+    write("card_history", history, pa.schema(types))
 
     scaler = {"feature_mean": [0.25] * 30, "feature_std": [0.0, 2.0, 0.5] * 10}
     thresholds = {7: '{"threshold": 0.5}', 3: '{"Threshold": 0.1}'}

@@ -24,7 +24,8 @@ def before_clock(seconds):
 
 @pytest.mark.parametrize(("times", "bucket"), [(9, before_clock(30)), (10, at())])
 def test_rows_are_spread_below_ten_distinct_times(spark, times, bucket):
-    assert_same_rows(count_chart(written_at(spark, range(times)), CLOCK), [(1, bucket, times, times)])
+    chart = count_chart(written_at(spark, range(times)), CLOCK)
+    assert_same_rows(chart, [(1, bucket, times, times)])
 
 
 @pytest.mark.parametrize("buckets", [3, 4])

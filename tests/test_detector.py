@@ -56,7 +56,8 @@ def test_the_audit_covers_every_message_once_under_the_cap(spark, data_dir):
     events = tables.sql(f"""
         SELECT msg_partition, msg_offset, status
         FROM txn_messages
-        LEFT JOIN (FROM ({sql_for("decided_events")}) WHERE age = 1) USING (msg_partition, msg_offset)
+        LEFT JOIN (FROM ({sql_for("decided_events")}) WHERE age = 1)
+            USING (msg_partition, msg_offset)
     """).df()
     audit = stream_batch_audit(spark, data_dir).toArrow().to_pandas().sort_values("batch_no")
     assert audit.message_count.sum() == len(events)
@@ -104,7 +105,8 @@ def test_a_repeated_batch_completes_the_first_attempt_under_any_model(spark, sto
     )
     assert_same_rows(alerts.select("msg_offset"), [(1,)])
     assert_same_rows(store.audit.read().select("message_count", "alert_count"), [(2, 1), (1, 0)])
-    assert_same_rows(database.read(TRANSACTIONS_TABLE), transactions.select(TRANSACTION_SCHEMA.names))
+    in_database = database.read(TRANSACTIONS_TABLE)
+    assert_same_rows(in_database, transactions.select(TRANSACTION_SCHEMA.names))
     assert_same_rows(database.read(ALERTS_TABLE), alerts.select(ALERT_SCHEMA.names))
 
 

@@ -24,7 +24,7 @@ def transactions(request, spark, awkward):
         "TIMESTAMP_NTZ '2025-05-01' + make_dt_interval(array(0, 1, 6, 7, 20)[int(id % 5)])"
         " AS detected_at",
         "concat('CUS_', if(id % 3 = 0, 0, id)) AS customer_id",
-        "concat('DEV_', CASE WHEN id < 750 THEN -1 WHEN id < 1349 THEN -2 ELSE id END) AS device_id",
+        "concat('DEV_', if(id < 750, -1, if(id < 1349, -2, id))) AS device_id",
         "concat('MER_', int(log2(id + 1))) AS merchant_id",
         "exp(hash(id) / 4e8) AS amount",
         "if(id % 7 = 0, NULL, 'payment') AS transaction_type",

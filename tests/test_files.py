@@ -61,10 +61,15 @@ def test_landing_copies_files_and_accounts_for_every_line(spark, folder):
         assert "".join(part.read_text() for part in parts).splitlines() == lines
 
 
+def test_an_empty_delivery_loads_nothing(spark, folder):
+    assert land_and_load(samples.lines(spark, {}), folder).isEmpty()
+
+
 def test_quarantine_keeps_the_original_bytes(spark, folder):
     rows = [{"msg_key": b"\x00k", "msg_value": b"\xff{"}, samples.event_json()]
     kept = quarantine_messages(samples.messages(spark, rows), folder)
-    assert_same_rows(kept.select("msg_key", "msg_value", "cause"), [(b"\x00k", b"\xff{", "MALFORMED")])
+    expected = [(b"\x00k", b"\xff{", "MALFORMED")]
+    assert_same_rows(kept.select("msg_key", "msg_value", "cause"), expected)
 
 
 def failing_rows(spark):

@@ -69,7 +69,8 @@ def test_times_convert_without_loss_in_any_session_zone(spark, moments):
         times.time_of_day("x"),
     )
     expected = [
-        (t.isoformat(), t, t, t - (t - times.EPOCH) % width, t.strftime("%H:%M:%S")) for t in moments
+        (t.isoformat(), t, t, t - (t - times.EPOCH) % width, t.strftime("%H:%M:%S"))
+        for t in moments
     ]
     assert evaluate(spark, "timestamp_ntz", moments, *columns) == expected
 

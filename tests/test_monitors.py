@@ -27,7 +27,7 @@ def event(minute, arrival=None, **fields):
 
 @pytest.fixture
 def run(spark, folder, monkeypatch):
-    """Feed a job batch by batch. The second batch crashes after its first write, and is repeated."""
+    """Feed a job batch by batch. The second crashes after its first write, and is repeated."""
     write_once = BatchTable.write_once
 
     def write_then_crash(*arguments):
@@ -83,7 +83,8 @@ def test_a_late_event_adds_to_the_totals_but_is_not_the_latest(run):
 def test_the_watermark_loses_no_event_within_the_clock_tolerance(run):
     ahead, behind = (event(minute, arrival=60, merchant_id="m") for minute in (120, 0))
     windows = run(monitors.merchant_monitor, [ahead], [ahead], [behind])
-    expected = [(at(minutes=start), count) for start, count in {-5: 1, 0: 1, 115: 2, 120: 2}.items()]
+    counts = {-5: 1, 0: 1, 115: 2, 120: 2}
+    expected = [(at(minutes=start), count) for start, count in counts.items()]
     assert_same_rows(windows.select("window_start", "event_count"), expected)
 
 
@@ -95,8 +96,8 @@ def test_followups_are_found_whichever_stream_runs_ahead(spark, configure, folde
     job = alert_joins.followup_matcher(alerts.stream(), payments.stream(), f"{folder}/job")
     sides = [(alerts, samples.alerts, 0), (payments, samples.transactions, 10)]
     for table, make_rows, minute in sides if alerts_first else reversed(sides):
-        times = [at(days=day, minutes=minute) for day in (0, 5)]
-        table.write_once(0, make_rows(spark, [{"account_id": "a", "detected_at": t} for t in times]))
+        rows = [{"account_id": "a", "detected_at": at(days=day, minutes=minute)} for day in (0, 5)]
+        table.write_once(0, make_rows(spark, rows))
         job.catch_up()
     pairs = job.result().select("alert_id", "id", "seconds_after")
     limit = timedelta(minutes=10).total_seconds()

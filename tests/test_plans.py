@@ -56,6 +56,7 @@ def test_top_k_is_taken_before_any_shuffle(spark, data_dir):
 def test_a_hot_key_of_a_join_is_split(spark, configure, operator):
     configure(
         {
+            "spark.sql.shuffle.partitions": 8,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -6,9 +6,18 @@ from riskloom.plans.catalog import QUERIES
 from riskloom.plans.sql import has_sql, sql_for
 from tests.compare import assert_matches_sql
 
+WITH_SQL = [name for name in QUERIES if has_sql(name)]
+# One query for each of the main programs is checked on the full tables in every run.
+MAIN = ("land_raw_dataset", "scaler_fit", "resume_detector_after_stop", "refresh_dashboard")
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-@pytest.mark.parametrize("source", ["awkward_dir", "data_dir"])
-def test_query_matches_its_sql(spark, request, source, name):
-    folder = request.getfixturevalue(source)
-    assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder)
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", [pytest.param(n, marks=() if n in MAIN else pytest.mark.slow) for n in WITH_SQL]
+)
+def test_on_the_full_tables(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)

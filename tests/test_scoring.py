@@ -23,7 +23,11 @@ def test_forest_agrees_with_walking_the_trees(tree_count):
     random = Random(tree_count)
     grid = [-math.inf, -1.0, -0.0, 0.0, 0.5, 1.0, math.inf]
     trees = tuple(
-        Tree(random.choices(range(28), k=31), random.choices(grid, k=31), random.sample(range(99), 32))
+        Tree(
+            split_feature=random.choices(range(28), k=31),
+            split_value=random.choices(grid, k=31),
+            leaf_value=random.sample(range(99), 32),
+        )
         for _ in range(tree_count)
     )
     bundle = ModelBundle(UNIT_SCALER, trees)

@@ -103,7 +103,8 @@ def test_a_backtest_never_sees_later_labels(usable):
     swapped = usable.withColumn(
         "class_label", F.expr(f"if(elapsed_s > {cutoff}, 1 - class_label, class_label)")
     )
-    first, second = (validation.later_predictions(rows, settings=SMALL) for rows in (usable, swapped))
+    first = validation.later_predictions(usable, settings=SMALL)
+    second = validation.later_predictions(swapped, settings=SMALL)
     rows = first.collect()
     assert sorted(row.elapsed_s for row in rows) == [time for time in times if time > cutoff]
     assert pairwise_auc(rows) > 0.8

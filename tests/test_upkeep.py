@@ -61,7 +61,8 @@ def test_merging_the_same_messages_again_changes_nothing(spark, folder):
     expected = [("a", None, "KEPT"), ("b", "APPROVED", "UPDATED"), ("c", "APPROVED", "INSERTED")]
     for _ in range(2):
         current.merge(messages, amount_bundle())
-        assert_same_rows(current.read().select("transaction_id", "status", "merge_action"), expected)
+        merged = current.read().select("transaction_id", "status", "merge_action")
+        assert_same_rows(merged, expected)
 
 
 def test_the_rollup_takes_late_rows_and_skips_repeated_loads(spark, folder):
