@@ -102,9 +102,12 @@ def with_running_totals(
     sliced = checkpointed(sliced)
 
     carried = {name: F.lit(None) for name in totals}
-    if sliced.rdd.getNumPartitions() > 1:
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count > 1:
         carry = F.broadcast(_carry_between_slices(sliced, by, totals))
-        sliced = null_safe_join(sliced, carry, [_SLICE, *by], "left")
+        # Hashing the slice numbers for the window would give some tasks several slices.
+        placed = sliced.repartitionById(slice_count, _SLICE)
+        sliced = null_safe_join(placed, carry, [_SLICE, *by], "left")
         carried = {name: F.col(f"_carry_{name}") for name in totals}
 
     results = {

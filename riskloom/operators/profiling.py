@@ -1,18 +1,14 @@
 """Profiles of the labelled table, to look at before training."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import double_array
 from riskloom.functions.numbers import all_finite, finite
-from riskloom.models.moments import Moments
 from riskloom.operators.features import feature_name, feature_values, is_fraud, is_labelled
 from riskloom.operators.groups import with_every_number
 from riskloom.operators.quantiles import Distribution
 from riskloom.schemas import FEATURES, LABEL
-from riskloom.sources.tables import small_table
 
 
 def class_sizes(history: DataFrame) -> DataFrame:
@@ -81,23 +77,6 @@ def profile_by_class(history: DataFrame) -> DataFrame:
     )
 
 
-def correlations(rows: DataFrame) -> DataFrame:
-    """The Pearson correlation of every two of the features and the label, over training rows."""
-    names = (*FEATURES, LABEL)
-    moments = Moments.of(rows, names)
-    pairs = [
-        {
-            "column_a": names[first],
-            "column_b": names[second],
-            "row_count": moments.row_count,
-            "correlation": moments.correlation(first, second),
-        }
-        for first, second in combinations(range(len(names)), 2)
-    ]
-    schema = "column_a string, column_b string, row_count bigint, correlation double"
-    return small_table(rows.sparkSession, schema, pairs)
-
-
 def equal_frequency_bins(rows: DataFrame, bins: int = 256, accuracy: int = 2500) -> DataFrame:
     """Cut each feature of the training rows into up to ``bins`` bins of about equal size.
 

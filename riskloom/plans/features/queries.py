@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.moments import correlations
 from riskloom.models.scaler import Scaler, load_scaler, save_scaler, scaler_statistics
 from riskloom.models.splits import DEFAULT_TEST_PERCENT, Shuffled
 from riskloom.operators import profiling
@@ -46,7 +47,7 @@ def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of all features with each other and with the label."""
-    return profiling.correlations(training_rows(Tables(spark, data_dir).history()))
+    return correlations(training_rows(Tables(spark, data_dir).history()))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from riskloom.sources.folders import Location
 from riskloom.workspace import scratch_path, task_count
 
 DEFAULT_DELIVERIES = 3
-_ROWS_PER_TASK = 25_000
+_ROWS_PER_TASK = 10_000
+_SAMPLE_PER_DELIVERY = 300
 
 
 class Replay:
@@ -42,7 +43,7 @@ class Replay:
     def in_any_order(
         cls, rows: DataFrame, key: Sequence[str], deliveries: int = DEFAULT_DELIVERIES
     ) -> "Replay":
-        """Deal the rows out by a hash of their key, which needs no shuffle."""
+        """Deal the rows out by a hash of their key."""
         delivery_no = F.pmod(F.xxhash64(*key), F.lit(deliveries))
         return cls(rows, delivery_no, math.ceil(rows.count() / deliveries))
 
@@ -51,10 +52,9 @@ class Replay:
         cls, rows: DataFrame, order: Sequence[str], deliveries: int = DEFAULT_DELIVERIES
     ) -> "Replay":
         """Deliveries of about equal size that follow ``order``, which identifies a row."""
-        delivery_rows = math.ceil(rows.count() / deliveries)
-        tasks = task_count(rows.sparkSession, delivery_rows, _ROWS_PER_TASK)
-        ranges = rows.repartitionByRange(deliveries * tasks, *order)
-        return cls(ranges, F.floor(F.spark_partition_id() / tasks), delivery_rows)
+        key = F.struct(*order)
+        reached = [(key >= start).cast("int") for start in _later_starts(rows, order, deliveries)]
+        return cls(rows, sum(reached, F.lit(0)), math.ceil(rows.count() / deliveries))
 
     @classmethod
     def capped(cls, rows: DataFrame, order: Sequence[str], cap: int) -> "Replay":
@@ -80,3 +80,16 @@ class Replay:
         for number in self.waiting()[:1]:
             name = f"delivery={number}"
             (self._waiting / name).rename_to(self._delivered / name)
+
+
+def _later_starts(rows: DataFrame, order: Sequence[str], deliveries: int) -> list[Column]:
+    """The keys at which the deliveries after the first begin.
+
+    They are estimated from a sample of keys, as for range partitioning, but no row has to move.
+    """
+    keys = rows.select(*order)
+    sample = keys.orderBy(F.xxhash64(*order)).limit(_SAMPLE_PER_DELIVERY * deliveries)
+    # Through text, because ``lit`` would give a zoneless time a zone.
+    texts = sample.orderBy(*order).select([F.col(name).cast("string") for name in order]).collect()
+    starts = [texts[len(texts) * no // deliveries] for no in range(1, deliveries) if texts]
+    return [F.struct(*map(F.lit, start)).cast(keys.schema.simpleString()) for start in starts]

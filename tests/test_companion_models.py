@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from riskloom.models.companions import fraud_clusters, with_anomaly_score
+from riskloom.models.moments import correlations
 from riskloom.operators.features import training_rows
 from riskloom.operators.messages import decode_messages
-from riskloom.operators.profiling import correlations
 from riskloom.plans.detection.queries import anomaly_scores
 from riskloom.plans.features.queries import feature_correlations
 from riskloom.plans.training.queries import cluster_fraud_patterns, logistic_baseline

@@ -14,7 +14,9 @@ from riskloom.sources.replay import Replay
 from riskloom.sources.store import DecisionStore
 from riskloom.streaming import alert_joins, arrivals, monitors, sessions
 from riskloom.streaming.detector import Detector
+from riskloom.streaming.jobs import StreamJob
 from riskloom.streaming.retraining import learner
+from riskloom.workspace import scratch_path
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.samples import at, event_json
@@ -49,6 +51,21 @@ def run(spark, folder, monkeypatch):
     return feed
 
 
+def test_a_replay_delivers_every_row_in_order_despite_ties(spark):
+    times = [None] * 20 + [at()] * 200 + [at(microseconds=no) for no in range(80)]
+    rows = samples.transactions(spark, [{"detected_at": time} for time in times]).repartition(3)
+    replay = Replay.in_order(rows, ["detected_at", "id"])
+    batches = []
+    job = StreamJob.of(
+        replay.stream(),
+        scratch_path(spark, "checkpoint"),
+        lambda batch, _: batches.append(sorted(row.id for row in batch.collect())),
+        lambda: rows,
+    )
+    job.replay(replay)
+    assert batches == [list(range(first, first + 100)) for first in (1, 101, 201)]
+
+
 def test_a_dropped_resend_still_extends_the_chain(run):
     def copies(*minutes):
         return [{"msg_time": at(minutes=minute), "msg_value": b"same"} for minute in minutes]

@@ -44,6 +44,12 @@ def test_reports_read_only_their_columns(spark, data_dir, name, columns):
     assert set(re.findall(r"(\w+):", ",".join(scans))) == columns
 
 
+def test_a_global_order_is_never_held_by_one_task(spark, data_dir):
+    plan = plan_of(QUERIES["roc_pr_curve"](spark, data_dir))
+    assert "SinglePartition" not in plan
+    assert "shufflepartitionidpassthrough" in re.search(r"Exchange .*", plan)[0]
+
+
 def test_top_k_is_taken_before_any_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(QUERIES["recent_transactions"](spark, data_dir))
     queue = plan_of(QUERIES["daily_review_queue"](spark, data_dir))
