@@ -12,7 +12,7 @@ from riskloom.functions.columns import ColumnOrName, column
 from riskloom.functions.numbers import floor_to
 
 EPOCH = datetime(1970, 1, 1)
-_MICROS_PER_SECOND = 1_000_000
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
@@ -38,15 +38,18 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def _micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    return F.call_function("div", column(later) - column(earlier), F.expr(_MICROSECOND))
+
+
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    seconds = (column(time) - time_literal(EPOCH)).cast("decimal(18,6)")
-    return (seconds * _MICROS_PER_SECOND).cast("long")
+    return _micros_between(time_literal(EPOCH), time)
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return time_literal(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * column(micros)
+    return time_literal(EPOCH) + F.expr(_MICROSECOND) * column(micros)
 
 
 def to_instant(time: ColumnOrName) -> Column:
@@ -71,7 +74,7 @@ def day_of(time: ColumnOrName) -> Column:
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """``later - earlier`` in seconds, to the microsecond."""
-    return (column(later) - column(earlier)).cast("decimal(18,6)").cast("double")
+    return _micros_between(earlier, later) / 1e6
 
 
 def parse_event_time(text: ColumnOrName = "event_time") -> Column:

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import ColumnOrName, column, one_row_each, record
 from riskloom.functions.decisions import APPROVED
 from riskloom.operators.groups import union_named
-from riskloom.operators.kpis import kpi_cards, risk_histogram, status_shares
+from riskloom.operators.kpis import (
+    KPI_FIGURES,
+    kpi_cards,
+    risk_histogram,
+    status_shares,
+    table_totals,
+)
 from riskloom.operators.live_views import (
     COUNT_CHART,
+    SHOWN_COLUMNS,
     alert_list,
     amount_chart,
     count_chart,
@@ -20,29 +27,22 @@ from riskloom.operators.live_views import (
 from riskloom.sources.outputs import Snapshot
 from riskloom.workspace import checkpointed
 
-_KPI_FIGURES = (
-    "total_transactions",
-    "approved_count",
-    "rejected_count",
-    "fraud_alert_count",
-    "fraud_rate",
-    "avg_risk",
-)
-
 
 def refresh(
     transactions: DataFrame, alerts: DataFrame, folder: str, clock: datetime
 ) -> dict[str, DataFrame]:
     """Replace the snapshot in ``folder`` and return its reports by name, as read back.
 
-    A file table's list of files is fixed when it is opened, so all reports describe the same rows
-    even while the detector appends. If any report fails, the previous snapshot stays current.
+    The transactions are reduced once to their totals and their newest rows, which all reports
+    share. A table's list of files is fixed when it is opened, so the reports agree even while the
+    detector appends. If any of them fails, the previous snapshot stays current.
     """
-    newest = checkpointed(latest_rows(transactions, COUNT_CHART.fetched_rows))
+    totals = checkpointed(table_totals(transactions, alerts))
+    newest = checkpointed(latest_rows(transactions.select(SHOWN_COLUMNS), COUNT_CHART.fetched_rows))
     reports = {
-        "kpi_summary": kpi_cards(transactions, alerts),
-        "status_ratio": status_shares(transactions),
-        "risk_distribution": risk_histogram(transactions),
+        "kpi_summary": kpi_cards(totals),
+        "status_ratio": status_shares(totals),
+        "risk_distribution": risk_histogram(totals),
         "count_series": count_chart(newest, clock),
         "amount_series": amount_chart(newest, clock),
         "recent_transactions": transaction_list(newest, clock),
@@ -66,7 +66,7 @@ def figures(reports: dict[str, DataFrame]) -> DataFrame:
     status_no = F.when(F.col("status") == APPROVED, 1).otherwise(2)
     items = {
         "kpi_summary": [
-            _item(F.lit(no), F.lit(name), name) for no, name in enumerate(_KPI_FIGURES, start=1)
+            _item(F.lit(no), F.lit(name), name) for no, name in enumerate(KPI_FIGURES, start=1)
         ],
         "status_ratio": [_item(status_no, "status", "share_pct")],
         "risk_distribution": [_item("risk_order", "risk_level", "transaction_count")],

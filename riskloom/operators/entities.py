@@ -14,7 +14,7 @@ from riskloom.operators.kpis import rejected_count
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.quantiles import Distribution
 from riskloom.operators.trailing import BUSY_ROWS_PER_SPAN, Trailing, with_trailing_totals
-from riskloom.workspace import checkpointed
+from riskloom.workspace import checkpointed, scratch_table
 
 
 def _distinct_per(rows: DataFrame, key: str, counted: str, name: str) -> DataFrame:
@@ -133,7 +133,8 @@ def payment_velocity(
         finite("amount").alias("amount"),
         has_status(REJECTED).cast("int").alias("rejected"),
         evaluated_once(epoch_micros(parse_event_time())).alias("micros"),
-    ).where(F.col("micros").isNotNull())
+    )
+    payments = scratch_table(payments.where(F.col("micros").isNotNull()), "payments")
 
     hour, day = timedelta(hours=1), timedelta(hours=24)
     each = F.lit(1)

@@ -13,6 +13,14 @@ from riskloom.functions.times import day_of, floor_time, parse_event_time, secon
 from riskloom.operators.groups import union_all
 from riskloom.operators.quantiles import Distribution
 
+KPI_FIGURES = (
+    "total_transactions",
+    "approved_count",
+    "rejected_count",
+    "fraud_alert_count",
+    "fraud_rate",
+    "avg_risk",
+)
 ADDITIVE_TOTALS = ("transaction_count", "rejected_count", "total_amount", "risk_sum", "risk_count")
 
 
@@ -42,15 +50,22 @@ def average_risk() -> Column:
     return ratio_or_zero("risk_sum", "risk_count").alias("avg_risk")
 
 
-def kpis(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row of headline figures. It is one aggregation, so both inputs may be streams.
+def band_counts() -> Column:
+    """An aggregate: the number of rows in each risk band, as an array. Null scores are in none."""
+    band_no = risk_band_no("risk_score")
+    counts = [F.count_if(band_no == number) for number in range(len(RISK_BANDS))]
+    return F.array(*counts).alias("band_counts")
+
 
-    ``fraud_rate`` is the percentage rejected; labels play no part.
+def table_totals(transactions: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
+    """The one row from which the KPIs, the status shares and the risk histogram all follow.
+
+    It is a single aggregation, so the inputs may be streams. ``fraud_rate`` is the percentage
+    rejected; labels play no part.
     """
-    rows = union_all(
-        transactions.select("status", "risk_score", F.lit(False).alias("is_alert")),
-        alerts.select(F.lit(True).alias("is_alert")),
-    )
+    rows = transactions.select("status", "risk_score", F.lit(False).alias("is_alert"))
+    if alerts is not None:
+        rows = union_all(rows, alerts.select(F.lit(True).alias("is_alert")))
     total = F.count_if(~F.col("is_alert"))
     return rows.agg(
         total.alias("total_transactions"),
@@ -59,52 +74,40 @@ def kpis(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
         F.count_if("is_alert").alias("fraud_alert_count"),
         (ratio_or_zero(F.count_if(has_status(REJECTED)), total) * 100).alias("fraud_rate"),
         F.coalesce(F.avg("risk_score"), F.lit(0.0)).alias("avg_risk"),
+        band_counts(),
     )
 
 
-def kpi_cards(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
-    """:func:`kpis` with the text that each card shows."""
-    return kpis(transactions, alerts).withColumns(
-        {
-            "total_text": format_count("total_transactions"),
-            "approved_text": format_count("approved_count"),
-            "rejected_text": format_count("rejected_count"),
-            "alert_text": format_count("fraud_alert_count"),
-            "fraud_rate_text": format_percent("fraud_rate"),
-        }
+def kpi_cards(totals: DataFrame) -> DataFrame:
+    """The headline figures of :func:`table_totals`, with the text that each card shows."""
+    return totals.select(
+        *KPI_FIGURES,
+        format_count("total_transactions").alias("total_text"),
+        format_count("approved_count").alias("approved_text"),
+        format_count("rejected_count").alias("rejected_text"),
+        format_count("fraud_alert_count").alias("alert_text"),
+        format_percent("fraud_rate").alias("fraud_rate_text"),
     )
 
 
-def status_shares(transactions: DataFrame) -> DataFrame:
-    """Approved and rejected rows, as a share of the decided rows and as a rate of all rows."""
-    statuses = (APPROVED, REJECTED)
-    counts = transactions.agg(
-        F.count("*").alias("total"),
-        *[F.count_if(has_status(status)).alias(status) for status in statuses],
-    )
+def status_shares(totals: DataFrame) -> DataFrame:
+    """From :func:`table_totals`, each status as a share of the decided rows and of all rows."""
+    decided = F.col("approved_count") + F.col("rejected_count")
     shares = one_row_each(
         record(
             status=F.lit(status),
-            transaction_count=status,
-            share_pct=ratio_or_zero(status, F.col(APPROVED) + F.col(REJECTED)) * 100,
-            rate_pct=ratio_or_zero(status, "total") * 100,
+            transaction_count=count,
+            share_pct=ratio_or_zero(count, decided) * 100,
+            rate_pct=ratio_or_zero(count, "total_transactions") * 100,
         )
-        for status in statuses
+        for status, count in {APPROVED: "approved_count", REJECTED: "rejected_count"}.items()
     )
-    return counts.select(shares).withColumn("rate_text", format_percent("rate_pct", decimals=1))
-
-
-def band_counts() -> Column:
-    """An aggregate: the number of rows in each risk band, as an array. Null scores are in none."""
-    band_no = risk_band_no("risk_score")
-    counts = [F.count_if(band_no == number) for number in range(len(RISK_BANDS))]
-    return F.array(*counts).alias("band_counts")
+    return totals.select(shares).withColumn("rate_text", format_percent("rate_pct", decimals=1))
 
 
-def risk_histogram(transactions: DataFrame) -> DataFrame:
-    """All six risk bands with their row counts, the lowest first. The input may be a stream."""
-    bands = transactions.agg(band_counts()).select(F.posexplode("band_counts"))
-    return bands.select(
+def risk_histogram(totals: DataFrame) -> DataFrame:
+    """From :func:`table_totals`, all six risk bands with their row counts, the lowest first."""
+    return totals.select(F.posexplode("band_counts")).select(
         (F.col("pos") + 1).alias("risk_order"),
         F.lit(list(RISK_BANDS))[F.col("pos")].alias("risk_level"),
         F.col("col").alias("transaction_count"),

@@ -43,6 +43,17 @@ class Chart:
 COUNT_CHART = Chart(timedelta(seconds=30), 5000, timedelta(milliseconds=25))
 AMOUNT_CHART = Chart(timedelta(seconds=10), 1200, timedelta(seconds=1))
 LIST_ROWS = 12
+# All that the charts and the list need of a transaction.
+SHOWN_COLUMNS = [
+    "id",
+    "transaction_id",
+    "transaction_type",
+    "amount",
+    "fraud_probability",
+    "risk_score",
+    "status",
+    "detected_at",
+]
 
 # The count chart hides its newest, still filling bucket once it has more buckets than this.
 _BUCKETS_ALWAYS_SHOWN = 3

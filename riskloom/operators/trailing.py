@@ -51,7 +51,7 @@ def with_trailing_totals(
 
     A sum over no rows is 0, and a null key makes its totals null. Ordinary keys are served by a
     window. The rows of busy keys are kept out of it, by a partition each, and take the same
-    values from :func:`_totals_by_blocks`.
+    values from :func:`_totals_by_blocks`. ``rows`` is read several times.
     """
     result = rows
     for key, totals in totals_by_key.items():

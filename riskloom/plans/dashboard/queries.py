@@ -25,17 +25,17 @@ def refresh_dashboard(
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts, rejection rate and mean risk, as numbers and as text."""
     tables = Tables(spark, data_dir)
-    return kpis.kpi_cards(tables.transactions(), tables.alerts())
+    return kpis.kpi_cards(kpis.table_totals(tables.transactions(), tables.alerts()))
 
 
 def status_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of approved and rejected transactions."""
-    return kpis.status_shares(Tables(spark, data_dir).transactions())
+    return kpis.status_shares(kpis.table_totals(Tables(spark, data_dir).transactions()))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of transactions in each of the six risk bands."""
-    return kpis.risk_histogram(Tables(spark, data_dir).transactions())
+    return kpis.risk_histogram(kpis.table_totals(Tables(spark, data_dir).transactions()))
 
 
 def count_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:

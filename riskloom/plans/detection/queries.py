@@ -14,7 +14,7 @@ from riskloom.models.companions import with_anomaly_score
 from riskloom.models.explanations import rejection_reasons
 from riskloom.models.scoring import with_decisions
 from riskloom.operators.features import complete_rows
-from riskloom.operators.kpis import risk_histogram
+from riskloom.operators.kpis import risk_histogram, table_totals
 from riskloom.operators.messages import complete_events, decode_messages
 from riskloom.operators.reconciliation import decision_changes
 from riskloom.plans import DEFAULT_CLOCK
@@ -114,7 +114,8 @@ def score_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six risk bands that the live model would give the topic, without storing anything."""
     events = complete_events(Tables(spark, data_dir).messages(spread=True))
-    return risk_histogram(with_decisions(events, ModelRegistry(spark, data_dir).live()))
+    decided = with_decisions(events, ModelRegistry(spark, data_dir).live())
+    return risk_histogram(table_totals(decided))
 
 
 def explain_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

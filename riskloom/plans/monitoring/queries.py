@@ -22,20 +22,22 @@ def _as_written(results: DataFrame, *columns: str) -> Replay:
     return Replay.in_order(results.select(*order, *columns), order)
 
 
+def _in_any_order(results: DataFrame, *columns: str) -> Replay:
+    return Replay.in_any_order(results.select("id", *columns), ["id"])
+
+
 def stream_kpi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's KPIs, kept current as decisions and alerts arrive."""
     tables = Tables(spark, data_dir)
-    decisions = tables.transactions().select("id", "status", "risk_score")
-    transactions = Replay.in_any_order(decisions, ["id"])
-    alerts = Replay.in_any_order(tables.alerts().select("id"), ["id"])
+    transactions = _in_any_order(tables.transactions(), "status", "risk_score")
+    alerts = _in_any_order(tables.alerts())
     job = monitors.kpi_monitor(transactions.stream(), alerts.stream(), scratch_path(spark, "kpis"))
     return job.replay(transactions, alerts)
 
 
 def stream_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk histogram, kept current as decisions arrive."""
-    scores = Tables(spark, data_dir).transactions().select("id", "risk_score")
-    transactions = Replay.in_any_order(scores, ["id"])
+    transactions = _in_any_order(Tables(spark, data_dir).transactions(), "status", "risk_score")
     job = monitors.risk_band_monitor(transactions.stream(), scratch_path(spark, "bands"))
     return job.replay(transactions)
 

@@ -22,7 +22,7 @@ from riskloom.functions.times import (
 )
 from riskloom.models.bundles import ModelBundle
 from riskloom.models.scoring import with_decisions
-from riskloom.operators.kpis import kpis, risk_histogram
+from riskloom.operators.kpis import KPI_FIGURES, risk_histogram, table_totals
 from riskloom.operators.messages import complete_events, timed_events
 from riskloom.schemas import LABEL, MESSAGE_ID
 from riskloom.streaming.jobs import StreamJob, publishing, upserting
@@ -49,12 +49,12 @@ def timely_events(messages: DataFrame, fields: list[str], tolerance: timedelta)
 
 def kpi_monitor(transactions: DataFrame, alerts: DataFrame, folder: str) -> StreamJob:
     """The dashboard's headline figures, published after every batch."""
-    return publishing(kpis(transactions, alerts), folder)
+    return publishing(table_totals(transactions, alerts).select(*KPI_FIGURES), folder)
 
 
 def risk_band_monitor(transactions: DataFrame, folder: str) -> StreamJob:
     """The six risk bands, published after every batch."""
-    return publishing(risk_histogram(transactions), folder)
+    return publishing(risk_histogram(table_totals(transactions)), folder)
 
 
 def volume_monitor(
