@@ -4,6 +4,7 @@ Customers are never paired with each other: values travel along links, so a devi
 customers costs a million rows. Every step of a loop is written to the shared folder.
 """
 
+from contextlib import closing
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from riskloom.operators.entities import with_customer_flag
 from riskloom.operators.features import is_fraud
 from riskloom.operators.groups import Merge, key_table, union_all, with_key_totals
 from riskloom.sources.outputs import BATCH_NO, BatchTable
-from riskloom.workspace import scratch_path, scratch_table
+from riskloom.workspace import scratch_path, scratch_table, task_count
 
 # No task is given much more than this many links of one node.
 LINKS_PER_SHARD = 100_000
@@ -103,17 +104,34 @@ def rings(transactions: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> Da
 
 
 class _Network:
-    """Sends values along the links. A node is a ``node_id`` with its ``link_count``."""
+    """Sends values along links, many times over. A node is a ``node_id`` with its ``link_count``.
+
+    The links are cached by each of their two ends, so a step shuffles only the values. A hub's
+    links are split into shards, and its value is repeated for each.
+    """
 
     def __init__(self, transactions: DataFrame, links_per_shard: int):
         self._links_per_shard = links_per_shard
         links = _links(transactions)
-        is_large = links.count() > links_per_shard
+        link_count = links.count()
+        is_large = link_count > links_per_shard
         for near, far in _OTHER_END.items():
-            link_count = {f"{near}_links": (F.sum, F.lit(1))}
-            links = _with_totals(links, is_large, f"{near}_id", f"{far}_id", **link_count)
+            degree = {f"{near}_links": (F.sum, F.lit(1))}
+            links = _with_totals(links, is_large, f"{near}_id", f"{far}_id", **degree)
         self._links = scratch_table(links, "counted-links")
 
+        tasks = task_count(links.sparkSession, link_count, links_per_shard)
+        self._by_sender = {}
+        for near, far in _OTHER_END.items():
+            key = f"{near}_id", "shard"
+            shard = F.pmod(F.xxhash64(f"{far}_id"), self._shards(f"{near}_links"))
+            placed = self._links.withColumn("shard", shard).repartition(tasks, *key)
+            self._by_sender[near] = placed.sortWithinPartitions(*key).persist()
+
+    def close(self) -> None:
+        for links in self._by_sender.values():
+            links.unpersist()
+
     def nodes(self, node_type: str, among: DataFrame | None = None) -> DataFrame:
         """The customers or the devices: all that have a link, or those that ``among`` names."""
         nodes = self._links.select(self._end(node_type)).distinct()
@@ -123,21 +141,16 @@ class _Network:
         return nodes.join(named, "node_id", "left_semi")
 
     def send(self, senders: DataFrame, node_type: str, value: str, merge: Merge) -> DataFrame:
-        """The senders' neighbours, each with the merged ``value`` of those who sent to it.
-
-        A hub is repeated once for each shard of its links, and the shard is part of the join key.
-        """
-        far = _OTHER_END[node_type]
-        shard = F.pmod(F.xxhash64(f"{far}_id"), self._shards(f"{node_type}_links"))
+        """The senders' neighbours, each with the merged ``value`` of those who sent to it."""
         sharded_senders = senders.select(
             F.col("node_id").alias(f"{node_type}_id"),
             F.explode(F.sequence(F.lit(0), self._shards("link_count") - 1)).alias("shard"),
             value,
         )
         return (
-            self._links.withColumn("shard", shard)
+            self._by_sender[node_type]
             .join(sharded_senders, [f"{node_type}_id", "shard"])
-            .groupBy(self._end(far))
+            .groupBy(self._end(_OTHER_END[node_type]))
             .agg(merge(value).alias(value))
         )
 
@@ -161,22 +174,21 @@ def distances_from_fraud(
     ways, so a step can only lead back to the last two layers, and only those are checked.
     """
     spark = transactions.sparkSession
-    network = _Network(transactions, links_per_shard)
     sources = key_table(_fraud_customers(transactions), "customer_id")
     layers = BatchTable(
         spark, scratch_path(spark, "hops"), "node_id string, link_count bigint, source string"
     )
-
-    layer = network.nodes("customer", among=sources).withColumn("source", F.col("node_id"))
-    for hops in count():
-        layers.write_once(hops, layer)
-        frontier = layers.read([hops])
-        if frontier.isEmpty():
-            break
-        devices = network.send(frontier, "customer", "source", F.min)
-        customers = network.send(devices, "device", "source", F.min)
-        seen = layers.read(range(max(hops - 1, 0), hops + 1))
-        layer = customers.join(seen, "node_id", "left_anti")
+    with closing(_Network(transactions, links_per_shard)) as network:
+        layer = network.nodes("customer", among=sources).withColumn("source", F.col("node_id"))
+        for hops in count():
+            layers.write_once(hops, layer)
+            frontier = layers.read([hops])
+            if frontier.isEmpty():
+                break
+            devices = network.send(frontier, "customer", "source", F.min).where("link_count > 1")
+            customers = network.send(devices, "device", "source", F.min)
+            seen = layers.read(range(max(hops - 1, 0), hops + 1))
+            layer = customers.join(seen, "node_id", "left_anti")
 
     reached = layers.read_numbered(range(1, hops)).selectExpr(
         "node_id AS customer_id", f"int({BATCH_NO}) AS hops", "source AS nearest_source"
@@ -197,19 +209,19 @@ def propagated_risk(
     The result is a weighted sum of where a random walk from those customers stands after each
     step. The walk is at customers and at devices in turn, so a step crosses each link once.
     """
-    network = _Network(transactions, links_per_shard)
 
     def part(nodes: DataFrame, node_type: str, risk: Column) -> DataFrame:
         return nodes.withColumns({"node_type": F.lit(node_type), "risk": risk})
 
-    parts = [part(network.nodes(node_type), node_type, F.lit(0.0)) for node_type in _OTHER_END]
-    seeds = scratch_table(network.nodes("customer", among=alerts), "seeds")
-    walk, node_type = seeds.withColumn("mass", F.lit(1 / max(seeds.count(), 1))), "customer"
-    for step in range(steps):
-        parts.append(part(walk, node_type, F.col("mass") * ((1 - damping) * damping**step)))
-        shares = walk.withColumn("mass", F.col("mass") / F.col("link_count"))
-        walk = scratch_table(network.send(shares, node_type, "mass", F.sum), "walk")
-        node_type = _OTHER_END[node_type]
+    with closing(_Network(transactions, links_per_shard)) as network:
+        parts = [part(network.nodes(node_type), node_type, F.lit(0.0)) for node_type in _OTHER_END]
+        seeds = scratch_table(network.nodes("customer", among=alerts), "seeds")
+        walk, node_type = seeds.withColumn("mass", F.lit(1 / max(seeds.count(), 1))), "customer"
+        for step in range(steps):
+            parts.append(part(walk, node_type, F.col("mass") * ((1 - damping) * damping**step)))
+            shares = walk.withColumn("mass", F.col("mass") / F.col("link_count"))
+            walk = scratch_table(network.send(shares, node_type, "mass", F.sum), "walk")
+            node_type = _OTHER_END[node_type]
     parts.append(part(walk, node_type, F.col("mass") * damping**steps))
     nodes = union_all(*parts).groupBy("node_type", "node_id", "link_count")
     return nodes.agg(F.sum("risk").alias("risk"))

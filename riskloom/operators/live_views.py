@@ -1,7 +1,7 @@
 """The dashboard's live charts and lists, which show the newest rows after repair.
 
-Each begins with a top-k over the whole table, which every task takes of its own rows. The windows
-after it have no partition because they see only those k rows.
+Each begins with a top-k over the whole table. The windows after it have no partition because they
+see only those k rows.
 """
 
 from dataclasses import dataclass
@@ -40,6 +40,7 @@ class Chart:
     min_distinct_times: int = 10
 
 
+# The sizes of the dashboard's two charts and of its lists.
 COUNT_CHART = Chart(timedelta(seconds=30), 5000, timedelta(milliseconds=25))
 AMOUNT_CHART = Chart(timedelta(seconds=10), 1200, timedelta(seconds=1))
 LIST_ROWS = 12
@@ -57,6 +58,7 @@ SHOWN_COLUMNS = [
 
 # The count chart hides its newest, still filling bucket once it has more buckets than this.
 _BUCKETS_ALWAYS_SHOWN = 3
+_MANY_TASKS = 200
 
 
 def normalize(results: DataFrame, clock: datetime) -> DataFrame:
@@ -85,15 +87,33 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_first("detected_at"), F.desc("id")]
 
 
-def latest_rows(results: DataFrame, count: int) -> DataFrame:
-    """The newest ``count`` rows. Undated rows come first, and ties go to the higher id."""
+def latest_rows(results: DataFrame, count: int, many_tasks: int = _MANY_TASKS) -> DataFrame:
+    """The newest ``count`` rows of a table. Undated rows come first; ties go to the higher id.
+
+    Every task offers its own newest rows to one that picks among them. For a table of more than
+    ``many_tasks`` tasks, the write times alone are read first to find how far back the result
+    reaches. The scan then skips all older row groups, and few tasks have anything to offer.
+    """
+    if results.select("id").rdd.getNumPartitions() > many_tasks:
+        results = results.where(_is_recent(results, count))
     return results.orderBy(*_newest_first()).limit(count)
 
 
+def _is_recent(results: DataFrame, count: int) -> Column:
+    """A condition on the write time that the newest ``count`` rows meet, and few others."""
+    written = F.col("detected_at")
+    minutes = results.groupBy(floor_time(written, timedelta(minutes=1)).alias("minute")).count()
+    for minute, rows in minutes.dropna().orderBy(F.desc("minute")).take(count):
+        count -= rows
+        if count <= 0:
+            return written.isNull() | (written >= time_literal(minute))
+    return F.lit(True)
+
+
 def _plotted_rows(transactions: DataFrame, clock: datetime, chart: Chart) -> DataFrame:
     """The chart's repaired rows, each with its ``time_bucket``."""
     repaired = normalize(latest_rows(transactions, chart.fetched_rows), clock)
-    rows = latest_rows(repaired, chart.plotted_rows)
+    rows = repaired.orderBy(*_newest_first()).limit(chart.plotted_rows)
     steps_back = F.row_number().over(Window.orderBy(*_newest_first())).cast("long")
     spread = from_epoch_micros(
         epoch_micros(time_literal(clock)) - steps_back * micros_in(chart.spread_step)

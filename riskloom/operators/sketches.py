@@ -12,6 +12,13 @@ from riskloom.operators.features import is_fraud
 from riskloom.operators.kpis import with_detected_day
 from riskloom.operators.trailing import repeat_on_following_days
 
+_TASK_GROUPS = 512
+
+
+def _task_group() -> Column:
+    """Sketches merge within these groups first, so that no task merges one from every other."""
+    return F.pmod(F.spark_partition_id(), F.lit(_TASK_GROUPS)).alias("task_group")
+
 
 def active_entities(transactions: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Distinct customers and devices per day and over the week that ends with it.
@@ -31,7 +38,8 @@ def active_entities(transactions: DataFrame, sketch_bits: int = 14) -> DataFrame
 
     daily = (
         with_detected_day(transactions)
-        .groupBy("detected_day")
+        .select("detected_day", *entities.values(), _task_group())
+        .groupBy("detected_day", "task_group")
         .agg(F.count("*").alias("rows"), *[sketch(ids).alias(n) for n, ids in entities.items()])
     )
     return (
@@ -98,25 +106,28 @@ def estimated_auc(predictions: DataFrame, by: Sequence[str], points: int = 1000)
 def heavy_hitters(transactions: DataFrame, share: float = 0.005) -> DataFrame:
     """The merchants, customers and devices that stand in about ``share`` of all rows or more.
 
-    A frequent-items sketch with k counters is off by at most 3.5 / k of the rows. It is sized
-    for a twentieth of ``share`` and reports from nine tenths of it, so no id at ``share`` is
-    missed and none below four fifths of it appears.
+    Each group of tasks keeps a frequent-items sketch and lists its leading ids, and the lists are
+    added up. The sketch's error and the cut-off of a list are each at most a twentieth of
+    ``share``. Reporting from nine tenths of it therefore misses no id at ``share`` and includes
+    none below four fifths of it.
     """
-    reported_from = 0.9 * share
-    counters, candidates = math.ceil(3.5 * 20 / share), math.ceil(2 / share)
+    listed = math.ceil(20 / share)
+    # A sketch with k counters is off by at most 3.5 / k of its rows.
+    counters = math.ceil(3.5 * listed)
     entities = ("merchant", "customer", "device")
-    sketches = transactions.agg(
-        F.count("*").alias("row_count"),
-        *[
-            F.expr(f"approx_top_k({entity}_id, {candidates}, {counters})").alias(entity)
-            for entity in entities
-        ],
+    lists = one_row_each(
+        record(
+            entity_type=F.lit(kind), top=F.expr(f"approx_top_k({kind}_id, {listed}, {counters})")
+        )
+        for kind in entities
     )
-    by_entity = one_row_each(record(entity_type=F.lit(entity), top=entity) for entity in entities)
     return (
-        sketches.select("row_count", by_entity)
-        .select("row_count", "entity_type", F.inline("top").alias("entity_id", "count_estimate"))
+        transactions.select(*[f"{kind}_id" for kind in entities], _task_group())
+        .groupBy("task_group")
+        .agg(lists)
+        .select("entity_type", F.inline("top").alias("entity_id", "rows"))
         .where(F.col("entity_id").isNotNull())
-        .where(F.col("count_estimate") >= F.col("row_count") * reported_from)
-        .drop("row_count")
+        .groupBy("entity_type", "entity_id")
+        .agg(F.sum("rows").alias("count_estimate"))
+        .where(F.col("count_estimate") >= 0.9 * share * transactions.count())
     )

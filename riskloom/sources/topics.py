@@ -10,6 +10,7 @@ from riskloom.functions.times import from_instant, time_literal
 from riskloom.schemas import MESSAGE_SCHEMA
 from riskloom.sources.outputs import BatchTable
 
+# The topic's usual name and partitions, and the most messages that the detector takes per batch.
 DEFAULT_TOPIC = "banking.transactions.raw"
 DEFAULT_PARTITIONS = 3
 DEFAULT_BATCH_CAP = 500

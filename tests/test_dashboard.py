@@ -6,7 +6,13 @@ from datetime import timedelta
 import pytest
 
 from riskloom.jobs.dashboard import figures, refresh
-from riskloom.operators.live_views import AMOUNT_CHART, amount_chart, count_chart, normalize
+from riskloom.operators.live_views import (
+    AMOUNT_CHART,
+    amount_chart,
+    count_chart,
+    latest_rows,
+    normalize,
+)
 from riskloom.sources.tables import small_table
 from tests import samples
 from tests.compare import assert_same_rows
@@ -46,6 +52,12 @@ def test_spread_amounts_follow_the_ids(spark):
     assert_same_rows(chart, [(1, before_clock(20), 19.0), (2, before_clock(10), 155.0)])
 
 
+@pytest.mark.parametrize("count", [1, 12, 200, 5000])
+def test_skipping_old_rows_of_a_large_table_changes_nothing(awkward, count):
+    rows = awkward.transactions()
+    assert_same_rows(latest_rows(rows, count, many_tasks=0), latest_rows(rows, count))
+
+
 def test_repair_derives_absent_columns_and_reads_text(spark):
     rows = [
         {"detected_at": "2025-05-21 00:00:05", "fraud_probability": "0.125", "amount": "n/a"},

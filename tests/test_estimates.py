@@ -97,6 +97,12 @@ def test_heavy_hitters(transactions):
         assert abs(estimate - counts[key]) <= 0.001 * len(table)
 
 
+def test_no_rows_give_no_estimates(awkward):
+    nothing = awkward.transactions().where("channel = 'none such'")
+    assert sketches.heavy_hitters(nothing).collect() == []
+    assert sketches.active_entities(nothing).collect() == []
+
+
 @pytest.mark.parametrize("source", ["tables", "awkward"])
 def test_feature_bins(spark, request, source):
     tables = request.getfixturevalue(source)

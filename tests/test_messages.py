@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from datetime import UTC
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,44 @@ def test_decoding_is_strict(spark):
     assert_same_rows(decode_messages(messages, ["channel", "v1", "class_label"]), expected)
 
 
+def read_with_python(value: bytes) -> tuple:
+    try:
+        event = json.loads(value)
+    except ValueError:
+        event = None
+    if not isinstance(event, dict):
+        return None, None, None, False
+    numbers = [event.get(name) for name in ("V1", "V2")]
+    label = event.get("Class")
+    return (
+        *[float(number) if type(number) in (int, float) else None for number in numbers],
+        label if type(label) is int and -(2**31) <= label < 2**31 else None,
+        True,
+    )
+
+
+def test_randomly_damaged_messages_decode_as_python_reads_them(spark):
+    random = Random(7)
+    pieces = [*'{}[]":, \n\\-+.e01', "NaN", "Infinity", "null", '"V1":', '"Class":', '"NaN"', ""]
+    keys = ['"V1"', '"V2"', '"Class"', '"v1"', '"x:"']
+    literals = ["1", "-2.5", "1e2", "NaN", "-Infinity", "null", "true", '"1"', '"NaN"', '":"']
+    literals += ['"}"', '""', "[1]", '{"V1":3}', "4294967296"]
+
+    def damaged() -> bytes:
+        members = [(random.choice(keys), ":", random.choice(literals), ",") for _ in range(4)]
+        tokens = ["{", *[token for member in members for token in member][:-1], "}"]
+        for _ in range(random.randint(0, 2)):
+            position = random.randint(0, len(tokens))
+            tokens[position : position + random.randint(0, 2)] = [random.choice(pieces)]
+        return "".join(tokens).encode()
+
+    values = {damaged() for _ in range(20_000)}
+    messages = samples.messages(spark, values).select("msg_value").repartition(4)
+    expected = [(value, *read_with_python(value)) for value in values]
+    assert sum(row[-1] for row in expected) > 500
+    assert_same_rows(decode_messages(messages, ["v1", "v2", "class_label"]), expected)
+
+
 def test_published_messages_carry_the_records_in_order(spark, awkward_dir):
     records = sorted(duck(awkward_dir).sql(sql_for("csv_records")).fetchall())
     published = sorted(publish_event_messages(spark, awkward_dir).collect())

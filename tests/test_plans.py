@@ -5,10 +5,14 @@ import re
 import pytest
 
 from riskloom.models.scoring import with_decisions
+from riskloom.operators import graph
 from riskloom.operators.casework import cases
 from riskloom.operators.entities import with_customer_flag
+from riskloom.operators.live_views import latest_rows
 from riskloom.operators.messages import complete_events
 from riskloom.plans.catalog import QUERIES
+from riskloom.sources.tables import Tables
+from riskloom.workspace import scratch_table
 
 
 def plan_of(rows) -> str:
@@ -50,8 +54,26 @@ def test_a_global_order_is_never_held_by_one_task(spark, data_dir):
     assert "shufflepartitionidpassthrough" in re.search(r"Exchange .*", plan)[0]
 
 
+def test_a_propagation_step_does_not_shuffle_the_links(awkward, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = {}
+
+    def write_and_note(rows, purpose):
+        table = scratch_table(rows, purpose)
+        # Spark knows how cached rows are laid out only once it has computed them.
+        plans[purpose] = plan_of(rows)
+        return table
+
+    monkeypatch.setattr(graph, "scratch_table", write_and_note)
+    graph.propagated_risk(awkward.transactions(), awkward.alerts(), steps=1, links_per_shard=20)
+    # One shuffle brings the values to the links, and one adds up what arrives.
+    assert plans["walk"].count("ENSURE_REQUIREMENTS") == 2
+
+
 def test_top_k_is_taken_before_any_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(QUERIES["recent_transactions"](spark, data_dir))
+    large_table = latest_rows(Tables(spark, data_dir).transactions(), 12, many_tasks=0)
+    assert "GreaterThanOrEqual(detected_at," in plan_of(large_table)
     queue = plan_of(QUERIES["daily_review_queue"](spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", queue)
 
