@@ -1,5 +1,6 @@
 """The commands, from CSV files on disk to a dashboard."""
 
+import json
 from itertools import groupby
 
 import pytest
@@ -8,7 +9,9 @@ from riskloom.cli import main
 from riskloom.jobs.rollup import HourlyRollup
 from riskloom.models.bundles import ModelRegistry
 from riskloom.models.scoring import with_decisions
+from riskloom.operators.reconciliation import missing_alerts
 from riskloom.operators.records import csv_records
+from riskloom.sources.database import Database
 from riskloom.sources.outputs import Snapshot
 from riskloom.sources.store import DecisionStore
 from tests.compare import assert_same_rows
@@ -66,6 +69,35 @@ def test_one_run_loses_no_record_and_catches_most_fraud(spark, tables, run, tmp_
     assert shares[1] >= 0.7 and shares[0] <= 0.03
 
 
+def test_upkeep_commands_on_an_imported_store(spark, awkward, run, tmp_path, capsys):
+    store = DecisionStore(spark, f"{tmp_path}/store")
+    store.transactions.load(awkward.transactions())
+    messages = awkward.path("txn_messages")
+    run(f"catch-up --store ~/store --model {awkward.folder} --messages {messages}")
+    backlog = store.transactions.read().count() - awkward.transactions().count()
+    assert backlog and f"appended {backlog} transactions" in capsys.readouterr().out
+
+    run("restore-alerts --store ~/store")
+    assert missing_alerts(store.transactions.read(), store.alerts.read()).isEmpty()
+    run("archive --store ~/store --output ~/archive")
+    archived = Snapshot(spark, f"{tmp_path}/archive").read("transactions").collect()
+    assert sum(row.copy_count for row in archived) == store.transactions.read().count()
+    run("tune-threshold --store ~/store --output ~/threshold.json")
+    assert 0 <= json.loads((tmp_path / "threshold.json").read_text())["threshold"] <= 1
+
+
+def test_the_dashboard_reads_what_the_detector_put_in_a_database(spark, awkward, run, tmp_path):
+    database = f"--database-url {Database.at(spark).url}"
+    run(f"publish --input {awkward.path('card_csv_lines')} --topic-folder ~/topic")
+    run(f"detect --model {awkward.folder} --topic-folder ~/topic --store ~/store {database} --once")
+    run(f"refresh {database} --output ~/from-database --once")
+    run("refresh --store ~/store --output ~/from-store --once")
+    first, second = (Snapshot(spark, f"{tmp_path}/from-{name}") for name in ("database", "store"))
+    for report in ("kpi_summary", "recent_transactions", "recent_alerts"):
+        assert not first.read(report).isEmpty()
+        assert_same_rows(first.read(report), second.read(report))
+
+
 def test_a_command_without_its_input_fails(run):
     with pytest.raises(FileNotFoundError):
         run("publish --input ~/absent.csv --topic-folder ~/topic")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskloom.jobs.landing import land_and_load, quarantine_messages
 from riskloom.sources.csv_files import read_csv_lines
 from riskloom.sources.outputs import BatchTable, KeyedTable, Snapshot
-from riskloom.sources.tables import Tables, read_table, small_table
+from riskloom.sources.tables import Tables, small_table
+from riskloom.streaming.jobs import appending
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, csv_line
@@ -37,10 +38,14 @@ def test_missing_columns_are_named(spark, awkward, folder):
         Tables(spark, folder).history()
 
 
-def test_zoned_times_are_read_as_utc(spark, folder):
-    zoned = small_table(spark, "time timestamp", [{"time": samples.START.replace(tzinfo=UTC)}])
-    zoned.write.parquet(f"{folder}/zoned")
-    assert_same_rows(read_table(spark, f"{folder}/zoned"), [(samples.START,)])
+def test_zoned_times_are_read_as_utc_at_rest_and_as_a_stream(spark, folder):
+    tables, messages = Tables(spark, folder), samples.messages(spark, [b"one", b"two"])
+    zoned = messages.withColumn("msg_time", F.lit(samples.START.replace(tzinfo=UTC)))
+    zoned.write.parquet(tables.path("txn_messages"))
+    copying = appending(tables.message_stream(), f"{folder}/copy")
+    copying.catch_up()
+    assert_same_rows(tables.messages(), messages)
+    assert_same_rows(copying.result(), messages)
 
 
 def test_landing_copies_files_and_accounts_for_every_line(spark, folder):
