@@ -82,6 +82,7 @@ def _summary(function: Callable) -> str:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands. Its result has the chosen command's function as ``run``."""
     parser = ArgumentParser(prog="riskloom", description="Payment-risk analytics on Spark.")
     parser.add_argument("--master", help="a Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -102,7 +103,7 @@ def build_parser() -> ArgumentParser:
     command(commands.detect, _model, _threshold, _store, _topic, _repeating, _detector)
     command(commands.refresh, _result_tables, _output, _clock, _repeating)
     command(commands.run_all, _input, _output, _clock, _boosting)
-    command(commands.learn, _input, _model, _output, _topic, _repeating)
+    command(commands.learn, _input, _model, _output, _topic, _repeating, _boosting)
     on_topic = command(commands.monitor_topic, _topic, _output, _repeating)
     on_topic.add_argument("monitor", choices=commands.TOPIC_MONITORS)
     on_store = command(commands.monitor_store, _store, _output, _repeating)

@@ -126,11 +126,12 @@ def detect(spark: SparkSession, settings: Namespace) -> None:
 
 
 def learn(spark: SparkSession, settings: Namespace) -> None:
-    """Keep refitting the model from the labels in the topic."""
+    """Keep refitting the model from the labels in the topic; every refit goes live."""
     messages = _topic(settings).stream(spark, batch_cap=None)
     history = training_rows(_history(spark, settings))
     registry = ModelRegistry(spark, settings.model)
-    _run(retraining.learner(messages, history, registry, settings.output), settings)
+    job = retraining.learner(messages, history, registry, settings.output, _boosting(settings))
+    _run(job, settings)
 
 
 def _result_tables(spark: SparkSession, settings: Namespace) -> tuple[DataFrame, DataFrame]:

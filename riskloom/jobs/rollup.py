@@ -27,6 +27,7 @@ class HourlyRollup:
         self._table = KeyedTable(spark, folder, _SCHEMA, _KEY)
 
     def applied_loads(self) -> set[str]:
+        """The ids of the loads that the table holds."""
         tags = self._table.changes.tags()
         return {tag.removeprefix(_LOAD_TAG) for tag in tags if tag.startswith(_LOAD_TAG)}
 
@@ -50,6 +51,7 @@ class HourlyRollup:
         return True
 
     def read(self) -> DataFrame:
+        """The current KPIs of every hour and merchant."""
         return self._table.read().select(
             *_KEY, "transaction_count", "rejected_count", "total_amount", average_risk()
         )

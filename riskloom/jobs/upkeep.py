@@ -88,6 +88,7 @@ class CurrentDecisions:
         self._table.upsert(changes)
 
     def read(self) -> DataFrame:
+        """The current decision of every transaction id."""
         return self._table.read()
 
     def _last_decisions(self, rows: DataFrame, order: tuple[str, ...]) -> DataFrame:

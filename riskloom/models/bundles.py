@@ -42,6 +42,7 @@ class Tree(NamedTuple):
     leaf_value: Sequence[float]
 
     def is_valid(self) -> bool:
+        """Whether the lists are full, of the right lengths, and name only known features."""
         return (
             all(part is not None and None not in part for part in self)
             and tuple(map(len, self)) == (INNER_NODES, INNER_NODES, LEAVES)
@@ -69,6 +70,7 @@ class ModelBundle:
 
     @property
     def threshold(self) -> float:
+        """The probability from which this model rejects."""
         return parse_threshold(self.threshold_json)
 
     def with_threshold(self, threshold: float) -> "ModelBundle":
@@ -90,15 +92,12 @@ class ModelRegistry:
         self._tables = Tables(spark, folder)
 
     def live(self) -> ModelBundle:
-        return self.newest(1)[0]
+        """The bundle to serve. A missing scaler or missing trees are an error."""
+        return self._served(steps_back=0)
 
-    def newest(self, count: int) -> list[ModelBundle]:
-        """Up to ``count`` bundles that went live, the latest first. Having none is an error."""
-        served = self._read(_BUNDLES).where("is_withheld IS NOT TRUE")
-        rows = served.orderBy(F.desc("model_version")).take(count)
-        if not rows:
-            raise FileNotFoundError(f"no saved scaler in {self._tables.path(_BUNDLES)}")
-        return [self._bundle(row, self._trees_of(row)) for row in rows]
+    def previous(self) -> ModelBundle:
+        """The bundle that was live before this one, or the only one."""
+        return self._served(steps_back=1)
 
     def with_trees(self) -> list[ModelBundle]:
         """Every version that has trees, the lowest first."""
@@ -140,6 +139,13 @@ class ModelRegistry:
             self._read(name).write.parquet(copy._tables.path(name))
         return copy
 
+    def _served(self, steps_back: int) -> ModelBundle:
+        served = self._read(_BUNDLES).where("is_withheld IS NOT TRUE")
+        headers = served.orderBy(F.desc("model_version")).take(steps_back + 1)
+        if not headers:
+            raise FileNotFoundError(f"no saved scaler in {self._tables.path(_BUNDLES)}")
+        return self._bundle(headers[-1], self._trees_of(headers[-1]))
+
     def _read(self, name: str) -> DataFrame:
         path = self._tables.path(name)
         if not Location(self.spark, path).exists():

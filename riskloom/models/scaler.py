@@ -58,10 +58,12 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
+        """The scaler of some training rows. Having none is an error."""
         return cls.from_statistics(scaler_statistics(rows))
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame) -> "Scaler":
+        """From the rows of :func:`scaler_statistics` or :func:`load_scaler`."""
         fitted = {row.feature_name: row for row in statistics.collect()}
         if not all(row.row_count for row in fitted.values()):
             raise ValueError("cannot fit a scaler: no training row is usable")
@@ -72,6 +74,7 @@ class Scaler:
 
     @property
     def divisors(self) -> tuple[float, ...]:
+        """The deviations, with 1 for a constant feature."""
         return tuple(deviation or 1.0 for deviation in self.deviations)
 
     def scaled_features(self) -> Column:

@@ -65,6 +65,7 @@ class Total:
         return F.greatest(within, carried)
 
     def frame(self, by: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+        """The window over the rows that this total covers."""
         window = Window.partitionBy(*by)
         if self.scope == "group":
             return window

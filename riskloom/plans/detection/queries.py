@@ -80,11 +80,11 @@ def stream_model_rollover(
     store = _new_store(spark)
     is_later = F.col("msg_time") >= time_literal(switch_at)
     messages = Replay.in_two(Tables(spark, data_dir).messages(), is_later)
-    newest = ModelRegistry(spark, data_dir).newest(2)
-    for delivery_no, bundle in enumerate((newest[-1], newest[0])):
+    registry = ModelRegistry(spark, data_dir)
+    for delivery_no, load_bundle in enumerate((registry.previous, registry.live)):
         if delivery_no in messages.waiting():
             messages.deliver()
-        Detector(store, bundle).on_messages(messages.stream()).catch_up()
+        Detector(store, load_bundle()).on_messages(messages.stream()).catch_up()
     return store.transactions.read().select(
         *MESSAGE_ID, "transaction_id", "model_version", "fraud_probability", "status"
     )

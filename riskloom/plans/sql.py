@@ -11,6 +11,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a file ``<name>.sql``."""
     return name in _FILES
 
 

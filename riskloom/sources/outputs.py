@@ -32,6 +32,7 @@ class BatchTable:
         self.schema = as_schema(schema)
 
     def batches(self) -> list[int]:
+        """The numbers of the finished batches, ascending."""
         return self.folder.numbered(BATCH_NO)
 
     def next_batch_no(self) -> int:
@@ -176,5 +177,6 @@ class Snapshot:
         return f"{self.folder.path}/version={versions[-1]}/{name}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table of the current version. Giving its schema saves reading it from the files."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))

@@ -68,6 +68,7 @@ class Replay:
         return cls(rows, F.when(is_later, 1).otherwise(0), rows.count())
 
     def stream(self) -> DataFrame:
+        """The rows as they are delivered."""
         reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(self._delivered.path)
 

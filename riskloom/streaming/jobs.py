@@ -33,6 +33,7 @@ class StreamJob:
         result: Callable[[], DataFrame],
         mode: str = "append",
     ) -> "StreamJob":
+        """A job that gives each batch to ``handle_batch``, which must tolerate a repeat."""
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         return cls(writer.foreachBatch(handle_batch), result)
 

@@ -71,7 +71,8 @@ def test_the_registry_keeps_every_version_and_serves_the_last(spark, folder, liv
     with pytest.raises(FileNotFoundError, match="no saved scaler"):
         registry.live()
     second = amount_bundle().with_threshold(0.1 + 0.2)
-    assert [registry.publish(live_bundle), registry.publish(second)] == [1, 2]
+    assert registry.publish(live_bundle) == registry.previous().version == 1
+    assert (registry.publish(second), registry.previous().version) == (2, 1)
     assert registry.with_trees() == [replace(live_bundle, version=1), replace(second, version=2)]
     assert registry.live().threshold == 0.1 + 0.2
 
