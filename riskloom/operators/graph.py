@@ -18,8 +18,8 @@ from riskloom.operators.groups import Merge, key_table, union_all, with_key_tota
 from riskloom.sources.outputs import BATCH_NO, BatchTable
 from riskloom.workspace import scratch_path, scratch_table, task_count
 
-# No task is given much more than this many links of one node.
-LINKS_PER_SHARD = 100_000
+# A node with more links than this is split into shards of about this size.
+LINKS_PER_SHARD = 25_000
 
 _OTHER_END = {"customer": "device", "device": "customer"}
 
