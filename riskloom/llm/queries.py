@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import Benchmark, find_leaks
 from riskloom.llm.languages import LanguageIdentifier, identify_languages
+from riskloom.llm.mixing import Mix, cycled_weights
+from riskloom.llm.neighbours import nearest_neighbours
 from riskloom.llm.quality import QualityGrader, grade_documents
+from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.secret_scan import GENERIC_RULES, find_secrets
 from riskloom.llm.spans import listing
+from riskloom.llm.warc_reader import read_archives
+from riskloom.llm.warc_writer import page_id_in, payload_digest, write_archives
 from riskloom.sources.tables import Tables, read_table
+from riskloom.workspace import scratch_path
 
 # The grades that the two labels give.
 JUNK, TOXIC, CLEAN = range(3)
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,6 +65,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in repeated passages, and a digest of what is left."""
+    return remove_repeats(corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("text", 256).alias("kept_sha256"),
+        F.size("repeats").alias("n_repeats"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, and report the record that is read back for each.
+
+    A response is measured by the payload that was read. A revisit has none, and states its
+    original's size and digest in its headers.
+    """
+    archives = scratch_path(spark, "archives")
+    write_archives(corpus_table(spark, folder, "pages"), archives)
+    headers = F.col("headers")
+    is_revisit = headers["warc-type"] == "revisit"
+    size = F.when(is_revisit, F.col("http_headers")["content-length"].cast("bigint"))
+    digest = F.when(is_revisit, F.substring_index(headers["warc-payload-digest"], ":", -1))
+    return read_archives(spark, archives).select(
+        page_id_in(headers["warc-record-id"]).alias("page_id"),
+        size.otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        digest.otherwise(payload_digest("payload")).alias("payload_digest"),
+        headers["warc-type"].alias("record_type"),
+        page_id_in(headers["warc-refers-to"]).alias("refers_to"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
     documents = corpus_table(spark, folder, "documents")
@@ -70,6 +110,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    documents = corpus_table(spark, folder, "documents")
+    return Mix(documents, cycled_weights(documents, SOURCE_WEIGHTS)).usage()
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the credentials in it."""
     found = find_secrets(corpus_table(spark, folder, "documents"))
