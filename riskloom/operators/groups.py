@@ -43,6 +43,17 @@ def key_table(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
     return scratch_table(rows.select(*key).distinct(), "keys")
 
 
+def totals_for_join(rows: DataFrame, *key: str, **totals: Column) -> DataFrame:
+    """Aggregates by ``key``, in a form whose join back to the rows Spark can split at a hot key.
+
+    It splits a join only if both sides are shuffled for it. Grouping by a struct of the key keeps
+    it from reusing the aggregate's shuffle.
+    """
+    grouped = rows.groupBy(F.struct(*key).alias("_key"))
+    aggregated = grouped.agg(*[value.alias(name) for name, value in totals.items()])
+    return aggregated.select("_key.*", *totals)
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Column, **aggregates: Column
 ) -> DataFrame:
