@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import ColumnOrName
 from riskloom.llm.batches import Texts, map_texts, share
 from riskloom.llm.sparse import FEATURE_COUNT, SparseRows, sigmoid, training_sample
-from riskloom.llm.text import Characters, Words, combine
+from riskloom.llm.text import Characters, Words, combine, ranges, run_hashes
 
-SAMPLE_SIZE = 10_000
+SAMPLE_SIZE = 20_000
 
 # The first features describe the form of a text, and the others its vocabulary.
 _FORM_FEATURES = 4_096
 _FORM_WEIGHT = 8.0
 _LONG_TOKEN = 16
+_STEM_LETTERS = 5
 
 _BATCH_ROWS = 128
-_STEPS = 600
-_LEARNING_RATE = 1.0
-_SPARSITY = 0.001
+_STEPS = 1_000
+_LEARNING_RATE = 2.0
+_SPARSITY = 0.0002
 
 
 def _character_class(character: str) -> int:
@@ -36,7 +37,7 @@ def _character_class(character: str) -> int:
 
 
 def text_features(texts: Texts) -> SparseRows:
-    """Which words a text uses, and what share of its tokens have each form.
+    """Which words and stems a text uses, and what share of its tokens have each form.
 
     A word counts by its presence, so one insult weighs as much in a long text as in a short one.
     A token's form is the class of its first and last character, whether it is long, and whether
@@ -49,10 +50,15 @@ def text_features(texts: Texts) -> SparseRows:
     repeats[1:] = (tokens.hashes[1:] == tokens.hashes[:-1]) & (owners[1:] == owners[:-1])
     is_long = tokens.ends - tokens.starts > _LONG_TOKEN
     forms = combine(classes[tokens.starts], classes[tokens.ends - 1], 2 * is_long + repeats)
-    vocabulary = _FORM_FEATURES + words.hashes % (FEATURE_COUNT - _FORM_FEATURES)
+
+    has_stem = words.ends - words.starts > _STEM_LETTERS
+    lengths = np.full(has_stem.sum(), _STEM_LETTERS)
+    stems = run_hashes(characters.lower_case()[ranges(words.starts[has_stem], lengths)], lengths)
+    terms = np.concatenate([words.hashes, stems])
+    vocabulary = _FORM_FEATURES + terms % (FEATURE_COUNT - _FORM_FEATURES)
     rows = SparseRows.counted(
         len(texts),
-        np.concatenate([owners, words.owners()]),
+        np.concatenate([owners, words.owners(), words.owners()[has_stem]]),
         np.concatenate([forms % _FORM_FEATURES, vocabulary]),
     )
     shares = rows.values / np.repeat(tokens.counts, rows.sizes())

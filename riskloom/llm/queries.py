@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.decontamination import Benchmark, find_leaks
 from riskloom.llm.languages import LanguageIdentifier, identify_languages
 from riskloom.llm.mixing import Mix, cycled_weights
+from riskloom.llm.near_duplicates import near_duplicate_classes
 from riskloom.llm.neighbours import nearest_neighbours
+from riskloom.llm.personal_data import PATTERN_KINDS, PersonalDataTagger, find_personal_data
 from riskloom.llm.quality import QualityGrader, grade_documents
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.secret_scan import GENERIC_RULES, find_secrets
@@ -76,6 +78,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the personal data in it."""
+    documents = corpus_table(spark, folder, "documents")
+    found = find_personal_data(documents, PersonalDataTagger.fit(documents))
+    return _span_report(found, PATTERN_KINDS)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies, and whether it is the one of them to keep."""
+    classes = near_duplicate_classes(corpus_table(spark, folder, "documents"))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, and report the record that is read back for each.
 
