@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import evaluated_once
 from riskloom.functions.times import floor_time, parse_event_time
-from riskloom.operators.groups import union_all
-from riskloom.operators.kpis import additive_totals, average_risk, summed_totals
-from riskloom.sources.outputs import KeyedTable
-from riskloom.workspace import checkpointed
+from riskloom.operators.kpis import additive_totals, average_risk
+from riskloom.sources.store import Position, ResultTable
+from riskloom.sources.totals import TotalsTable
 
 _LOAD_TAG = "load-"
+_POSITION_TAG = "position"
 _KEY = ("event_hour", "merchant_id")
 _SCHEMA = (
     "event_hour timestamp_ntz, merchant_id string, transaction_count bigint, "
@@ -24,31 +24,38 @@ class HourlyRollup:
     """Totals by hour of event time and merchant. Sums are stored, so that loads can be added."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, _SCHEMA, _KEY)
-
-    def applied_loads(self) -> set[str]:
-        """The ids of the loads that the table holds."""
-        tags = self._table.changes.tags()
-        return {tag.removeprefix(_LOAD_TAG) for tag in tags if tag.startswith(_LOAD_TAG)}
+        self._table = TotalsTable(spark, folder, _SCHEMA, _KEY)
 
     def apply(self, load_id: str, transactions: DataFrame) -> bool:
         """Add a load, unless one with this id has been applied; say whether it was added.
 
-        Only the hours and merchants that the load touches are rewritten, late ones included. The
-        id is recorded in the same atomic write. Rows without a readable event time are left out.
+        Only the days that the load touches are read and rewritten, late ones included. The id is
+        recorded in the same atomic write. Rows without a readable event time are left out.
         """
-        if load_id in self.applied_loads():
-            return False
-        added = checkpointed(
+        is_new = _LOAD_TAG + load_id not in self._table.batches.tags()
+        if is_new:
+            self._add(transactions, _LOAD_TAG + load_id)
+        return is_new
+
+    def catch_up(self, transactions: ResultTable) -> int:
+        """Add, as one load, all writes to the table since the last call; say how many they were."""
+        batches = self._table.batches
+        tags = (tag for batch_no in batches.newest_first() for tag in batches.tags(batch_no))
+        last = next((tag for tag in tags if tag.startswith(_POSITION_TAG)), _POSITION_TAG)
+        earlier, now = Position(*map(int, last.split("-")[1:])), transactions.position()
+        if now != earlier:
+            tag = f"{_POSITION_TAG}-{now.batches}-{now.loads}"
+            self._add(transactions.read_between(earlier, now), tag)
+        return sum(now) - sum(earlier)
+
+    def _add(self, transactions: DataFrame, tag: str) -> None:
+        totals = (
             transactions.select("*", evaluated_once(parse_event_time()).alias("event_at"))
             .where(F.col("event_at").isNotNull())
             .groupBy(floor_time("event_at", timedelta(hours=1)).alias("event_hour"), "merchant_id")
             .agg(*additive_totals())
         )
-        before = self._table.read(keys=added.select(*_KEY))
-        totals = union_all(before, added).groupBy(*_KEY).agg(*summed_totals())
-        self._table.upsert(totals, tag=_LOAD_TAG + load_id)
-        return True
+        self._table.add(totals, self._table.batches.next_batch_no(), [tag])
 
     def read(self) -> DataFrame:
         """The current KPIs of every hour and merchant."""

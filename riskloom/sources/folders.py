@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _draft_name() -> str:
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Location:
     """A file or folder, with the few operations that Spark's readers and writers lack."""
 
@@ -40,24 +45,50 @@ class Location:
 
     def numbered(self, name: str) -> list[int]:
         """The numbers N of the entries called ``name=N``, ascending."""
-        return sorted(int(entry.partition("=")[2]) for entry in self.names(f"{name}=*"))
+        java = self.spark._jvm
+        entries = self._system.globStatus((self / f"{name}=*")._path)
+        # As one text, because fetching each entry from the JVM takes far longer than listing it.
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{name}=(-?\d+)(?:,|}}$)", listing)))
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def _without_checksums(self):
+        """The local file system keeps checksums in a second file, which cannot change in step."""
+        is_local = self._system.getScheme() == "file"
+        return self._system.getRawFileSystem() if is_local else self._system
+
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
+        stream = self._without_checksums().open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._system.create(self._path)
+        """Create or replace a small file. A reader sees all of the old text or all of the new."""
+        system = self._without_checksums()
+        draft = Location(self.spark, self._path.getParent().toString() or ".") / _draft_name()
+        stream = system.create(draft._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not system.rename(draft._path, self._path):
+            self._replace_with(draft)
+
+    def _replace_with(self, draft: "Location") -> None:
+        """HDFS renames onto an existing file only through this other interface."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(draft._path, self._path, options)
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._system.setTimes(self._path, epoch_millis, -1)
 
     def rename_to(self, target: "Location") -> None:
         """Give this location a new name, which must be free."""
@@ -73,6 +104,6 @@ class Location:
         Spark's readers skip names that start with an underscore, so they never see the work
         of a writer that is still busy or that failed.
         """
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft = self / _draft_name()
         yield draft
         draft.rename_to(self / name)

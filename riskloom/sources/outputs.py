@@ -8,6 +8,7 @@ write to a folder.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,62 +21,102 @@ from riskloom.sources.tables import as_schema, small_table
 from riskloom.workspace import concurrently
 
 BATCH_NO = "batch_no"
+GROUP_BATCHES = 1_000
+_GROUP = "batch_group"
 _TAG_PREFIX = "_tag-"
 
 
 class BatchTable:
-    """An append-only table with one ``batch_no=N`` folder for each write."""
+    """An append-only table with one ``batch_group=G/batch_no=N`` folder for each write.
+
+    Finding the newest batches takes a look into one group. A closed group can be copied into few
+    large files, which then stand in for its batches. So neither slows down as batches pile up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = as_schema(schema)
+        self._compacted = self.folder / "_compacted/groups"
+
+    def location(self, batch_no: int) -> Location:
+        return Location(self.spark, self._path(batch_no))
+
+    def newest_first(self) -> Iterator[int]:
+        """The numbers of the finished batches, descending. Older groups are listed on demand."""
+        for group in reversed(self.folder.numbered(_GROUP)):
+            yield from reversed(self._group(group).numbered(BATCH_NO))
 
     def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return self.folder.numbered(BATCH_NO)
+        """The numbers of all finished batches, ascending."""
+        return sorted(self.newest_first())
+
+    def last_batch(self) -> list[int]:
+        """The number of the newest batch, if there is one."""
+        return list(islice(self.newest_first(), 1))
 
     def next_batch_no(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return max([-1, *self.last_batch()]) + 1
 
     def has_batch(self, batch_no: int) -> bool:
-        return (self.folder / f"{BATCH_NO}={batch_no}").exists()
-
-    def has_tag(self, batch_no: int, tag: str) -> bool:
-        return (self.folder / f"{BATCH_NO}={batch_no}/{_tag_file(tag)}").exists()
-
-    def tags(self) -> set[str]:
-        """The tags of all batches."""
-        files = self.folder.names(f"{BATCH_NO}=*/{_TAG_PREFIX}*")
+        return self.location(batch_no).exists()
+
+    def tags(self, batch_no: int | None = None) -> set[str]:
+        """The tags of one batch, or of all."""
+        if batch_no is None:
+            files = self.folder.names(f"{_GROUP}=*/{BATCH_NO}=*/{_TAG_PREFIX}*")
+        else:
+            files = self.location(batch_no).names(f"{_TAG_PREFIX}*")
         return {unquote(name.removeprefix(_TAG_PREFIX)) for name in files}
 
-    def write_once(
-        self, batch_no: int, rows: DataFrame, tags: Sequence[str] = (), **writer_options: int | str
-    ) -> None:
-        """Add a batch, together with its tags, unless the table has it already."""
-        if self.has_batch(batch_no):
-            return
-        columns = [
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema
-        ]
-        with self.folder.new_entry(f"{BATCH_NO}={batch_no}") as draft:
-            rows.selectExpr(*columns).write.options(**writer_options).parquet(draft.path)
+    @contextmanager
+    def new_batch(self, batch_no: int, tags: Sequence[str] = ()) -> Iterator[Location]:
+        """A folder to fill, which then appears as a batch together with its tags."""
+        with self._group(batch_no // GROUP_BATCHES).new_entry(f"{BATCH_NO}={batch_no}") as draft:
+            yield draft
             for tag in tags:
                 (draft / _tag_file(tag)).write_text("")
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns and types."""
+        casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return rows.selectExpr(*casts)
+
+    def write_once(self, batch_no: int, rows: DataFrame, tags: Sequence[str] = ()) -> None:
+        """Add a batch, together with its tags, unless the table has it already."""
+        if not self.has_batch(batch_no):
+            with self.new_batch(batch_no, tags) as draft:
+                self.conformed(rows).write.parquet(draft.path)
+
+    def compact(self, before: int) -> None:
+        """Copy each group that ends before batch ``before``, and gets no more, into few files."""
+        for group in range(self._compacted_groups(), before // GROUP_BATCHES):
+            rows = self.read_numbered(self._group(group).numbered(BATCH_NO))
+            with self._compacted.new_entry(f"{_GROUP}={group}") as draft:
+                rows.hint("rebalance").sortWithinPartitions(BATCH_NO).write.parquet(draft.path)
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         return self.read_numbered(batches).drop(BATCH_NO)
 
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``batch_no``."""
-        batches = self.batches() if batches is None else batches
-        schema = StructType([*self.schema, StructField(BATCH_NO, LongType())])
-        if not batches:
-            return small_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{BATCH_NO}={no}" for no in batches])
+        if batches is not None:
+            return self._scan(self.folder, list(map(self._path, batches)))
+        groups = self.folder.numbered(_GROUP) or [0]
+        return self.read_range(groups[0] * GROUP_BATCHES, (groups[-1] + 1) * GROUP_BATCHES)
+
+    def read_range(self, first: int, end: int) -> DataFrame:
+        """The numbered rows of the batches from ``first`` to before ``end``, read by group."""
+        wanted = range(first // GROUP_BATCHES, (end - 1) // GROUP_BATCHES + 1)
+        copied = range(self._compacted_groups())
+        loose = [no for no in self.folder.numbered(_GROUP) if no in wanted and no not in copied]
+        rows = self._scan(self.folder, [self._group(no).path for no in loose])
+        if max(wanted.start, 0) < min(wanted.stop, copied.stop):
+            copies = self._scan(self._compacted, [self._compacted.path])
+            # The writer may have copied one more group since the look above.
+            rows = rows.union(copies.where(F.col(BATCH_NO) < copied.stop * GROUP_BATCHES))
+        return rows.where(F.col(BATCH_NO).between(first, end - 1))
 
     def stream(self, **reader_options: int | str) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
@@ -87,7 +128,23 @@ class BatchTable:
         """The newest batch before ``batch_no``: the state that a micro-batch starts from."""
         if self.has_batch(batch_no - 1):
             return self.read([batch_no - 1])
-        return self.read([no for no in self.batches() if no < batch_no][-1:])
+        return self.read(list(islice((no for no in self.newest_first() if no < batch_no), 1)))
+
+    def _path(self, batch_no: int) -> str:
+        return f"{self.folder.path}/{_GROUP}={batch_no // GROUP_BATCHES}/{BATCH_NO}={batch_no}"
+
+    def _group(self, group: int) -> Location:
+        return self.folder / f"{_GROUP}={group}"
+
+    def _compacted_groups(self) -> int:
+        return max(self._compacted.numbered(_GROUP), default=-1) + 1
+
+    def _scan(self, base: Location, paths: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(BATCH_NO, LongType())])
+        if not paths:
+            return small_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", base.path)
+        return reader.parquet(*paths).drop(_GROUP)
 
 
 def _tag_file(tag: str) -> str:
@@ -138,9 +195,9 @@ class KeyedTable:
 
     def _live_batches(self) -> list[int]:
         live = []
-        for batch_no in reversed(self.changes.batches()):
+        for batch_no in self.changes.newest_first():
             live.append(batch_no)
-            if self.changes.has_tag(batch_no, self._MERGED):
+            if batch_no % self.merge_every == 0 and self._MERGED in self.changes.tags(batch_no):
                 break
         return live
 
@@ -148,18 +205,29 @@ class KeyedTable:
 class Snapshot:
     """Named results that are replaced together. The highest ``version=N`` folder is current."""
 
+    _NOTE = "_recent-version"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
 
-    def versions(self) -> list[int]:
-        return self.folder.numbered("version")
+    def version(self) -> int:
+        """The current version; 0 before the first. A note of a recent one saves listing them."""
+        note = self.folder / self._NOTE
+        if not note.exists():
+            return max(self.folder.numbered("version"), default=0)
+        version = int(note.read_text())
+        while (self.folder / f"version={version + 1}").exists():
+            version += 1
+        return version
 
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """A folder to write into; it becomes current if the block ends without an error."""
-        with self.folder.new_entry(f"version={max(self.versions(), default=0) + 1}") as draft:
+        version = self.version() + 1
+        with self.folder.new_entry(f"version={version}") as draft:
             yield draft.path
+        (self.folder / self._NOTE).write_text(str(version))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the snapshot with these Parquet tables."""
@@ -171,10 +239,10 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         """Where the current version keeps ``name``."""
-        versions = self.versions()
-        if not versions:
+        version = self.version()
+        if not version:
             raise FileNotFoundError(f"nothing is published at {self.folder.path}")
-        return f"{self.folder.path}/version={versions[-1]}/{name}"
+        return f"{self.folder.path}/version={version}/{name}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table of the current version. Giving its schema saves reading it from the files."""

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.functions.times import duration_text
+from riskloom.operators.groups import Merge
 from riskloom.sources.outputs import BatchTable, KeyedTable
 from riskloom.sources.replay import Replay
+from riskloom.sources.totals import TotalsTable
 
 DEFAULT_INTERVAL = timedelta(seconds=3)
 
@@ -94,7 +96,7 @@ def publishing(totals: DataFrame, folder: str) -> StreamJob:
     write = _keeping_state(versions, lambda rows, batch_no: versions.write_once(batch_no, rows))
 
     def newest() -> DataFrame:
-        return versions.read(versions.batches()[-1:])
+        return versions.read(versions.last_batch())
 
     return StreamJob.of(totals, f"{folder}/checkpoint", write, newest, "complete")
 
@@ -106,6 +108,14 @@ def upserting(totals: DataFrame, key: Sequence[str], folder: str) -> StreamJob:
     return StreamJob.of(totals, f"{folder}/checkpoint", write, table.read, "update")
 
 
+def accumulating(
+    rows: DataFrame, key: Sequence[str], folder: str, period: timedelta, **merges: Merge
+) -> StreamJob:
+    """Add every batch's rows into a :class:`TotalsTable`, exactly once."""
+    table = TotalsTable(rows.sparkSession, f"{folder}/table", rows.schema, key, period, merges)
+    return StreamJob.of(rows, f"{folder}/checkpoint", table.add, table.read)
+
+
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append final rows to a table, exactly once."""
     table = BatchTable(rows.sparkSession, f"{folder}/table", rows.schema)

@@ -14,7 +14,7 @@ from riskloom.functions.numbers import finite_sum
 from riskloom.functions.times import floor_time
 from riskloom.operators.groups import union_all
 from riskloom.operators.sessions import with_sessions
-from riskloom.sources.outputs import BatchTable
+from riskloom.sources.outputs import BATCH_NO, BatchTable
 from riskloom.streaming.jobs import StreamJob
 from riskloom.streaming.monitors import DEFAULT_CLOCK_TOLERANCE, timely_events
 from riskloom.workspace import checkpointed
@@ -81,9 +81,9 @@ def session_tracker(
         closed.write_once(batch_no, _summaries(parts.read([batch_no]).where("is_closed")))
 
     def all_sessions() -> DataFrame:
-        finished = closed.batches()
-        still_open = parts.read(finished[-1:]).where("NOT is_closed")
-        return union_all(closed.read(finished), _summaries(still_open))
+        finished = closed.next_batch_no()
+        still_open = parts.read_previous(finished).where("NOT is_closed")
+        return union_all(closed.read_range(0, finished).drop(BATCH_NO), _summaries(still_open))
 
     events = timely_events(messages, ["customer_id", "device_id", "amount"], tolerance)
     events = events.select("customer_id", "device_id", "amount", "event_at", "msg_time")

@@ -75,3 +75,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
         assert_same_rows(result, expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
