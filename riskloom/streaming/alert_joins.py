@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import one_row_each, record
-from riskloom.functions.numbers import floor_to, sum_or_zero
-from riskloom.functions.times import epoch_micros, micros_in, seconds_between
-from riskloom.operators.groups import key_table
+from riskloom.functions.numbers import sum_or_zero
+from riskloom.functions.times import floor_time, seconds_between
+from riskloom.operators.groups import totals_for_join, union_all
 from riskloom.operators.messages import decode_messages
 from riskloom.operators.ordering import max_before, sum_before, with_totals_as_of
 from riskloom.schemas import MESSAGE_ID
-from riskloom.sources.outputs import BatchTable
-from riskloom.streaming.jobs import StreamJob, appending
-from riskloom.streaming.monitors import DEFAULT_LATENESS, watermarked
-from riskloom.workspace import checkpointed
+from riskloom.sources.outputs import BATCH_NO, BatchTable
+from riskloom.sources.totals import TotalsTable
+from riskloom.streaming.jobs import StreamJob
+from riskloom.workspace import checkpointed, scratch_table, task_count
 
+_WATCHLIST_ROWS_PER_TASK = 500_000
 _WATCHED = ("account", "device")
 _ENTITY = ["entity_type", "entity_id"]
 
@@ -30,7 +31,8 @@ def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> St
     """List the events whose account or device had an alert before they arrived.
 
     ``alerts`` is a table at rest. An as-of join counts them, because pairing each event with each
-    alert would be quadratic for a device that many customers share.
+    alert would be quadratic for a device that many customers share. The watchlist has one row per
+    entity and write time, and is cached by entity, so a batch neither reads nor shuffles it again.
     """
     hits = BatchTable(
         messages.sparkSession,
@@ -39,14 +41,19 @@ def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> St
         "device_alerts bigint, last_alert_at timestamp_ntz",
     )
     watchlist = alerts.select(_watched_ids(), F.col("detected_at").alias("at")).dropna()
-    watchlist = checkpointed(watchlist.groupBy(*_ENTITY, "at").agg(F.count("*").alias("alerts")))
-    watched = key_table(watchlist, *_ENTITY)
+    watchlist = watchlist.groupBy(*_ENTITY, "at").agg(F.count("*").alias("alerts"))
+    watchlist = scratch_table(watchlist, "watchlist")
+    tasks = task_count(alerts.sparkSession, watchlist.count(), _WATCHLIST_ROWS_PER_TASK)
+    watchlist = watchlist.repartition(tasks, *_ENTITY).sortWithinPartitions(*_ENTITY).persist()
 
     def handle_batch(events: DataFrame, batch_no: int) -> None:
-        probes = checkpointed(events.join(watched, _ENTITY, "left_semi"))
+        events = checkpointed(events)
+        entities = events.select(_ENTITY).distinct()
+        facts = checkpointed(watchlist.join(entities, _ENTITY, "left_semi"))
+        firsts = totals_for_join(facts, *_ENTITY, first_at=F.min("at"))
         counted = with_totals_as_of(
-            probes,
-            watchlist.join(key_table(probes, *_ENTITY), _ENTITY, "left_semi"),
+            firsts.join(events, _ENTITY).where("at > first_at"),
+            facts,
             _ENTITY,
             "at",
             MESSAGE_ID,
@@ -70,50 +77,66 @@ def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> St
     return StreamJob.of(events, f"{folder}/checkpoint", handle_batch, hits.read)
 
 
+def _followups(alerts: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
+    """Join by account and period, so that a payment meets only the alerts around its own time."""
+    raised = alerts.where("is_alert").select(
+        F.col("id").alias("alert_id"),
+        "account_id",
+        F.col("detected_at").alias("alert_at"),
+        F.explode(F.array("start", F.col("start") + F.lit(within))).alias("start"),
+    )
+    pairs = raised.join(payments.where("NOT is_alert"), ["account_id", "start"])
+    wait = F.col("detected_at") - F.col("alert_at")
+    return pairs.where((wait > timedelta()) & (wait <= within)).withColumn(
+        "seconds_after", seconds_between("alert_at", "detected_at")
+    )
+
+
 def followup_matcher(
     alerts: DataFrame,
     transactions: DataFrame,
     folder: str,
     within: timedelta = timedelta(minutes=10),
-    lateness: timedelta = DEFAULT_LATENESS,
-    salts: int = 8,
 ) -> StreamJob:
     """Pair each alert with its account's payments of the next ``within``; both are streams.
 
-    The join key is the account, a period of time and a salt. A busy account's payments are thus
-    spread over ``salts`` tasks at any moment, and each looks only at alerts of its own period.
-    The alerts, which are few, are repeated for every salt and for the following period.
+    Every batch is kept, and an index tells which batches have rows of which period. A new batch is
+    matched against just those that can hold its partners, so either side may come however late.
+    These are batch joins, in which Spark splits a hot account, and no other, as the settings under
+    ``spark.sql.adaptive.skewJoin`` say.
     """
-    span = micros_in(within)
-    period = floor_to(epoch_micros("detected_at"), span)
-    raised = watermarked(alerts, "detected_at", lateness, "alert_at").select(
-        F.col("id").alias("alert_id"),
-        F.col("account_id").alias("alert_account"),
-        F.col("detected_at").alias("alert_time"),
-        "alert_at",
-        F.explode(F.array(period, period + span)).alias("alert_period"),
+    spark, sides = alerts.sparkSession, ("id", "account_id", "detected_at")
+    rows = union_all(
+        alerts.select(*sides, F.lit(True).alias("is_alert")),
+        transactions.select(*sides, F.lit(False).alias("is_alert"), "amount", "status"),
+    ).dropna(subset=["account_id", "detected_at"])
+    rows = rows.withColumn("start", floor_time("detected_at", within))
+    seen = BatchTable(spark, f"{folder}/seen", rows.schema)
+    index = TotalsTable(
+        spark,
+        f"{folder}/index",
+        "start timestamp_ntz, is_alert boolean, seen_in bigint, row_count bigint",
+        ["start", "is_alert", "seen_in"],
     )
-    raised = raised.withColumn("alert_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    payments = watermarked(transactions, "detected_at", lateness, "payment_at").select(
-        "id",
-        "account_id",
-        "amount",
-        "status",
-        "detected_at",
-        "payment_at",
-        period.alias("period"),
-        F.pmod(F.hash("id"), F.lit(salts)).alias("salt"),
-    )
-    follows = F.expr(
-        "alert_account = account_id AND alert_period = period AND alert_salt = salt "
-        f"AND payment_at > alert_at AND payment_at <= alert_at + INTERVAL {span} MICROSECONDS"
-    )
-    pairs = raised.join(payments, follows).select(
-        "alert_id",
-        "id",
-        "account_id",
-        "amount",
-        "status",
-        seconds_between("alert_time", "detected_at").alias("seconds_after"),
+    pairs = BatchTable(
+        spark,
+        f"{folder}/table",
+        "alert_id bigint, id bigint, account_id string, amount double, status string, "
+        "seconds_after double",
     )
-    return appending(pairs, folder)
+
+    def handle_batch(batch: DataFrame, batch_no: int) -> None:
+        seen.write_once(batch_no, batch)
+        new = seen.read_numbered([batch_no])
+        neighbour = F.col("start") + F.when(F.col("is_alert"), within).otherwise(-within)
+        wanted = new.select(
+            F.explode(F.array("start", neighbour)).alias("start"), F.expr("NOT is_alert AS is_alert")
+        ).distinct()
+        holders = index.read(around=wanted).join(wanted, ["start", "is_alert"], "left_semi")
+        earlier = {row.seen_in for row in holders.select("seen_in").distinct().collect()}
+        old = seen.read_numbered(sorted(earlier - {batch_no}))
+        found = _followups(new, new.union(old), within).union(_followups(old, new, within))
+        pairs.write_once(batch_no, found)
+        index.add(new.selectExpr("*", f"{BATCH_NO} AS seen_in", "1 AS row_count"), batch_no)
+
+    return StreamJob.of(rows, f"{folder}/checkpoint", handle_batch, pairs.read)

@@ -1,44 +1,30 @@
-"""Aggregates that Spark's state store keeps current as decisions and messages arrive.
+"""Aggregates that are kept current as decisions and messages arrive.
 
 Each task aggregates its rows before the shuffle, so a hot merchant, customer or time bucket
-costs one row per task. A watermark frees the state of old time buckets; rows later than the
-stated limits are not counted in those.
+costs one row per task. Totals by time are kept in tables and need no watermark: every row is
+counted in its own bucket, however old it is or late it comes.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import one_row_each, record
 from riskloom.functions.decisions import REJECTED, has_status
 from riskloom.functions.numbers import finite, finite_sum, number_or_zero
-from riskloom.functions.times import (
-    duration_text,
-    from_instant,
-    micros_in,
-    seconds_between,
-    to_instant,
-)
+from riskloom.functions.times import floor_time, seconds_between
 from riskloom.models.bundles import ModelBundle
 from riskloom.models.scoring import with_decisions
 from riskloom.operators.kpis import KPI_FIGURES, risk_histogram, table_totals
 from riskloom.operators.messages import complete_events, timed_events
 from riskloom.schemas import LABEL, MESSAGE_ID
-from riskloom.streaming.jobs import StreamJob, publishing, upserting
+from riskloom.streaming.jobs import StreamJob, accumulating, publishing, upserting
 
-# How far out of order write times and broker times may arrive.
-DEFAULT_LATENESS = timedelta(hours=1)
 # How far a sender's clock may be from the broker's for its event time to be believed.
 DEFAULT_CLOCK_TOLERANCE = timedelta(hours=1)
-
-
-def watermarked(
-    rows: DataFrame, time: str, lateness: timedelta, name: str = "instant"
-) -> DataFrame:
-    """The rows that have a ``time``, with it as the stream's event time in the column ``name``."""
-    timed = rows.where(F.col(time).isNotNull()).withColumn(name, to_instant(time))
-    return timed.withWatermark(name, duration_text(lateness))
+_HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
 
 
 def timely_events(messages: DataFrame, fields: list[str], tolerance: timedelta) -> DataFrame:
@@ -58,62 +44,44 @@ def risk_band_monitor(transactions: DataFrame, folder: str) -> StreamJob:
 
 
 def volume_monitor(
-    transactions: DataFrame,
-    folder: str,
-    wide: timedelta = timedelta(seconds=30),
-    narrow: timedelta = timedelta(seconds=10),
-    lateness: timedelta = DEFAULT_LATENESS,
+    transactions: DataFrame, folder: str, bucket_seconds: tuple[int, ...] = (10, 30)
 ) -> StreamJob:
-    """Counts and volumes in buckets of two widths.
-
-    The state has one row per wide bucket, which also holds the narrow buckets inside it.
-    """
-    if wide % narrow:
-        raise ValueError("the wide bucket must be a multiple of the narrow one")
-    offset = F.pmod(F.unix_micros("instant"), F.lit(micros_in(wide)))
-
-    def bucket(start: timedelta, width: timedelta) -> Column:
-        inside = offset.between(micros_in(start), micros_in(start + width) - 1)
-        return record(
-            bucket_seconds=F.lit(int(width.total_seconds())),
-            time_bucket=from_instant("window.start") + F.lit(start),
-            transaction_count=F.count_if(inside),
-            transaction_volume=F.sum(F.when(inside, number_or_zero("amount"))),
+    """Counts and volumes in buckets of write time, for each of the widths."""
+    buckets = one_row_each(
+        record(
+            bucket_seconds=F.lit(seconds),
+            time_bucket=floor_time("detected_at", timedelta(seconds=seconds)),
         )
-
-    buckets = [bucket(timedelta(), wide)]
-    buckets += [bucket(number * narrow, narrow) for number in range(wide // narrow)]
-    totals = (
-        watermarked(transactions, "detected_at", lateness)
-        .groupBy(F.window("instant", duration_text(wide)))
-        .agg(one_row_each(buckets))
-        .drop("window")
-        .where("transaction_count > 0")
+        for seconds in bucket_seconds
+    )
+    rows = transactions.where(F.col("detected_at").isNotNull()).select(
+        buckets,
+        F.expr("1L AS transaction_count"),
+        number_or_zero("amount").alias("transaction_volume"),
     )
-    return upserting(totals, ["bucket_seconds", "time_bucket"], folder)
+    return accumulating(rows, ["time_bucket", "bucket_seconds"], folder, _DAY)
 
 
-def quality_monitor(
-    messages: DataFrame, bundle: ModelBundle, folder: str, lateness: timedelta = DEFAULT_LATENESS
-) -> StreamJob:
+def quality_monitor(messages: DataFrame, bundle: ModelBundle, folder: str) -> StreamJob:
     """A model's decisions against the labels in the messages, by hour of arrival."""
-    rejected, label = has_status(REJECTED), F.col(LABEL)
-    decided = with_decisions(complete_events(messages, [LABEL]), bundle)
-    totals = (
-        watermarked(decided, "msg_time", lateness)
-        .groupBy(F.window("instant", "1 hour"))
-        .agg(
-            from_instant("window.start").alias("msg_hour"),
-            F.count_if((label == 1) & rejected).alias("tp"),
-            F.count_if((label == 0) & rejected).alias("fp"),
-            F.count_if((label == 1) & ~rejected).alias("fn"),
-            F.count_if((label == 0) & ~rejected).alias("tn"),
-            F.count_if(label.isNull() | ~label.isin(0, 1)).alias("unlabelled_count"),
-            F.avg("fraud_probability").alias("mean_probability"),
-        )
-        .drop("window")
+    rejected = has_status(REJECTED)
+    fraud, legit = (F.col(LABEL).eqNullSafe(label) for label in (1, 0))
+    outcomes = {
+        "tp": fraud & rejected,
+        "fp": legit & rejected,
+        "fn": fraud & ~rejected,
+        "tn": legit & ~rejected,
+        "unlabelled_count": ~fraud & ~legit,
+    }
+    rows = with_decisions(complete_events(messages.dropna(subset="msg_time"), [LABEL]), bundle)
+    rows = rows.select(
+        floor_time("msg_time", _HOUR).alias("msg_hour"),
+        *[applies.cast("bigint").alias(name) for name, applies in outcomes.items()],
+        F.col("fraud_probability").alias("probability_sum"),
     )
-    return upserting(totals, ["msg_hour"], folder)
+    job = accumulating(rows, ["msg_hour"], folder, _DAY)
+    mean = (F.col("probability_sum") / sum(map(F.col, outcomes))).alias("mean_probability")
+    return replace(job, result=lambda: job.result().select("msg_hour", *outcomes, mean))
 
 
 def merchant_monitor(
@@ -123,24 +91,19 @@ def merchant_monitor(
     slide: timedelta = timedelta(minutes=5),
     tolerance: timedelta = DEFAULT_CLOCK_TOLERANCE,
 ) -> StreamJob:
-    """Each merchant's traffic in sliding windows of event time.
-
-    One event may be ``tolerance`` ahead of the broker and the next as far behind, so the
-    watermark trails by twice that and loses none of them.
-    """
+    """Each merchant's traffic in sliding windows of event time."""
+    if length % slide:
+        raise ValueError("the length of a window must be a multiple of its slide")
+    starts = [floor_time("event_at", slide) - F.lit(no * slide) for no in range(length // slide)]
     events = timely_events(messages, ["merchant_id", "amount"], tolerance)
-    totals = (
-        watermarked(events.where(F.col("merchant_id").isNotNull()), "event_at", 2 * tolerance)
-        .groupBy("merchant_id", F.window("instant", duration_text(length), duration_text(slide)))
-        .agg(
-            from_instant("window.start").alias("window_start"),
-            F.count("*").alias("event_count"),
-            finite_sum("amount").alias("total_amount"),
-            F.max(finite("amount")).alias("max_amount"),
-        )
-        .drop("window")
+    rows = events.where(F.col("merchant_id").isNotNull()).select(
+        "merchant_id",
+        F.explode(F.array(*starts)).alias("window_start"),
+        F.expr("1L AS event_count"),
+        F.coalesce(finite("amount"), F.lit(0.0)).alias("total_amount"),
+        finite("amount").alias("max_amount"),
     )
-    return upserting(totals, ["merchant_id", "window_start"], folder)
+    return accumulating(rows, ["window_start", "merchant_id"], folder, _HOUR, max_amount=F.max)
 
 
 def customer_monitor(messages: DataFrame, folder: str) -> StreamJob:
