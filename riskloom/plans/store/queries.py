@@ -53,7 +53,10 @@ def append_decisions_to_store(
 def database_round_trip(
     spark: SparkSession, data_dir: str, url: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Append both tables to a SQL database, by default one in this process, and read them back."""
+    """Append both tables to a SQL database and read them back.
+
+    Its address is ``url`` or RISKLOOM_DB_URL. Without one, the database is inside this process.
+    """
     database = Database.at(spark, url)
     database.create_tables()
     targets = {"stored_transactions": TRANSACTIONS_TABLE, "fraud_alerts": ALERTS_TABLE}

@@ -1,10 +1,10 @@
 """Jobs that change stored tables can be run again without harm. All rows are made up."""
 
 import math
+import re
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from riskloom.jobs import upkeep
 from riskloom.jobs.rollup import HourlyRollup
@@ -12,7 +12,7 @@ from riskloom.schemas import ALERT_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.sources.database import TRANSACTIONS_TABLE, Database
 from riskloom.sources.store import DecisionStore
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import CLOCK, amount_bundle, at, event_json
 
 
@@ -81,6 +81,22 @@ def test_the_rollup_takes_late_rows_and_skips_repeated_loads(spark, folder):
     assert_same_rows(rollup.read(), expected)
 
 
+def test_the_rollup_follows_a_store_and_rewrites_only_touched_days(spark, folder):
+    def on_days(*days):
+        return samples.transactions(spark, [{"event_time": at(days=no).isoformat()} for no in days])
+
+    table, rollup = DecisionStore(spark, folder).transactions, HourlyRollup(spark, f"{folder}/hours")
+    table.write_once(0, on_days(0, 1))
+    assert [rollup.catch_up(table) for _ in range(2)] == [1, 0]
+    first_files = set(rollup.read().inputFiles())
+    table.write_once(1, on_days(1))
+    table.load(on_days(2))
+    assert rollup.catch_up(table) == 2
+    expected = [(at(), 1), (at(days=1), 2), (at(days=2), 1)]
+    assert_same_rows(rollup.read().select("event_hour", "transaction_count"), expected)
+    assert len(first_files & set(rollup.read().inputFiles())) == 1
+
+
 @pytest.fixture
 def database(spark):
     embedded = Database.at(spark, insert_rows=2)
@@ -98,10 +114,40 @@ def test_the_database_takes_each_id_once(spark, database):
         [(-(2**62), None, CLOCK), (0, 1.5, CLOCK), (2**62, None, CLOCK)],
     )
     another = samples.transactions(spark, [{"id": 0, "transaction_id": "another"}])
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises(ValueError, match="another row under the id 0"):
         database.append(TRANSACTIONS_TABLE, another, CLOCK)
 
 
+def test_another_payment_under_a_stored_id_is_no_replay(spark, database):
+    first, second = ({"id": 1, "transaction_id": "same", "amount": amount} for amount in (1.0, 2.0))
+    for clock in (CLOCK, at()):
+        database.append(TRANSACTIONS_TABLE, samples.transactions(spark, [first]), clock)
+    with pytest.raises(ValueError, match="another row under the id 1"):
+        database.append(TRANSACTIONS_TABLE, samples.transactions(spark, [second]), CLOCK)
+    assert_same_rows(database.read(TRANSACTIONS_TABLE).select("amount"), [(1.0,)])
+
+
+def test_address_and_table_names_are_settings(spark, database, monkeypatch):
+    monkeypatch.setenv("RISKLOOM_DB_URL", database.url)
+    monkeypatch.setenv("RISKLOOM_DB_TRANSACTIONS", "decisions")
+    renamed = Database.at(spark)
+    renamed.create_tables()
+    renamed.append(TRANSACTIONS_TABLE, samples.transactions(spark, [{}]), CLOCK)
+    assert renamed.url == database.url
+    assert [one.last_id(TRANSACTIONS_TABLE) for one in (database, renamed)] == [0, 1]
+
+
+def test_the_database_counts_statuses_exactly_and_picks_the_newest(spark, database):
+    statuses = ["REJECTED", "REJECTED ", "REJECTED", None, "too new"]
+    rows = [{"status": name, "detected_at": at(days=-no)} for no, name in enumerate(statuses)]
+    database.append(TRANSACTIONS_TABLE, samples.transactions(spark, rows), CLOCK)
+    counts, newest = database.status_counts(4), database.newest(TRANSACTIONS_TABLE, 2, 4)
+    assert_same_rows(counts, [("REJECTED", None, 2), ("REJECTED ", None, 1), (None, None, 1)])
+    assert_same_rows(newest.select("id"), [(1,), (2,)])
+    for result in (counts, newest):
+        assert not re.search("Aggregate|TakeOrdered", plan_of(result))
+
+
 def test_an_append_survives_a_task_that_runs_again_after_its_commit(spark, database, monkeypatch):
     insert = Database._insert
 
