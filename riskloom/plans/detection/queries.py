@@ -24,17 +24,16 @@ from riskloom.schemas import (
     COMPONENTS,
     LABEL,
     MESSAGE_ID,
-    OFFSET_ORDER,
     PAYMENT_KEY,
     TRANSACTION_SCHEMA,
 )
 from riskloom.sources.replay import Replay
 from riskloom.sources.store import AUDIT_COLUMNS, DecisionStore
 from riskloom.sources.tables import Tables
-from riskloom.sources.topics import DEFAULT_BATCH_CAP
+from riskloom.sources.topics import DEFAULT_BATCH_CAP, FolderTopic
 from riskloom.streaming.detector import Detector
 from riskloom.streaming.drills import recovery_drill
-from riskloom.workspace import scratch_path
+from riskloom.workspace import scratch_path, task_count
 
 
 def _new_store(spark: SparkSession) -> DecisionStore:
@@ -65,11 +64,13 @@ def stream_batch_audit(spark: SparkSession, data_dir: str, batches: int = 4) ->
     The cap is the default, or what it takes to finish in ``batches`` if that is more.
     """
     store = _new_store(spark)
-    topic = Tables(spark, data_dir).messages()
-    cap = max(DEFAULT_BATCH_CAP, math.ceil(topic.count() / batches))
-    messages = Replay.capped(topic, OFFSET_ORDER, cap)
+    messages = Tables(spark, data_dir).messages()
+    cap = max(DEFAULT_BATCH_CAP, math.ceil(messages.count() / batches))
+    file_messages = cap // task_count(spark, cap, DEFAULT_BATCH_CAP)
+    topic = FolderTopic(scratch_path(spark, "topic"), file_messages=file_messages)
+    topic.restore(messages)
     detector = Detector(store, ModelRegistry(spark, data_dir).live())
-    detector.on_messages(messages.stream()).replay(messages)
+    detector.on_messages(topic.stream(spark, cap)).catch_up()
     return store.audit.read_numbered().select("batch_no", *AUDIT_COLUMNS)
 
 

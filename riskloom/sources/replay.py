@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import number_rows
 from riskloom.sources.folders import Location
 from riskloom.workspace import scratch_path, task_count
 
@@ -29,7 +28,7 @@ class Replay:
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         self._delivered.make_folder()
 
-        staged = rows.withColumn("delivery", delivery_no).drop("_position")
+        staged = rows.withColumn("delivery", delivery_no)
         self._schema = staged.drop("delivery").schema
         # Generous enough not to split a file whose share was only estimated.
         file_rows = math.ceil(1.25 * delivery_rows / self.tasks)
@@ -56,12 +55,6 @@ class Replay:
         reached = [(key >= start).cast("int") for start in _later_starts(rows, order, deliveries)]
         return cls(rows, sum(reached, F.lit(0)), math.ceil(rows.count() / deliveries))
 
-    @classmethod
-    def capped(cls, rows: DataFrame, order: Sequence[str], cap: int) -> "Replay":
-        """Deliveries that follow ``order`` and hold exactly ``cap`` rows, but for the last."""
-        numbered, _ = number_rows(rows, order, "_position", start=0)
-        return cls(numbered, F.expr(f"_position div {cap}"), cap)
-
     @classmethod
     def in_two(cls, rows: DataFrame, is_later: Column) -> "Replay":
         """Delivery 1 holds the rows that meet ``is_later``, and delivery 0 the others."""

@@ -1,5 +1,7 @@
 """The message topic: Kafka, or a folder that stands in for it where there is no broker."""
 
+import re
+import time
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import from_instant, time_literal
-from riskloom.schemas import MESSAGE_SCHEMA
+from riskloom.schemas import MESSAGE_SCHEMA, OFFSET_ORDER
 from riskloom.sources.outputs import BatchTable
 
 # The topic's usual name and partitions, and the most messages that the detector takes per batch.
@@ -75,7 +77,8 @@ class FolderTopic:
     """Parquet files of messages in a folder.
 
     A stream takes whole files, so ``file_messages``, the most messages in one file, is what lets
-    it keep a cap. Sender and reader must agree on it. ``None`` leaves files as large as they come.
+    it keep a cap. ``None`` leaves files as large as they come. Whoever uses the folder first
+    records this size there, and it then holds for every sender and reader.
     """
 
     path: str
@@ -89,8 +92,8 @@ class FolderTopic:
         sequence, so each has gaps and no shuffle is needed.
         """
         table = self._table(messages.sparkSession)
-        batches = table.batches()
-        last_offset = table.read().agg(F.max("msg_offset")).first()[0] if batches else None
+        offsets = table.read().agg(F.max("msg_offset"))
+        last_offset = offsets.first()[0] if table.last_batch() else None
         first_offset = 0 if last_offset is None else last_offset + 1
         placed = messages.withColumns(
             {
@@ -99,7 +102,11 @@ class FolderTopic:
                 "msg_time": time_literal(clock),
             }
         )
-        table.write_once(table.next_batch_no(), placed, maxRecordsPerFile=self.file_messages or 0)
+        self._append(placed)
+
+    def restore(self, messages: DataFrame) -> None:
+        """Add messages that have their partition, offset and time, as from a topic at rest."""
+        self._append(messages.repartitionByRange(*OFFSET_ORDER).sortWithinPartitions(*OFFSET_ORDER))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, at rest."""
@@ -109,12 +116,34 @@ class FolderTopic:
         """All messages, present and future, at most ``batch_cap`` per batch."""
         if not batch_cap:
             return self._table(spark).stream()
-        if not self.file_messages or self.file_messages > batch_cap:
+        file_messages = self._recorded_file_messages(spark)
+        if not 0 < file_messages <= batch_cap:
             raise ValueError(f"a cap of {batch_cap} needs files of at most as many messages")
-        return self._table(spark).stream(maxFilesPerTrigger=batch_cap // self.file_messages)
+        return self._table(spark).stream(maxFilesPerTrigger=batch_cap // file_messages)
+
+    def _append(self, messages: DataFrame) -> None:
+        table = self._table(messages.sparkSession)
+        limit = self._recorded_file_messages(table.spark)
+        with table.new_batch(table.next_batch_no()) as draft:
+            table.conformed(messages).write.option("maxRecordsPerFile", limit).parquet(draft.path)
+            # A stream takes the oldest files first, but tasks finish in any order.
+            millis = 0
+            for name in sorted(draft.names("part-*"), key=_task_and_file_no):
+                millis = max(millis + 1, time.time_ns() // 1_000_000)
+                (draft / name).set_modified(millis)
+
+    def _recorded_file_messages(self, spark: SparkSession) -> int:
+        record = self._table(spark).folder / "_file-messages"
+        if not record.exists():
+            record.write_text(str(self.file_messages or 0))
+        return int(record.read_text())
 
     def _table(self, spark: SparkSession) -> BatchTable:
         return BatchTable(spark, self.path, MESSAGE_SCHEMA)
 
 
+def _task_and_file_no(name: str) -> list[int]:
+    return list(map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()))
+
+
 type Topic = KafkaTopic | FolderTopic

@@ -119,6 +119,23 @@ def test_ids_continue_after_loaded_rows(spark, store, topic):
     assert_same_rows(store.alerts.read().select("id"), [(70,), (71,), (72,)])
 
 
+def test_a_new_store_appends_to_a_filled_database(spark, store, topic):
+    database = Database.at(spark)
+    database.create_tables()
+    database.append(TRANSACTIONS_TABLE, samples.transactions(spark, [{}, {}]), samples.CLOCK)
+    database.append(ALERTS_TABLE, samples.alerts(spark, [{"id": 9}]), samples.CLOCK)
+    send(topic, SMALL, LARGE)
+    Detector(store, amount_bundle(), database).on_messages(topic.stream()).catch_up()
+    assert_same_rows(database.read(TRANSACTIONS_TABLE).select("id"), zip([1, 2, 10, 11]))
+    assert_same_rows(database.read(ALERTS_TABLE).select("id"), zip([9, 11]))
+
+
+def test_a_cap_that_the_files_of_a_topic_cannot_keep_is_refused(spark, folder):
+    FolderTopic(folder, file_messages=None).restore(samples.messages(spark, [SMALL] * 3))
+    with pytest.raises(ValueError, match="a cap of 2"):
+        FolderTopic(folder, file_messages=2).stream(spark, batch_cap=2)
+
+
 def test_a_running_detector_keeps_the_batch_cap(spark, store, folder):
     topic = FolderTopic(f"{folder}/topic", file_messages=2)
     job = Detector(store, amount_bundle()).on_messages(topic.stream(spark, batch_cap=5))
