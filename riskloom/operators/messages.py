@@ -55,7 +55,10 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -
 
 
 def _is_plain(text: Column, fields: Sequence[str]) -> Column:
-    """Whether the lenient reading is beyond doubt: a flat object, no error, finite numbers."""
+    """Whether the lenient reading is beyond doubt: a flat object, no error, finite numbers.
+
+    A foreign infinity spoils the message even in a field that nobody asked for.
+    """
     before_last_byte = F.expr("string(substring(msg_value, 1, length(msg_value) - 1))")
     doubles = [WIRE_NAMES[name] for name in fields if _TYPES[name] == "double"]
     magnitudes = "".join(f", abs(_lenient.{name})" for name in doubles)
@@ -63,6 +66,7 @@ def _is_plain(text: Column, fields: Sequence[str]) -> Column:
         F.col("_lenient._corrupt").isNull()
         & text.endswith("}")
         & ~before_last_byte.contains("}")
+        & ~(text.contains("INF") | text.contains("+I"))
         & F.is_valid_utf8(text)
         & (F.expr(f"greatest(0d, 0d{magnitudes})") < math.inf)
     )

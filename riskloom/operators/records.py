@@ -22,14 +22,17 @@ def _field(value: str) -> str:
 
 
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_HEADER_LINE = rf"\A{','.join(map(_field, CSV_HEADER))}\z"
-_RECORD_LINE = rf"\A(?:{_field(_DECIMAL)},){{{len(FEATURES)}}}{_field('[01]')}\z"
+# Spark's text reader drops a byte-order mark at the start of a file. Ignoring it at the start of any
+# line gives the same records whether lines come from a table, a file or the parts of a landed file.
+_LINE_START = r"\A\uFEFF*+"
+_HEADER_LINE = rf"{_LINE_START}{','.join(map(_field, CSV_HEADER))}\z"
+_RECORD_LINE = rf"{_LINE_START}(?:{_field(_DECIMAL)},){{{len(FEATURES)}}}{_field('[01]')}\z"
 
 
 def _numbers() -> Column:
     """The 31 numbers of ``line_text``; null unless it is written like a record."""
     line = F.col("line_text")
-    fields = F.split(F.replace(line, F.lit('"'), F.lit("")), ",")
+    fields = F.split(F.replace(F.ltrim(line, F.lit("\ufeff")), F.lit('"'), F.lit("")), ",")
     return F.when(line.rlike(_RECORD_LINE), fields.cast("array<double>"))
 
 
@@ -100,7 +103,7 @@ class Delivery:
 
     def _with_outcome(self, lines: DataFrame) -> DataFrame:
         outcome = (
-            F.when(~F.col("line_text").rlike(r"\S"), "BLANK")
+            F.when(~F.col("line_text").rlike(r"[^\s\uFEFF]"), "BLANK")
             .when(F.col("_good").isNull(), "BAD_FILE")
             .when(_is_record("_numbers"), "RECORD")
             .otherwise("BAD_LINE")

@@ -3,7 +3,10 @@
 WITH lines AS (
     SELECT
         *,
-        [trim(regexp_replace(trim(f), '^"(.*)"$', '\1')) FOR f IN split(line_text, ',')] AS fields
+        [
+            trim(regexp_replace(trim(f), '^"(.*)"$', '\1'))
+            FOR f IN split(ltrim(line_text, chr(65279)), ',')
+        ] AS fields
     FROM card_csv_lines
 ),
 header AS (SELECT list(wire_name ORDER BY feature_no) || ['Class'] AS names FROM feature_names)

@@ -8,7 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.jobs.landing import land_and_load, quarantine_messages
+from riskloom.operators.records import csv_records
+from riskloom.plans.catalog import QUERIES
 from riskloom.sources.csv_files import read_csv_lines
+from riskloom.sources.folders import Location
 from riskloom.sources.outputs import BatchTable, KeyedTable, Snapshot
 from riskloom.sources.tables import Tables, small_table
 from riskloom.streaming.jobs import appending
@@ -66,6 +69,16 @@ def test_landing_copies_files_and_accounts_for_every_line(spark, folder):
         assert "".join(part.read_text() for part in parts).splitlines() == lines
 
 
+def test_all_readers_agree_on_a_byte_order_mark(spark, tmp_path):
+    texts = ["\ufeff" + HEADER, "\ufeff" + csv_line("1"), csv_line("2")]
+    (tmp_path / "marked.csv").write_text("\n".join(texts))
+    samples.lines(spark, {1: texts}).write.parquet(f"{tmp_path}/card_csv_lines.parquet")
+    assert_same_rows(QUERIES["csv_delivery_report"](spark, str(tmp_path)), [(1, True, 2, 0, 0)])
+    for name in ("land_raw_dataset", "publish_event_messages"):
+        assert QUERIES[name](spark, str(tmp_path)).count() == 2
+    assert csv_records(read_csv_lines(spark, f"{tmp_path}/marked.csv")).count() == 2
+
+
 def test_an_empty_delivery_loads_nothing(spark, folder):
     assert land_and_load(samples.lines(spark, {}), folder).isEmpty()
 
@@ -89,10 +102,29 @@ def test_a_batch_appears_whole_and_only_once(spark, folder):
     table.write_once(0, spark.range(2))
     table.write_once(0, spark.range(5))
     table.write_once(4, spark.range(7, 8))
-    assert_same_rows(spark.read.parquet(folder), [(0, 0), (1, 0), (7, 4)])
+    assert_same_rows(spark.read.parquet(folder).drop("batch_group"), [(0, 0), (1, 0), (7, 4)])
     assert_same_rows(table.read_previous(4), [(0,), (1,)])
 
 
+def test_closed_groups_are_read_from_their_copies_and_not_listed(spark, folder, monkeypatch):
+    table, numbers = BatchTable(spark, f"{folder}/table", "id bigint"), [-1, 0, 5, 999, 2000, 3000]
+    for batch_no in numbers:
+        table.write_once(batch_no, spark.range(batch_no, batch_no + 1, numPartitions=1))
+    for _ in range(2):
+        table.compact(before=3000)
+    copying = appending(table.stream(), f"{folder}/copy")
+    copying.catch_up()
+    for other_reader in (copying.result(), spark.read.parquet(table.folder.path)):
+        assert_same_rows(other_reader.select("id"), zip(numbers))
+
+    numbered, listed = Location.numbered, []
+    monkeypatch.setattr(Location, "numbered", lambda *call: listed.append(call[1]) or numbered(*call))
+    assert_same_rows(table.read_numbered(), zip(numbers, numbers))
+    assert_same_rows(table.read_range(5, 2001).select("id"), [(5,), (999,), (2000,)])
+    assert sum("batch_no=" in file for file in table.read().inputFiles()) == 2
+    assert table.next_batch_no() == 3001 and listed.count("batch_no") == 1
+
+
 def test_upserts_survive_merging(spark, folder):
     schema = "key string, value int"
     table = KeyedTable(spark, folder, schema, ["key"], merge_every=2)

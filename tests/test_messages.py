@@ -153,3 +153,12 @@ def test_kafka_records_become_messages(spark):
     messages = from_kafka_records(small_table(spark, schema, [record]))
     assert messages.schema.simpleString() == MESSAGE_SCHEMA.simpleString()
     assert_same_rows(messages, [(9, 2, samples.START, b"k", b"v")])
+
+
+@pytest.mark.parametrize("spelling", ["INF", "+INF", "-INF", "+Infinity"])
+def test_a_foreign_infinity_spoils_the_message_for_any_choice_of_fields(spark, spelling):
+    values = [f'{{"V1":1,"channel":"INFO","{key}":{spelling}}}'.encode() for key in ("x", "V2")]
+    messages = samples.messages(spark, [*values, b'{"V1":1,"channel":"INFO"}'])
+    for field, value in {"v1": 1.0, "channel": "INFO"}.items():
+        decoded = decode_messages(messages, [field]).select(field, "well_formed")
+        assert_same_rows(decoded, [(None, False), (None, False), (value, True)])
