@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import predicted_label
 from riskloom.models.boosting import FULL_MODEL, BoostingSettings, TrainingSet
@@ -21,9 +20,6 @@ from riskloom.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
-# The saved model adds the same leaves as the fitted one, only in another order.
-_RELOAD_TOLERANCE = 1e-9
-
 _SUMMARY_SCHEMA = (
     "model_version bigint, row_count bigint, legit_count bigint, fraud_count bigint, "
     "held_out_count bigint, fraud_weight double"
@@ -38,6 +34,7 @@ def train(
 ) -> Snapshot:
     """Fit a model on a stratified share of ``history`` and make it the folder's live version.
 
+    If a saved copy does not score the hold-out as the fitted model does, the earlier version stays.
     Returns the evaluation, which is published under ``model_folder/evaluation``: a ``summary``,
     the hold-out's ``predictions`` by the model as loaded again, and their ``confusion_matrix``,
     ``class_report`` and ``ranking``.
@@ -57,22 +54,13 @@ def train(
     }
     log.info("training on %s", summary)
 
-    fitted = training_set.boosted_trees(settings)
-    registry = ModelRegistry(spark, model_folder)
-    summary["model_version"] = registry.publish(fitted.bundle())
-
-    scored = with_probabilities(
-        fitted.with_probability(test_rows, "as_fitted"), fraud_probability=registry.live()
-    )
-    drift = F.abs(F.col("fraud_probability") - F.col("as_fitted"))
-    confirmed = F.when(drift <= _RELOAD_TOLERANCE, F.col("fraud_probability")).otherwise(
-        F.raise_error("the saved model does not score as the fitted one did")
-    )
+    bundle = training_set.boosted_trees(settings).checked_bundle(test_rows)
     predictions = checkpointed(
-        scored.select("row_id", LABEL, confirmed.alias("fraud_probability")).withColumn(
-            "predicted_label", predicted_label("fraud_probability")
-        )
+        with_probabilities(test_rows, fraud_probability=bundle)
+        .select("row_id", LABEL, "fraud_probability")
+        .withColumn("predicted_label", predicted_label("fraud_probability"))
     )
+    summary["model_version"] = ModelRegistry(spark, model_folder).publish(bundle)
 
     evaluation = Snapshot(spark, f"{model_folder}/evaluation")
     evaluation.publish(

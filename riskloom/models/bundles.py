@@ -19,6 +19,8 @@ from riskloom.sources.tables import Tables, small_table
 
 # A bundle is sent to every task. At this many trees it weighs under 8 MB.
 MAX_TREES = 10_000
+# The most versions that are loaded at once.
+MAX_VERSIONS = 500
 
 _BUNDLES = "model_bundles"
 _TREES = "model_trees"
@@ -100,8 +102,10 @@ class ModelRegistry:
         return self._served(steps_back=1)
 
     def with_trees(self) -> list[ModelBundle]:
-        """Every version that has trees, the lowest first."""
-        versions = sorted(self._read(_BUNDLES).collect(), key=lambda row: row.model_version)
+        """Every version that has trees, the lowest first. Over ``MAX_VERSIONS`` are an error."""
+        versions = self._read(_BUNDLES).orderBy("model_version").take(MAX_VERSIONS + 1)
+        if len(versions) > MAX_VERSIONS:
+            raise ValueError(f"more than {MAX_VERSIONS} model versions cannot be loaded at once")
         return [self._bundle(row, trees) for row in versions if (trees := self._trees_of(row))]
 
     def publish(self, bundle: ModelBundle, serve: bool = True) -> int:

@@ -92,7 +92,8 @@ def fraud_clusters(
     """Confirmed frauds grouped by k-means on their components, the largest cluster first."""
     frauds = history.where(is_fraud() & all_finite(COMPONENTS))
     points = frauds.select("row_id", feature_array(COMPONENTS).alias("point"))
-    points = laid_out(points, frauds.count()).withColumn("features", array_to_vector("point"))
+    points = checkpointed(laid_out(points, frauds.count()))
+    points = points.withColumn("features", array_to_vector("point"))
     assigned = _best_kmeans(points, clusters, restarts, seed)
     largest_first = Window.orderBy(F.desc("cluster_size"), "first_row")
     summaries = (

@@ -23,10 +23,18 @@ def parse_threshold(text: str | None) -> float:
 
 
 def write_threshold(spark: SparkSession, path: str, threshold: float) -> None:
+    """Replace the file in one step, so that a running detector never reads half of it."""
     Location(spark, path).write_text(threshold_text(threshold))
 
 
 def read_threshold(spark: SparkSession, path: str) -> float:
-    """The threshold in the file at ``path``; the default if the file or its key is absent."""
+    """The threshold in the file at ``path``; the default if the file or its key is absent.
+
+    An empty file is an error, as it is more likely a failed write than a wish for the default.
+    """
     file = Location(spark, path)
-    return parse_threshold(file.read_text() if file.exists() else None)
+    if not file.exists():
+        return DEFAULT_THRESHOLD
+    if not (text := file.read_text().strip()):
+        raise ValueError(f"the threshold file {path} is empty")
+    return parse_threshold(text)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.trainer import train
 from riskloom.models import companions, validation
-from riskloom.models.boosting import fit_boosted_trees
+from riskloom.models.boosting import FULL_MODEL, TRIAL_MODEL, BoostingSettings
 from riskloom.models.bundles import ModelRegistry
 from riskloom.models.explanations import permutation_importance
 from riskloom.models.feedback import challenge_live_model
@@ -16,7 +16,7 @@ from riskloom.sources.replay import Replay
 from riskloom.sources.store import DecisionStore
 from riskloom.sources.tables import Tables
 from riskloom.streaming.detector import Detector
-from riskloom.streaming.retraining import QUICK_REFIT, learner
+from riskloom.streaming.retraining import MIN_NEW_LABELS, learner
 from riskloom.workspace import scratch_path
 
 
@@ -30,20 +30,38 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.read("predictions")
 
 
-def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prediction for every labelled payment from a model that never saw it."""
-    return validation.out_of_fold_predictions(_usable_history(spark, data_dir))
+def cross_validate_model(
+    spark: SparkSession, data_dir: str, trees: int = TRIAL_MODEL.trees
+) -> DataFrame:
+    """A prediction for every labelled payment from a model that never saw it.
 
+    The models have ``trees`` trees each, and none is saved.
+    """
+    rows = _usable_history(spark, data_dir)
+    return validation.out_of_fold_predictions(rows, settings=BoostingSettings(trees))
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try two depths and two learning rates, and save the best of the four models."""
+
+def tune_boosted_trees(
+    spark: SparkSession, data_dir: str, trees: int = FULL_MODEL.trees
+) -> DataFrame:
+    """Try two depths and two learning rates, and save the best of the four models.
+
+    They have ``trees`` trees each, by default as many as the trainer's.
+    """
     rows = _usable_history(spark, data_dir)
-    return validation.search_settings(rows, scratch_path(spark, "model")).drop("trees")
+    candidates = validation.variations(BoostingSettings(trees))
+    return validation.search_settings(rows, scratch_path(spark, "model"), candidates).drop("trees")
 
 
-def forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the earlier four fifths of the payments and decide the later ones."""
-    return validation.later_predictions(_usable_history(spark, data_dir))
+def forward_backtest(
+    spark: SparkSession, data_dir: str, trees: int = TRIAL_MODEL.trees
+) -> DataFrame:
+    """Train on the earlier four fifths of the payments and decide the later ones.
+
+    The model has ``trees`` trees, and is not saved.
+    """
+    rows = _usable_history(spark, data_dir)
+    return validation.later_predictions(rows, settings=BoostingSettings(trees))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,36 +87,50 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_with_feedback(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 5, 22)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2025, 5, 22),
+    trees: int = FULL_MODEL.trees,
 ) -> DataFrame:
-    """Retrain with the labels that arrived before ``cutoff``, and promote only a better model."""
+    """Retrain with the labels that arrived before ``cutoff``, and promote only a better model.
+
+    It has ``trees`` trees, by default as many as the trainer's.
+    """
     tables = Tables(spark, data_dir)
     folder = scratch_path(spark, "model")
     registry = ModelRegistry(spark, data_dir).copy_to(folder)
-    messages = tables.messages(spread=True)
-    return challenge_live_model(tables.history(), messages, cutoff, registry, folder)
+    messages, settings = tables.messages(spread=True), BoostingSettings(trees)
+    return challenge_live_model(tables.history(), messages, cutoff, registry, folder, settings)
 
 
-def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_continuous_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = FULL_MODEL.trees,
+    min_new_labels: int = MIN_NEW_LABELS,
+    folder: str | None = None,
+) -> DataFrame:
     """Decide each event with the newest model, while a second stream refits from the labels.
 
-    The first model knows only the history. In this replay the learner gets each delivery after
-    the detector, so no event is decided by a model that has seen its label.
+    The first model is the live one. A refit has ``trees`` trees and waits for ``min_new_labels``.
+    In this replay the learner gets each delivery after the detector, so no event is decided by a
+    model that has seen its label. The last model in ``folder/model`` has learned from them all.
     """
     tables = Tables(spark, data_dir)
-    folder = scratch_path(spark, "retraining")
-    history = training_rows(tables.history())
-    registry = ModelRegistry(spark, f"{folder}/model")
-    registry.publish(fit_boosted_trees(history, QUICK_REFIT).bundle())
+    folder = folder or scratch_path(spark, "retraining")
+    history, settings = training_rows(tables.history()), BoostingSettings(trees)
+    registry = ModelRegistry(spark, data_dir).copy_to(f"{folder}/model")
 
     messages = Replay.in_order(tables.messages(), ARRIVAL_ORDER)
     store = DecisionStore(spark, f"{folder}/store")
     detecting = Detector(store, registry.live).on_messages(messages.stream())
-    learning = learner(messages.stream(), history, registry, f"{folder}/learner")
+    learning = learner(
+        messages.stream(), history, registry, f"{folder}/learner", settings, min_new_labels
+    )
     while messages.waiting():
-        learning.catch_up()
         messages.deliver()
         detecting.catch_up()
+        learning.catch_up()
     return detecting.result().select(
         *MESSAGE_ID, "transaction_id", LABEL, "model_version", "fraud_probability", "status"
     )

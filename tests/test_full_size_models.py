@@ -1,5 +1,8 @@
 """The training queries with their real settings, judged on held-out rows. These take minutes."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 from riskloom.plans.catalog import QUERIES
@@ -10,25 +13,31 @@ from tests.samples import pairwise_auc
 pytestmark = pytest.mark.slow
 
 
+@pytest.fixture(scope="module")
+def large_dir():
+    """Tables with enough frauds for a tight bound on quality."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.mark.parametrize(
-    ("name", "score"),
+    ("name", "score", "floor"),
     [
-        ("train_fraud_model", "fraud_probability"),
-        ("cross_validate_model", "fraud_probability"),
-        ("forward_backtest", "fraud_probability"),
-        ("retrain_with_feedback", "new_probability"),
-        ("stream_continuous_retraining", "fraud_probability"),
+        ("train_fraud_model", "fraud_probability", 0.94),
+        ("cross_validate_model", "fraud_probability", 0.92),
+        ("forward_backtest", "fraud_probability", 0.90),
+        ("retrain_with_feedback", "new_probability", 0.90),
+        ("stream_continuous_retraining", "fraud_probability", 0.90),
     ],
 )
-def test_unseen_frauds_rank_high(spark, data_dir, name, score):
-    assert pairwise_auc(QUERIES[name](spark, data_dir).collect(), score) > 0.85
+def test_unseen_frauds_rank_high(spark, large_dir, name, score, floor):
+    assert pairwise_auc(QUERIES[name](spark, large_dir).collect(), score) >= floor
 
 
-def test_the_search_finds_one_good_candidate(spark, data_dir):
-    candidates = sorted(QUERIES["tune_boosted_trees"](spark, data_dir).collect())
+def test_the_search_finds_one_good_candidate(spark, large_dir):
+    candidates = sorted(QUERIES["tune_boosted_trees"](spark, large_dir).collect())
     assert [row[:3] for row in candidates] == [(1, 3, 0.1), (2, 3, 0.3), (3, 5, 0.1), (4, 5, 0.3)]
     (best,) = [row for row in candidates if row.is_best]
-    assert best.auc == max(row.auc for row in candidates) > 0.85
+    assert best.auc == max(row.auc for row in candidates) >= 0.93
 
 
 def test_the_whole_system_accounts_for_every_record(spark, data_dir):

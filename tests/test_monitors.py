@@ -4,11 +4,15 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskloom.models.boosting import BoostingSettings
 from riskloom.models.bundles import ModelRegistry
+from riskloom.models.feedback import labelled_events
 from riskloom.operators.features import training_rows
+from riskloom.plans.training.queries import stream_continuous_retraining
 from riskloom.schemas import ALERT_SCHEMA, ARRIVAL_ORDER, MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+from riskloom.sources.folders import Location
 from riskloom.sources.outputs import BatchTable
 from riskloom.sources.replay import Replay
 from riskloom.sources.store import DecisionStore
@@ -30,10 +34,10 @@ def event(minute, arrival=None, **fields):
 @pytest.fixture
 def run(spark, folder, monkeypatch):
     """Feed a job batch by batch. The second crashes after its first write, and is repeated."""
-    write_once = BatchTable.write_once
+    rename_to = Location.rename_to
 
     def write_then_crash(*arguments):
-        write_once(*arguments)
+        rename_to(*arguments)
         raise ConnectionError("made to fail")
 
     def feed(make_job, *batches):
@@ -43,7 +47,7 @@ def run(spark, folder, monkeypatch):
             topic.write_once(batch_no, samples.messages(spark, rows, 100 * batch_no))
             if batch_no == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(BatchTable, "write_once", write_then_crash)
+                    patch.setattr(Location, "rename_to", write_then_crash)
                     job.catch_up()
             job.catch_up()
         return job.result()
@@ -97,7 +101,7 @@ def test_a_late_event_adds_to_the_totals_but_is_not_the_latest(run):
     assert_same_rows(run(monitors.customer_monitor, *batches), expected)
 
 
-def test_the_watermark_loses_no_event_within_the_clock_tolerance(run):
+def test_windows_lose_no_event_within_the_clock_tolerance(run):
     ahead, behind = (event(minute, arrival=60, merchant_id="m") for minute in (120, 0))
     windows = run(monitors.merchant_monitor, [ahead], [ahead], [behind])
     counts = {-5: 1, 0: 1, 115: 2, 120: 2}
@@ -105,6 +109,56 @@ def test_the_watermark_loses_no_event_within_the_clock_tolerance(run):
     assert_same_rows(windows.select("window_start", "event_count"), expected)
 
 
+def test_a_batch_that_is_hours_late_counts_in_its_own_buckets(run):
+    def volumes(messages, folder):
+        rows = messages.selectExpr("msg_time AS detected_at", "2d AS amount")
+        return monitors.volume_monitor(rows, folder, bucket_seconds=(30,))
+
+    buckets = run(volumes, [event(720), event(540)], [event(780)], [event(540), event(-9_000)])
+    counts = {-9_000: 1, 540: 2, 720: 1, 780: 1}
+    assert_same_rows(buckets, [(30, at(minutes=start), n, 2.0 * n) for start, n in counts.items()])
+
+
+def test_late_messages_count_for_quality_and_merchants(spark, folder):
+    topic = BatchTable(spark, f"{folder}/topic", MESSAGE_SCHEMA)
+    quality = monitors.quality_monitor(topic.stream(), samples.amount_bundle(), f"{folder}/quality")
+    merchants = monitors.merchant_monitor(topic.stream(), f"{folder}/merchants")
+    for batch_no, minute in enumerate((720, 780, 540)):
+        topic.write_once(batch_no, samples.messages(spark, [event(minute, merchant_id="m")]))
+        quality.catch_up()
+        merchants.catch_up()
+    hours = [(at(hours=hour), 1) for hour in (9, 12, 13)]
+    assert_same_rows(quality.result().select("msg_hour", "tn"), hours)
+    windows = hours + [(start - timedelta(minutes=5), 1) for start, _ in hours]
+    assert_same_rows(merchants.result().select("window_start", "event_count"), windows)
+
+
+def test_the_watchlist_counts_strictly_earlier_alerts_in_every_batch(spark, run):
+    raised = [("a", "d", 10), ("a", "d", 10), ("b", "d", 20), ("a", None, None)]
+    rows = [
+        {"account_id": account, "device_id": device, "detected_at": minute and at(minutes=minute)}
+        for account, device, minute in raised
+    ]
+
+    def flagger(messages, folder):
+        return alert_joins.watchlist_flagger(messages, samples.alerts(spark, rows), folder)
+
+    batches = [[event(minute, account_id="a", device_id="d"), event(99)] for minute in (21, 10, 20)]
+    expected = [(0, 0, None, 2, 3, at(minutes=20)), (0, 200, None, 2, 2, at(minutes=10))]
+    assert_same_rows(run(flagger, *batches), expected)
+
+
+def test_an_alert_that_is_restored_days_later_still_finds_its_payments(run):
+    def matcher(messages, folder):
+        rows = messages.selectExpr(
+            "msg_offset AS id", "'a' AS account_id", "msg_time AS detected_at", "1d AS amount"
+        ).withColumn("status", F.lit(None).cast("string"))
+        return alert_joins.followup_matcher(rows.where("id >= 300"), rows.where("id < 300"), folder)
+
+    pairs = run(matcher, [event(1_445)], [event(1_439)], [event(9_000)], [event(1_438)])
+    assert_same_rows(pairs.select("id", "seconds_after"), [(0, 420.0), (100, 60.0)])
+
+
 @pytest.mark.parametrize("alerts_first", [True, False])
 def test_followups_are_found_whichever_stream_runs_ahead(spark, configure, folder, alerts_first):
     configure({"spark.sql.shuffle.partitions": 2})
@@ -139,3 +193,13 @@ def test_the_detector_takes_up_what_the_learner_publishes(spark, tables, folder)
     assert_same_rows(learning.result().select("batch_no", "model_version"), [(0, 2)])
     assert max(row.id for row in before) < min(row.id for row in after)
     assert samples.pairwise_auc(before) < 0.8 < samples.pairwise_auc(after)
+
+
+def test_the_last_refit_has_every_label(spark, tables, folder):
+    decisions = stream_continuous_retraining(spark, tables.folder, trees=2, folder=folder)
+    progress = spark.read.parquet(f"{folder}/learner/progress").orderBy("batch_no").collect()
+    live = ModelRegistry(spark, f"{folder}/model").live()
+    assert progress[-1].label_count == labelled_events(tables.messages()).count()
+    assert (live.version, len(live.trees)) == (progress[-1].model_version, 2)
+    served = {row.model_version for row in decisions.collect()}
+    assert served == set(range(live.version - 3, live.version))

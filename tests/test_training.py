@@ -1,6 +1,7 @@
 """Splitting, fitting and choosing boosted trees, judged on rows that a model has not seen."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.trainer import train
 from riskloom.models import validation
-from riskloom.models.boosting import FULL_MODEL, BoostingSettings, fit_boosted_trees
+from riskloom.models.boosting import FULL_MODEL, BoostingSettings, FittedTrees, fit_boosted_trees
 from riskloom.models.bundles import ModelRegistry
 from riskloom.models.feedback import challenge_live_model
 from riskloom.models.scaler import Scaler
 from riskloom.models.splits import ClassCounts, Shuffled
+from riskloom.models.thresholds import read_threshold, write_threshold
 from riskloom.operators.features import training_rows
 from riskloom.plans.features.queries import stratified_split
 from riskloom.schemas import FEATURES
@@ -138,3 +140,27 @@ def test_only_a_better_model_goes_live(spark, tables, live_bundle, folder, live_
     assert {row.promoted for row in rows} == {outcome.promoted} == {live_is_weak}
     assert registry.live().version == outcome.serving_version == (2 if live_is_weak else 1)
     assert [bundle.version for bundle in registry.with_trees()] == [1, outcome.new_version]
+
+
+def test_a_model_that_fails_its_reload_check_never_goes_live(spark, tables, folder, monkeypatch):
+    registry = ModelRegistry(spark, folder)
+    registry.publish(amount_bundle())
+    monkeypatch.setattr(FittedTrees, "bundle", lambda _: amount_bundle(limit=5.0))
+    with pytest.raises(ValueError, match="does not score as the fitted one"):
+        train(tables.history(), folder, replace(SMALL, trees=1))
+    assert [bundle.version for bundle in registry.with_trees()] == [1]
+
+
+def test_a_reader_never_sees_half_a_threshold_file(spark, tmp_path):
+    path, seen = str(tmp_path / "threshold.json"), set()
+    write_threshold(spark, path, 0.1)
+    with ThreadPoolExecutor() as pool:
+        writing = pool.submit(lambda: [write_threshold(spark, path, t) for t in [0.25, 0.1] * 50])
+        while not writing.done():
+            seen.add(read_threshold(spark, path))
+    writing.result()
+    assert seen == {0.1, 0.25}
+
+    (tmp_path / "empty.json").touch()
+    with pytest.raises(ValueError, match="is empty"):
+        read_threshold(spark, str(tmp_path / "empty.json"))
