@@ -11,6 +11,7 @@ from riskloom.plans.catalog import QUERIES
 from riskloom.sources.database import DEFAULT_INSERT_ROWS
 from riskloom.sources.topics import DEFAULT_BATCH_CAP, DEFAULT_PARTITIONS, DEFAULT_TOPIC
 from riskloom.streaming.jobs import DEFAULT_INTERVAL
+from riskloom.streaming.retraining import MIN_NEW_LABELS
 
 
 def _number(parser: ArgumentParser, flag: str, default: float, meaning: str) -> None:
@@ -55,7 +56,7 @@ def _topic(parser: ArgumentParser) -> None:
     parser.add_argument("--read-tasks", type=int, help="the least number of tasks that read Kafka")
     parser.add_argument("--topic-folder", help="a folder to use in place of Kafka")
     _number(parser, "--partitions", DEFAULT_PARTITIONS, "the partitions of a topic folder")
-    _number(parser, "--file-messages", DEFAULT_BATCH_CAP, "its messages per file, 0 for any number")
+    _number(parser, "--file-messages", DEFAULT_BATCH_CAP, "messages per file if it is new, 0 for any")
 
 
 def _repeating(parser: ArgumentParser) -> None:
@@ -103,7 +104,8 @@ def build_parser() -> ArgumentParser:
     command(commands.detect, _model, _threshold, _store, _topic, _repeating, _detector)
     command(commands.refresh, _result_tables, _output, _clock, _repeating)
     command(commands.run_all, _input, _output, _clock, _boosting)
-    command(commands.learn, _input, _model, _output, _topic, _repeating, _boosting)
+    learn = command(commands.learn, _input, _model, _output, _topic, _repeating, _boosting)
+    _number(learn, "--min-new-labels", MIN_NEW_LABELS, "the new labels that a refit waits for")
     on_topic = command(commands.monitor_topic, _topic, _output, _repeating)
     on_topic.add_argument("monitor", choices=commands.TOPIC_MONITORS)
     on_store = command(commands.monitor_store, _store, _output, _repeating)

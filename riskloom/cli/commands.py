@@ -16,7 +16,7 @@ from riskloom.operators.evaluation import labelled_predictions
 from riskloom.operators.features import training_rows
 from riskloom.plans.catalog import QUERIES
 from riskloom.sources.csv_files import read_csv_lines
-from riskloom.sources.database import ALERTS_TABLE, TRANSACTIONS_TABLE, Database
+from riskloom.sources.database import Database
 from riskloom.sources.folders import Location
 from riskloom.sources.store import DecisionStore
 from riskloom.sources.tables import read_table
@@ -126,30 +126,29 @@ def detect(spark: SparkSession, settings: Namespace) -> None:
 
 
 def learn(spark: SparkSession, settings: Namespace) -> None:
-    """Keep refitting the model from the labels in the topic; every refit goes live."""
+    """Keep refitting the model from the labels in the topic, and serve each checked refit."""
     messages = _topic(settings).stream(spark, batch_cap=None)
     history = training_rows(_history(spark, settings))
     registry = ModelRegistry(spark, settings.model)
-    job = retraining.learner(messages, history, registry, settings.output, _boosting(settings))
+    job = retraining.learner(
+        messages, history, registry, settings.output, _boosting(settings), settings.min_new_labels
+    )
     _run(job, settings)
 
 
-def _result_tables(spark: SparkSession, settings: Namespace) -> tuple[DataFrame, DataFrame]:
+def _refreshed(spark: SparkSession, settings: Namespace) -> dashboard.Reports:
+    target = settings.output, _clock(settings)
     if settings.tables:
-        transactions, alerts = settings.tables
-        return read_table(spark, transactions), read_table(spark, alerts)
+        return dashboard.refresh(*[read_table(spark, path) for path in settings.tables], *target)
     if settings.store:
-        store = _existing_store(spark, settings)
-        return store.transactions.read(), store.alerts.read()
-    database = Database(spark, settings.database_url)
-    return database.read(TRANSACTIONS_TABLE), database.read(ALERTS_TABLE)
+        return dashboard.refresh_from_store(_existing_store(spark, settings), *target)
+    return dashboard.refresh_from_database(Database(spark, settings.database_url), *target)
 
 
 def refresh(spark: SparkSession, settings: Namespace) -> None:
     """Publish the dashboard's seven reports, again and again or once."""
     while True:
-        tables = _result_tables(spark, settings)
-        dashboard.refresh(*tables, settings.output, _clock(settings))["kpi_summary"].show()
+        _refreshed(spark, settings)["kpi_summary"].show()
         if settings.once:
             return
         time.sleep(settings.interval)
@@ -203,11 +202,7 @@ def archive(spark: SparkSession, settings: Namespace) -> None:
 def rollup(spark: SparkSession, settings: Namespace) -> None:
     """Add the store's new batches to the hourly table per merchant."""
     transactions = _existing_store(spark, settings).transactions
-    hourly = HourlyRollup(spark, settings.output)
-    new = sorted(set(transactions.batches()) - set(map(int, hourly.applied_loads())))
-    for batch_no in new:
-        hourly.apply(str(batch_no), transactions.read([batch_no]))
-    print(f"added {len(new):,} batches")
+    print(f"added {HourlyRollup(spark, settings.output).catch_up(transactions):,} batches")
 
 
 def query(spark: SparkSession, settings: Namespace) -> None:

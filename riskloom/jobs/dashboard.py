@@ -1,56 +1,122 @@
 """The dashboard's refresh: seven reports, published together as one snapshot."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import ColumnOrName, column, one_row_each, record
 from riskloom.functions.decisions import APPROVED
-from riskloom.operators.groups import union_named
-from riskloom.operators.kpis import (
-    KPI_FIGURES,
-    kpi_cards,
-    risk_histogram,
-    status_shares,
-    table_totals,
-)
+from riskloom.operators import kpis
+from riskloom.operators.groups import union_all, union_named
 from riskloom.operators.live_views import (
     COUNT_CHART,
-    SHOWN_COLUMNS,
+    LIST_ROWS,
     alert_list,
     amount_chart,
     count_chart,
     latest_rows,
+    shown_columns,
     transaction_list,
 )
+from riskloom.sources.database import ALERTS_TABLE, TRANSACTIONS_TABLE, Database
 from riskloom.sources.outputs import Snapshot
-from riskloom.workspace import checkpointed
+from riskloom.sources.store import DecisionStore, Position
+from riskloom.sources.tables import small_table
+from riskloom.workspace import concurrently
+
+# How many of each table's newest rows the reports can show.
+_SHOWN_ROWS = {TRANSACTIONS_TABLE: COUNT_CHART.fetched_rows, ALERTS_TABLE: LIST_ROWS}
+
+type Reports = dict[str, DataFrame]
 
 
-def refresh(
-    transactions: DataFrame, alerts: DataFrame, folder: str, clock: datetime
-) -> dict[str, DataFrame]:
+def refresh(transactions: DataFrame, alerts: DataFrame, folder: str, clock: datetime) -> Reports:
     """Replace the snapshot in ``folder`` and return its reports by name, as read back.
 
-    The transactions are reduced once to their totals and their newest rows, which all reports
-    share. A table's list of files is fixed when it is opened, so the reports agree even while the
+    A table's list of files is fixed when it is opened, so the reports agree even while the
     detector appends. If any of them fails, the previous snapshot stays current.
     """
-    totals = checkpointed(table_totals(transactions, alerts))
-    newest = checkpointed(latest_rows(transactions.select(SHOWN_COLUMNS), COUNT_CHART.fetched_rows))
-    reports = {
-        "kpi_summary": kpi_cards(totals),
-        "status_ratio": status_shares(totals),
-        "risk_distribution": risk_histogram(totals),
-        "count_series": count_chart(newest, clock),
-        "amount_series": amount_chart(newest, clock),
-        "recent_transactions": transaction_list(newest, clock),
-        "recent_alerts": alert_list(alerts, clock),
+    return _publish(kpis.tally(transactions, alerts), transactions, alerts, folder, clock)
+
+
+def refresh_from_database(database: Database, folder: str, clock: datetime) -> Reports:
+    """Like :func:`refresh`, but the database counts the rows and picks the newest itself."""
+    last = {table: database.last_id(table) for table in _SHOWN_ROWS}
+    alert_count = {"alert_count": database.row_count(ALERTS_TABLE, last[ALERTS_TABLE])}
+    tally = union_all(
+        database.status_counts(last[TRANSACTIONS_TABLE]),
+        small_table(database.spark, "alert_count bigint", [alert_count]),
+    )
+    newest = [database.newest(table, rows, last[table]) for table, rows in _SHOWN_ROWS.items()]
+    return _publish(tally, *newest, folder, clock)
+
+
+def refresh_from_store(store: DecisionStore, folder: str, clock: datetime) -> Reports:
+    """Like :func:`refresh`, but it reads only what was stored since the last call.
+
+    The tally and the newest rows so far are carried in ``folder/carried``, so a folder belongs to
+    one store.
+    """
+    carried = Snapshot(store.spark, f"{folder}/carried")
+    tables = {TRANSACTIONS_TABLE: store.transactions, ALERTS_TABLE: store.alerts}
+    now = {name: table.position() for name, table in tables.items()}
+    before = dict(carried.read("positions").collect()) if carried.version() else {}
+    parts = {
+        name: shown_columns(table.read_between(Position(*before.get(name, ())), now[name]))
+        for name, table in tables.items()
+    }
+    parts["tally"] = kpis.tally(*parts.values())
+    if before:
+        parts = {name: rows.union(carried.read(name, rows.schema)) for name, rows in parts.items()}
+
+    state = {name: latest_rows(parts[name], rows) for name, rows in _SHOWN_ROWS.items()}
+    state = {"tally": kpis.condensed(parts["tally"]), **state}
+    positions = [{"name": name, "position": position} for name, position in now.items()]
+    positions = small_table(store.spark, "name string, position array<bigint>", positions)
+    carried.publish({**state, "positions": positions.coalesce(1)})
+    return _publish(*[carried.read(name, rows.schema) for name, rows in state.items()], folder, clock)
+
+
+def _publish(
+    tally: DataFrame, transactions: DataFrame, alerts: DataFrame, folder: str, clock: datetime
+) -> Reports:
+    """Reduce the tables in three ways side by side, and write each report from its reduction."""
+    spark, snapshot = tally.sparkSession, Snapshot(tally.sparkSession, folder)
+    from_totals = {
+        "kpi_summary": kpis.kpi_cards,
+        "status_ratio": kpis.status_shares,
+        "risk_distribution": kpis.risk_histogram,
     }
-    snapshot = Snapshot(transactions.sparkSession, folder)
-    snapshot.publish(reports)
-    return {name: snapshot.read(name, report.schema) for name, report in reports.items()}
+    from_newest = {
+        "count_series": partial(count_chart, clock=clock),
+        "amount_series": partial(amount_chart, clock=clock),
+        "recent_transactions": partial(transaction_list, clock=clock),
+    }
+
+    def write(name: str, report: Callable, rows: DataFrame) -> list[tuple[str, StructType]]:
+        result = report(rows)
+        result.write.parquet(f"{version}/{name}")
+        return [(name, result.schema)]
+
+    def write_all(reports: Mapping[str, Callable], reduced: DataFrame) -> list:
+        # One row of totals, or a few thousand newest. In one partition, no report needs a shuffle.
+        rows = spark.createDataFrame(reduced.toArrow(), reduced.schema).coalesce(1)
+        writes = [partial(write, name, report, rows) for name, report in reports.items()]
+        return sum(concurrently(spark, writes), [])
+
+    newest = latest_rows(shown_columns(transactions), _SHOWN_ROWS[TRANSACTIONS_TABLE])
+    branches = [
+        partial(write_all, from_newest, newest),
+        lambda: write_all(from_totals, kpis.tally_totals(tally)),
+        partial(write, "recent_alerts", partial(alert_list, clock=clock), alerts),
+    ]
+    with snapshot.next_version() as version:
+        schemas = sum(concurrently(spark, branches), [])
+    return {name: snapshot.read(name, schema) for name, schema in schemas}
 
 
 def _item(number: ColumnOrName, name: ColumnOrName, value: ColumnOrName) -> Column:
@@ -61,12 +127,12 @@ def _item(number: ColumnOrName, name: ColumnOrName, value: ColumnOrName) -> Colu
     )
 
 
-def figures(reports: dict[str, DataFrame]) -> DataFrame:
+def figures(reports: Reports) -> DataFrame:
     """The main figure of every report line in one long table; empty until a transaction exists."""
     status_no = F.when(F.col("status") == APPROVED, 1).otherwise(2)
     items = {
         "kpi_summary": [
-            _item(F.lit(no), F.lit(name), name) for no, name in enumerate(KPI_FIGURES, start=1)
+            _item(F.lit(no), F.lit(name), name) for no, name in enumerate(kpis.KPI_FIGURES, start=1)
         ],
         "status_ratio": [_item(status_no, "status", "share_pct")],
         "risk_distribution": [_item("risk_order", "risk_level", "transaction_count")],

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import evaluated_once, one_row_each, record
-from riskloom.functions.decisions import APPROVED, REJECTED, RISK_BANDS, has_status, risk_band_no
+from riskloom.functions.decisions import (
+    APPROVED,
+    REJECTED,
+    RISK_BANDS,
+    decision_status,
+    has_status,
+    risk_band_no,
+)
 from riskloom.functions.formats import format_count, format_percent
-from riskloom.functions.numbers import finite_sum, ratio_or_zero, sum_or_zero
+from riskloom.functions.numbers import finite_sum, number_or_zero, ratio_or_zero, sum_or_zero
 from riskloom.functions.times import day_of, floor_time, parse_event_time, seconds_between
 from riskloom.operators.groups import union_all
 from riskloom.operators.quantiles import Distribution
@@ -50,34 +57,63 @@ def average_risk() -> Column:
     return ratio_or_zero("risk_sum", "risk_count").alias("avg_risk")
 
 
-def band_counts() -> Column:
-    """An aggregate: the number of rows in each risk band, as an array. Null scores are in none."""
-    band_no = risk_band_no("risk_score")
-    counts = [F.count_if(band_no == number) for number in range(len(RISK_BANDS))]
+def band_counts(row_count: str | None = None) -> Column:
+    """An aggregate: the number of rows in each risk band, as an array. Null scores are in none.
+
+    Each row counts once, or ``row_count`` times.
+    """
+    band_no, each = risk_band_no("risk_score"), F.col(row_count) if row_count else 1
+    counts = [sum_or_zero(F.when(band_no == number, each)) for number in range(len(RISK_BANDS))]
     return F.array(*counts).alias("band_counts")
 
 
-def table_totals(transactions: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
+def tally(transactions: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
+    """What the KPIs need of both tables, as rows that each stand for ``row_count`` stored ones.
+
+    A table without a status or risk score column gets one from the probability.
+    """
+    probability = number_or_zero("fraud_probability")
+    derived = {"status": decision_status(probability), "risk_score": probability * 100}
+    columns = transactions.columns
+    own = [F.col(name) if name in columns else value.alias(name) for name, value in derived.items()]
+    rows = transactions.select(*own, F.expr("1L AS row_count"), F.expr("0L AS alert_count"))
+    return rows if alerts is None else union_all(rows, alerts.selectExpr("1L AS alert_count"))
+
+
+def condensed(tallies: DataFrame) -> DataFrame:
+    """The same :func:`tally` with one row per status and risk score."""
+    counts = [F.sum(name).alias(name) for name in ("row_count", "alert_count")]
+    return tallies.groupBy("status", "risk_score").agg(*counts)
+
+
+def tally_totals(tallies: DataFrame) -> DataFrame:
     """The one row from which the KPIs, the status shares and the risk histogram all follow.
 
-    It is a single aggregation, so the inputs may be streams. ``fraud_rate`` is the percentage
+    It is a single aggregation, so the input may be a stream. ``fraud_rate`` is the percentage
     rejected; labels play no part.
     """
-    rows = transactions.select("status", "risk_score", F.lit(False).alias("is_alert"))
-    if alerts is not None:
-        rows = union_all(rows, alerts.select(F.lit(True).alias("is_alert")))
-    total = F.count_if(~F.col("is_alert"))
-    return rows.agg(
+
+    def rows(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(row_count) FILTER (WHERE {condition}), 0)")
+
+    total, rejected = rows("true"), rows(f"status = '{REJECTED}'")
+    risk = ratio_or_zero(F.expr("sum(risk_score * row_count)"), rows("risk_score IS NOT NULL"))
+    return tallies.agg(
         total.alias("total_transactions"),
-        F.count_if(has_status(APPROVED)).alias("approved_count"),
-        rejected_count(),
-        F.count_if("is_alert").alias("fraud_alert_count"),
-        (ratio_or_zero(F.count_if(has_status(REJECTED)), total) * 100).alias("fraud_rate"),
-        F.coalesce(F.avg("risk_score"), F.lit(0.0)).alias("avg_risk"),
-        band_counts(),
+        rows(f"status = '{APPROVED}'").alias("approved_count"),
+        rejected.alias("rejected_count"),
+        sum_or_zero("alert_count").alias("fraud_alert_count"),
+        (ratio_or_zero(rejected, total) * 100).alias("fraud_rate"),
+        risk.alias("avg_risk"),
+        band_counts("row_count"),
     )
 
 
+def table_totals(transactions: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
+    """The :func:`tally_totals` of the tables."""
+    return tally_totals(tally(transactions, alerts))
+
+
 def kpi_cards(totals: DataFrame) -> DataFrame:
     """The headline figures of :func:`table_totals`, with the text that each card shows."""
     return totals.select(

@@ -44,21 +44,19 @@ class Chart:
 COUNT_CHART = Chart(timedelta(seconds=30), 5000, timedelta(milliseconds=25))
 AMOUNT_CHART = Chart(timedelta(seconds=10), 1200, timedelta(seconds=1))
 LIST_ROWS = 12
-# All that the charts and the list need of a transaction.
-SHOWN_COLUMNS = [
-    "id",
+# The views need these columns of a result table. They derive the others, or do without them.
+ESSENTIAL_COLUMNS = ("id", "amount", "fraud_probability", "detected_at")
+_SHOWN_COLUMNS = (
+    *ESSENTIAL_COLUMNS,
     "transaction_id",
     "transaction_type",
-    "amount",
-    "fraud_probability",
     "risk_score",
     "status",
-    "detected_at",
-]
+    "alert_level",
+)
 
 # The count chart hides its newest, still filling bucket once it has more buckets than this.
 _BUCKETS_ALWAYS_SHOWN = 3
-_MANY_TASKS = 200
 
 
 def normalize(results: DataFrame, clock: datetime) -> DataFrame:
@@ -87,27 +85,19 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_first("detected_at"), F.desc("id")]
 
 
-def latest_rows(results: DataFrame, count: int, many_tasks: int = _MANY_TASKS) -> DataFrame:
-    """The newest ``count`` rows of a table. Undated rows come first; ties go to the higher id.
-
-    Every task offers its own newest rows to one that picks among them. For a table of more than
-    ``many_tasks`` tasks, the write times alone are read first to find how far back the result
-    reaches. The scan then skips all older row groups, and few tasks have anything to offer.
-    """
-    if results.select("id").rdd.getNumPartitions() > many_tasks:
-        results = results.where(_is_recent(results, count))
+def latest_rows(results: DataFrame, count: int) -> DataFrame:
+    """The newest ``count`` rows of a table. Undated rows come first; ties go to the higher id."""
     return results.orderBy(*_newest_first()).limit(count)
 
 
-def _is_recent(results: DataFrame, count: int) -> Column:
-    """A condition on the write time that the newest ``count`` rows meet, and few others."""
-    written = F.col("detected_at")
-    minutes = results.groupBy(floor_time(written, timedelta(minutes=1)).alias("minute")).count()
-    for minute, rows in minutes.dropna().orderBy(F.desc("minute")).take(count):
-        count -= rows
-        if count <= 0:
-            return written.isNull() | (written >= time_literal(minute))
-    return F.lit(True)
+def shown_columns(results: DataFrame) -> DataFrame:
+    """All that the charts and lists can use of a result table."""
+    return _present(results, *_SHOWN_COLUMNS)
+
+
+def _present(rows: DataFrame, *names: str) -> DataFrame:
+    columns = set(rows.columns)
+    return rows.selectExpr(*[name for name in names if name in columns])
 
 
 def _plotted_rows(transactions: DataFrame, clock: datetime, chart: Chart) -> DataFrame:
@@ -170,7 +160,8 @@ def _listed_rows(results: DataFrame, clock: datetime, count: int) -> DataFrame:
 
 def transaction_list(transactions: DataFrame, clock: datetime, count: int = LIST_ROWS) -> DataFrame:
     """The newest transactions, repaired and formatted."""
-    return _listed_rows(transactions, clock, count).select(
+    return _present(
+        _listed_rows(transactions, clock, count),
         "row_no",
         "transaction_id",
         "amount_text",
@@ -184,12 +175,13 @@ def transaction_list(transactions: DataFrame, clock: datetime, count: int = LIST
 
 def alert_list(alerts: DataFrame, clock: datetime, count: int = LIST_ROWS) -> DataFrame:
     """The newest alerts, repaired and formatted, with their stored level as ``severity``."""
-    return _listed_rows(alerts, clock, count).select(
+    return _present(
+        _listed_rows(alerts, clock, count).withColumnRenamed("alert_level", "severity"),
         "row_no",
         "transaction_id",
         "amount_text",
         "probability_text",
         "risk_score",
-        F.col("alert_level").alias("severity"),
+        "severity",
         "time_str",
     )

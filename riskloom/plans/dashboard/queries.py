@@ -13,58 +13,66 @@ from riskloom.sources.tables import Tables
 from riskloom.workspace import scratch_path
 
 
+def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).transactions(*live_views.ESSENTIAL_COLUMNS)
+
+
+def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).alerts(*live_views.ESSENTIAL_COLUMNS)
+
+
 def refresh_dashboard(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Publish all seven reports as a snapshot, and return its figures."""
-    tables = Tables(spark, data_dir)
+    tables = _transactions(spark, data_dir), _alerts(spark, data_dir)
     folder = scratch_path(spark, "dashboard")
-    return figures(refresh(tables.transactions(), tables.alerts(), folder, clock))
+    return figures(refresh(*tables, folder, clock))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts, rejection rate and mean risk, as numbers and as text."""
-    tables = Tables(spark, data_dir)
-    return kpis.kpi_cards(kpis.table_totals(tables.transactions(), tables.alerts()))
+    tables = _transactions(spark, data_dir), _alerts(spark, data_dir)
+    return kpis.kpi_cards(kpis.table_totals(*tables))
 
 
 def status_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of approved and rejected transactions."""
-    return kpis.status_shares(kpis.table_totals(Tables(spark, data_dir).transactions()))
+    return kpis.status_shares(kpis.table_totals(_transactions(spark, data_dir)))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of transactions in each of the six risk bands."""
-    return kpis.risk_histogram(kpis.table_totals(Tables(spark, data_dir).transactions()))
+    return kpis.risk_histogram(kpis.table_totals(_transactions(spark, data_dir)))
 
 
 def count_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The live chart of transactions per 30 seconds, with its peak."""
-    return live_views.count_chart(Tables(spark, data_dir).transactions(), clock)
+    return live_views.count_chart(_transactions(spark, data_dir), clock)
 
 
 def amount_series(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The live chart of payment volume per 10 seconds."""
-    return live_views.amount_chart(Tables(spark, data_dir).transactions(), clock)
+    return live_views.amount_chart(_transactions(spark, data_dir), clock)
 
 
 def recent_transactions(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The 12 newest transactions, repaired and formatted."""
-    return live_views.transaction_list(Tables(spark, data_dir).transactions(), clock)
+    return live_views.transaction_list(_transactions(spark, data_dir), clock)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The 12 newest alerts, repaired and formatted."""
-    return live_views.alert_list(Tables(spark, data_dir).alerts(), clock)
+    return live_views.alert_list(_alerts(spark, data_dir), clock)
 
 
 def normalize_results(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Every row of both result tables in one repaired form."""
-    results = Tables(spark, data_dir).results()
+    results = Tables(spark, data_dir).results(*live_views.ESSENTIAL_COLUMNS)
     repaired = {name: live_views.normalize(rows, clock) for name, rows in results.items()}
     return union_named(repaired, "table_name").select(
         "table_name",

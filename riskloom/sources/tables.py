@@ -85,17 +85,20 @@ class Tables:
         stream = _with_zoneless_times(reader.parquet(self.path("{txn_messages}")))
         return self._spread(stream, path, MESSAGE_ID)
 
-    def transactions(self) -> DataFrame:
-        """Every stored decision."""
-        return self._read("stored_transactions", TRANSACTION_SCHEMA.names)
+    def transactions(self, *required: str) -> DataFrame:
+        """Every stored decision. The table must have the columns named, or else all usual ones."""
+        return self._read("stored_transactions", required or TRANSACTION_SCHEMA.names)
 
-    def alerts(self) -> DataFrame:
-        """The stored alerts."""
-        return self._read("fraud_alerts", ALERT_SCHEMA.names)
+    def alerts(self, *required: str) -> DataFrame:
+        """The stored alerts. The table must have the columns named, or else all usual ones."""
+        return self._read("fraud_alerts", required or ALERT_SCHEMA.names)
 
-    def results(self) -> dict[str, DataFrame]:
+    def results(self, *required: str) -> dict[str, DataFrame]:
         """The two result tables by name."""
-        return {"stored_transactions": self.transactions(), "fraud_alerts": self.alerts()}
+        return {
+            "stored_transactions": self.transactions(*required),
+            "fraud_alerts": self.alerts(*required),
+        }
 
     def _read(self, name: str, required: Iterable[str], key: tuple[str, ...] = ()) -> DataFrame:
         rows = read_table(self.spark, self.path(name), required)

@@ -52,7 +52,7 @@ def test_the_programs_one_after_another(spark, tables, run, tmp_path, capsys):
     run("query kpi_summary --data ~/store --output ~/kpis")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/kpis"), [kpis])
     run("monitor-store kpis --store ~/store --output ~/monitor --once")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/monitor/published"), [(*kpis[:6], 0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/monitor/published"), [(*kpis[:6], 0, 0)])
     for _ in range(2):
         run("rollup --store ~/store --output ~/rollup")
     hours = HourlyRollup(spark, f"{tmp_path}/rollup").read().collect()

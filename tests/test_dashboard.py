@@ -1,11 +1,11 @@
 """The dashboard's special cases: no data, few write times, absent columns."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
-from riskloom.jobs.dashboard import figures, refresh
+from riskloom.jobs.dashboard import figures, refresh, refresh_from_store
 from riskloom.operators.live_views import (
     AMOUNT_CHART,
     amount_chart,
@@ -13,6 +13,7 @@ from riskloom.operators.live_views import (
     latest_rows,
     normalize,
 )
+from riskloom.sources.store import DecisionStore, ResultTable
 from riskloom.sources.tables import small_table
 from tests import samples
 from tests.compare import assert_same_rows
@@ -53,9 +54,10 @@ def test_spread_amounts_follow_the_ids(spark):
 
 
 @pytest.mark.parametrize("count", [1, 12, 200, 5000])
-def test_skipping_old_rows_of_a_large_table_changes_nothing(awkward, count):
-    rows = awkward.transactions()
-    assert_same_rows(latest_rows(rows, count, many_tasks=0), latest_rows(rows, count))
+def test_the_newest_rows_begin_with_the_undated(awkward, count):
+    rows = awkward.transactions().select("id", "detected_at")
+    by_age = sorted(rows.collect(), key=lambda row: (row.detected_at or datetime.max, row.id))
+    assert latest_rows(rows, count).collect() == by_age[::-1][:count]
 
 
 def test_repair_derives_absent_columns_and_reads_text(spark):
@@ -87,3 +89,27 @@ def test_a_refresh_replaces_the_snapshot(spark, folder):
 
     filled = refresh(written_at(spark, [1, 2]), no_alerts, folder, CLOCK)
     assert [row.total_transactions for row in filled["kpi_summary"].collect()] == [2]
+
+
+def test_a_repeated_refresh_reads_only_new_batches(spark, folder, monkeypatch):
+    store, read_between, read = DecisionStore(spark, folder), ResultTable.read_between, []
+
+    def read_and_count(*arguments):
+        read.append(read_between(*arguments).count())
+        return read_between(*arguments)
+
+    def rows(first_id):
+        ids = range(first_id, first_id + 20)
+        return [{"id": no, "detected_at": at(seconds=no % 100), "risk_score": no} for no in ids]
+
+    monkeypatch.setattr(ResultTable, "read_between", read_and_count)
+    store.transactions.write_once(0, samples.transactions(spark, rows(0)))
+    store.alerts.write_once(0, samples.alerts(spark, rows(0)))
+    refresh_from_store(store, f"{folder}/stepwise", CLOCK)
+    store.transactions.write_once(3, samples.transactions(spark, rows(100)))
+    store.transactions.load(samples.transactions(spark, rows(200)))
+    stepwise = refresh_from_store(store, f"{folder}/stepwise", CLOCK)
+
+    assert read == [20, 20, 40, 0]
+    at_once = refresh(store.transactions.read(), store.alerts.read(), f"{folder}/at-once", CLOCK)
+    assert_same_rows(figures(stepwise), figures(at_once))
