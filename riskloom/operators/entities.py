@@ -13,7 +13,7 @@ from riskloom.operators.groups import key_table
 from riskloom.operators.kpis import rejected_count
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.quantiles import Distribution
-from riskloom.operators.trailing import BUSY_ROWS_PER_SPAN, Trailing, with_trailing_totals
+from riskloom.operators.trailing import Trailing, with_trailing_totals
 from riskloom.workspace import checkpointed, scratch_table
 
 
@@ -119,9 +119,7 @@ def with_customer_flag(rows: DataFrame, flagged: DataFrame, name: str) -> DataFr
     return rows.join(customers, "customer_id", "left").fillna(False, name)
 
 
-def payment_velocity(
-    transactions: DataFrame, busy_rows_per_span: int = BUSY_ROWS_PER_SPAN
-) -> DataFrame:
+def payment_velocity(transactions: DataFrame) -> DataFrame:
     """For each payment, what its customer and merchant did in the hour and day before it.
 
     Only strictly earlier event times count, so the figures are safe to train on.
@@ -149,5 +147,5 @@ def payment_velocity(
             "merchant_rejected_24h": Trailing("sum", "rejected", day),
         },
     }
-    velocity = with_trailing_totals(payments, "micros", "id", totals, busy_rows_per_span)
+    velocity = with_trailing_totals(payments, "micros", totals)
     return velocity.select("id", *totals["customer_id"], *totals["merchant_id"])

@@ -7,14 +7,14 @@ customers costs a million rows. Every step of a loop is written to the shared fo
 from contextlib import closing
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import ColumnOrName
 from riskloom.functions.numbers import ceil_div
+from riskloom.operators.components import component_labels
 from riskloom.operators.entities import with_customer_flag
 from riskloom.operators.features import is_fraud
-from riskloom.operators.groups import Merge, key_table, union_all, with_key_totals
+from riskloom.operators.groups import Merge, key_table, totals_for_join, union_all, with_key_totals
 from riskloom.sources.outputs import BATCH_NO, BatchTable
 from riskloom.workspace import scratch_path, scratch_table, task_count
 
@@ -33,62 +33,17 @@ def _fraud_customers(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_fraud()).select("customer_id").dropna()
 
 
-def _with_totals(
-    rows: DataFrame, is_large: bool, key: str, salt_by: str, **totals: tuple[Merge, ColumnOrName]
-) -> DataFrame:
-    """Totals by key: salted, unless the rows have been counted and are too few to hold a hub."""
-    if is_large:
-        return with_key_totals(rows, key, salt_by, **totals)
-    whole_key = Window.partitionBy(key)
-    return rows.withColumns(
-        {name: merge(value).over(whole_key) for name, (merge, value) in totals.items()}
-    )
-
-
-def _ring_labels(links: DataFrame, links_per_shard: int) -> DataFrame:
-    """``customer_id`` and ``label`` for customers who share a device; a ring has one label.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each step every
-    member takes the name of its first neighbour in a fresh random order, and members with the same
-    name merge. A constant share of them goes in each step, so even a long chain takes a number of
-    steps that is logarithmic in its length. A device with one member left has done its work.
-    """
-    links = links.withColumnRenamed("customer_id", "member")
-    link_count, renamings = links.count(), []
-    for step in count():
-        is_large = link_count > links_per_shard
-        draw = F.struct(F.xxhash64(F.lit(step), "member").alias("draw"), "member")
-        shared = _with_totals(
-            links, is_large, "device_id", "member", first=(F.min, draw), members=(F.sum, F.lit(1))
-        ).where("members > 1")
-        won = _with_totals(shared, is_large, "member", "device_id", winner=(F.min, "first"))
-        renamed = scratch_table(
-            won.select("member", "device_id", F.col("winner.member").alias("label")), "rings"
-        )
-        renamings.append(renamed.select("member", "label").distinct())
-        link_count = renamed.count()
-        if not link_count:
-            break
-        links = renamed.select(F.col("label").alias("member"), "device_id").distinct()
-
-    labels = renamings.pop()
-    for earlier in reversed(renamings):
-        labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
-            "member", F.coalesce("final", "label").alias("label")
-        )
-    return labels.withColumnRenamed("member", "customer_id")
-
-
-def rings(transactions: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
+def rings(transactions: DataFrame) -> DataFrame:
     """Each linked customer's ring: all customers that chains of shared devices join them to."""
     links = _links(transactions)
+    labels = component_labels(links.toDF("member", "hub")).toDF("customer_id", "label")
     # A device is counted with the first of its customers, all of whom are in one ring.
     first_users = links.groupBy("device_id").agg(F.min("customer_id").alias("customer_id"))
     customers = (
         union_all(links.select("customer_id"), first_users)
         .groupBy("customer_id")
         .agg(F.count("device_id").alias("devices"))
-        .join(_ring_labels(links, links_per_shard), "customer_id", "left")
+        .join(labels, "customer_id", "left")
         .withColumn("label", F.coalesce("label", "customer_id"))
     )
     customers = with_customer_flag(customers, _fraud_customers(transactions), "has_fraud")
@@ -114,10 +69,9 @@ class _Network:
         self._links_per_shard = links_per_shard
         links = _links(transactions)
         link_count = links.count()
-        is_large = link_count > links_per_shard
         for near, far in _OTHER_END.items():
             degree = {f"{near}_links": (F.sum, F.lit(1))}
-            links = _with_totals(links, is_large, f"{near}_id", f"{far}_id", **degree)
+            links = with_key_totals(links, f"{near}_id", f"{far}_id", **degree)
         self._links = scratch_table(links, "counted-links")
 
         tasks = task_count(links.sparkSession, link_count, links_per_shard)
@@ -165,36 +119,39 @@ class _Network:
         ]
 
 
-def distances_from_fraud(
-    transactions: DataFrame, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
+def distances_from_fraud(transactions: DataFrame) -> DataFrame:
     """The fewest shared devices between each customer and one with confirmed fraud.
 
-    A breadth-first search from all sources at once, which takes one step per hop. Links go both
-    ways, so a step can only lead back to the last two layers, and only those are checked.
+    A breadth-first search from all sources at once, which takes one step per hop. It starts from
+    the links of shared devices, and each step passes on only the links of customers who had not
+    been reached before it. Those that it reaches carry their nearest ``source``.
     """
     spark = transactions.sparkSession
     sources = key_table(_fraud_customers(transactions), "customer_id")
-    layers = BatchTable(
-        spark, scratch_path(spark, "hops"), "node_id string, link_count bigint, source string"
+    sources = sources.withColumn("source", F.col("customer_id"))
+    links = _links(transactions)
+    shared = totals_for_join(links, "device_id", users=F.count("*")).where("users > 1")
+    links = links.join(shared, "device_id").join(sources, "customer_id", "left")
+
+    steps = BatchTable(
+        spark, scratch_path(spark, "hops"), "customer_id string, device_id string, source string"
     )
-    with closing(_Network(transactions, links_per_shard)) as network:
-        layer = network.nodes("customer", among=sources).withColumn("source", F.col("node_id"))
-        for hops in count():
-            layers.write_once(hops, layer)
-            frontier = layers.read([hops])
-            if frontier.isEmpty():
-                break
-            devices = network.send(frontier, "customer", "source", F.min).where("link_count > 1")
-            customers = network.send(devices, "device", "source", F.min)
-            seen = layers.read(range(max(hops - 1, 0), hops + 1))
-            layer = customers.join(seen, "node_id", "left_anti")
-
-    reached = layers.read_numbered(range(1, hops)).selectExpr(
-        "node_id AS customer_id", f"int({BATCH_NO}) AS hops", "source AS nearest_source"
+    nearest = {"source": F.min("source")}
+    for hops in count():
+        steps.write_once(hops, links)
+        links = steps.read([hops])
+        frontier = links.where("source IS NOT NULL")
+        if frontier.isEmpty():
+            break
+        unreached = links.where("source IS NULL").drop("source")
+        touched = unreached.join(totals_for_join(frontier, "device_id", **nearest), "device_id")
+        reached = totals_for_join(touched, "customer_id", **nearest)
+        links = unreached.join(reached, "customer_id", "left")
+
+    reached = steps.read_range(1, hops).where("source IS NOT NULL").drop("device_id").distinct()
+    return union_all(sources.withColumn(BATCH_NO, F.lit(0)), reached).selectExpr(
+        "customer_id", f"int({BATCH_NO}) AS hops", "source AS nearest_source"
     )
-    own = sources.selectExpr("customer_id", "0 AS hops", "customer_id AS nearest_source")
-    return union_all(own, reached)
 
 
 def propagated_risk(

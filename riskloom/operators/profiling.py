@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import double_array
 from riskloom.functions.numbers import all_finite, finite
 from riskloom.operators.features import feature_name, feature_values, is_fraud, is_labelled
 from riskloom.operators.groups import with_every_number
 from riskloom.operators.quantiles import Distribution
+from riskloom.operators.sketches import stand_ins, with_shares
 from riskloom.schemas import FEATURES, LABEL
 
 
@@ -77,17 +77,23 @@ def profile_by_class(history: DataFrame) -> DataFrame:
     )
 
 
-def equal_frequency_bins(rows: DataFrame, bins: int = 256, accuracy: int = 2500) -> DataFrame:
+def equal_frequency_bins(rows: DataFrame, bins: int = 256, points: int = 1000) -> DataFrame:
     """Cut each feature of the training rows into up to ``bins`` bins of about equal size.
 
-    One pass finds edges within ``1 / accuracy`` of the ideal ranks, and a second counts exactly
+    One pass finds edges within ``0.7 / points`` of the ideal ranks, and a second counts exactly
     the rows and frauds above the previous edge and up to each.
     """
     values = feature_values(rows, LABEL)
-    shares = double_array(number / bins for number in range(1, bins + 1))
     # Adding 0 turns -0.0 into 0.0, so that the two make one edge.
-    quantiles = F.percentile_approx(F.col("value") + 0.0, shares, accuracy)
-    edges = values.groupBy("feature_no").agg(F.array_distinct(quantiles).alias("edges"))
+    weighted = stand_ins(values.withColumn("value", F.col("value") + 0.0), ["feature_no"], points)
+    cuts_reached = F.least(F.floor(F.col("share") * bins + 1e-9), F.lit(bins - 1)).alias("cut_no")
+    cuts = (
+        with_shares(weighted, ["feature_no"])
+        .groupBy("feature_no", cuts_reached)
+        .agg(F.min("value").alias("cut"), F.max("highest").alias("highest"))
+    )
+    edges = F.array_append(F.collect_set(F.expr("if(cut_no > 0, cut, NULL)")), F.max("highest"))
+    edges = cuts.groupBy("feature_no").agg(F.sort_array(F.array_distinct(edges)).alias("edges"))
 
     # A binary search among a feature's edges, of which there are at most 30 times ``bins`` in all.
     placed = values.join(F.broadcast(edges), "feature_no").withColumn("below", F.lit(0))

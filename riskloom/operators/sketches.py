@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import double_array, one_row_each, record
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import is_finite, sum_or_zero
 from riskloom.operators.features import is_fraud
 from riskloom.operators.kpis import with_detected_day
 from riskloom.operators.trailing import repeat_on_following_days
@@ -53,17 +53,59 @@ def active_entities(transactions: DataFrame, sketch_bits: int = 14) -> DataFrame
     )
 
 
-def merchant_amount_quantiles(transactions: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each merchant's usual and extreme amounts, off by at most ``1 / accuracy`` in rank."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
+def stand_ins(rows: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """Few of each group's ``value``s, each with the ``weight`` in rows that it stands for.
+
+    Each group of tasks sketches its rows and passes on at most ``points`` evenly spaced quantiles.
+    That moves the distribution by at most half a step plus the sketch's error of a fifth of a
+    step, so ranks are right to within ``0.7 / points``. ``highest`` is the part's exact maximum.
+    """
+    shares = double_array((no + 0.5) / points for no in range(points))
+    parts = (
+        rows.select(*by, "value", _task_group())
+        .groupBy(*by, "task_group")
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("value").alias("highest"),
+            F.percentile_approx("value", shares, 5 * points).alias("quantiles"),
+        )
+    )
+    # A part with fewer rows than points passes on each of its values once.
+    count = F.least("rows", F.lit(points))
+    values = F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda no: F.col("quantiles")[F.floor((no + 0.5) * points / count)],
+    )
+    weight = (F.col("rows") / count).alias("weight")
+    picked = parts.select(*by, "highest", weight, values.alias("values"))
+    return picked.withColumn("value", F.explode("values")).drop("values")
+
+
+def with_shares(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each of the :func:`stand_ins` the ``share`` of its group at or below its value."""
+    group, weight = Window.partitionBy(*by), F.sum("weight")
+    return weighted.withColumn("share", weight.over(group.orderBy("value")) / weight.over(group))
+
+
+def _rows_behind(condition: Column) -> Column:
+    return F.round(sum_or_zero(F.when(condition, F.col("weight")))).cast("bigint")
+
+
+def merchant_amount_quantiles(transactions: DataFrame, points: int = 200) -> DataFrame:
+    """Each merchant's usual and extreme amounts, off by at most ``0.7 / points`` in rank."""
+    amounts = transactions.where(F.col("merchant_id").isNotNull() & is_finite("amount"))
+    weighted = stand_ins(amounts.withColumn("value", F.col("amount")), ["merchant_id"], points)
+    quantiles = [
+        F.min(F.when(F.col("share") >= percent / 100, F.col("value"))).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
     return (
-        transactions.where(F.col("merchant_id").isNotNull() & is_finite("amount"))
+        with_shares(weighted, ["merchant_id"])
         .groupBy("merchant_id")
         .agg(
-            F.count("*").alias("amount_count"),
-            *[quantiles[no].alias(f"p{percent}") for no, percent in enumerate(percents)],
-            F.max("amount").alias("max_amount"),
+            _rows_behind(F.lit(True)).alias("amount_count"),
+            *quantiles,
+            F.max("highest").alias("max_amount"),
         )
     )
 
@@ -71,35 +113,21 @@ def merchant_amount_quantiles(transactions: DataFrame, accuracy: int = 1000) ->
 def estimated_auc(predictions: DataFrame, by: Sequence[str], points: int = 1000) -> DataFrame:
     """Each group's ROC area to within ``1.4 / points``, however the scores are distributed.
 
-    Each class is replaced by ``points`` evenly spaced quantiles of its scores. That moves its
-    distribution by at most half a step plus the sketch's error of a fifth of a step, and the area
-    by no more than the two classes' shifts together.
+    Each class is replaced by its :func:`stand_ins`, and the area moves by no more than the two
+    classes' distributions do together.
     """
-    shares = double_array((no + 0.5) / points for no in range(points))
-
-    def stand_ins(of_class: Column) -> Column:
-        return F.percentile_approx(F.when(of_class, F.col("fraud_probability")), shares, 5 * points)
-
-    groups = predictions.groupBy(*by).agg(
-        F.count_if(is_fraud()).alias("fraud_count"),
-        F.count_if(~is_fraud()).alias("legit_count"),
-        F.array(stand_ins(~is_fraud()), stand_ins(is_fraud())).alias("classes"),
-    )
-    kept = [*by, "fraud_count", "legit_count"]
-    scores = groups.select(*kept, F.posexplode("classes").alias("label", "scores")).select(
-        *kept, "label", F.explode_outer("scores").alias("score")
+    scores = predictions.select(
+        *by, is_fraud().alias("is_fraud"), F.col("fraud_probability").alias("value")
     )
-
-    # These windows see at most 2 * points rows per group.
-    ascending = Window.partitionBy(*kept).orderBy("score")
-    legit = F.count_if(F.col("label") == 0)
-    tied = ascending.rangeBetween(Window.currentRow, Window.currentRow)
-    beaten = scores.withColumn("beaten", legit.over(ascending) - legit.over(tied) / 2)
-    has_both = (F.col("fraud_count") > 0) & (F.col("legit_count") > 0)
-    return (
-        beaten.where("label = 1")
-        .groupBy(*kept)
-        .agg(F.when(has_both, F.avg("beaten") / points).alias("auc_estimate"))
+    fraud, ascending = F.col("is_fraud"), Window.partitionBy(*by).orderBy("value")
+    legit = F.sum(F.when(fraud, 0.0).otherwise(F.col("weight")))
+    beaten = legit.over(ascending) - legit.over(Window.partitionBy(*by, "value")) / 2
+    ranked = stand_ins(scores, [*by, "is_fraud"], points).withColumn("beaten", beaten)
+    frauds, others = _rows_behind(fraud), _rows_behind(~fraud)
+    pairs_won = F.sum(F.when(fraud, F.col("weight") * F.col("beaten")))
+    area = F.when((frauds > 0) & (others > 0), F.least(pairs_won / frauds / others, F.lit(1.0)))
+    return ranked.groupBy(*by).agg(
+        frauds.alias("fraud_count"), others.alias("legit_count"), area.alias("auc_estimate")
     )
 
 

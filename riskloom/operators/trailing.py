@@ -2,21 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import ColumnOrName, record
-from riskloom.functions.numbers import floor_to
+from riskloom.functions.columns import ColumnOrName
 from riskloom.functions.times import micros_in
+from riskloom.operators.groups import totals_for_join
 from riskloom.operators.ordering import Total, with_running_totals
-from riskloom.workspace import scratch_table
-
-# A sliding window frame is added up afresh for every row, and a key's rows share one task. Keys
-# beyond either of these sizes take the slower route that has neither cost.
-BUSY_ROWS_PER_SPAN = 2_000
-BUSY_ROWS_PER_KEY = 1_000_000
+from riskloom.workspace import concurrently
 
 
 def repeat_on_following_days(days: DataFrame, day: str, following: int) -> DataFrame:
@@ -41,67 +37,34 @@ class Trailing:
 
 
 def with_trailing_totals(
-    rows: DataFrame,
-    time: str,
-    row_id: str,
-    totals_by_key: dict[str, dict[str, Trailing]],
-    busy_rows_per_span: int = BUSY_ROWS_PER_SPAN,
+    rows: DataFrame, time: str, totals_by_key: dict[str, dict[str, Trailing]]
 ) -> DataFrame:
     """Add named trailing totals for each key column; ``time`` is in microseconds.
 
-    A sum over no rows is 0, and a null key makes its totals null. Ordinary keys are served by a
-    window. The rows of busy keys are kept out of it, by a partition each, and take the same
-    values from :func:`_totals_by_blocks`. ``rows`` is read several times.
+    A sum over no rows is 0, and a null key makes its totals null. A sliding window frame would be
+    added up afresh for every row, and keep a key in one task; this does neither. ``rows`` is read
+    once for each key and once more.
     """
-    result = rows
-    for key, totals in totals_by_key.items():
-        longest = max(micros_in(total.span) for total in totals.values())
-        busy_keys = _busy_keys(rows, key, floor_to(time, longest), busy_rows_per_span)
-        any_busy = not busy_keys.isEmpty()
-        is_busy = F.lit(False)
-        if any_busy:
-            busy_rows = rows.join(busy_keys, key, "left_semi")
-            busy_totals = _totals_by_blocks(busy_rows, key, time, totals)
-            result = result.join(busy_totals, [key, time], "left")
-            is_busy = F.col("_busy").isNotNull()
-
-        alone = F.when(is_busy | F.col(key).isNull(), F.col(row_id))
-        timeline = Window.partitionBy(key, "_alone").orderBy(time)
-        columns = {}
-        for name, total in totals.items():
-            value = total.aggregate().over(timeline.rangeBetween(-micros_in(total.span), -1))
-            if any_busy:
-                value = F.when(is_busy, F.col("_busy")[name]).otherwise(value)
-            if total.kind == "sum":
-                value = F.coalesce(value, F.lit(0))
-            columns[name] = F.when(F.col(key).isNotNull(), value)
-        result = result.withColumn("_alone", alone).withColumns(columns).drop("_alone", "_busy")
-    return result
-
-
-def _busy_keys(rows: DataFrame, key: str, block: Column, limit: int) -> DataFrame:
-    sizes = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key, block)
-        .count()
-        .groupBy(key)
-        .agg(((F.max("count") > limit) | (F.sum("count") > BUSY_ROWS_PER_KEY)).alias("busy"))
-    )
-    return scratch_table(sizes.where("busy").select(key), "busy-keys")
+    passes = [partial(_totals_by_blocks, rows, key, time, own) for key, own in totals_by_key.items()]
+    for key, totals in zip(totals_by_key, concurrently(rows.sparkSession, passes)):
+        rows = rows.join(totals, [key, time], "left")
+    return rows
 
 
 def _totals_by_blocks(
     rows: DataFrame, key: str, time: str, totals: dict[str, Trailing]
 ) -> DataFrame:
-    """The totals as a struct ``_busy`` per key and distinct time, in work linear in the rows.
+    """The totals per key and distinct time, in work linear in the rows.
 
     Cut time into blocks as long as the span. A trailing span is then the end of one block and
     the start of the next, which meet at the same offset (van Herk, 1992). So each instant is
     listed in its own block and, as a guest, in the next: the total covers the block's own
     instants at lower offsets and its guests at the same offset or a higher one.
     """
-    instants = rows.groupBy(key, time).agg(
-        *[total.aggregate().alias(name) for name, total in totals.items()]
+    instants = (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key, time)
+        .agg(*[total.aggregate().alias(name) for name, total in totals.items()])
     )
     spans = sorted({micros_in(total.span) for total in totals.values()})
     offset = F.pmod(time, "_span")
@@ -122,10 +85,5 @@ def _totals_by_blocks(
         both = halves[f"_own_{name}"].combine(F.col(f"_own_{name}"), F.col(f"_guest_{name}"))
         return F.max(F.when(F.col("_span") == micros_in(totals[name].span), both))
 
-    per_instant = (
-        listed.where(~F.col("_guest"))
-        .groupBy(key, time)
-        .agg(record(**{name: whole(name) for name in totals}).alias("_busy"))
-    )
-    # As a table it is shuffled for the join, which lets Spark split an instant with many rows.
-    return scratch_table(per_instant, "busy-totals")
+    own = listed.where(~F.col("_guest"))
+    return totals_for_join(own, key, time, **{name: whole(name) for name in totals})

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.operators import graph
 from riskloom.plans.sql import sql_for
+from riskloom.sources.outputs import BatchTable
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -24,7 +25,7 @@ def test_a_long_chain_and_a_hub_are_one_ring_each(spark):
     hub = [{"customer_id": f"hub {no:03d}", "device_id": "default"} for no in range(200)]
     fraud_without_device = {"customer_id": "hub 007", "class_label": 1}
     rows = samples.transactions(spark, [*chain(chained), *hub, fraud_without_device])
-    summary = graph.rings(rows, links_per_shard=100).drop("customer_id")
+    summary = graph.rings(rows).drop("customer_id")
     assert_same_rows(summary, [("chained 000", 150, 151, 0)] * 150 + [("hub 000", 200, 1, 1)] * 200)
 
 
@@ -33,7 +34,20 @@ def test_equally_near_sources_go_to_the_lower_id(spark):
     rows = samples.transactions(spark, [*chain("zabcdey"), *frauds])
     expected = [("a", 1, "z"), ("b", 2, "z"), ("c", 3, "y"), ("d", 2, "y"), ("e", 1, "y")]
     expected += [(row["customer_id"], 0, row["customer_id"]) for row in frauds]
-    assert_same_rows(graph.distances_from_fraud(rows, links_per_shard=1), expected)
+    assert_same_rows(graph.distances_from_fraud(rows), expected)
+
+
+def test_the_search_sheds_links_as_it_goes(spark, monkeypatch):
+    write_once, sizes = BatchTable.write_once, []
+
+    def write_and_count(table, batch_no, rows):
+        write_once(table, batch_no, rows)
+        sizes.append(table.read([batch_no]).count())
+
+    monkeypatch.setattr(BatchTable, "write_once", write_and_count)
+    rows = samples.transactions(spark, [*chain("abcd"), {"customer_id": "a", "class_label": 1}])
+    graph.distances_from_fraud(rows)
+    assert sizes == [6, 5, 3, 1, 0]
 
 
 def test_splitting_hubs_does_not_change_the_risk(awkward):

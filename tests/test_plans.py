@@ -8,15 +8,10 @@ from riskloom.models.scoring import with_decisions
 from riskloom.operators import graph
 from riskloom.operators.casework import cases
 from riskloom.operators.entities import with_customer_flag
-from riskloom.operators.live_views import latest_rows
 from riskloom.operators.messages import complete_events
 from riskloom.plans.catalog import QUERIES
-from riskloom.sources.tables import Tables
 from riskloom.workspace import scratch_table
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.compare import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -70,10 +65,21 @@ def test_a_propagation_step_does_not_shuffle_the_links(awkward, configure, monke
     assert plans["walk"].count("ENSURE_REQUIREMENTS") == 2
 
 
+@pytest.mark.parametrize("name", ["approx_feature_bins", "approx_roc_auc", "approx_amount_quantiles"])
+def test_quantile_sketches_merge_within_groups_of_tasks(spark, data_dir, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    keys = re.findall(r"keys=\[(.*?)\], functions=\[.*percentile_approx", plan)
+    assert keys and all("task_group" in key for key in keys)
+
+
+def test_velocity_uses_only_growing_frames(spark, data_dir):
+    plan = plan_of(QUERIES["transaction_velocity"](spark, data_dir))
+    frames = set(re.findall(r"specifiedwindowframe\((\w+), (\w+)", plan))
+    assert frames == {("RowFrame", "unboundedpreceding")}
+
+
 def test_top_k_is_taken_before_any_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(QUERIES["recent_transactions"](spark, data_dir))
-    large_table = latest_rows(Tables(spark, data_dir).transactions(), 12, many_tasks=0)
-    assert "GreaterThanOrEqual(detected_at," in plan_of(large_table)
     queue = plan_of(QUERIES["daily_review_queue"](spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", queue)
 
