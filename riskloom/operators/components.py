@@ -26,12 +26,11 @@ def component_labels(links: DataFrame) -> DataFrame:
         hubs = totals_for_join(links, "hub", first=F.min(draw), last=F.max(draw))
         shared = links.join(hubs.where("first != last").drop("last"), "hub")
         winners = totals_for_join(shared, "member", label=F.min("first")["member"])
-        renamed = shared.join(winners, "member").select("member", "hub", "label").distinct()
-        renamed = scratch_table(renamed, "components")
+        renamed = scratch_table(shared.join(winners, "member").drop("first"), "components")
         renamings.append(renamed.select("member", "label").distinct())
         if renamed.isEmpty():
             break
-        links = renamed.select(F.col("label").alias("member"), "hub")
+        links = renamed.select(F.col("label").alias("member"), "hub").distinct()
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
