@@ -1,16 +1,20 @@
-"""Reading uncompressed WARC archives in parallel byte ranges, without an index.
+"""Reading WARC archives in parallel byte ranges, without an index.
 
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 tasks only propose candidates: every offset with a plausible header, and the offset at which its
 successor would start. The true records are those on the chain from the start of the file.
+In a ``.gz`` archive each record is a gzip member, and a candidate is a member that inflates to one.
 
 The chain is found by pointer jumping, on two levels. Spark jumps from split to split, which takes
 a number of steps logarithmic in the splits of a file and tells where the chain enters each. From
 that entry, the split's task jumps through its own candidates and reads those that it reaches.
 """
 
+import gzip
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import count
 
 import numpy as np
@@ -34,11 +38,11 @@ _SPLIT_COLUMNS = "path string, length bigint, start bigint, end bigint"
 _CANDIDATE_SCHEMA = (
     f"{_SPLIT_COLUMNS}, offsets array<bigint>, successors array<bigint>, exits array<bigint>"
 )
-_MAGIC = re.compile(rb"WARC/1\.[01](?=\r\n)")
-_MAGIC_BYTES = len(b"WARC/1.1\r\n")
+_MAGIC = rb"WARC/1\.[01]\r\n"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _BLANK_LINE = b"\r\n\r\n"
-_READ_AHEAD = 64 * 1024
+_READ_AHEAD = 16 * 1024
 
 
 class BrokenArchive(ValueError):
@@ -59,23 +63,59 @@ def _jump_tables(offsets: np.ndarray, successors: np.ndarray) -> Iterator[np.nda
         jump = jump[jump]
 
 
+class _Window:
+    """The bytes of a split, followed by as many more as its last candidates turn out to need."""
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        file.seek(start)
+        self._file, self.size = file, end - start
+        self.data = file.read(self.size + _READ_AHEAD)
+
+    def extend(self) -> bool:
+        """Read further; false at the end of the file."""
+        more = self._file.read(max(_READ_AHEAD, len(self.data) - self.size))
+        self.data += more
+        return bool(more)
+
+    def starts_of(self, magic: bytes) -> list[int]:
+        starts = (match.start() for match in re.finditer(magic, self.data))
+        return [start for start in starts if start < self.size]
+
+
+def _plain_candidates(window: _Window) -> Iterator[tuple[int, int]]:
+    """Where a header that states a length starts, and where its record would end."""
+    header_end = 0
+    for start in window.starts_of(_MAGIC):
+        if header_end <= start:
+            while (blank := window.data.find(_BLANK_LINE, start)) < 0:
+                if not window.extend():
+                    return
+            header_end = blank + len(_BLANK_LINE)
+        if stated := _CONTENT_LENGTH.search(window.data, start, header_end):
+            yield start, header_end + int(stated[1]) + len(_BLANK_LINE)
+
+
+def _gzip_candidates(window: _Window) -> Iterator[tuple[int, int]]:
+    """Where an intact gzip member starts and ends whose content begins like a record."""
+    for start in window.starts_of(_GZIP_MAGIC):
+        inflater, end, head = zlib.decompressobj(wbits=31), start, b""
+        with suppress(zlib.error):
+            while not inflater.eof and (end < len(window.data) or window.extend()):
+                piece = window.data[end : end + _READ_AHEAD]
+                head, end = (head + inflater.decompress(piece))[:16], end + len(piece)
+        if inflater.eof and re.match(_MAGIC, head):
+            yield start, end - len(inflater.unused_data)
+
+
+def _is_compressed(path: str) -> bool:
+    return path.endswith(".gz")
+
+
 def _propose(split: dict) -> list[dict]:
     """The split's candidates, with the offset at which the chain from each ``exits`` them."""
-    size, links, header_end = split["end"] - split["start"], [], 0
+    candidates = _gzip_candidates if _is_compressed(split["path"]) else _plain_candidates
     with _open(split["path"]) as file:
-        file.seek(split["start"])
-        data = file.read(size + _MAGIC_BYTES - 1)
-        for magic in _MAGIC.finditer(data):
-            if header_end <= magic.start():
-                while (blank := data.find(_BLANK_LINE, magic.end())) < 0 and (
-                    more := file.read(max(_READ_AHEAD, len(data) - size))
-                ):
-                    data += more
-                if blank < 0:
-                    break
-                header_end = blank + len(_BLANK_LINE)
-            if stated := _CONTENT_LENGTH.search(data, magic.end(), header_end):
-                links.append((magic.start(), header_end + int(stated[1]) + len(_BLANK_LINE)))
+        links = list(candidates(_Window(file, split["start"], split["end"])))
     offsets, successors = split["start"] + np.array(links, np.int64).reshape(-1, 2).T
     *_, last = _jump_tables(offsets, successors)
     return [{**split, "offsets": offsets, "successors": successors, "exits": successors[last]}]
@@ -105,7 +145,8 @@ def _read_reachable(split: dict) -> list[dict]:
         file.seek(split["entry"])
         stream = pa.BufferReader(file.read_buffer(chain_end - split["entry"]))
     for offset, successor in zip(offsets[reached].tolist(), successors[reached].tolist()):
-        headers, rest = _split_header(stream.read(successor - offset))
+        stored = stream.read(successor - offset)
+        headers, rest = _split_header(gzip.decompress(stored) if _is_compressed(path) else stored)
         if not rest.endswith(_BLANK_LINE):
             raise BrokenArchive(f"{path} has a record of the wrong length at byte {offset}")
         block = rest.removesuffix(_BLANK_LINE)
@@ -116,7 +157,9 @@ def _read_reachable(split: dict) -> list[dict]:
     return records
 
 
-def _for_each_split(splits: DataFrame, tasks: int, work, schema: str) -> DataFrame:
+def _for_each_split(
+    splits: DataFrame, tasks: int, work: Callable[[dict], list[dict]], schema: str
+) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

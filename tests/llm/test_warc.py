@@ -1,6 +1,7 @@
 """Round trips through web archives. The pages and the damaged archives are made up for the test."""
 
 import base64
+import gzip
 import hashlib
 from pathlib import Path
 
@@ -42,6 +43,17 @@ def test_records_quoted_in_payloads_are_not_taken_for_real(spark, tmp_path, spli
     assert [row.payload for row in sorted(records.collect())] == blocks
 
 
+def test_gzip_members_inside_members_are_not_taken_for_real(spark, tmp_path):
+    def member(block):
+        # Without compression, so that the inner members stay visible.
+        return gzip.compress(record(block), compresslevel=0)
+
+    blocks = [b"", member(b"inner") * 9, b"\x1f\x8b\x08" * 9, bytes(100_000), b"last"]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(member, blocks)))
+    records = read_archives(spark, str(tmp_path), split_bytes=500).select("offset", "payload")
+    assert [row.payload for row in sorted(records.collect())] == blocks
+
+
 @pytest.mark.parametrize(
     "damaged",
     [
