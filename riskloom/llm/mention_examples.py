@@ -66,7 +66,8 @@ def _mentions(random: Random) -> list[tuple[str, str, str, str]]:
     cue, text, ending = re.split("[{}]", _invent(way, random))
     is_words = text.replace(" ", "").isalpha()
     variants = [text, text.split()[-1] if is_words else text.replace("-", "")]
-    repetitions = random.choices(variants, k=random.choice([0, 1, 1, 2, 3, 8] if is_words else [0, 1]))
+    repetition_count = random.choice([0, 1, 1, 2, 3, 8] if is_words else [0, 1])
+    repetitions = random.choices(variants, k=repetition_count)
     return [(kind, cue, text, ending), *((kind, "", again, "") for again in repetitions)]
 
 

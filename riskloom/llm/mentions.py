@@ -34,8 +34,8 @@ class Mentions:
         characters = self._characters = Characters(texts)
         classes = characters.mapped(_character_class, np.uint8)
         is_alphanumeric = classes <= _DIGIT
-        joins = characters.mapped(_JOINERS.__contains__)
-        inside = is_alphanumeric | joins & np.roll(is_alphanumeric, 1) & np.roll(is_alphanumeric, -1)
+        is_between = np.roll(is_alphanumeric, 1) & np.roll(is_alphanumeric, -1)
+        inside = is_alphanumeric | (is_between & characters.mapped(_JOINERS.__contains__))
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
 

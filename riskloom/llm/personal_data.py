@@ -31,7 +31,12 @@ SAMPLE_SIZE = 2_048
 PASSAGE_LENGTH = 500
 
 # The field has nothing to add to the pattern for IP addresses.
-_PATTERN_LABELS = {"email": "email_like", "ip": HARMLESS, "card": "card_like", "phone": "phone_like"}
+_PATTERN_LABELS = {
+    "email": "email_like",
+    "ip": HARMLESS,
+    "card": "card_like",
+    "phone": "phone_like",
+}
 _LABEL_NUMBERS = {
     kind: LABELS.index(_PATTERN_LABELS.get(kind, kind)) for kind in PATTERN_KINDS + LABELS
 }

@@ -28,8 +28,8 @@ def words(count: int, seed: object) -> list[str]:
 
 def prose(lang: str, count: int, seed: object) -> str:
     random = Random(repr(seed))
-    spelled = ("".join(random.choices(SYLLABLES[lang], k=random.randint(1, 4))) for _ in range(count))
-    return " ".join(spelled)
+    lengths = (random.randint(1, 4) for _ in range(count))
+    return " ".join("".join(random.choices(SYLLABLES[lang], k=length)) for length in lengths)
 
 
 def with_clashes(rows):

@@ -66,7 +66,7 @@ def test_every_match_within_the_budget_is_found(spark, block_bytes):
     assert 10 < sum(map(bool, found.values())) < len(texts)
     for doc_id, text in enumerate(texts):
         distances = [min(distances_by_table(test, text)) for test in tests]
-        expected = [(no, edits) for no, edits in enumerate(distances) if edits <= len(tests[no]) // 5]
+        expected = [(no, n) for no, n in enumerate(distances) if n <= len(tests[no]) // 5]
         assert [leak[:2] for leak in found[doc_id]] == expected
         for leak in found[doc_id]:
             passage = " ".join(text)[leak.start : leak.end].split()

@@ -77,7 +77,8 @@ def test_blocks_hold_the_words_that_their_spans_name(mix):
     expected = {}
     for span in mix.spans().orderBy("position").collect():
         places = range(span.first_word, span.first_word + span.n_words)
-        expected.setdefault((span.shard, span.slot), []).extend(f"{span.doc_id}/{n}" for n in places)
+        block = expected.setdefault((span.shard, span.slot), [])
+        block += [f"{span.doc_id}/{place}" for place in places]
     blocks = mix.blocks().collect()
     assert {(row.shard, row.slot): row.text.split(" ") for row in blocks} == expected
     assert sorted(expected) == [divmod(no, 100) for no in range(len(blocks))]

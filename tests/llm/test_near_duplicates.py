@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_rows, words, write_tables
 
 
 def classes_by_all_pairs(texts):
-    bags = [Counter(tuple(text[no : no + 5]) for no in range(max(len(text) - 4, 1))) for text in texts]
+    bags = [Counter(tuple(own[no : no + 5]) for no in range(max(len(own) - 4, 1))) for own in texts]
     classes = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
         if 5 * (bags[one] & bags[other]).total() >= 4 * (bags[one] | bags[other]).total():

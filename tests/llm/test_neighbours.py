@@ -48,7 +48,7 @@ def test_recall_over_several_shards_and_blocks(spark):
 
 def test_few_vectors_are_measured_when_neighbours_are_close(monkeypatch):
     random, measured = np.random.default_rng(8), []
-    matrix = np.repeat(random.normal(size=(200, 64)), 10, axis=0) + random.normal(0, 0.3, (2000, 64))
+    matrix = random.normal(np.repeat(random.normal(size=(200, 64)), 10, axis=0), 0.3)
     index = CollisionIndex(np.arange(2000), matrix, SearchSettings())
     cosines = index._cosines
     monkeypatch.setattr(index, "_cosines", lambda *call: measured.extend(call[0]) or cosines(*call))

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from riskloom.llm.mention_examples import HARMLESS, planted_example
+from riskloom.llm.mention_examples import planted_example
 from riskloom.llm.personal_data import PersonalDataTagger, find_personal_data, fit_field, tag
 from riskloom.llm.queries import personal_data_report
 from riskloom.llm.skip_chain import SkipChainField, TokenGraph
@@ -105,9 +105,10 @@ def test_a_number_is_recognised_when_written_another_way(field):
 def test_held_out_mentions_are_found_and_little_else(field):
     random = Random(99)
     texts, planted = zip(*[planted_example(passage(-no), random) for no in range(1, 200)])
-    expected = {(no, span) for no, own in enumerate(planted) for span in own if HARMLESS not in span}
-    found = {(no, span) for no, own in enumerate(tag(field, texts)) for span in own}
-    names, found_names = ({entry for entry in all if "name" in entry[1]} for all in (expected, found))
+    names, found_names = (
+        {(no, span) for no, own in enumerate(spans) for span in own if span[0] == "name"}
+        for spans in (planted, tag(field, texts))
+    )
     assert len(names & found_names) > 0.9 * max(len(names), len(found_names))
     assert tag(field, [passage(-no) for no in range(1, 200)]) == [[]] * 199
 
@@ -123,7 +124,8 @@ def test_beliefs_come_close_to_exact_marginals_on_a_cycle():
     chain, skips = (np.array([0, 2]), np.array([1, 3])), (np.array([0, 1]), np.array([2, 3]))
     exact = np.zeros((3, 4))
     for labels in map(np.array, product(range(3), repeat=4)):
-        edges = [table[labels[a], labels[b]].sum() for table, (a, b) in zip(potentials, (chain, skips))]
+        kinds = zip(potentials, (chain, skips))
+        edges = [table[labels[firsts], labels[seconds]].sum() for table, (firsts, seconds) in kinds]
         exact[labels, range(4)] += np.exp(weights[range(4), labels].sum() + sum(edges))
     graph = TokenGraph(np.arange(4)[None], chain, skips)
     beliefs, _ = SkipChainField(np.arange(4), weights, potentials).marginals(graph, True)
@@ -133,7 +135,7 @@ def test_beliefs_come_close_to_exact_marginals_on_a_cycle():
 def test_redaction_keeps_everything_else(spark, field):
     rows = documents(spark, ["é Dr. Quenby: q@mail.example, 4111111111111112", "plain", "", None])
     redacted = rows.select(PersonalDataTagger(spark, field).redacted("text"))
-    assert_same_rows(redacted, [("é Dr. [NAME]: [EMAIL], [CARD_LIKE]",), ("plain",), ("",), (None,)])
+    assert_same_rows(redacted, zip(["é Dr. [NAME]: [EMAIL], [CARD_LIKE]", "plain", "", None]))
 
 
 def test_no_documents_give_no_rows(spark):

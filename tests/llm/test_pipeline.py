@@ -1,5 +1,7 @@
 """The pipeline's stages, one after another. Texts, test items and addresses are made up."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -46,14 +48,14 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, run):
     *stages, blocks = run(rows).values()
 
     assert all(stage.columns == rows.columns for stage in stages)
-    remaining = [row.doc_id for row in rows.collect()]
+    remaining = Counter(row.doc_id for row in rows.collect())
     for stage, dropped in zip(stages, [(100, -1, -2, -3), (101, 102, -4), (103,), ()], strict=True):
-        for doc_id in dropped:
-            remaining.remove(doc_id)
-        assert sorted((row.doc_id for row in stage.collect()), key=str) == sorted(remaining, key=str)
+        remaining -= Counter(dropped)
+        assert Counter(row.doc_id for row in stage.collect()) == remaining
 
     scrubbed = {row.doc_id: row for row in stages[-1].collect()}
-    assert scrubbed[104].text.endswith(" [EMAIL]") and scrubbed[104].n_chars == len(scrubbed[104].text)
+    assert scrubbed[104].text.endswith(" [EMAIL]")
+    assert scrubbed[104].n_chars == len(scrubbed[104].text)
     assert all(scrubbed[no].text == row["text"] for no, row in enumerate(CLEAN))
     mixed = [word for row in blocks.collect() for word in row.text.split()]
     kept = [word for row in scrubbed.values() for word in row.text.split()]
