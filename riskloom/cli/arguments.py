@@ -56,7 +56,7 @@ def _topic(parser: ArgumentParser) -> None:
     parser.add_argument("--read-tasks", type=int, help="the least number of tasks that read Kafka")
     parser.add_argument("--topic-folder", help="a folder to use in place of Kafka")
     _number(parser, "--partitions", DEFAULT_PARTITIONS, "the partitions of a topic folder")
-    _number(parser, "--file-messages", DEFAULT_BATCH_CAP, "messages per file if it is new, 0 for any")
+    _number(parser, "--file-messages", DEFAULT_BATCH_CAP, "a new one's file size, 0 for any")
 
 
 def _repeating(parser: ArgumentParser) -> None:

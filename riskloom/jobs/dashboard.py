@@ -78,7 +78,8 @@ def refresh_from_store(store: DecisionStore, folder: str, clock: datetime) -> Re
     positions = [{"name": name, "position": position} for name, position in now.items()]
     positions = small_table(store.spark, "name string, position array<bigint>", positions)
     carried.publish({**state, "positions": positions.coalesce(1)})
-    return _publish(*[carried.read(name, rows.schema) for name, rows in state.items()], folder, clock)
+    saved = [carried.read(name, rows.schema) for name, rows in state.items()]
+    return _publish(*saved, folder, clock)
 
 
 def _publish(

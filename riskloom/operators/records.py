@@ -22,8 +22,8 @@ def _field(value: str) -> str:
 
 
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-# Spark's text reader drops a byte-order mark at the start of a file. Ignoring it at the start of any
-# line gives the same records whether lines come from a table, a file or the parts of a landed file.
+# Spark's text reader drops a byte-order mark at the start of a file. Ignoring it at the start of
+# any line gives the same records whether lines come from a table, a file or a landed file's parts.
 _LINE_START = r"\A\uFEFF*+"
 _HEADER_LINE = rf"{_LINE_START}{','.join(map(_field, CSV_HEADER))}\z"
 _RECORD_LINE = rf"{_LINE_START}(?:{_field(_DECIMAL)},){{{len(FEATURES)}}}{_field('[01]')}\z"

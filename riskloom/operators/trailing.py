@@ -45,7 +45,9 @@ def with_trailing_totals(
     added up afresh for every row, and keep a key in one task; this does neither. ``rows`` is read
     once for each key and once more.
     """
-    passes = [partial(_totals_by_blocks, rows, key, time, own) for key, own in totals_by_key.items()]
+    passes = [
+        partial(_totals_by_blocks, rows, key, time, totals) for key, totals in totals_by_key.items()
+    ]
     for key, totals in zip(totals_by_key, concurrently(rows.sparkSession, passes)):
         rows = rows.join(totals, [key, time], "left")
     return rows

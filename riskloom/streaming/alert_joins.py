@@ -130,7 +130,8 @@ def followup_matcher(
         new = seen.read_numbered([batch_no])
         neighbour = F.col("start") + F.when(F.col("is_alert"), within).otherwise(-within)
         wanted = new.select(
-            F.explode(F.array("start", neighbour)).alias("start"), F.expr("NOT is_alert AS is_alert")
+            F.explode(F.array("start", neighbour)).alias("start"),
+            F.expr("NOT is_alert AS is_alert"),
         ).distinct()
         holders = index.read(around=wanted).join(wanted, ["start", "is_alert"], "left_semi")
         earlier = {row.seen_in for row in holders.select("seen_in").distinct().collect()}

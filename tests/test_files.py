@@ -118,7 +118,7 @@ def test_closed_groups_are_read_from_their_copies_and_not_listed(spark, folder,
         assert_same_rows(other_reader.select("id"), zip(numbers))
 
     numbered, listed = Location.numbered, []
-    monkeypatch.setattr(Location, "numbered", lambda *call: listed.append(call[1]) or numbered(*call))
+    monkeypatch.setattr(Location, "numbered", lambda *of: listed.append(of[1]) or numbered(*of))
     assert_same_rows(table.read_numbered(), zip(numbers, numbers))
     assert_same_rows(table.read_range(5, 2001).select("id"), [(5,), (999,), (2000,)])
     assert sum("batch_no=" in file for file in table.read().inputFiles()) == 2

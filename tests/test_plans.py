@@ -65,7 +65,9 @@ def test_a_propagation_step_does_not_shuffle_the_links(awkward, configure, monke
     assert plans["walk"].count("ENSURE_REQUIREMENTS") == 2
 
 
-@pytest.mark.parametrize("name", ["approx_feature_bins", "approx_roc_auc", "approx_amount_quantiles"])
+@pytest.mark.parametrize(
+    "name", ["approx_feature_bins", "approx_roc_auc", "approx_amount_quantiles"]
+)
 def test_quantile_sketches_merge_within_groups_of_tasks(spark, data_dir, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
     keys = re.findall(r"keys=\[(.*?)\], functions=\[.*percentile_approx", plan)

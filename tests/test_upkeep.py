@@ -85,7 +85,8 @@ def test_the_rollup_follows_a_store_and_rewrites_only_touched_days(spark, folder
     def on_days(*days):
         return samples.transactions(spark, [{"event_time": at(days=no).isoformat()} for no in days])
 
-    table, rollup = DecisionStore(spark, folder).transactions, HourlyRollup(spark, f"{folder}/hours")
+    table = DecisionStore(spark, folder).transactions
+    rollup = HourlyRollup(spark, f"{folder}/hours")
     table.write_once(0, on_days(0, 1))
     assert [rollup.catch_up(table) for _ in range(2)] == [1, 0]
     first_files = set(rollup.read().inputFiles())

@@ -94,11 +94,11 @@ def test_segment_kpi_cube(run):
         (START, "topup", "web", "a", "REJECTED", 5.0, 90),
         (START, "topup", None, "a", "APPROVED", math.inf, 10),
     )
-    web, unknown, both = (1, 1, 100.0, 1, 5.0, 90.0), (1, 0, 0.0, 1, 0.0, 10.0), (2, 1, 50.0, 1, 5.0)
+    web, unknown = (1, 1, 100.0, 1, 5.0, 90.0), (1, 0, 0.0, 1, 0.0, 10.0)
     day, expected = START.date(), []
     for level, *segment in [(0, day, "topup"), (2, day, None), (4, None, "topup"), (6, None, None)]:
         expected += [(level, *segment, "web", *web), (level, *segment, None, *unknown)]
-        expected += [(level + 1, *segment, None, *both, 50.0)]
+        expected += [(level + 1, *segment, None, 2, 1, 50.0, 1, 5.0, 50.0)]
     assert_same_rows(run("segment_kpi_cube", rows), expected)
 
 
@@ -173,7 +173,8 @@ def old_messages(spark, *minutes_and_fields):
     rows = []
     for minute, fields in minutes_and_fields:
         time = BEFORE_1970 + timedelta(minutes=minute)
-        rows.append({"msg_time": time, "msg_value": event_json(event_time=time.isoformat(), **fields)})
+        value = event_json(event_time=time.isoformat(), **fields)
+        rows.append({"msg_time": time, "msg_value": value})
     return samples.messages(spark, rows)
 
 
@@ -217,7 +218,8 @@ def test_results_without_a_risk_score_column_are_normalized(spark, run):
 
 def test_the_dashboard_does_without_optional_columns(spark, run):
     rows = [{"fraud_probability": 0.75, "transaction_id": "t"}]
-    transactions = samples.transactions(spark, rows).drop("risk_score", "status", "transaction_type")
-    alerts = samples.alerts(spark, rows).drop("risk_score", "alert_level")
+    optional = "risk_score", "status", "transaction_type", "alert_level"
+    transactions = samples.transactions(spark, rows).drop(*optional)
+    alerts = samples.alerts(spark, rows).drop(*optional)
     figures = run("refresh_dashboard", transactions, alerts).select("item_name", "item_value")
     assert {("rejected_count", 1.0), ("avg_risk", 75.0), ("t", 75.0)} < set(figures.collect())
