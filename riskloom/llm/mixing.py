@@ -23,16 +23,17 @@ from riskloom.functions.numbers import ceil_div
 from riskloom.llm.text import WORD_PATTERN
 from riskloom.operators.groups import null_safe_join
 from riskloom.operators.ordering import number_rows, sum_before, sum_of_group, with_running_totals
-from riskloom.workspace import scratch_table
+from riskloom.workspace import scratch_table, task_count
 
 _SHUFFLE_ROUNDS = 48
 # A source's tickets are spelled out in runs of this many, which go to different tasks.
 _TICKETS_PER_RUN = 256
+_SLOTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``size_ratio`` times the corpus's words, and no word over ``max_epochs`` times."""
+    """A mix has ``size_ratio`` times the corpus's words, and none over ``max_epochs`` times."""
 
     size_ratio: float = 1.5
     max_epochs: int = 2
@@ -52,14 +53,14 @@ def permuted(index: Column, size: Column, *key: Column | str) -> Column:
     needs no table, so every row works out its own place.
     """
 
-    def swap_or_not(place: Column, round_no: Column) -> Column:
-        round_key = F.xxhash64(*key, round_no)
+    def swap_or_not(place: Column, round_key: Column) -> Column:
         partner = F.pmod(F.pmod(round_key, size) - place, size)
         swaps = F.xxhash64(round_key, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    rounds = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
-    return F.aggregate(rounds, index.cast("bigint"), swap_or_not)
+    rounds = F.array_repeat(F.xxhash64(*key), _SHUFFLE_ROUNDS)
+    round_keys = F.transform(rounds, lambda hashed_key, number: F.xxhash64(hashed_key, number))
+    return F.aggregate(round_keys, index.cast("bigint"), swap_or_not)
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -95,6 +96,9 @@ class Mix:
         sizes = documents.select(_document_key(), "source", size).distinct()
         self._sizes = scratch_table(sizes, "document-sizes")
         self._sources = scratch_table(self._targets(weights), "source-targets")
+        # Short rows expand into many slots, so Spark would misjudge the work by their size.
+        slot_count = self._sources.agg(F.sum("tickets")).first()[0] or 0
+        self._tasks = task_count(documents.sparkSession, slot_count, _SLOTS_PER_TASK)
         self._spans = scratch_table(self._join(self._draws(), self._packed()), "mix-spans")
 
     def spans(self) -> DataFrame:
@@ -104,7 +108,7 @@ class Mix:
         return self._spans.withColumn("doc_id", F.col("document.doc_id")).drop("document")
 
     def usage(self) -> DataFrame:
-        """Per document: its ``size``, the ``source_size`` and ``target``, and the words ``taken``."""
+        """Per document: its ``size``, ``source_size`` and ``target``, and the words ``taken``."""
         taken = self._spans.groupBy("document").agg(F.sum("n_words").alias("taken"))
         documents = self._sizes.join(taken, "document", "left").fillna({"taken": 0})
         return null_safe_join(documents, self._sources, ["source"], "inner").select(
@@ -145,8 +149,8 @@ class Mix:
         sources = null_safe_join(sizes, weights, ["source"], "left").fillna({"weight": 0})
         sources = sources.withColumn("cap", F.col("source_size") * recipe.max_epochs)
 
-        # Order the sources by how soon they are full. Had all those before one been capped, the rest
-        # would get this level per unit of weight; the true level is the highest of these.
+        # Order the sources by how soon they are full. Had all those before one been capped, the
+        # rest would get this level per unit of weight; the true level is the highest of these.
         filling = with_running_totals(
             sources,
             [],
@@ -204,7 +208,8 @@ class Mix:
             "run", F.explode(F.sequence(F.lit(0), last, F.lit(_TICKETS_PER_RUN)))
         )
         run = F.sequence("run", F.least(F.col("run") + (_TICKETS_PER_RUN - 1), last))
-        tickets = runs.repartition("source", "run").withColumn("ticket", F.explode(run))
+        runs = runs.repartition(self._tasks, "source", "run")
+        tickets = runs.withColumn("ticket", F.explode(run))
         place = permuted(F.expr("first_ticket + ticket"), F.col("all_tickets"), F.lit(recipe.seed))
         return (
             tickets.select("source", place.alias("place"))
@@ -221,12 +226,13 @@ class Mix:
         counts = with_running_totals(
             self._shard_counts(), ["source"], ["shard"], earlier=sum_before("count")
         )
-        slots = null_safe_join(counts, self._sources, ["source"], "inner").select(
+        counts = null_safe_join(counts, self._sources, ["source"], "inner")
+        slots = counts.repartition(self._tasks, "source", "shard").select(
             "*", F.posexplode("slots").alias("rank", "slot")
         )
         draw = F.col("earlier") + F.col("rank")
         epoch, turn = _div(draw, F.col("epoch_blocks")), draw % F.col("epoch_blocks")
-        # The one short block keeps the last turn, so the words drawn so far are known at every turn.
+        # The one short block keeps the last turn, so the words drawn so far are always known.
         full_blocks = _div(F.col("source_size"), length)
         shuffled = permuted(turn, full_blocks, F.lit(self._recipe.seed), "source", epoch)
         return slots.select(
