@@ -40,7 +40,7 @@ class SearchSettings:
     projections: int = 96
     miss_rate: float = 0.02
     shard_vectors: int = 16_384
-    block_queries: int = 256
+    block_queries: int = 4_096
     seed: int = 0
 
     def collision_threshold(self) -> int:
@@ -129,10 +129,11 @@ def nearest_neighbours(
     own dimension that have another id. Rows without an id, and vectors that are null, zero or hold
     a null or non-finite component, take no part. A repeated row counts once.
     """
-    counts = {
-        "shard": max(1, math.ceil(vectors.count() / settings.shard_vectors)),
-        "block": max(1, math.ceil(queries.count() / settings.block_queries)),
-    }
+    shards = max(1, math.ceil(vectors.count() / settings.shard_vectors))
+    # Every block costs a copy of the vectors, so there are only as many as fit or fill the cores.
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / shards
+    blocks = math.ceil(max(queries.count() / settings.block_queries, cores_per_shard))
+    counts = {"shard": shards, "block": blocks}
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         place = F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")
