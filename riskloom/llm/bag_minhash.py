@@ -13,17 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from riskloom.llm.arrays import combine, ranges, run_offsets, run_starts, scramble
 from riskloom.llm.batches import Texts
-from riskloom.llm.text import (
-    Characters,
-    RollingHash,
-    Words,
-    combine,
-    ranges,
-    run_offsets,
-    run_starts,
-    scramble,
-)
+from riskloom.llm.text import Characters, RollingHash, Words
 
 _LONGEST_BURST = 64
 

@@ -1,9 +1,8 @@
-"""Running array code on a text column in slices of bounded size."""
+"""Running array code on a text column in slices of bounded size, and sharing its models."""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -13,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from riskloom.functions.columns import ColumnOrName, column
-from riskloom.llm.text import run_offsets, run_starts
+from riskloom.llm.arrays import run_offsets, run_starts
 
 Texts = Sequence[str | None]
 
@@ -64,8 +63,3 @@ class _WithCode:
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each executor once."""
     return spark.sparkContext.broadcast(_WithCode(model))
-
-
-def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-    """An Arrow list for each run of ``values``."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -20,8 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import ranges
 from riskloom.llm.batches import Texts, map_texts, share, valid_text
-from riskloom.llm.text import Characters, RollingHash, Words, ranges, window_starts
+from riskloom.llm.text import Characters, RollingHash, Words, window_starts
 
 BLOCK_BYTES = 16 * 1024 * 1024
 LEAKS_TYPE = "array<struct<item_id: bigint, edits: int, start: bigint, end: bigint>>"

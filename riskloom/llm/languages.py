@@ -16,13 +16,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName
 from riskloom.llm.batches import Texts, map_texts, share
-from riskloom.llm.sparse import (
-    FEATURE_COUNT,
-    SparseRows,
-    feature_numbers,
-    sigmoid,
-    training_sample,
-)
+from riskloom.llm.samples import training_sample
+from riskloom.llm.sparse import FEATURE_COUNT, SparseRows, feature_numbers, sigmoid
 from riskloom.llm.text import Characters
 
 UNDETERMINED = "und"

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from riskloom.llm.arrays import combine, run_offsets, run_starts, run_sums
 from riskloom.llm.batches import Texts
 from riskloom.llm.skip_chain import TokenGraph
 from riskloom.llm.spans import Span
-from riskloom.llm.text import Characters, combine, run_hashes, run_offsets, run_starts, run_sums
+from riskloom.llm.text import Characters, run_hashes
 
 # These stay inside a token when they stand between two letters or digits.
 _JOINERS = ".-@_+/'"

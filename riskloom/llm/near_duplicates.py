@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import combine, list_array, run_offsets, run_sums, scramble
 from riskloom.llm.bag_minhash import Bags, signatures
-from riskloom.llm.batches import Texts, list_array, map_texts
-from riskloom.llm.text import combine, run_offsets, run_sums, scramble
+from riskloom.llm.batches import Texts, map_texts
 from riskloom.operators.components import component_labels
 from riskloom.operators.groups import key_table, totals_for_join
 from riskloom.workspace import scratch_table

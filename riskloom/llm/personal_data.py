@@ -21,9 +21,9 @@ from riskloom.functions.columns import ColumnOrName
 from riskloom.llm.batches import Texts, map_texts, share
 from riskloom.llm.mention_examples import HARMLESS, planted_example
 from riskloom.llm.mentions import Mentions
+from riskloom.llm.samples import collect_sample
 from riskloom.llm.skip_chain import SkipChainField, TokenGraph
 from riskloom.llm.spans import SPANS_TYPE, Span, in_reading_order, redact
-from riskloom.llm.sparse import collect_sample
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = (HARMLESS, "name", "email_like", "card_like", "phone_like", "id_number")

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName
+from riskloom.llm.arrays import combine, ranges
 from riskloom.llm.batches import Texts, map_texts, share
-from riskloom.llm.sparse import FEATURE_COUNT, SparseRows, sigmoid, training_sample
-from riskloom.llm.text import Characters, Words, combine, ranges, run_hashes
+from riskloom.llm.samples import training_sample
+from riskloom.llm.sparse import FEATURE_COUNT, SparseRows, sigmoid
+from riskloom.llm.text import Characters, Words, run_hashes
 
 SAMPLE_SIZE = 20_000
 

@@ -24,17 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import list_array, text_slices, valid_text
-from riskloom.llm.text import (
-    Characters,
-    RollingHash,
-    Words,
-    ranges,
-    run_offsets,
-    run_starts,
-    run_sums,
-    window_starts,
-)
+from riskloom.llm.arrays import list_array, ranges, run_offsets, run_starts, run_sums
+from riskloom.llm.batches import text_slices, valid_text
+from riskloom.llm.text import Characters, RollingHash, Words, window_starts
 
 MIN_WORDS = 35
 SHARD_BYTES = 6 * 1024 * 1024

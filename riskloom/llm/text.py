@@ -4,61 +4,15 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
+from riskloom.llm.arrays import GOLDEN, ranges, run_offsets, run_sums, scramble
+
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# 2^64 divided by the golden ratio: an odd number whose multiples are spread evenly.
-GOLDEN = 0x9E3779B97F4A7C15
 _CODE_POINT_BITS = 21
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map integers one to one onto random-looking 64-bit numbers (SplitMix64)."""
-    values = values.astype(np.uint64)
-    values += GOLDEN
-    values ^= values >> 30
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
-    return values
-
-
-def combine(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
-    """One hash for each tuple of integers."""
-    hashes = scramble(first)
-    for other in others:
-        hashes = scramble(hashes + np.asarray(other).astype(np.uint64))
-    return hashes
-
-
-def run_offsets(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its length, laid end to end."""
-    offsets = run_offsets(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The positions at which any of the equally long ``keys`` takes a new value."""
-    is_new = np.ones(len(keys[0]), bool)
-    is_new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return np.flatnonzero(is_new)
-
-
-def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each run of ``values``; 0 for an empty run."""
-    sums = np.zeros(len(offsets) - 1, values.dtype)
-    filled = np.diff(offsets) > 0
-    sums[filled] = np.add.reduceat(values, offsets[:-1][filled])
-    return sums
-
-
 def run_hashes(code_points: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of each run of characters."""
     placed = (ranges(0, lengths) << _CODE_POINT_BITS) + code_points
