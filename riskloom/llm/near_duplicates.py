@@ -88,10 +88,8 @@ def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     both = both.join(bags.toDF("other", "other_elements"), "other")
     overlap = F.size(F.array_intersect("elements", "other_elements"))
     needed = (F.size("elements") + F.size("other_elements")) * (threshold / (1 + threshold))
-    links = both.where(overlap >= needed).select(
-        F.explode(F.array("node", "other")).alias("member"), F.col("other").alias("hub")
-    )
-    return scratch_table(links.distinct(), "verified-links")
+    similar = scratch_table(both.where(overlap >= needed).select("node", "other"), "similar-pairs")
+    return similar.union(similar.select("other", "other").distinct()).toDF("member", "hub")
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -159,7 +157,8 @@ def near_duplicate_classes(
     sketches = documents.select("doc_id", _sketch(similarity).alias("sketch"))
     sketches = scratch_table(sketches.select("doc_id", "sketch.*"), "sketches")
     comparable = sketches.where("doc_id IS NOT NULL AND size(buckets) > 0")
-    members = _shared_buckets(comparable.groupBy("bag", "buckets").agg(F.min("doc_id").alias("node")))
+    distinct_bags = comparable.groupBy("bag", "buckets").agg(F.min("doc_id").alias("node"))
+    members = _shared_buckets(distinct_bags)
 
     texts = documents.select(F.col("doc_id").alias("node"), "text")
     texts = texts.join(key_table(members, "node"), "node", "left_semi")
