@@ -16,7 +16,6 @@ bit back. Extensions are told apart by 62 bits besides those that choose the buc
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
