@@ -1,10 +1,11 @@
-"""Numbers as dashboard text.
+"""Numbers and names as dashboard text.
 
 ``format_number`` works from the exact value of a double and sends halves to the even digit,
 so 2.675, which is stored just below that, shows as 2.67.
 """
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +35,12 @@ def format_percent(percent: ColumnOrName, decimals: int = 2) -> Column:
     """``1.75%`` for a value that is already out of 100."""
     digits = F.replace(_grouped(column(percent), decimals), F.lit(","), F.lit(""))
     return F.concat(digits, F.lit("%"))
+
+
+def upper_case(text: ColumnOrName) -> Column:
+    """``text`` in capitals by Unicode rules.
+
+    Spark takes seconds to build its Unicode tables in each process, so ASCII text avoids them.
+    """
+    capitals = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(F.octet_length(text) == F.length(text), capitals).otherwise(F.upper(text))

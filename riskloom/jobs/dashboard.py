@@ -1,14 +1,13 @@
 """The dashboard's refresh: seven reports, published together as one snapshot."""
 
-from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import ColumnOrName, column, one_row_each, record
 from riskloom.functions.decisions import APPROVED
 from riskloom.operators import kpis
 from riskloom.operators.groups import union_all, union_named
@@ -85,63 +84,50 @@ def refresh_from_store(store: DecisionStore, folder: str, clock: datetime) -> Re
 def _publish(
     tally: DataFrame, transactions: DataFrame, alerts: DataFrame, folder: str, clock: datetime
 ) -> Reports:
-    """Reduce the tables in three ways side by side, and write each report from its reduction."""
+    """Write all reports side by side. They share one row of totals and the newest transactions."""
     spark, snapshot = tally.sparkSession, Snapshot(tally.sparkSession, folder)
-    from_totals = {
-        "kpi_summary": kpis.kpi_cards,
-        "status_ratio": kpis.status_shares,
-        "risk_distribution": kpis.risk_histogram,
-    }
-    from_newest = {
-        "count_series": partial(count_chart, clock=clock),
-        "amount_series": partial(amount_chart, clock=clock),
-        "recent_transactions": partial(transaction_list, clock=clock),
+    newest = latest_rows(shown_columns(transactions), _SHOWN_ROWS[TRANSACTIONS_TABLE]).persist()
+    totals = kpis.tally_totals(tally).persist()
+    reports = {
+        "recent_transactions": partial(transaction_list, newest, clock),
+        "risk_distribution": partial(kpis.risk_histogram, totals),
+        "count_series": partial(count_chart, newest, clock),
+        "amount_series": partial(amount_chart, newest, clock),
+        "recent_alerts": partial(alert_list, alerts, clock),
+        "kpi_summary": partial(kpis.kpi_cards, totals),
+        "status_ratio": partial(kpis.status_shares, totals),
     }
 
-    def write(name: str, report: Callable, rows: DataFrame) -> list[tuple[str, StructType]]:
-        result = report(rows)
-        result.write.parquet(f"{version}/{name}")
-        return [(name, result.schema)]
-
-    def write_all(reports: Mapping[str, Callable], reduced: DataFrame) -> list:
-        # One row of totals, or a few thousand newest. In one partition, no report needs a shuffle.
-        rows = spark.createDataFrame(reduced.toArrow(), reduced.schema).coalesce(1)
-        writes = [partial(write, name, report, rows) for name, report in reports.items()]
-        return sum(concurrently(spark, writes), [])
-
-    newest = latest_rows(shown_columns(transactions), _SHOWN_ROWS[TRANSACTIONS_TABLE])
-    branches = [
-        partial(write_all, from_newest, newest),
-        lambda: write_all(from_totals, kpis.tally_totals(tally)),
-        partial(write, "recent_alerts", partial(alert_list, clock=clock), alerts),
-    ]
-    with snapshot.next_version() as version:
-        schemas = sum(concurrently(spark, branches), [])
-    return {name: snapshot.read(name, schema) for name, schema in schemas}
-
-
-def _item(number: ColumnOrName, name: ColumnOrName, value: ColumnOrName) -> Column:
-    return record(
-        item_no=number,
-        item_name=column(name).cast("string"),
-        item_value=column(value).cast("double"),
-    )
+    def write(name: str) -> StructType:
+        report = reports[name]()
+        report.write.parquet(f"{version}/{name}")
+        return report.schema
+
+    try:
+        with snapshot.next_version() as version:
+            schemas = concurrently(spark, [partial(write, name) for name in reports])
+    finally:
+        newest.unpersist()
+        totals.unpersist()
+    readings = [partial(snapshot.read, *report) for report in zip(reports, schemas)]
+    return dict(zip(reports, concurrently(spark, readings)))
 
 
 def figures(reports: Reports) -> DataFrame:
     """The main figure of every report line in one long table; empty until a transaction exists."""
-    status_no = F.when(F.col("status") == APPROVED, 1).otherwise(2)
     items = {
-        "kpi_summary": [
-            _item(F.lit(no), F.lit(name), name) for no, name in enumerate(kpis.KPI_FIGURES, start=1)
-        ],
-        "status_ratio": [_item(status_no, "status", "share_pct")],
-        "risk_distribution": [_item("risk_order", "risk_level", "transaction_count")],
-        "count_series": [_item("point_no", "time_bucket", "transaction_count")],
-        "amount_series": [_item("point_no", "time_bucket", "transaction_volume")],
-        "recent_transactions": [_item("row_no", "transaction_id", "risk_score")],
-        "recent_alerts": [_item("row_no", "transaction_id", "risk_score")],
+        "kpi_summary": [(no, f"'{name}'", name) for no, name in enumerate(kpis.KPI_FIGURES, 1)],
+        "status_ratio": [(f"if(status = '{APPROVED}', 1, 2)", "status", "share_pct")],
+        "risk_distribution": [("risk_order", "risk_level", "transaction_count")],
+        "count_series": [("point_no", "time_bucket", "transaction_count")],
+        "amount_series": [("point_no", "time_bucket", "transaction_volume")],
+        "recent_transactions": [("row_no", "transaction_id", "risk_score")],
+        "recent_alerts": [("row_no", "transaction_id", "risk_score")],
+    }
+    item = "struct({} AS item_no, string({}) AS item_name, double({}) AS item_value)"
+    lines = {
+        name: reports[name].selectExpr(f"inline(array({', '.join(starmap(item.format, own))}))")
+        for name, own in items.items()
     }
-    lines = {name: reports[name].select(one_row_each(own)) for name, own in items.items()}
     has_transactions = reports["kpi_summary"].first().total_transactions > 0
     return union_named(lines, "report").where(F.lit(has_transactions))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import decision_status
-from riskloom.functions.formats import format_currency, format_percent
+from riskloom.functions.formats import format_currency, format_percent, upper_case
 from riskloom.functions.numbers import number_or_zero
 from riskloom.functions.times import (
     epoch_micros,
@@ -76,7 +76,7 @@ def normalize(results: DataFrame, clock: datetime) -> DataFrame:
             "time_str": time_of_day(detected_at),
             **{n: number_or_zero(n) for n in ("amount", "fraud_probability") if n in columns},
             "risk_score": score,
-            "status": F.coalesce(F.upper(status), F.lit("NONE")),
+            "status": F.coalesce(upper_case(status), F.lit("NONE")),
         }
     )
 
