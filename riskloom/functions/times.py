@@ -52,11 +52,6 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return time_literal(EPOCH) + F.expr(_MICROSECOND) * column(micros)
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """The zoned timestamp that watermarks need."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
     """A zoned timestamp as zoneless UTC."""
     return from_epoch_micros(F.unix_micros(instant))

@@ -1,18 +1,20 @@
 """Totals over a trailing span of time."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName
+from riskloom.functions.numbers import floor_to
 from riskloom.functions.times import micros_in
-from riskloom.operators.groups import totals_for_join
-from riskloom.operators.ordering import Total, with_running_totals
-from riskloom.workspace import concurrently
+from riskloom.operators.groups import union_all
+
+# No task gets more of a key's rows than fall in one cell of time.
+_LONGEST_CELL = timedelta(minutes=5)
 
 
 def repeat_on_following_days(days: DataFrame, day: str, following: int) -> DataFrame:
@@ -32,8 +34,13 @@ class Trailing:
     value: ColumnOrName
     span: timedelta
 
-    def aggregate(self) -> Column:
-        return F.sum(self.value) if self.kind == "sum" else F.max(self.value)
+    def aggregate(self, value: ColumnOrName) -> Column:
+        return F.sum(value) if self.kind == "sum" else F.max(value)
+
+    def combine(self, one: Column, other: Column) -> Column:
+        if self.kind == "sum":
+            return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
+        return F.greatest(one, other)
 
 
 def with_trailing_totals(
@@ -41,51 +48,57 @@ def with_trailing_totals(
 ) -> DataFrame:
     """Add named trailing totals for each key column; ``time`` is in microseconds.
 
-    A sum over no rows is 0, and a null key makes its totals null. A sliding window frame would be
-    added up afresh for every row, and keep a key in one task; this does neither. ``rows`` is read
-    once for each key and once more.
+    A sum over no rows is 0, and a null key makes its totals null. A window frame that slides over
+    the rows would be added up afresh for each, and keep a key in one task; this does neither.
+    ``rows`` is read several times.
     """
-    passes = [
-        partial(_totals_by_blocks, rows, key, time, totals) for key, totals in totals_by_key.items()
-    ]
-    for key, totals in zip(totals_by_key, concurrently(rows.sparkSession, passes)):
-        rows = rows.join(totals, [key, time], "left")
-    return rows
+    result = rows
+    for key, totals in totals_by_key.items():
+        result = result.join(_totals_by_cells(rows, key, time, totals), [key, time], "left")
+    return result
 
 
-def _totals_by_blocks(
+def _totals_by_cells(
     rows: DataFrame, key: str, time: str, totals: dict[str, Trailing]
 ) -> DataFrame:
     """The totals per key and distinct time, in work linear in the rows.
 
-    Cut time into blocks as long as the span. A trailing span is then the end of one block and
-    the start of the next, which meet at the same offset (van Herk, 1992). So each instant is
-    listed in its own block and, as a guest, in the next: the total covers the block's own
-    instants at lower offsets and its guests at the same offset or a higher one.
+    Cut time into cells that divide the spans. A trailing span is then the end of one cell, a fixed
+    number of whole cells, and the start of the current one (after van Herk, 1992). Each instant is
+    listed in its own cell and, as a guest, one span later. Its total is that of the whole cells,
+    of its own cell's earlier instants, and of that cell's guests from its own time on.
     """
+    spans = {name: micros_in(total.span) for name, total in totals.items()}
+    width = math.gcd(micros_in(_LONGEST_CELL), *spans.values())
     instants = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key, time)
-        .agg(*[total.aggregate().alias(name) for name, total in totals.items()])
+        .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
     )
-    spans = sorted({micros_in(total.span) for total in totals.values()})
-    offset = F.pmod(time, "_span")
-    listed = (
-        instants.withColumn("_span", F.explode(F.lit(spans).cast("array<long>")))
-        .withColumn("_guest", F.explode(F.lit([False, True])))
-        .withColumn("_offset", offset)
-        .withColumn("_block", F.col(time) - offset + F.col("_guest").cast("long") * F.col("_span"))
+    cells = instants.groupBy(key, floor_to(time, width).alias("_cell")).agg(
+        *[total.aggregate(name).alias(name) for name, total in totals.items()]
     )
-
-    halves = {}
-    for name, total in totals.items():
-        halves[f"_own_{name}"] = Total(total.kind, "before", F.when(~F.col("_guest"), F.col(name)))
-        halves[f"_guest_{name}"] = Total(total.kind, "after", F.when(F.col("_guest"), F.col(name)))
-    listed = with_running_totals(listed, [key, "_span", "_block"], ["_offset", "_guest"], **halves)
-
-    def whole(name: str) -> Column:
-        both = halves[f"_own_{name}"].combine(F.col(f"_own_{name}"), F.col(f"_guest_{name}"))
-        return F.max(F.when(F.col("_span") == micros_in(totals[name].span), both))
-
-    own = listed.where(~F.col("_guest"))
-    return totals_for_join(own, key, time, **{name: whole(name) for name in totals})
+    history = Window.partitionBy(key).orderBy("_cell")
+    whole_cells = cells.withColumns(
+        {
+            name: total.aggregate(name).over(history.rangeBetween(1 - spans[name], -1))
+            for name, total in totals.items()
+        }
+    ).dropna("all", subset=list(totals))
+
+    shift = F.col("_shift")
+    shifts = F.lit(sorted({0, *spans.values()})).cast("array<bigint>")
+    listed = instants.withColumn("_shift", F.explode(shifts)).withColumn(time, F.col(time) + shift)
+    # The row for the whole cells has no time, so it comes before all others of its cell.
+    listed = union_all(listed.withColumn("_cell", floor_to(time, width)), whole_cells)
+
+    cell = Window.partitionBy(key, "_cell").rowsBetween(Window.unboundedPreceding, -1)
+    forwards, backwards = cell.orderBy(time, shift), cell.orderBy(F.desc(time), shift.desc())
+    results = [
+        total.combine(
+            total.aggregate(F.when(shift.isNull() | (shift == 0), F.col(name))).over(forwards),
+            total.aggregate(F.when(shift == spans[name], F.col(name))).over(backwards),
+        ).alias(name)
+        for name, total in totals.items()
+    ]
+    return listed.select(key, time, shift, *results).where(shift == 0).drop("_shift")

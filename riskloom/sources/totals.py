@@ -49,8 +49,9 @@ class TotalsTable:
             touched, index = self._periods_of(added), self._index()
             totals = self._merged(union_all(self._read(index, touched), added))
             by_period = totals.withColumn("period", self._period_start())
+            writer = by_period.hint("rebalance", "period").write.partitionBy("period")
             with self.batches.new_batch(batch_no, tags) as draft:
-                by_period.hint("rebalance", "period").write.partitionBy("period").parquet(draft.path)
+                writer.parquet(draft.path)
                 index |= dict.fromkeys(touched, batch_no)
                 (draft / _INDEX_FILE).write_text(json.dumps(index))
         finally:

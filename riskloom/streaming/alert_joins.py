@@ -15,9 +15,8 @@ from riskloom.schemas import MESSAGE_ID
 from riskloom.sources.outputs import BATCH_NO, BatchTable
 from riskloom.sources.totals import TotalsTable
 from riskloom.streaming.jobs import StreamJob
-from riskloom.workspace import checkpointed, scratch_table, task_count
+from riskloom.workspace import checkpointed, scratch_table
 
-_WATCHLIST_ROWS_PER_TASK = 500_000
 _WATCHED = ("account", "device")
 _ENTITY = ["entity_type", "entity_id"]
 
@@ -43,8 +42,7 @@ def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> St
     watchlist = alerts.select(_watched_ids(), F.col("detected_at").alias("at")).dropna()
     watchlist = watchlist.groupBy(*_ENTITY, "at").agg(F.count("*").alias("alerts"))
     watchlist = scratch_table(watchlist, "watchlist")
-    tasks = task_count(alerts.sparkSession, watchlist.count(), _WATCHLIST_ROWS_PER_TASK)
-    watchlist = watchlist.repartition(tasks, *_ENTITY).sortWithinPartitions(*_ENTITY).persist()
+    watchlist = watchlist.repartition(*_ENTITY).sortWithinPartitions(*_ENTITY).persist()
 
     def handle_batch(events: DataFrame, batch_no: int) -> None:
         events = checkpointed(events)

@@ -64,7 +64,7 @@ def test_times_convert_without_loss_in_any_session_zone(spark, moments):
     columns = (
         times.format_event_time("x"),
         times.parse_event_time(times.format_event_time("x")),
-        times.from_instant(times.to_instant("x")),
+        times.from_instant(F.timestamp_micros(times.epoch_micros("x"))),
         times.floor_time("x", width),
         times.time_of_day("x"),
     )

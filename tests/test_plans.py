@@ -1,6 +1,7 @@
 """The shapes of physical plans that decide whether a job scales."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -10,6 +11,7 @@ from riskloom.operators.casework import cases
 from riskloom.operators.entities import with_customer_flag
 from riskloom.operators.messages import complete_events
 from riskloom.plans.catalog import QUERIES
+from riskloom.streaming import alert_joins
 from riskloom.workspace import scratch_table
 from tests.compare import plan_of
 
@@ -74,10 +76,12 @@ def test_quantile_sketches_merge_within_groups_of_tasks(spark, data_dir, name):
     assert keys and all("task_group" in key for key in keys)
 
 
-def test_velocity_uses_only_growing_frames(spark, data_dir):
+def test_velocity_slides_no_frame_over_rows(spark, data_dir):
     plan = plan_of(QUERIES["transaction_velocity"](spark, data_dir))
-    frames = set(re.findall(r"specifiedwindowframe\((\w+), (\w+)", plan))
-    assert frames == {("RowFrame", "unboundedpreceding")}
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe\(\w+, ([-\w]+)", plan)
+    over_rows = [(order, start) for order, start in windows if "micros" in order]
+    assert over_rows
+    assert all("_cell" in order and start == "unboundedpreceding" for order, start in over_rows)
 
 
 def test_top_k_is_taken_before_any_shuffle(spark, data_dir):
@@ -86,9 +90,33 @@ def test_top_k_is_taken_before_any_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", queue)
 
 
-@pytest.mark.parametrize(
-    "operator", [cases, lambda rows: with_customer_flag(rows, rows, "flag").groupBy("flag").sum()]
-)
+def test_a_batch_finds_the_watchlist_cached_and_in_place(awkward, configure, folder, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    job = alert_joins.watchlist_flagger(awkward.message_stream(), awkward.alerts(), folder)
+    steps = []
+    monkeypatch.setattr(alert_joins, "checkpointed", lambda rows: steps.append(rows) or rows)
+    monkeypatch.delattr(alert_joins, "scratch_table")
+    job.catch_up()
+    watchlist_side = re.search(r"Join.*LeftSemi((?s:.*?))InMemoryTableScan", plan_of(steps[-1]))
+    assert "Exchange" not in watchlist_side[1]
+
+
+def flag_totals(rows):
+    return with_customer_flag(rows, rows, "flag").groupBy("flag").sum()
+
+
+def followups(rows):
+    sides = rows.selectExpr(
+        "risk_score AS id",
+        "customer_id AS account_id",
+        "detected_at",
+        "TIMESTAMP_NTZ '2025-05-01' AS start",
+        "risk_score < 3 AS is_alert",
+    )
+    return alert_joins._followups(sides, sides, timedelta(minutes=10))
+
+
+@pytest.mark.parametrize("operator", [cases, flag_totals, followups])
 def test_a_hot_key_of_a_join_is_split(spark, configure, operator):
     configure(
         {
