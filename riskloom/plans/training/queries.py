@@ -108,20 +108,22 @@ def stream_continuous_retraining(
     data_dir: str,
     trees: int = FULL_MODEL.trees,
     min_new_labels: int = MIN_NEW_LABELS,
+    deliveries: int = 2,
     folder: str | None = None,
 ) -> DataFrame:
     """Decide each event with the newest model, while a second stream refits from the labels.
 
     The first model is the live one. A refit has ``trees`` trees and waits for ``min_new_labels``.
-    In this replay the learner gets each delivery after the detector, so no event is decided by a
-    model that has seen its label. The last model in ``folder/model`` has learned from them all.
+    The topic is replayed in ``deliveries`` parts. The learner gets each after the detector, so no
+    event is decided by a model that has seen its label. The last model in ``folder/model`` has
+    learned from them all.
     """
     tables = Tables(spark, data_dir)
     folder = folder or scratch_path(spark, "retraining")
     history, settings = training_rows(tables.history()), BoostingSettings(trees)
     registry = ModelRegistry(spark, data_dir).copy_to(f"{folder}/model")
 
-    messages = Replay.in_order(tables.messages(), ARRIVAL_ORDER)
+    messages = Replay.in_order(tables.messages(), ARRIVAL_ORDER, deliveries)
     store = DecisionStore(spark, f"{folder}/store")
     detecting = Detector(store, registry.live).on_messages(messages.stream())
     learning = learner(

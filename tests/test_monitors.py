@@ -196,7 +196,9 @@ def test_the_detector_takes_up_what_the_learner_publishes(spark, tables, folder)
 
 
 def test_the_last_refit_has_every_label(spark, tables, folder):
-    decisions = stream_continuous_retraining(spark, tables.folder, trees=2, folder=folder)
+    decisions = stream_continuous_retraining(
+        spark, tables.folder, trees=2, deliveries=3, folder=folder
+    )
     progress = spark.read.parquet(f"{folder}/learner/progress").orderBy("batch_no").collect()
     live = ModelRegistry(spark, f"{folder}/model").live()
     assert progress[-1].label_count == labelled_events(tables.messages()).count()
