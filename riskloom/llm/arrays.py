@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # 2^64 divided by the golden ratio: an odd number whose multiples are spread evenly.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -56,3 +57,17 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow list for each run of ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """An Arrow byte string for each run of ``values``."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, byte_offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def binary_runs(strings: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and values from which :func:`binary_array` gives ``strings``."""
+    as_one_list = list_array([0, len(strings)], strings.cast(pa.binary()).combine_chunks())
+    values = np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_py(), dtype)
+    return run_offsets(pc.binary_length(strings).to_numpy()) // values.itemsize, values

@@ -12,7 +12,8 @@ whose words also stand anywhere else.
 
 Documents are shuffled once, into shards of bounded size. For the first two steps, a shard sends
 each of its distinct fingerprints once to the bucket in charge of it, packed in arrays, and gets one
-bit back. Extensions are told apart by 62 bits besides those that choose the bucket.
+bit back. The more shards there are, the fewer fingerprints share a message, so no step handles
+messages one by one. Extensions are told apart by 62 bits besides those that choose the bucket.
 """
 
 import math
@@ -23,7 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import list_array, ranges, run_offsets, run_starts, run_sums
+from riskloom.llm.arrays import (
+    binary_array,
+    binary_runs,
+    list_array,
+    ranges,
+    run_offsets,
+    run_starts,
+    run_sums,
+)
 from riskloom.llm.batches import text_slices, valid_text
 from riskloom.llm.text import Characters, RollingHash, Words, window_starts
 
@@ -71,31 +80,40 @@ class _Lookup:
         flags = is_indexed * _INDEXED | (self._counts() > 1) * _REPEATED
         entries = marks << _FLAG_BITS | flags.astype(marks.dtype)
         buckets, bounds = self._buckets(bucket_count)
-        contents = [entries[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-        return _messages(np.full(len(buckets), shard_no), buckets, contents)
+        return _messages(np.full(len(buckets), shard_no), buckets, binary_array(bounds, entries))
 
     def confirmed(self, answers: pa.Table, bucket_count: int) -> np.ndarray:
         """The positions whose fingerprint the buckets have confirmed."""
         sizes = np.diff(self._buckets(bucket_count)[1])
-        contents = answers.sort_by("bucket")["content"].to_pylist()
-        bits = [
-            np.unpackbits(np.frombuffer(content, np.uint8), count=size).astype(bool)
-            for content, size in zip(contents, sizes, strict=True)
-        ]
-        return self.positions[np.repeat(np.concatenate([np.empty(0, bool), *bits]), self._counts())]
+        bits = _unpacked(answers.sort_by("bucket")["content"], sizes)
+        return self.positions[np.repeat(bits, self._counts())]
+
+
+def _messages(shards: np.ndarray, buckets: np.ndarray, contents: pa.Array) -> pa.Table:
+    return pa.table({"shard": shards, "bucket": buckets, "content": contents})
+
+
+def _packed(bits: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each run of ``bits`` as a byte string."""
+    offsets = run_offsets((sizes + 7) // 8)
+    padded = np.zeros(8 * offsets[-1], bool)
+    padded[ranges(8 * offsets[:-1], sizes)] = bits
+    return binary_array(offsets, np.packbits(padded))
 
 
-def _messages(shards: np.ndarray, buckets: np.ndarray, contents: list[bytes]) -> pa.Table:
-    columns = {"shard": shards, "bucket": buckets, "content": pa.array(contents, pa.binary())}
-    return pa.table(columns)
+def _unpacked(contents: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`_packed`."""
+    if len(contents) != len(sizes):
+        raise ValueError("the documents changed between two readings")
+    offsets, packed = binary_runs(contents, np.uint8)
+    return np.unpackbits(packed).view(bool)[ranges(8 * offsets[:-1], sizes)]
 
 
 def _answered(questions: DataFrame, entry_type: type) -> DataFrame:
     """One bit per entry: whether some shard has indexed it, and it occurs twice in the corpus."""
 
     def answer(bucket: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(content, entry_type) for content in bucket["content"].to_pylist()]
-        entries = np.concatenate(parts)
+        offsets, entries = binary_runs(bucket["content"], entry_type)
         order = np.argsort(entries)
         entries = entries[order]
         firsts = run_starts(entries >> _FLAG_BITS)
@@ -103,9 +121,7 @@ def _answered(questions: DataFrame, entry_type: type) -> DataFrame:
         holds = (flags & _INDEXED > 0) & ((flags & _REPEATED > 0) | (senders > 1))
         bits = np.empty(len(order), bool)
         bits[order] = np.repeat(holds, senders)
-        replies = np.split(bits, np.cumsum([len(part) for part in parts[:-1]], dtype=int))
-        contents = [np.packbits(reply).tobytes() for reply in replies]
-        return _messages(bucket["shard"], bucket["bucket"], contents)
+        return _messages(bucket["shard"], bucket["bucket"], _packed(bits, np.diff(offsets)))
 
     return questions.groupBy("bucket").applyInArrow(answer, _MESSAGES)
 

@@ -36,6 +36,13 @@ def test_chance_repeats_in_a_tiny_vocabulary(spark, width):
     assert_same_rows(result, by_counting(rows, width))
 
 
+def test_far_more_buckets_than_a_shard_has_fingerprints(spark):
+    texts = [words(no % 7, no) + words(12, no % 9) + words(no % 5, -no) for no in range(14)]
+    rows = [{"doc_id": no, "text": " ".join(text)} for no, text in enumerate(texts)]
+    result = remove_repeats(documents(spark, rows), 8, shard_bytes=1)
+    assert_same_rows(result, by_counting(rows, 8))
+
+
 def test_passages_at_every_alignment_and_odd_rows(spark, folder):
     texts = []
     for shift in range(18):
