@@ -6,8 +6,11 @@ principle). So the pieces are looked up exactly, and only the text around a hit
 Myers' bit-parallel edit distance (JACM 1999). No match within the budget is missed.
 
 Words are runs of letters and digits without regard to case, so a change of layout, punctuation or
-capitals costs nothing. Documents are never shuffled: the items go to them, in blocks of bounded
-size, and each block takes one pass.
+capitals costs nothing.
+
+A benchmark that fits one block is broadcast, and the documents are not shuffled. A larger one stays
+distributed: its pieces are joined to the texts' windows, and each text then meets only the items
+that it has hit. Both ways measure with the same code and give the same result.
 """
 
 import math
@@ -16,15 +19,19 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from riskloom.llm.arrays import ranges
+from riskloom.llm.arrays import list_array, ranges, run_offsets
 from riskloom.llm.batches import Texts, map_texts, share, valid_text
 from riskloom.llm.text import Characters, RollingHash, Words, window_starts
+from riskloom.operators.groups import key_table, totals_for_join
+from riskloom.workspace import scratch_table
 
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 32 * 1024 * 1024
 LEAKS_TYPE = "array<struct<item_id: bigint, edits: int, start: bigint, end: bigint>>"
 
 
@@ -76,25 +83,37 @@ def _merged(stretches: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     yield start, end
 
 
+class _Pieces:
+    """Items cut into one piece more than their ``budgets`` of edits.
+
+    A piece is ``width`` words of its ``item``, from ``place`` on, and has the fingerprint ``key``.
+    """
+
+    def __init__(self, words: Words, tolerance: Tolerance):
+        self.budgets = np.floor(np.round(words.counts * tolerance.error_rate, 9)).astype(np.int64)
+        self.counts = np.where(words.counts >= tolerance.min_words, self.budgets + 1, 0)
+        self.item = np.repeat(np.arange(len(self.counts)), self.counts)
+        length, count = words.counts[self.item], self.counts[self.item]
+        piece_no = ranges(0, self.counts)
+        self.place = piece_no * length // count
+        self.width = (piece_no + 1) * length // count - self.place
+        self.key = RollingHash(words.hashes).of(words.offsets[self.item] + self.place, self.width)
+
+
 class _PieceIndex:
     """A block of items, with the fingerprints of their pieces in sorted order."""
 
     def __init__(self, item_ids: Sequence[int], texts: Texts, tolerance: Tolerance):
         words = Words.folded(Characters(texts))
+        pieces = _Pieces(words, tolerance)
         self._item_ids, self._words, self._offsets = item_ids, words.hashes, words.offsets
-        self._budgets = np.floor(np.round(words.counts * tolerance.error_rate, 9)).astype(np.int64)
-
-        piece_counts = np.where(words.counts >= tolerance.min_words, self._budgets + 1, 0)
-        item, piece_no = np.repeat(np.arange(len(texts)), piece_counts), ranges(0, piece_counts)
-        place = piece_no * words.counts[item] // piece_counts[item]
-        width = (piece_no + 1) * words.counts[item] // piece_counts[item] - place
-        keys = RollingHash(words.hashes).of(words.offsets[item] + place, width)
-        before = place + self._budgets[item]
-        after = words.counts[item] - place + self._budgets[item]
+        self._budgets, item, keys = pieces.budgets, pieces.item, pieces.key
+        before = pieces.place + self._budgets[item]
+        after = words.counts[item] - pieces.place + self._budgets[item]
 
         order = np.argsort(keys)
         self._keys, self._pieces = keys[order], np.column_stack([item, before, after])[order]
-        self._widths = np.unique(width).tolist()
+        self._widths = np.unique(pieces.width).tolist()
         # Nearly all windows miss, and a look at this table tells so faster than a search.
         self._shift = 64 - (32 * len(keys) + 1).bit_length()
         self._may_hit = np.zeros(1 << (64 - self._shift), bool)
@@ -147,44 +166,104 @@ class _PieceIndex:
         return edits, end - length, end
 
 
+def _item_pieces(tolerance: Tolerance) -> Column:
+    """The fingerprint and width of each piece of ``text``."""
+
+    def cut(texts: Texts) -> pa.Array:
+        pieces = _Pieces(Words.folded(Characters(texts)), tolerance)
+        fields = pa.record_batch({"key": pieces.key.view(np.int64), "width": pieces.width})
+        return list_array(run_offsets(pieces.counts), fields.to_struct_array())
+
+    return map_texts("text", cut, "array<struct<key: bigint, width: bigint>>")
+
+
+def _window_keys(widths: Sequence[int]) -> Column:
+    """The distinct fingerprints of all runs of words in ``text`` that have one of ``widths``."""
+
+    def roll(texts: Texts) -> pa.Array:
+        words = Words.folded(Characters(texts))
+        words_left = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.hashes))
+        starts, width_no = np.nonzero(words_left[:, None] >= widths)
+        keys = RollingHash(words.hashes).of(starts, np.array(widths, np.int64)[width_no])
+        return list_array(np.searchsorted(starts, words.offsets), keys.view(np.int64))
+
+    return F.array_distinct(map_texts("text", roll, "array<bigint>"))
+
+
+def _leaks_among_suspects(tolerance: Tolerance) -> Column:
+    """Those of the row's ``suspects`` (``item_id``, ``text``) that its ``text`` holds."""
+    leaks_type = to_arrow_type(DataType.fromDDL(LEAKS_TYPE))
+
+    @F.arrow_udf(LEAKS_TYPE)
+    def measure(texts: pa.Array, item_ids: pa.Array, items: pa.Array) -> pa.Array:
+        found = [
+            _PieceIndex(own_ids.as_py(), own_items.as_py(), tolerance).leaks([text.as_py()])[0]
+            for text, own_ids, own_items in zip(texts, item_ids, items)
+        ]
+        return pa.array(found, leaks_type)
+
+    return measure.asNondeterministic()("text", "suspects.item_id", "suspects.text")
+
+
 class Benchmark:
     """The test items in ``items`` (``item_id``, ``text``), ready to be looked for.
 
     Items without text are ignored, and a repeated item counts once. Without items, nothing has
-    leaked. The items are measured first, and indexed in blocks of about ``block_bytes``.
+    leaked. The items are measured first; no process holds much more than ``block_bytes`` of them.
     """
 
     def __init__(
         self, items: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
     ):
-        items = items.select("item_id", valid_text("text").alias("text"))
+        items = items.select("item_id", valid_text("text").alias("text")).where("text != ''")
         size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        block_count = max(1, math.ceil(size / block_bytes))
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
-        self._blocks = []
-        for block_no in range(block_count):
-            chosen = items.where((block == block_no) & (F.col("text") != "")).distinct()
-            item_ids, texts = chosen.toArrow().to_pydict().values()
-            self._blocks.append(share(items.sparkSession, _PieceIndex(item_ids, texts, tolerance)))
-
-    def leaks_in(self, text: Column | str) -> Column:
-        """The items that the whole of ``text`` holds, by ``item_id``; none if it is null or empty.
-
-        Each comes with the ``edits`` to its closest passage, and that passage's ``start`` and
-        ``end`` in code points. Of equally close passages, the one that ends first is given.
+        self._items, self._tolerance = items.distinct(), tolerance
+        self._block_count, self._index = math.ceil(size / block_bytes), None
+        if size <= block_bytes:
+            item_ids, texts = self._items.toArrow().to_pydict().values()
+            self._index = share(items.sparkSession, _PieceIndex(item_ids, texts, tolerance))
+
+    def screen(self, documents: DataFrame, *columns: str) -> DataFrame:
+        """Every document's ``columns`` as the struct ``row``, and the ``leaks`` in its whole text.
+
+        These are the items that it holds, by ``item_id``; none if it is null or empty. Each comes
+        with the ``edits`` to its closest passage, and that passage's ``start`` and ``end`` in code
+        points. Of equally close passages, the one that ends first is given.
         """
-
-        def search(block: Broadcast) -> Column:
-            return map_texts(text, lambda texts: block.value.leaks(texts), LEAKS_TYPE)
-
-        return F.sort_array(F.concat(*map(search, self._blocks)))
+        rows = documents.select(F.struct(*columns).alias("row"), "text")
+        if (index := self._index) is not None:
+            leaks = map_texts("text", lambda texts: index.value.leaks(texts), LEAKS_TYPE)
+        else:
+            rows = rows.withColumn("digest", F.unhex(F.sha1("text")))
+            rows = rows.join(self._leaks_by_join(rows), "digest", "left")
+            leaks = F.coalesce("leaks", F.array())
+        return rows.select("row", F.sort_array(leaks).alias("leaks"))
+
+    def _leaks_by_join(self, rows: DataFrame) -> DataFrame:
+        """``digest`` and ``leaks`` of the distinct texts that have any. Copies are searched once."""
+        texts = key_table(rows, "digest", valid_text("text").alias("text"))
+        items = self._items.withColumn("item", F.xxhash64("item_id", "text"))
+        items = scratch_table(items, "test-items")
+        pieces = items.select("item", F.inline(_item_pieces(self._tolerance)))
+        pieces = scratch_table(pieces, "test-pieces")
+        widths = [width for (width,) in pieces.select("width").distinct().collect()]
+
+        windows = texts.select("digest", F.explode(_window_keys(widths)).alias("key"))
+        hits = key_table(windows.join(pieces, "key"), "digest", "item").join(items, "item")
+        # Items that share a phrase are all hit together, so a text meets them block by block.
+        hits = hits.withColumn("block", F.pmod("item", F.lit(self._block_count)))
+        gathered = F.collect_list(F.struct("item_id", "text"))
+        suspects = totals_for_join(hits, "digest", "block", suspects=gathered).join(texts, "digest")
+        leak = F.explode(_leaks_among_suspects(self._tolerance)).alias("leak")
+        leaks = suspects.select("digest", leak).groupBy("digest")
+        return scratch_table(leaks.agg(F.collect_list("leak").alias("leaks")), "leaks")
 
 
 def find_leaks(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """``doc_id`` and ``leaks`` for every row, also a repeated one or one without an id."""
-    return documents.select("doc_id", benchmark.leaks_in("text").alias("leaks"))
+    return benchmark.screen(documents, "doc_id").select("row.*", "leaks")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The rows, with all their columns, whose text holds no test item."""
-    return documents.where(F.size(benchmark.leaks_in("text")) == 0)
+    return benchmark.screen(documents, "*").where(F.size("leaks") == 0).select("row.*")

@@ -7,8 +7,8 @@ from riskloom.sources.tables import small_table
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "bag block bucket class_id count document draw keep label leaks node rank row score shard size "
-    "spans target weight words _draw"
+    "bag block bucket class_id count digest document draw is_copy item keep key label leaks node "
+    "rank row score shard size spans target weight words _draw"
 ).split()
 
 # The syllables of four invented languages; the first two and the last two are close relatives.

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import (
     Benchmark,
     Tolerance,
@@ -98,6 +99,27 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_same_rows(kept, rows.where("doc_id > 0"))
 
 
+def test_a_benchmark_beyond_one_block_is_joined_and_finds_the_same(spark, configure, monkeypatch):
+    stem = "which of the following is"
+    questions = [" ".join([stem, *words(10, no)]) for no in range(60)]
+    odd_items = [(7, ITEM), (7, ITEM), (None, ITEM), (1, None), (2, ""), (3, "pad pad")]
+    tests = items(spark, [*enumerate(questions, 100), *odd_items])
+    texts = [stem, " ".join(questions), "pad " * 50_000 + ITEM, *[questions[0]] * 30]
+    rows = documents(spark, texts + odd_rows(ITEM))
+    expected = find_leaks(rows, Benchmark(tests)).collect()
+
+    monkeypatch.delattr(decontamination, "share")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    large = Benchmark(tests, block_bytes=1_000)
+    assert_same_rows(find_leaks(rows, large), expected)
+    assert_same_rows(drop_contaminated(rows, large), rows.where("doc_id BETWEEN -3 AND 0"))
+
+
+def test_a_joined_benchmark_may_have_no_item_long_enough(spark):
+    short = Benchmark(items(spark, [(1, "too short")]), block_bytes=1)
+    assert_same_rows(find_leaks(documents(spark, ["too short"]), short), [(0, [])])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [ITEM]), Benchmark(items(spark))).count() == 1
     assert find_leaks(documents(spark), Benchmark(items(spark, [(1, ITEM)]))).collect() == []
