@@ -3,7 +3,7 @@
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 tasks only propose candidates: every offset with a plausible header, and the offset at which its
 successor would start. The true records are those on the chain from the start of the file.
-In a ``.gz`` archive each record is a gzip member, and a candidate is a member that inflates to one.
+In a file that begins as gzip, each record is a member, and candidates are members that hold one.
 
 The chain is found by pointer jumping, on two levels. Spark jumps from split to split, which takes
 a number of steps logarithmic in the splits of a file and tells where the chain enters each. From
@@ -96,25 +96,22 @@ def _plain_candidates(window: _Window) -> Iterator[tuple[int, int]]:
 
 
 def _gzip_candidates(window: _Window) -> Iterator[tuple[int, int]]:
-    """Where an intact gzip member starts and ends whose content begins like a record."""
+    """Where an intact gzip member starts and ends that is empty or begins like a record."""
     for start in window.starts_of(_GZIP_MAGIC):
         inflater, end, head = zlib.decompressobj(wbits=31), start, b""
         with suppress(zlib.error):
             while not inflater.eof and (end < len(window.data) or window.extend()):
                 piece = window.data[end : end + _READ_AHEAD]
                 head, end = (head + inflater.decompress(piece))[:16], end + len(piece)
-        if inflater.eof and re.match(_MAGIC, head):
+        if inflater.eof and (not head or re.match(_MAGIC, head)):
             yield start, end - len(inflater.unused_data)
 
 
-def _is_compressed(path: str) -> bool:
-    return path.endswith(".gz")
-
-
 def _propose(split: dict) -> list[dict]:
     """The split's candidates, with the offset at which the chain from each ``exits`` them."""
-    candidates = _gzip_candidates if _is_compressed(split["path"]) else _plain_candidates
     with _open(split["path"]) as file:
+        is_compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        candidates = _gzip_candidates if is_compressed else _plain_candidates
         links = list(candidates(_Window(file, split["start"], split["end"])))
     offsets, successors = split["start"] + np.array(links, np.int64).reshape(-1, 2).T
     *_, last = _jump_tables(offsets, successors)
@@ -146,7 +143,10 @@ def _read_reachable(split: dict) -> list[dict]:
         stream = pa.BufferReader(file.read_buffer(chain_end - split["entry"]))
     for offset, successor in zip(offsets[reached].tolist(), successors[reached].tolist()):
         stored = stream.read(successor - offset)
-        headers, rest = _split_header(gzip.decompress(stored) if _is_compressed(path) else stored)
+        record = gzip.decompress(stored) if stored.startswith(_GZIP_MAGIC) else stored
+        if not record:
+            continue
+        headers, rest = _split_header(record)
         if not rest.endswith(_BLANK_LINE):
             raise BrokenArchive(f"{path} has a record of the wrong length at byte {offset}")
         block = rest.removesuffix(_BLANK_LINE)
@@ -192,9 +192,9 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     """The records of the archives at ``path``, in ``RECORD_SCHEMA``.
 
     Header names are in lower case. For an HTTP message, ``payload`` is its body as stored; for any
-    other record it is the whole block. An empty file has no records. A file that is cut short or
-    holds anything but records raises ``BrokenArchive``, so nothing is skipped in silence. Tasks
-    read their byte ranges through Arrow, which knows local files, HDFS, S3 and others.
+    other record it is the whole block. An empty file or gzip member has no records. A file that is
+    cut short or holds anything but records raises ``BrokenArchive``, so nothing is skipped in
+    silence. Tasks read their byte ranges through Arrow, which knows local files, HDFS, S3 and more.
     """
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
     files = listing.select(F.col("_metadata.file_path").alias("path"), "length")

@@ -1,11 +1,14 @@
 """Writing web pages as WARC 1.1 archives (ISO 28500), with each distinct payload stored once.
 
 Records are put together by column expressions and written by Spark's own writer, so any Hadoop
-file system will do and a failed task leaves nothing behind.
+file system will do and a failed task leaves nothing behind. As the standard recommends, each record
+is compressed as a gzip member of its own, so that a reader can start at any of them.
 """
 
+import gzip
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_GZIP_LEVEL = 3
 
 
 def payload_digest(payload: ColumnOrName) -> Column:
@@ -52,8 +56,32 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return scratch_table(digests.join(originals, "digest").where("page_id > original"), "revisits")
 
 
+def _member_less_last_byte(record: bytes) -> bytes:
+    """``record`` as a gzip member, but for a final zero byte, which Spark adds as the line end.
+
+    A member ends in the highest byte of its length, which is zero below 16 MB. A longer one is
+    followed by an empty member.
+    """
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
+def _write_members(records: DataFrame, folder: str) -> None:
+    @F.arrow_udf("binary")
+    def members(batch: pa.Array) -> pa.Array:
+        return pa.array([_member_less_last_byte(record.as_py()) for record in batch], pa.binary())
+
+    whole = F.concat("record", F.lit(_CRLF * 2)).cast("binary")
+    lines = records.select(members(whole).cast("string"))
+    lines.write.text(folder, compression="none", lineSep="\0")
+
+
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    compress: bool = True,
 ) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to a new ``folder``.
 
@@ -61,6 +89,7 @@ def write_archives(
     a response, and the others are revisits that refer to it. Repeated rows give repeated records,
     and a page without an id is always a response. Null html is an empty payload. A null address is
     ``about:blank``, and white space in an address is escaped. No pages give an empty archive.
+    The files have Spark's usual names, whether or not they are written with ``compress``.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", payload_digest("payload"))
@@ -87,5 +116,9 @@ def write_archives(
             "Content-Length": F.octet_length("block"),
         },
     )
-    records = pages.withColumn("block", block).select(F.concat(warc_header, "block"))
-    records.write.text(folder, compression="none", lineSep=_CRLF * 2)
+    record = F.concat(warc_header, "block").alias("record")
+    records = pages.withColumn("block", block).select(record)
+    if compress:
+        _write_members(records, folder)
+    else:
+        records.write.text(folder, compression="none", lineSep=_CRLF * 2)

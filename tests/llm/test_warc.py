@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -84,15 +85,29 @@ def test_every_page_comes_back_and_copies_refer_to_the_first(spark, folder):
     assert_same_rows(archive_round_trip(spark, folder), expected)
 
 
-def test_small_payloads_are_stored_again_and_addresses_cannot_forge_headers(spark, folder):
+@pytest.mark.parametrize("compress", [False, True])
+def test_small_payloads_are_stored_again_and_addresses_forge_no_headers(spark, folder, compress):
     pairs = [(1, "ab"), (2, "ab"), (3, "abc"), (4, "abc")]
     rows = pages(spark, pairs, url="http://site.example/\r\nContent-Length: 1")
-    write_archives(rows.coalesce(1), f"{folder}/archives", min_revisit_bytes=3)
+    write_archives(rows.coalesce(1), f"{folder}/archives", min_revisit_bytes=3, compress=compress)
     records = read_archives(spark, f"{folder}/archives")
     payloads = records.select(page_id_in(records.headers["warc-record-id"]), "payload")
     assert_same_rows(payloads, [(1, b"ab"), (2, b"ab"), (3, b"abc"), (4, b"")])
     [archive] = Path(folder, "archives").glob("part-*")
-    assert archive.read_bytes().startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    content = gzip.decompress(archive.read_bytes()) if compress else archive.read_bytes()
+    assert content.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+
+
+def test_a_compressed_archive_is_the_plain_one_with_a_member_per_record(spark, tmp_path):
+    htmls = ["first", "x" * 2**24, record(b"inner").decode()]
+    rows, moment = pages(spark, enumerate(htmls)).coalesce(1), datetime(2025, 5, 21)
+    for name in ("plain", "gzip"):
+        write_archives(rows, str(tmp_path / name), captured_at=moment, compress=name == "gzip")
+    [plain], [compressed] = (tmp_path.glob(f"{name}/part-*") for name in ("plain", "gzip"))
+    assert gzip.decompress(compressed.read_bytes()) == plain.read_bytes()
+    for archive in (plain, compressed):
+        sizes = read_archives(spark, str(archive)).selectExpr("length(payload)")
+        assert_same_rows(sizes, [(len(html),) for html in htmls])
 
 
 def test_no_pages_give_no_records(spark, folder):
