@@ -21,6 +21,7 @@ from riskloom.functions.times import (
     time_literal,
     time_of_day,
 )
+from riskloom.schemas import require_columns
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,10 @@ COUNT_CHART = Chart(timedelta(seconds=30), 5000, timedelta(milliseconds=25))
 AMOUNT_CHART = Chart(timedelta(seconds=10), 1200, timedelta(seconds=1))
 LIST_ROWS = 12
 # The views need these columns of a result table. They derive the others, or do without them.
-ESSENTIAL_COLUMNS = ("id", "amount", "fraud_probability", "detected_at")
+ESSENTIAL_COLUMNS = ("id", "fraud_probability", "detected_at")
 _SHOWN_COLUMNS = (
     *ESSENTIAL_COLUMNS,
+    "amount",
     "transaction_id",
     "transaction_type",
     "risk_score",
@@ -91,7 +93,8 @@ def latest_rows(results: DataFrame, count: int) -> DataFrame:
 
 
 def shown_columns(results: DataFrame) -> DataFrame:
-    """All that the charts and lists can use of a result table."""
+    """All that the charts and lists can use of a result table, which must have the essentials."""
+    require_columns(results, ESSENTIAL_COLUMNS, "the result table")
     return _present(results, *_SHOWN_COLUMNS)
 
 
@@ -138,7 +141,12 @@ def count_chart(transactions: DataFrame, clock: datetime, chart: Chart = COUNT_C
 def amount_chart(
     transactions: DataFrame, clock: datetime, chart: Chart = AMOUNT_CHART
 ) -> DataFrame:
-    """Payment volume per bucket, oldest first, rejected payments and refunds included."""
+    """Payment volume per bucket, oldest first, rejected payments and refunds included.
+
+    A table without amounts gives a chart without points.
+    """
+    if "amount" not in transactions.columns:
+        transactions = transactions.withColumn("amount", F.lit(0.0)).where("false")
     buckets = (
         _plotted_rows(transactions, clock, chart)
         .groupBy("time_bucket")
@@ -148,14 +156,15 @@ def amount_chart(
 
 
 def _listed_rows(results: DataFrame, clock: datetime, count: int) -> DataFrame:
+    """A stored risk score is shown as a whole number, and a derived one as it is."""
     row_no = F.row_number().over(Window.orderBy(*_newest_first()))
-    return normalize(latest_rows(results, count).withColumn("row_no", row_no), clock).withColumns(
-        {
-            "amount_text": format_currency("amount"),
-            "probability_text": format_percent(F.col("fraud_probability") * 100),
-            "risk_score": F.col("risk_score").try_cast("int"),
-        }
-    )
+    newest = latest_rows(shown_columns(results), count).withColumn("row_no", row_no)
+    cells = {"probability_text": format_percent(F.col("fraud_probability") * 100)}
+    if "amount" in results.columns:
+        cells["amount_text"] = format_currency("amount")
+    if "risk_score" in results.columns:
+        cells["risk_score"] = F.col("risk_score").try_cast("int")
+    return normalize(newest, clock).withColumns(cells)
 
 
 def transaction_list(transactions: DataFrame, clock: datetime, count: int = LIST_ROWS) -> DataFrame:

@@ -72,7 +72,7 @@ def normalize_results(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Every row of both result tables in one repaired form."""
-    results = Tables(spark, data_dir).results(*live_views.ESSENTIAL_COLUMNS)
+    results = Tables(spark, data_dir).results(*live_views.ESSENTIAL_COLUMNS, "amount")
     repaired = {name: live_views.normalize(rows, clock) for name, rows in results.items()}
     return union_named(repaired, "table_name").select(
         "table_name",

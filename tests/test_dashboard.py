@@ -12,6 +12,7 @@ from riskloom.operators.live_views import (
     count_chart,
     latest_rows,
     normalize,
+    transaction_list,
 )
 from riskloom.sources.store import DecisionStore, ResultTable
 from riskloom.sources.tables import small_table
@@ -75,6 +76,19 @@ def test_repair_derives_absent_columns_and_reads_text(spark):
     assert_same_rows(normalize(repaired, CLOCK), expected)
 
 
+def test_a_list_shows_only_what_its_table_has_or_implies(spark):
+    rows = samples.transactions(spark, [{"fraud_probability": 0.755}])
+    listed = transaction_list(rows.select("id", "detected_at", "fraud_probability"), CLOCK)
+    assert listed.columns == ["row_no", "probability_text", "risk_score", "status", "time_str"]
+    assert_same_rows(listed, [(1, "75.50%", 75.5, "REJECTED", "00:00:00")])
+
+
+@pytest.mark.parametrize("name", ["id", "detected_at", "fraud_probability"])
+def test_a_list_names_the_essential_column_that_it_lacks(spark, name):
+    with pytest.raises(ValueError, match=f"lacks columns: {name}"):
+        transaction_list(samples.transactions(spark).drop(name), CLOCK)
+
+
 def test_status_is_upper_cased_by_unicode_rules(spark):
     rows = samples.transactions(spark, [{"status": " maß "}, {"status": None}])
     assert_same_rows(normalize(rows, CLOCK).select("status"), [(" MASS ",), ("NONE",)])

@@ -223,3 +223,12 @@ def test_the_dashboard_does_without_optional_columns(spark, run):
     alerts = samples.alerts(spark, rows).drop(*optional)
     figures = run("refresh_dashboard", transactions, alerts).select("item_name", "item_value")
     assert {("rejected_count", 1.0), ("avg_risk", 75.0), ("t", 75.0)} < set(figures.collect())
+
+
+def test_tables_without_amounts_are_reported_without_them(spark, run):
+    rows = [{"fraud_probability": 0.755, "transaction_id": "t"}]
+    transactions = samples.transactions(spark, rows).drop("amount", "risk_score")
+    figures = run("refresh_dashboard", transactions, samples.alerts(spark, rows).drop("amount"))
+    values = dict(figures.select("report", "item_value").collect())
+    assert values["recent_transactions"] == 75.5 and values["count_series"] == 1
+    assert "amount_series" not in values
