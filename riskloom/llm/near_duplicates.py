@@ -22,7 +22,7 @@ from riskloom.llm.arrays import combine, list_array, run_offsets, run_sums, scra
 from riskloom.llm.bag_minhash import Bags, signatures
 from riskloom.llm.batches import Texts, map_texts
 from riskloom.operators.components import component_labels
-from riskloom.operators.groups import key_table, totals_for_join
+from riskloom.operators.groups import first_per_key, key_table, totals_for_join
 from riskloom.workspace import scratch_table
 
 # Bounds are eased by this much, so that rounding cannot lose a pair right at the threshold.
@@ -181,10 +181,15 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each class: the one with the smallest id.
 
-    Of rows that share that id, one stays. Rows without an id all stay.
+    Of rows that share that id, one stays. Rows without an id all stay. Only the rows of such
+    shared ids are grouped; all others merely pass a join, which Spark can split at a hot key.
     """
-    copies = near_duplicate_classes(documents, similarity).where("doc_id != class_id")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("draw"), F.struct("*").alias("row"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("draw"))
-    ranked = rows.join(key_table(copies, "doc_id"), "doc_id", "left_anti").withColumn("rank", rank)
-    return ranked.where("rank = 1 OR doc_id IS NULL").select("row.*")
+    classes = near_duplicate_classes(documents, similarity).where("doc_id IS NOT NULL")
+    ids = classes.groupBy("doc_id").agg(
+        F.expr("any(doc_id != class_id) AS is_copy"), F.expr("count(*) > 1 AS is_shared")
+    )
+    surplus = scratch_table(ids.where("is_copy OR is_shared"), "surplus-ids")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    sharing = rows.join(key_table(surplus.where("NOT is_copy"), "doc_id"), "doc_id", "left_semi")
+    firsts = first_per_key(sharing, ["doc_id"], F.xxhash64("row.text"))
+    return rows.join(surplus, "doc_id", "left_anti").union(firsts).select("row.*")

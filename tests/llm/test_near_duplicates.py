@@ -11,7 +11,7 @@ from riskloom.llm import near_duplicates
 from riskloom.llm.bag_minhash import Bags, signatures
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from riskloom.llm.queries import near_duplicates as near_duplicate_query
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import documents, odd_rows, words, write_tables
 
 
@@ -105,6 +105,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert_same_rows(kept, rows.where("doc_id IS NULL OR doc_id NOT IN (1, 2)").distinct())
+    assert "Window" not in plan_of(kept)
 
 
 def test_no_documents_give_no_rows(spark):
