@@ -240,7 +240,7 @@ class Benchmark:
         return rows.select("row", F.sort_array(leaks).alias("leaks"))
 
     def _leaks_by_join(self, rows: DataFrame) -> DataFrame:
-        """``digest`` and ``leaks`` of the distinct texts that have any. Copies are searched once."""
+        """``digest`` and ``leaks`` of the distinct texts that have any; copies count once."""
         texts = key_table(rows, "digest", valid_text("text").alias("text"))
         items = self._items.withColumn("item", F.xxhash64("item_id", "text"))
         items = scratch_table(items, "test-items")
