@@ -8,13 +8,14 @@ Prediction is a narrow step.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
+from itertools import batched, chain, combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import ColumnOrName
+from riskloom.llm.arrays import run_offsets, run_sums
 from riskloom.llm.batches import Texts, map_texts, share
 from riskloom.llm.samples import training_sample
 from riskloom.llm.sparse import FEATURE_COUNT, SparseRows, feature_numbers, sigmoid
@@ -41,6 +42,10 @@ _LONGEST_GRAM = 3
 _GRAM_MULTIPLIER = 0x9E3779B1
 _SVM_COST = 10.0
 _SVM_PASSES = 8
+# A text that changes language is judged in passages of this many characters. Those that hold a
+# change are unclear themselves, so only a share of them has to be clear.
+_PASSAGE_LENGTH = 200
+_CLEAR_SHARE = 2 / 3
 
 
 def letter_grams(texts: Texts) -> SparseRows:
@@ -138,6 +143,23 @@ def _predict(families: Sequence[_Family], texts: Texts) -> list[tuple]:
     return predictions
 
 
+def _scores(families: Sequence[_Family], texts: Texts) -> np.ndarray:
+    return np.array([score for *_, score in _predict(families, texts)])
+
+
+def _identified(families: Sequence[_Family], texts: Texts, min_score: float) -> np.ndarray:
+    scores = _scores(families, texts)
+    is_clear = scores > min_score
+    doubtful = np.flatnonzero((scores > 0) & ~is_clear)
+    if len(doubtful):
+        cuts = [list(map("".join, batched(texts[no], _PASSAGE_LENGTH))) for no in doubtful]
+        passages, offsets = list(chain(*cuts)), run_offsets(list(map(len, cuts)))
+        scores, lengths = _scores(families, passages), np.array(list(map(len, passages)))
+        clear, readable = (run_sums(lengths * (scores > low), offsets) for low in (min_score, 0))
+        is_clear[doubtful] = clear >= _CLEAR_SHARE * readable
+    return is_clear
+
+
 class LanguageIdentifier:
     """Fitted machines, shared with the executors."""
 
@@ -184,6 +206,17 @@ class LanguageIdentifier:
         result_type = "struct<family: string, lang: string, score: double>"
         return map_texts(text, lambda texts: _predict(families.value, texts), result_type)
 
+    def is_identified(self, text: ColumnOrName, min_score: float) -> Column:
+        """Whether ``text`` scores above ``min_score`` as a whole, or in two thirds of its passages.
+
+        A text that quotes at length from a second learned language has no clear winner, but each
+        of its parts has. False if the text is null or has no letter, or if nothing was learned.
+        """
+        families = self._families
+        return map_texts(
+            text, lambda texts: _identified(families.value, texts, min_score), "boolean"
+        )
+
 
 def _grouped(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> dict[str, list]:
     family_of = {language: name for name, members in families.items() for language in members}
@@ -202,5 +235,5 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 def keep_identified(
     documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.65
 ) -> DataFrame:
-    """The rows, with all their columns, that are in a learned language beyond ``min_score``."""
-    return documents.where(identifier.language_of("text")["score"] > min_score)
+    """The rows, with all their columns, that are clearly in one or more learned languages."""
+    return documents.where(identifier.is_identified("text", min_score))

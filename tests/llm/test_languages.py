@@ -1,6 +1,7 @@
 """Language identification, judged on documents that it has not learned from."""
 
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -62,6 +63,17 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, identifier):
     assert_same_rows(keep_identified(rows, identifier), rows.where("length(text) > 20"))
 
 
+def test_texts_in_two_learned_languages_stay_and_those_in_none_go(spark, identifier):
+    bilingual = [
+        f"{prose(one, count, 1)}\n{prose(other, 400 - count, 2)}"
+        for one, other in combinations(SYLLABLES, 2)
+        for count in range(140, 261, 20)
+    ]
+    rows = documents(spark, [*bilingual, "это совсем другой язык " * 50, "全く別の言語" * 99])
+    assert sum(row.score <= 0.65 for row in identify_languages(rows, identifier).collect()) > 8
+    assert_same_rows(keep_identified(rows, identifier), rows.where(f"doc_id < {len(bilingual)}"))
+
+
 def test_features_do_not_depend_on_other_texts():
     texts = ["ab", None, "...", "c", "Dé f!"]
     together = letter_grams(texts)
