@@ -9,7 +9,7 @@ import pytest
 from riskloom.jobs import upkeep
 from riskloom.jobs.rollup import HourlyRollup
 from riskloom.schemas import ALERT_SCHEMA, TRANSACTION_SCHEMA
-from riskloom.sources.database import TRANSACTIONS_TABLE, Database
+from riskloom.sources.database import ALERTS_TABLE, TRANSACTIONS_TABLE, Database
 from riskloom.sources.store import DecisionStore
 from tests import samples
 from tests.compare import assert_same_rows, plan_of
@@ -138,6 +138,20 @@ def test_address_and_table_names_are_settings(spark, database, monkeypatch):
     assert [one.last_id(TRANSACTIONS_TABLE) for one in (database, renamed)] == [0, 1]
 
 
+def test_tables_in_a_schema_and_with_similar_names_are_each_created_once(spark, database):
+    names = {TRANSACTIONS_TABLE: "risk.Day1rows", ALERTS_TABLE: "risk.day_rows"}
+    renamed = Database.at(spark, database.url, names=names)
+    for _ in range(2):
+        renamed.create_tables()
+    assert [renamed.last_id(table) for table in names] == [0, 0]
+
+
+@pytest.mark.parametrize("name", ["", "two words", "rows; DELETE FROM rows", "a.b.c"])
+def test_a_table_name_cannot_carry_sql(spark, name):
+    with pytest.raises(ValueError, match="table name"):
+        Database(spark, "jdbc:unused", names={ALERTS_TABLE: name})
+
+
 def test_the_database_counts_statuses_exactly_and_picks_the_newest(spark, database):
     statuses = ["REJECTED", "REJECTED ", "REJECTED", None, "too new"]
     rows = [{"status": name, "detected_at": at(days=-no)} for no, name in enumerate(statuses)]
