@@ -88,6 +88,11 @@ class BatchTable:
             with self.new_batch(batch_no, tags) as draft:
                 self.conformed(rows).write.parquet(draft.path)
 
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the next batch once, and compact the groups behind it. Fits ``foreachBatch``."""
+        self.write_once(batch_no, rows)
+        self.compact(before=batch_no)
+
     def compact(self, before: int) -> None:
         """Copy each group that ends before batch ``before``, and gets no more, into few files."""
         for group in range(self._compacted_groups(), before // GROUP_BATCHES):

@@ -65,9 +65,7 @@ def watchlist_flagger(messages: DataFrame, alerts: DataFrame, folder: str) -> St
             for kind in _WATCHED
         ]
         flagged = counted.where("earlier > 0").groupBy(*MESSAGE_ID, "transaction_id")
-        hits.write_once(
-            batch_no, flagged.agg(*per_kind, F.max("last_alert_at").alias("last_alert_at"))
-        )
+        hits.append(flagged.agg(*per_kind, F.max("last_alert_at").alias("last_alert_at")), batch_no)
 
     events = decode_messages(messages, ["transaction_id", "account_id", "device_id"]).select(
         *MESSAGE_ID, "transaction_id", F.col("msg_time").alias("at"), _watched_ids()
@@ -135,7 +133,7 @@ def followup_matcher(
         earlier = {row.seen_in for row in holders.select("seen_in").distinct().collect()}
         old = seen.read_numbered(sorted(earlier - {batch_no}))
         found = _followups(new, new.union(old), within).union(_followups(old, new, within))
-        pairs.write_once(batch_no, found)
+        pairs.append(found, batch_no)
         index.add(new.selectExpr("*", f"{BATCH_NO} AS seen_in", "1 AS row_count"), batch_no)
 
     return StreamJob.of(rows, f"{folder}/checkpoint", handle_batch, pairs.read)

@@ -54,7 +54,7 @@ def resend_filter(
             .where(F.col("quiet").isNull() | (F.col("quiet") > span))
             .select("first.*")
         )
-        kept.write_once(batch_no, batch.join(fresh, list(MESSAGE_ID), "left_semi"))
+        kept.append(batch.join(fresh, list(MESSAGE_ID), "left_semi"), batch_no)
         newest = periods.agg(F.max("micros")).scalar()
         recent.write_once(batch_no, periods.where(F.col("micros") >= newest - span))
 
@@ -86,7 +86,7 @@ def late_event_flagger(
             high_mark=max_before("event_at"),
         )
         behind = marked.withColumn("seconds_behind", seconds_between("event_at", "high_mark"))
-        late.write_once(batch_no, behind.where(F.col("seconds_behind") > limit.total_seconds()))
+        late.append(behind.where(F.col("seconds_behind") > limit.total_seconds()), batch_no)
         marks.write_once(
             batch_no, marked.groupBy("msg_partition").agg(F.max("event_at").alias("event_at"))
         )

@@ -119,5 +119,5 @@ def accumulating(
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append final rows to a table, exactly once."""
     table = BatchTable(rows.sparkSession, f"{folder}/table", rows.schema)
-    write = _keeping_state(table, lambda batch, batch_no: table.write_once(batch_no, batch))
+    write = _keeping_state(table, table.append)
     return StreamJob.of(rows, f"{folder}/checkpoint", write, table.read)

@@ -78,7 +78,7 @@ def session_tracker(
             .withColumn("is_closed", F.coalesce(F.col("session_end") < out_of_reach, F.lit(False)))
         )
         parts.write_once(batch_no, merged)
-        closed.write_once(batch_no, _summaries(parts.read([batch_no]).where("is_closed")))
+        closed.append(_summaries(parts.read([batch_no]).where("is_closed")), batch_no)
 
     def all_sessions() -> DataFrame:
         finished = closed.next_batch_no()

@@ -12,6 +12,7 @@ from riskloom.models.feedback import labelled_events
 from riskloom.operators.features import training_rows
 from riskloom.plans.training.queries import stream_continuous_retraining
 from riskloom.schemas import ALERT_SCHEMA, ARRIVAL_ORDER, MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+from riskloom.sources import outputs
 from riskloom.sources.folders import Location
 from riskloom.sources.outputs import BatchTable
 from riskloom.sources.replay import Replay
@@ -78,6 +79,13 @@ def test_a_dropped_resend_still_extends_the_chain(run):
     assert_same_rows(kept.select("msg_offset", "msg_value"), [(0, b"same"), (301, b"same")])
 
 
+def test_an_ageing_monitor_is_read_from_compacted_groups(run, monkeypatch):
+    monkeypatch.setattr(outputs, "GROUP_BATCHES", 2)
+    kept = run(arrivals.resend_filter, [event(0)], [event(1)], [event(2)])
+    assert_same_rows(kept.select("msg_offset"), [(0,), (100,), (200,)])
+    assert all("_compacted" in path or "batch_no=2" in path for path in kept.inputFiles())
+
+
 def test_the_high_mark_outlives_batches_without_events(run):
     late = run(arrivals.late_event_flagger, [event(60)], [b"no event"], [event(50), event(49)])
     assert_same_rows(late.select("msg_offset", "seconds_behind"), [(201, 660.0)])
