@@ -1,5 +1,6 @@
 """The dashboard's figures over whole tables. They count rows as stored, without repair."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,9 @@ KPI_FIGURES = (
 )
 ADDITIVE_TOTALS = ("transaction_count", "rejected_count", "total_amount", "risk_sum", "risk_count")
 
+# A task of the cube holds up to eight groups in memory for each of its rows.
+_CUBE_ROWS_PER_TASK = 100_000
+
 
 def rejected_count() -> Column:
     """The number of rows whose status is exactly ``REJECTED``."""
@@ -210,13 +214,19 @@ def segment_cube(transactions: DataFrame) -> DataFrame:
     ``cube`` with a distinct count would shuffle each customer once per subset. Placing a
     customer's segments in one task first lets all eight be deduplicated where they are. A
     customer has at most one row per segment by then, however many payments they made.
+
+    For a large table, the number of those tasks follows the row count. Spark would size them by
+    the shuffled bytes, which do not show the eightfold growth that comes after the shuffle.
     """
+    tasks = math.ceil(transactions.count() / _CUBE_ROWS_PER_TASK)
+    is_large = tasks > transactions.sparkSession.sparkContext.defaultParallelism
+    placement = (tasks, "customer_id") if is_large else ("customer_id",)
     bits = {"detected_day": 4, "transaction_type": 2, "channel": 1}
     segments = (
         transactions.withColumn("detected_day", day_of("detected_at"))
         .groupBy("customer_id", *bits)
         .agg(*additive_totals())
-        .repartition("customer_id")
+        .repartition(*placement)
     )
     subsets = segments.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(7))))
     blanked = {

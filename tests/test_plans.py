@@ -9,6 +9,7 @@ from riskloom.models.scoring import with_decisions
 from riskloom.operators import graph
 from riskloom.operators.casework import cases
 from riskloom.operators.entities import with_customer_flag
+from riskloom.operators.kpis import segment_cube
 from riskloom.operators.messages import complete_events
 from riskloom.plans.catalog import QUERIES
 from riskloom.streaming import alert_joins
@@ -138,3 +139,19 @@ def test_a_hot_key_of_a_join_is_split(spark, configure, operator):
     result = operator(rows)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("waves", [2, 20])
+def test_the_cube_takes_more_tasks_for_more_rows(spark, waves):
+    tasks = waves * spark.sparkContext.defaultParallelism
+    transactions = spark.range(tasks * 100_000).selectExpr(
+        "string(id) AS customer_id",
+        "timestamp_ntz'2025-05-01 12:00:00' AS detected_at",
+        "'topup' AS transaction_type",
+        "'web' AS channel",
+        "'APPROVED' AS status",
+        "1d AS amount",
+        "5 AS risk_score",
+    )
+    placed = rf"hashpartitioning\(customer_id#\d+, {tasks}\), REPARTITION_BY_NUM"
+    assert re.search(placed, plan_of(segment_cube(transactions)))
