transaction_velocity: shuffle payments once per key

Symptom: 47 MB of transactions caused 466 MB of shuffle writes and 513 MB of reads.
Evidence: Every customer and merchant was cut into five-minute cells, listed again for each span and joined back; the cell windows alone read 8.6 million rows for 1.4 million payments.
Fix: Payments take their totals along through one shuffle per key. Only hot keys are cut into cells, and only a flood of tied rows still needs the join. No table is broadcast.
Effect: at 1 GB of input CPU 1009 -> 408 s, shuffle 5.24 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.97 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 71 MB; at 6 GB of input CPU 4763 -> 1524 s, shuffle 31.35 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 5.90 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 1080 -> 477 s, shuffle 5.15 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.98 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 604 -> 71 MB.

@@ -11,6 +11,8 @@ from riskloom.workspace import scratch_table
 
 # The number of pieces into which salting splits every key.
 SALTS = 4096
+# In the search for hot keys, a bucket is hot from this many times the mean size.
+_HOT_BUCKET_FACTOR = 8
 
 type Merge = Callable[[ColumnOrName], Column]
 
@@ -43,6 +45,18 @@ def key_table(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
     return scratch_table(rows.select(*key).distinct(), "keys")
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str], row_count: int, parts: int) -> Column:
+    """True for a row whose key holds more than one in ``parts`` of the ``row_count`` rows.
+
+    Keys are counted by hash bucket, which shuffles little however many there are, so it is also
+    true for the keys that share a bucket with a hot one. Fewer than ``parts`` buckets can be hot.
+    Null is a key like any other.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(parts * _HOT_BUCKET_FACTOR))
+    hot = rows.groupBy(bucket).count().where(F.col("count") > row_count / parts)
+    return bucket.isin([number for number, _ in hot.collect()])
+
+
 def totals_for_join(rows: DataFrame, *key: str, **totals: Column) -> DataFrame:
     """Aggregates by ``key``, in a form whose join back to the rows Spark can split at a hot key.
 

@@ -3,18 +3,24 @@
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from riskloom.functions.columns import ColumnOrName
+from riskloom.functions.columns import ColumnOrName, column
 from riskloom.functions.numbers import floor_to
 from riskloom.functions.times import micros_in
-from riskloom.operators.groups import union_all
+from riskloom.operators.groups import has_hot_key, union_all
+from riskloom.workspace import scratch_table, task_count
 
-# No task gets more of a key's rows than fall in one cell of time.
+# The rows of a hot key are dealt out to the tasks in cells of time no longer than this.
 _LONGEST_CELL = timedelta(minutes=5)
+# A key is hot if fewer than this many like it would fill a shuffle partition.
+_KEYS_PER_PARTITION = 4
+_ROWS_PER_TASK = 25_000
 
 
 def repeat_on_following_days(days: DataFrame, day: str, following: int) -> DataFrame:
@@ -49,56 +55,123 @@ def with_trailing_totals(
     """Add named trailing totals for each key column; ``time`` is in microseconds.
 
     A sum over no rows is 0, and a null key makes its totals null. A window frame that slides over
-    the rows would be added up afresh for each, and keep a key in one task; this does neither.
-    ``rows`` is read several times.
+    the rows would be added up afresh for each, and keep a hot key in one task; this does neither.
+    The rows are shuffled once per key column and take their totals along. ``rows`` is read
+    several times.
     """
+    spark, row_count = rows.sparkSession, rows.count()
+    tasks = task_count(spark, row_count, _ROWS_PER_TASK)
+    parts = _KEYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     result = rows
     for key, totals in totals_by_key.items():
-        result = result.join(_totals_by_cells(rows, key, time, totals), [key, time], "left")
-    return result
+        spans = [micros_in(total.span) for total in totals.values()]
+        width = math.gcd(micros_in(_LONGEST_CELL), *spans)
+        is_hot = has_hot_key(rows, [key], row_count, parts)
+        values = {name: column(total.value) for name, total in totals.items()}
+        values["_cell"] = F.when(is_hot, floor_to(time, width))
+        hot = rows.where(is_hot).withColumns(values).select(key, time, *values)
+        hot = scratch_table(hot, "hot_keys")
+
+        if hot.groupBy(key, "_cell").count().where(F.col("count") > row_count / parts).isEmpty():
+            result = _totals_by_cells(result.withColumns(values), hot, key, time, totals, tasks)
+        else:
+            # No cut in time divides a flood of tied rows. They are merged before the shuffle, and
+            # get their totals from a join, which Spark can split.
+            instant = [key, time, "_cell"]
+            instants = _merged(rows.withColumns(values), instant, totals)
+            hot = _merged(hot, instant, totals)
+            found = _totals_by_cells(instants, hot, key, time, totals, tasks)
+            result = result.join(found, [key, time], "left")
+    return result.select(*rows.columns, *chain(*totals_by_key.values()))
+
+
+def _merged(rows: DataFrame, by: list[str], totals: dict[str, Trailing]) -> DataFrame:
+    merges = [total.aggregate(name).alias(name) for name, total in totals.items()]
+    return rows.groupBy(*by).agg(*merges)
 
 
 def _totals_by_cells(
-    rows: DataFrame, key: str, time: str, totals: dict[str, Trailing]
+    rows: DataFrame, hot: DataFrame, key: str, time: str, totals: dict[str, Trailing], tasks: int
 ) -> DataFrame:
-    """The totals per key and distinct time, in work linear in the rows.
+    """``rows`` with each total in place of the value of that name, in work linear in the rows.
 
-    Cut time into cells that divide the spans. A trailing span is then the end of one cell, a fixed
-    number of whole cells, and the start of the current one (after van Herk, 1992). Each instant is
-    listed in its own cell and, as a guest, one span later. Its total is that of the whole cells,
-    of its own cell's earlier instants, and of that cell's guests from its own time on.
+    An ordinary key has one null ``_cell`` for its whole history. The cells of a hot key learn what
+    came before them from ``hot``, which holds the values of just those keys.
+    """
+    listed = union_all(rows.withColumn("_own", F.lit(True)), _lead_ins(hot, key, time, totals))
+    listed = listed.repartition(tasks, key, "_cell")
+
+    is_known = F.col(key).isNotNull() & F.col(time).isNotNull()
+    results = {}
+    for name, total in totals.items():
+        subtracts = total.kind == "sum" and isinstance(listed.schema[name].dataType, IntegralType)
+        method = _by_difference if subtracts else _by_blocks
+        results[name] = F.when(is_known, method(total, name, [key, "_cell"], time))
+    return listed.withColumns(results).where("_own").drop("_own", "_cell")
+
+
+def _lead_ins(hot: DataFrame, key: str, time: str, totals: dict[str, Trailing]) -> DataFrame:
+    """The rows that stand in each cell for the time before it.
+
+    Cells divide the spans, so a trailing span is the end of one cell, a fixed number of whole
+    cells, and the start of the current one. The rows of the first are listed again as guests, one
+    span later. The whole cells become one row, dated just before the current one.
     """
     spans = {name: micros_in(total.span) for name, total in totals.items()}
-    width = math.gcd(micros_in(_LONGEST_CELL), *spans.values())
-    instants = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key, time)
-        .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
-    )
-    cells = instants.groupBy(key, floor_to(time, width).alias("_cell")).agg(
-        *[total.aggregate(name).alias(name) for name, total in totals.items()]
+    hot = hot.dropna(subset=[key, time])
+
+    shift = F.col("_shift")
+    shifts = F.lit(sorted(set(spans.values()))).cast("array<bigint>")
+    guests = hot.withColumn("_shift", F.explode(shifts)).select(
+        key,
+        time,
+        (F.col("_cell") + shift).alias("_cell"),
+        *[F.when(shift == span, F.col(name)).alias(name) for name, span in spans.items()],
     )
     history = Window.partitionBy(key).orderBy("_cell")
-    whole_cells = cells.withColumns(
+    whole_cells = _merged(hot, [key, "_cell"], totals).withColumns(
         {
             name: total.aggregate(name).over(history.rangeBetween(1 - spans[name], -1))
             for name, total in totals.items()
         }
-    ).dropna("all", subset=list(totals))
+    )
+    return union_all(guests, whole_cells.withColumn(time, F.col("_cell") - 1))
 
-    shift = F.col("_shift")
-    shifts = F.lit(sorted({0, *spans.values()})).cast("array<bigint>")
-    listed = instants.withColumn("_shift", F.explode(shifts)).withColumn(time, F.col(time) + shift)
-    # The row for the whole cells has no time, so it comes before all others of its cell.
-    listed = union_all(listed.withColumn("_cell", floor_to(time, width)), whole_cells)
-
-    cell = Window.partitionBy(key, "_cell").rowsBetween(Window.unboundedPreceding, -1)
-    forwards, backwards = cell.orderBy(time, shift), cell.orderBy(F.desc(time), shift.desc())
-    results = [
-        total.combine(
-            total.aggregate(F.when(shift.isNull() | (shift == 0), F.col(name))).over(forwards),
-            total.aggregate(F.when(shift == spans[name], F.col(name))).over(backwards),
-        ).alias(name)
-        for name, total in totals.items()
-    ]
-    return listed.select(key, time, shift, *results).where(shift == 0).drop("_shift")
+
+def _back_to(span: int, group: list[ColumnOrName], time: str) -> WindowSpec:
+    """From a group's latest row back to ``span`` before the current one.
+
+    Such a frame only grows, so Spark extends its total instead of adding it up again.
+    """
+    latest_first = Window.partitionBy(*group).orderBy(F.desc(time))
+    return latest_first.rangeBetween(Window.unboundedPreceding, span)
+
+
+def _by_difference(total: Trailing, value: str, group: list[str], time: str) -> Column:
+    """A trailing sum as the difference of two running ones, which is exact for integers only."""
+    since_start, since_now = (
+        F.coalesce(F.sum(value).over(_back_to(span, group, time)), F.lit(0))
+        for span in (micros_in(total.span), 0)
+    )
+    return since_start - since_now
+
+
+def _by_blocks(total: Trailing, value: str, group: list[str], time: str) -> Column:
+    """A trailing total that subtracts nothing (after van Herk, 1992).
+
+    With time cut into blocks as long as the span, it covers the start of the row's own block, and
+    the rest of the block before from the span's earliest row on.
+    """
+    span = micros_in(total.span)
+    block_start = floor_to(time, span)
+    block, reach = [*group, block_start], _back_to(span, group, time)
+    earlier = Window.partitionBy(*block).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    if total.kind == "max":
+        # The greatest value of the earliest block in reach, which saves a sort by block.
+        rest_of_block = F.max(F.struct(-block_start, value)).over(reach)[value]
+    else:
+        rest_of_block = F.last(F.sum(value).over(_back_to(0, block, time))).over(reach)
+    reaches_block_before = F.last(time).over(reach) < block_start
+    return total.combine(
+        total.aggregate(value).over(earlier), F.when(reaches_block_before, rest_of_block)
+    )
