compact_replayed_transactions: shuffle the rows once

Symptom: Archiving 47 MB of transactions wrote and read 292 MB of shuffle.
Evidence: All 18 columns were shuffled twice, 152 MB to bring a payment's copies together and 140 MB to gather each day.
Fix: One shuffle by ranges of event time does both, with four tasks per input split. A payment with a flood of copies is still reduced before it is shuffled. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 568 s, shuffle 3.04 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.41 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 436 -> 294 MB; at 6 GB of input CPU 1799 -> 1800 s, shuffle 18.65 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 8.37 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 805 -> 520 MB; with hot keys, at 1 GB of input CPU 490 -> 467 s, shuffle 3.03 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.40 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 436 -> 294 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import day_of, time_literal
 from riskloom.models.bundles import ModelBundle
 from riskloom.models.scoring import with_decisions
-from riskloom.operators.groups import last_per_key
+from riskloom.operators.groups import has_hot_key, last_per_key
 from riskloom.operators.messages import complete_events
 from riskloom.operators.reconciliation import (
     alerts_for,
@@ -16,11 +16,16 @@ from riskloom.operators.reconciliation import (
     missing_alerts,
     without_replays,
 )
-from riskloom.schemas import ARRIVAL_ORDER, COMPONENTS, EVENT_FIELDS
+from riskloom.schemas import ARRIVAL_ORDER, COMPONENTS, EVENT_FIELDS, PAYMENT_KEY
 from riskloom.sources.outputs import KeyedTable, Snapshot
 from riskloom.sources.store import DecisionStore, ResultTable
 from riskloom.workspace import checkpointed
 
+# A task of the archive sorts its rows twice, so it gets well under half of an input split.
+_ARCHIVE_TASKS_PER_SPLIT = 4
+# A payment is hot if fewer than this many like it would fill such a task.
+_KEYS_PER_TASK = 4
+
 
 def append_backlog(
     messages: DataFrame, bundle: ModelBundle, store: DecisionStore, clock: datetime
@@ -47,16 +52,27 @@ def restore_alerts(transactions: DataFrame, alerts: ResultTable) -> DataFrame:
 
 
 def archive(transactions: DataFrame, folder: str) -> DataFrame:
-    """Replace the archive with one row per payment, in one folder per day; return it."""
-    kept = without_replays(transactions).withColumn("detected_day", day_of("detected_at"))
+    """Replace the archive with one row per payment, in one folder per day; return it.
+
+    One shuffle, by ranges of event time, both brings a payment's copies together and gives each
+    task few days to write, since most payments are decided soon after they are sent.
+    """
+    tasks = _ARCHIVE_TASKS_PER_SPLIT * max(transactions.rdd.getNumPartitions(), 1)
+    is_hot = has_hot_key(transactions, PAYMENT_KEY, transactions.count(), _KEYS_PER_TASK * tasks)
+    by_time = transactions.where(~is_hot).repartitionByRange(tasks, "event_time", "transaction_id")
+    # A flood of copies would land in one range, so it is reduced before it is shuffled.
+    flooded = _archive_rows(transactions.where(is_hot)).hint("rebalance", "detected_day")
+    kept = _archive_rows(by_time).unionByName(flooded)
     snapshot = Snapshot(transactions.sparkSession, folder)
     with snapshot.next_version() as version:
-        # Gathers each day into few files, and still splits a day that is too large for one task.
-        by_day = kept.hint("rebalance", "detected_day")
-        by_day.write.partitionBy("detected_day").parquet(f"{version}/transactions")
+        kept.write.partitionBy("detected_day").parquet(f"{version}/transactions")
     return snapshot.read("transactions", kept.schema)
 
 
+def _archive_rows(transactions: DataFrame) -> DataFrame:
+    return without_replays(transactions).withColumn("detected_day", day_of("detected_at"))
+
+
 class CurrentDecisions:
     """One decision per transaction id, with how it came to be there as ``merge_action``.
 

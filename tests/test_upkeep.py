@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskloom.jobs import upkeep
 from riskloom.jobs.rollup import HourlyRollup
@@ -54,6 +55,70 @@ def test_the_archive_is_split_by_day_and_has_no_copies_left(awkward, folder):
     assert_same_rows(second.drop("copy_count"), first.drop("copy_count"))
 
 
+@pytest.mark.parametrize("copies", [1, 2_000])
+def test_the_archive_keeps_the_earliest_of_odd_and_repeated_rows(spark, folder, copies):
+    sent, day_one, day_two = at().isoformat(), at(hours=1), at(hours=30)
+    single = [(no, f"t{no}", at(minutes=no).isoformat(), day_one) for no in range(100, 3_000)]
+    rows = [
+        *[(1, "a", sent, None), (2, "a", sent, day_two), (4, "a", sent, day_one)],
+        *[(3, "a", sent, day_one)] * copies,
+        *[(5, "a", None, day_two), (6, "a", None, day_one), (6, "a", "soon", None)],
+        *[(7, None, sent, day_one), (8, None, sent, day_two), (8, None, sent, day_two)],
+        (9, None, None, None),
+        *single,
+    ]
+    names = ("id", "transaction_id", "event_time", "detected_at")
+    stored = samples.transactions(spark, [dict(zip(names, row)) for row in rows])
+    expected = [
+        (3, "a", sent, day_one, 3 + copies),
+        (6, "a", None, day_one, 2),
+        (6, "a", "soon", None, 1),
+        (7, None, sent, day_one, 1),
+        (8, None, sent, day_two, 2),
+        (9, None, None, None, 1),
+        *[(*row, 1) for row in single],
+    ]
+    assert_same_rows(upkeep.archive(stored, folder).select(*names, "copy_count"), expected)
+
+
+def test_an_empty_table_gives_an_empty_archive(spark, folder):
+    assert upkeep.archive(samples.transactions(spark), folder).collect() == []
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def twenty_days_of_payments(spark, payment="id"):
+    sent = f"TIMESTAMP_NTZ '2025-05-01' + make_dt_interval({payment} % 20, 0, 0, {payment})"
+    return spark.range(20_000, numPartitions=2).selectExpr(
+        "id",
+        f"string({payment}) AS transaction_id",
+        f"string({sent}) AS event_time",
+        f"{sent} AS detected_at",
+    )
+
+
+def test_the_archive_gets_few_files_from_one_shuffle(spark, folder, written_plans):
+    archived = upkeep.archive(twenty_days_of_payments(spark), folder)
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
+    assert 20 <= len(archived.inputFiles()) < 40
+
+
+def test_a_flood_of_copies_is_reduced_before_it_is_shuffled(spark, folder, written_plans):
+    archived = upkeep.archive(twenty_days_of_payments(spark, "if(id % 2 = 0, 0, id)"), folder)
+    assert_same_rows(archived.groupBy("copy_count").count(), [(1, 10_000), (10_000, 1)])
+    assert re.search(r"Exchange hashpartitioning\(transaction_id.*\n.*partial_", written_plans[0])
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, folder):
     current = upkeep.CurrentDecisions(spark, folder)
     current.start_from(samples.transactions(spark, [{"transaction_id": name} for name in "ab"]))
