document_languages: count n-grams text by text

Symptom: Identifying languages took 150 CPU seconds per GB, 121 of them in Python.
Evidence: In a line profile, one sort over the n-grams of a whole slice of texts took 27 of 60 ns per character, and building its keys made several full-size copies.
Fix: Each text's features are sorted on their own, without row keys and with fewer copies. Features and predictions are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 346 -> 293 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1967 -> 1435 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 205 -> 185 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -39,11 +39,16 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The positions at which any of the equally long ``keys`` takes a new value."""
-    is_new = np.ones(len(keys[0]), bool)
-    is_new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return np.flatnonzero(is_new)
+def run_starts(*keys: np.ndarray, breaks: np.ndarray | int = 0) -> np.ndarray:
+    """The positions at which any of the equally long ``keys`` takes a new value.
+
+    A new run also starts at each of ``breaks`` that lies before the end.
+    """
+    is_new = np.zeros(len(keys[0]) + 1, bool)
+    is_new[0] = is_new[breaks] = True
+    for key in keys:
+        is_new[1:-1] |= key[1:] != key[:-1]
+    return np.flatnonzero(is_new[:-1])
 
 
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

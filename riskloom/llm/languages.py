@@ -56,18 +56,22 @@ def letter_grams(texts: Texts) -> SparseRows:
     characters = Characters(texts)
     is_letter = characters.mapped(str.isalpha)
     kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
-    symbols = (characters.lower_case() * is_letter)[kept].astype(np.uint32)
+    symbols = (characters.lower_case() * is_letter).take(kept).astype(np.uint32)
     offsets = np.searchsorted(kept, characters.offsets)
     text_starts = offsets[offsets < len(kept)]
 
-    grams = np.empty((_LONGEST_GRAM, len(kept)), np.uint32)
-    context = np.zeros_like(symbols)
-    for order, gram in enumerate(grams):
-        gram[:] = ((context ^ context >> 15) + symbols + order) * _GRAM_MULTIPLIER
-        context = np.roll(gram, 1)
-        context[text_starts] = _GRAM_MULTIPLIER
+    features = np.empty((_LONGEST_GRAM, len(kept)), np.uint32)
+    gram = symbols * _GRAM_MULTIPLIER
+    features[0] = feature_numbers(gram)
+    for order in range(1, _LONGEST_GRAM):
+        gram = np.roll(gram, 1)
+        gram[text_starts] = _GRAM_MULTIPLIER
+        gram ^= gram >> 15
+        gram += symbols + order
+        gram *= _GRAM_MULTIPLIER
+        features[order] = feature_numbers(gram)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(offsets))
-    return SparseRows.counted(len(texts), rows, feature_numbers(grams)).root_shares()
+    return SparseRows.counted(len(texts), rows, features).root_shares()
 
 
 def _fit_machine(rows: SparseRows, sides: np.ndarray) -> np.ndarray:

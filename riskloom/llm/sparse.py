@@ -1,6 +1,7 @@
 """Sparse vectors of hashed text features, for linear models."""
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,22 @@ class SparseRows:
 
     @classmethod
     def counted(cls, row_count: int, rows: np.ndarray, features: np.ndarray) -> "SparseRows":
-        """How often each feature is listed for each row."""
-        key_type = np.promote_types(np.min_scalar_type(row_count << FEATURE_BITS), np.uint32)
-        keys = (rows.astype(key_type) << FEATURE_BITS | features.astype(key_type)).ravel()
-        keys.sort()
-        firsts = run_starts(keys)
-        counts, keys = np.diff(firsts, append=len(keys)), keys[firsts].astype(np.int64)
-        offsets = np.searchsorted(keys, np.arange(row_count + 1) << FEATURE_BITS)
-        return cls(offsets, keys & (FEATURE_COUNT - 1), counts.astype(np.float32))
+        """How often each feature is listed for each row.
+
+        ``features`` is one list as long as ``rows``, or several such. Each row is sorted on its
+        own, which takes fewer steps than one sort of all and stays in the processor's cache.
+        """
+        lists = np.atleast_2d(features.astype(np.uint32, copy=False))
+        if np.any(rows[1:] < rows[:-1]):
+            order = np.argsort(rows, kind="stable")
+            rows, lists = rows.take(order), lists.take(order, axis=1)
+        listed = np.column_stack(lists).ravel()
+        starts = len(lists) * np.searchsorted(rows, np.arange(row_count + 1, dtype=np.uint32))
+        for start, end in pairwise(starts.tolist()):
+            listed[start:end].sort()
+        firsts = run_starts(listed, breaks=starts)
+        distinct, counts = listed.take(firsts).astype(np.int64), np.diff(firsts, append=len(listed))
+        return cls(np.searchsorted(firsts, starts), distinct, counts.astype(np.float32))
 
     @classmethod
     def from_arrow(cls, rows: pa.StructArray) -> "SparseRows":
